@@ -1,5 +1,8 @@
 """Every query that has a statement in plain SQL returns the same names, types and rows."""
 
+import inspect
+import pkgutil
+import re
 from importlib import import_module
 from pathlib import Path
 
@@ -8,15 +11,32 @@ import pytest
 import tillbook
 from tests.compare import assert_matches_sql, sql_of
 
+STATEMENTS = {
+    (path.parts[-3], path.stem): path.read_text(encoding="utf-8")
+    for path in Path(tillbook.__file__).parent.glob("*/sql/*.sql")
+}
+
 
 def queries_with_sql():
-    for path in sorted(Path(tillbook.__file__).parent.glob("*/sql/*.sql")):
-        module = import_module(f"tillbook.{path.parts[-3]}.queries")
-        query = getattr(module, path.stem, None)
-        if getattr(query, "__module__", None) == module.__name__:
-            yield pytest.param(query, id=f"{path.parts[-3]}.{path.stem}")
+    """The functions of (spark, data_dir) that have a statement of their name beside them."""
+    found = {}
+    for info in pkgutil.walk_packages(tillbook.__path__, "tillbook."):
+        for name, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
+            key = (info.name.split(".")[1], name)
+            takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+            if function.__module__ == info.name and takes_folder and key in STATEMENTS:
+                found[key] = function
+    return found
+
+
+QUERIES = queries_with_sql()
 
 
-@pytest.mark.parametrize("query", list(queries_with_sql()))
+@pytest.mark.parametrize("query", QUERIES.values(), ids=map(".".join, QUERIES))
 def test_query_matches_its_sql(spark, query, data_dir):
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+
+def test_every_statement_is_in_use():
+    shared = set(re.findall(r"-- uses: (\w+)/(\w+)", "".join(STATEMENTS.values())))
+    assert set(STATEMENTS) == set(QUERIES) | shared

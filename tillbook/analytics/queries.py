@@ -17,9 +17,6 @@ from tillbook.cleaning.queries import (
 from tillbook.cleaning.sales import match_sales, with_cent_price
 from tillbook.sources.tables import read_table
 
-# The category that the year-over-year report follows unless told otherwise.
-FOCUS_CATEGORY = "Bakery & Snacks"
-
 
 def month_share_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue and its share of its year's revenue."""
@@ -27,7 +24,7 @@ def month_share_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_over_year_by_month(
-    spark: SparkSession, data_dir: str, category: str = FOCUS_CATEGORY, **options
+    spark: SparkSession, data_dir: str, category: str = revenue.FOCUS_CATEGORY, **options
 ) -> DataFrame:
     """One category's monthly revenue in 2015 against 2014."""
     catalogue = clean_products(spark, data_dir)

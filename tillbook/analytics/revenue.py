@@ -11,6 +11,9 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.rows import stack
 from tillbook.sources.scratch import materialize
 
+# The category that the year-over-year report follows unless told otherwise.
+FOCUS_CATEGORY = "Bakery & Snacks"
+
 _CUBE_AXES = ("year", "category", "customer_type")
 
 
@@ -46,7 +49,7 @@ def month_share_of_year(sales: DataFrame) -> DataFrame:
     )
 
 
-def in_category(facts: DataFrame, products: DataFrame, category: str) -> DataFrame:
+def in_category(facts: DataFrame, products: DataFrame, category: str = FOCUS_CATEGORY) -> DataFrame:
     """The fact rows of one category. The product is part of a line's key, so raw rows will do."""
     chosen = products.where(F.col("category") == category).select("product_id")
     return lookup(facts, chosen, "product_id", "left_semi")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import TOTAL, money_total
 from tillbook.functions.nulls import all_present, sum_or_zero
 from tillbook.operators.joins import lookup
-from tillbook.operators.rows import stack
+from tillbook.operators.rows import stack, stack_labelled
 from tillbook.retail import BOOKED_LINE, BOOKING, LINE_KEY
+from tillbook.sources.scratch import materialize
 
 # Why a row can be missing from each clean fact.
 DROP_OUTCOMES = {"purchases": ("null_key", "superseded"), "invoices": ("null_key",)}
@@ -24,23 +25,25 @@ def grand_totals(invoices: DataFrame) -> DataFrame:
     )
 
 
-def dropped_purchases(purchases: DataFrame) -> DataFrame:
-    """The raw rows that lack part of their key or belong to a booking that lost."""
-    complete = all_present(BOOKED_LINE)
+def contested_purchases(purchases: DataFrame) -> DataFrame:
+    """The raw rows of the lines that have rival bookings; `kept` marks those of the winner."""
+    complete = purchases.where(all_present(BOOKED_LINE))
     booking = F.struct(*BOOKING)
-    contested = (
-        purchases.where(complete)
-        .groupBy(*LINE_KEY)
+    winners = (
+        complete.groupBy(*LINE_KEY)
         .agg(F.max(booking).alias("winner"), F.min(booking).alias("weakest"))
         .where(F.col("winner") != F.col("weakest"))
         .drop("weakest")
     )
-    superseded = (
-        lookup(purchases.where(complete), contested, LINE_KEY, "inner")
-        .where(booking != F.col("winner"))
-        .select(*purchases.columns, F.lit("superseded").alias("outcome"))
-    )
-    return stack([purchases.where(~complete).withColumn("outcome", F.lit("null_key")), superseded])
+    kept = (booking == F.col("winner")).alias("kept")
+    return lookup(complete, materialize(winners), LINE_KEY, "inner").select(*complete.columns, kept)
+
+
+def dropped_purchases(purchases: DataFrame) -> DataFrame:
+    """The raw rows that lack part of their key or belong to a booking that lost."""
+    incomplete = purchases.where(~all_present(BOOKED_LINE))
+    superseded = contested_purchases(purchases).where(~F.col("kept")).drop("kept")
+    return stack_labelled("outcome", {"null_key": incomplete, "superseded": superseded})
 
 
 def dropped_invoices(invoices: DataFrame) -> DataFrame:

@@ -40,10 +40,10 @@ def settle_purchases(purchases: DataFrame, per: Sequence[str] = ()) -> DataFrame
     return keep_last(roll_up_purchases(purchases, per), [*per, *LINE_KEY], BOOKING)
 
 
-def winning_bookings(purchases: DataFrame) -> DataFrame:
+def winning_bookings(purchases: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """`settle_purchases` without the quantity, which saves one of its two shuffles."""
-    complete = purchases.where(all_present(BOOKED_LINE)).select(*BOOKED_LINE)
-    return keep_last(complete, LINE_KEY, BOOKING)
+    complete = purchases.where(all_present(BOOKED_LINE)).select(*per, *BOOKED_LINE)
+    return keep_last(complete, [*per, *LINE_KEY], BOOKING)
 
 
 def roll_up_invoices(invoices: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -58,6 +58,10 @@ def to_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def to_double(text: Column) -> Column:
+    return F.when(is_number(text), text.try_cast("double"))
+
+
 def to_whole(text: Column) -> Column:
     """Any number whose value is a 64-bit integer, such as '1234', '1234.0' or '1.234e3'."""
     digits = F.regexp_replace(text, r"[eE].*|\D", "")

@@ -1,6 +1,6 @@
 """Calendar arithmetic. A month is always represented by its first day."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def shift_month(day: date, months: int) -> date:
     return date(year, month + 1, 1)
 
 
+def wall_clock(moment: datetime | None) -> Column:
+    """A literal to compare with `load_at`, untouched by any machine's or session's time zone."""
+    return F.lit(moment.isoformat() if moment else None).cast("timestamp_ntz")
+
+
 def arrived_late(grace_days: int = 7) -> Column:
     """True where `invoice_date` is more than `grace_days` before the day of `load_at`."""
     return F.datediff(F.col("load_at").cast("date"), "invoice_date") > grace_days

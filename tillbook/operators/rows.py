@@ -1,6 +1,6 @@
 """Choosing and stacking rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """`stack` with a first column that tells which frame a row came from."""
+    return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one that sorts last by `order`. Null is a key like any other.
 

@@ -47,6 +47,11 @@ def in_parallel(
     return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """`in_parallel` for actions that have nothing in common."""
+    return in_parallel(spark, lambda action: action(), actions)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a handful of report rows into a DataFrame without starting a Python worker."""
     values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

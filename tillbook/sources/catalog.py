@@ -43,8 +43,7 @@ def _definition(store: TableStore, name: str, table: str) -> Iterable[str]:
     stored = store.tables[name]
     create = f"CREATE TABLE {table} ({store.read(name).schema.toDDL()}) USING parquet"
     if stored.partition_by is None:
-        (folder,) = stored.paths
-        yield f"{create} LOCATION {_text(f'{store.root}/{folder}')}"
+        yield f"{create} LOCATION {_text(store.folder_of(name))}"
         return
 
     column = _identifier(stored.partition_by)

@@ -10,7 +10,7 @@ import json
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import groupby
-from posixpath import basename, dirname
+from posixpath import dirname
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,11 @@ READ_OPTIONS = {
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def stored_path(file_uri: str) -> str:
+    """The path below the root of a file of an unpartitioned table."""
+    return "/".join(file_uri.split("/")[-3:])
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table's schema and its paths below the root: write folders, partition folders or files."""
@@ -85,6 +90,11 @@ class TableStore:
         writes = (load(some, basePath=folder) for folder, some in groupby(paths, dirname))
         return stack(writes).select(schema.names)
 
+    def folder_of(self, name: str) -> str:
+        """Where other programs find an unpartitioned table that was written whole."""
+        (folder,) = self.tables[name].paths
+        return f"{self.root}/{folder}"
+
     def replace(
         self,
         name: str,
@@ -103,21 +113,20 @@ class TableStore:
 
     def replace_files(self, name: str, rows: DataFrame, retired: Collection[str]) -> None:
         """Put `rows` in the place of some files of an unpartitioned table."""
-        stored = {"/".join(uri.split("/")[-3:]) for uri in self.read(name).inputFiles()}
+        stored = set(map(stored_path, self.read(name).inputFiles()))
         self._extend(name, rows, stored - set(retired))
 
+    def read_partitions(self, name: str, values: Iterable) -> DataFrame:
+        """The partitions of a table that have the given dates or numbers."""
+        return self.read(name, self._partition_paths(name, values))
+
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable) -> None:
         """Put `rows` in the place of the partitions with the given dates or numbers."""
-        others = set(self.tables[name].paths) if name in self else set()
-        others -= set(self.partition_paths(name, values))
+        others = set()
+        if name in self:
+            others = set(self.tables[name].paths) - set(self._partition_paths(name, values))
         self._extend(name, rows.hint("rebalance", column), others, column)
 
-    def partition_paths(self, name: str, values: Iterable) -> list[str]:
-        """The folders of those partitions of a table that have the given dates or numbers."""
-        wanted = {NULL_PARTITION if value is None else str(value) for value in values}
-        paths = self.tables[name].paths if name in self else []
-        return [path for path in paths if basename(path).partition("=")[2] in wanted]
-
     def link(self, name: str, source: str) -> None:
         """Save a table under a second name. Files never change, so the two can share them."""
         self.tables[name] = self.tables[source]
@@ -144,6 +153,10 @@ class TableStore:
                     (pending if path in partly_used else unused).append(path)
         return sorted(f"{self.root}/{path}" for path in unused)
 
+    def _partition_paths(self, name: str, values: Iterable) -> list[str]:
+        wanted = {NULL_PARTITION if value is None else str(value) for value in values}
+        return [path for path in self.tables[name].paths if path.rpartition("=")[2] in wanted]
+
     def _extend(
         self, name: str, rows: DataFrame, kept: Iterable[str], partition_by: str | None = None
     ) -> DataFrame:
