@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from datetime import date
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def test_month_overlap(spark, data_dir):
     sql = f"SELECT date_trunc('month', invoice_date)::DATE, list(customer_id) FROM {VISITS}"
     buyers = {month: set(ids) for (month,), ids in exact(data_dir, f"{sql} GROUP BY 1").items()}
     rows = rows_of(queries.approx_month_overlap(spark, data_dir))
-    assert sorted(row[:2] for row in rows) == sorted((a, b) for a in buyers for b in buyers if a < b)
+    assert sorted(row[:2] for row in rows) == list(combinations(sorted(buyers), 2))
     for a, b, in_a, in_b, in_both in rows:
         assert in_a == pytest.approx(len(buyers[a]), rel=0.05, abs=2)
         assert in_b == pytest.approx(len(buyers[b]), rel=0.05, abs=2)

@@ -138,4 +138,4 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
             buyers, [], value, {"buyers": F.count("*")}, descending=less_is_better
         )
         scored = lookup(scored, levels.select(value, fifth.alias(score)), value)
-    return scored.select(*buyers.columns, "r_score", "f_score", "m_score")
+    return scored

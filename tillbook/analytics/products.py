@@ -10,6 +10,7 @@ from tillbook.operators.joins import lookup, values_as_of
 from tillbook.operators.ordered import exact_percentile, running_totals
 from tillbook.operators.rows import keep_last
 from tillbook.retail import LINE_KEY
+from tillbook.sources.scratch import materialize
 
 
 def revenue_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -94,8 +95,11 @@ def match_returns(purchases: DataFrame) -> DataFrame:
     """
     holder = ["customer_id", "product_id"]
     day, quantity = F.col("invoice_date"), F.col("quantity")
+    purchases = materialize(purchases)
     returns = purchases.where(quantity < 0)
-    origins = keep_last(purchases.where(quantity > 0), [*holder, "invoice_date"], ["invoice_id"])
+    returners = returns.select(holder).distinct()
+    bought = lookup(purchases.where(quantity > 0), returners, holder, "left_semi")
+    origins = keep_last(bought, [*holder, "invoice_date"], ["invoice_id"])
     origins = origins.withColumn("origin_date", day).withColumnsRenamed(
         {"invoice_id": "origin_invoice_id", "quantity": "origin_units"}
     )

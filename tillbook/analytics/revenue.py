@@ -14,7 +14,7 @@ from tillbook.sources.scratch import materialize
 # The category that the year-over-year report follows unless told otherwise.
 FOCUS_CATEGORY = "Bakery & Snacks"
 
-_CUBE_AXES = ("year", "category", "customer_type")
+_CUBE_AXES = {"year": 4, "category": 2, "customer_type": 1}
 
 
 def _month_number() -> Column:
@@ -149,26 +149,38 @@ def discount_depth(sales: DataFrame, products: DataFrame) -> DataFrame:
 def revenue_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sums and exact distinct counts for every subset of year, category and customer type.
 
-    `subtotal_mask` has a bit for each axis that is summed over: 4, 2 and 1 in that order. One cube
-    with two distinct counts would copy every sale 24 times, so each measure gets its own cube over
-    the fewest rows that determine it.
+    `subtotal_mask` has a bit for each axis that is summed over: 4, 2 and 1 in that order. A plain
+    cube with two distinct counts would shuffle 24 copies of every sale. Here the cells of one
+    invoice, or one customer, are brought together first, so its copies never leave their task.
     """
     categorised = lookup(sales, products.select("product_id", "category"), "product_id")
-    baskets = categorised.groupBy(
-        "invoice_id", "customer_id", F.year("invoice_date").alias("year"), "category"
-    ).agg(F.sum("line_total").alias("revenue"), F.sum("quantity").alias("quantity"))
+    sums = [F.sum(name).alias(name) for name in ("revenue", "quantity")]
+    baskets = (
+        categorised.withColumnRenamed("line_total", "revenue")
+        .groupBy("invoice_id", "customer_id", F.year("invoice_date").alias("year"), "category")
+        .agg(*sums)
+    )
     cells = materialize(lookup(baskets, customers, "customer_id"))
 
-    def cube(rows: DataFrame, *measures: Column) -> DataFrame:
-        mask = F.grouping_id().cast("int").alias("subtotal_mask")
-        return rows.cube(*_CUBE_AXES).agg(mask, *measures)
+    parts = [_into_subtotals(cells.groupBy(*_CUBE_AXES).agg(*sums))]
+    for member in ("invoice_id", "customer_id"):
+        memberships = cells.select(*_CUBE_AXES, member).distinct().repartition(member)
+        parts.append(_into_subtotals(memberships).distinct())
+    return (
+        stack(parts)
+        .groupBy("subtotal_mask", *_CUBE_AXES)
+        .agg(
+            *sums,
+            F.count("invoice_id").alias("invoice_count"),
+            F.count("customer_id").alias("customer_count"),
+        )
+    )
 
-    sums = [F.sum(name).alias(name) for name in ("revenue", "quantity")]
-    buyers = cells.select(*_CUBE_AXES, "customer_id").distinct()
-    cubes = [
-        cube(cells.groupBy(*_CUBE_AXES).agg(*sums), *sums),
-        cube(cells, F.count_distinct("invoice_id").alias("invoice_count")),
-        cube(buyers, F.count_distinct("customer_id").alias("customer_count")),
-    ]
-    counts = [F.sum(name).alias(name) for name in ("invoice_count", "customer_count")]
-    return stack(cubes).groupBy("subtotal_mask", *_CUBE_AXES).agg(*sums, *counts)
+
+def _into_subtotals(cells: DataFrame) -> DataFrame:
+    """Copy each row into the eight groups that it counts in."""
+    copies = cells.withColumn("subtotal_mask", F.explode(F.lit(list(range(8)))))
+    mask = F.col("subtotal_mask")
+    return copies.withColumns(
+        {axis: F.when(mask.bitwiseAND(bit) == 0, F.col(axis)) for axis, bit in _CUBE_AXES.items()}
+    )

@@ -65,7 +65,7 @@ def with_unit_price(lines: DataFrame) -> DataFrame:
 def with_list_price(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add `list_price` from products that have one row each; null for an unlisted product."""
     prices = products.select("product_id", F.col("price").alias("list_price"))
-    return lookup(lines, prices, "product_id").select(*lines.columns, "list_price")
+    return lookup(lines, prices, "product_id")
 
 
 def flag_prices(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -6,16 +6,17 @@ file, are ever collected.
 
 import logging
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.deliveries.layouts import LAYOUTS, Layout
-from tillbook.deliveries.parsing import judge_files, parse_records
+from tillbook.deliveries.parsing import explain, judge_files, parse_records
 from tillbook.operators.rows import keep_last, stack
 from tillbook.session import literal_rows
 from tillbook.sources import files
-from tillbook.sources.scratch import scratch_dir
+from tillbook.sources.scratch import materialize, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -46,36 +47,33 @@ def check_deliveries(archive: DataFrame) -> DataFrame:
     return expected.join(verdicts, _FILE, "left").fillna(absent)
 
 
-def loadable_days(archive: DataFrame, layout: Layout) -> list[date]:
-    """The days, in order, on which one of the four files can be loaded. Failures are logged."""
-    verdicts = sorted(judge_files(_parse(archive, layout), layout, ["run_date"]).collect())
-    for verdict in verdicts:
-        if not verdict.loadable:
-            log.warning(
-                "%s of %s failed: %d columns missing, %d bad records",
-                layout.file_name,
-                verdict.run_date,
-                verdict.missing_columns,
-                verdict.bad_records,
-            )
-    return [verdict.run_date for verdict in verdicts if verdict.loadable]
+class Extract(NamedTuple):
+    """The typed records of one of the four files, and the days, in order, on which it loads."""
 
+    rows: DataFrame
+    days: list[date]
 
-def extract(archive: DataFrame, layout: Layout, days: list[date] | None = None) -> DataFrame:
-    """The typed records of one of the four files on the given days, by default all loadable."""
-    days = loadable_days(archive, layout) if days is None else days
-    parsed = _parse(archive.where(F.col("run_date").isin(days)), layout)
-    return parsed.where("is_record").select("row_no", "run_date", *layout.columns)
+
+def extract(archive: DataFrame, layout: Layout) -> Extract:
+    """Load one of the four files for every day on which it is sound, and log the others."""
+    parsed = materialize(_parse(archive, layout))
+    days = []
+    for verdict in sorted(judge_files(parsed, layout, ["run_date"]).collect()):
+        if verdict.loadable:
+            days.append(verdict.run_date)
+        else:
+            log.warning("%s of %s failed: %s", layout.file_name, verdict.run_date, explain(verdict))
+    sound = parsed.where(F.col("is_record") & F.col("run_date").isin(days))
+    return Extract(sound.select("row_no", "run_date", *layout.columns), days)
 
 
 def product_changes(archive: DataFrame) -> DataFrame:
     """The products added, removed or changed since the loadable product file before."""
-    layout = LAYOUTS["products"]
-    days = loadable_days(archive, layout)
+    products, days = extract(archive, LAYOUTS["products"])
     steps = literal_rows(
         archive.sparkSession, zip(days[1:], days), "run_date date, previous_run date"
     )
-    listed = extract(archive, layout, days).where(F.col("product_id").isNotNull())
+    listed = products.where(F.col("product_id").isNotNull())
     entry = F.struct("item", "category", "price").alias("entry")
     key = ["run_date", "product_id"]
     lists = keep_last(listed.select(*key, "row_no", entry), key, ["row_no"]).drop("row_no")

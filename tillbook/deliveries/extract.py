@@ -6,7 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.deliveries.layouts import LAYOUTS, Layout
-from tillbook.deliveries.parsing import judge_files, parse_records
+from tillbook.deliveries.parsing import explain, judge_files, parse_records
 from tillbook.retail import RetailTables
 from tillbook.session import in_parallel
 from tillbook.sources import files
@@ -21,23 +21,25 @@ class ExtractError(ValueError):
 
 
 def read_file(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """`row_no` and the layout's columns from a CSV file or a folder of headed part files."""
+    """The layout's columns from a CSV file or a folder of headed part files.
+
+    If the layout is ordered, they follow a `row_no` that sorts in file order.
+    """
     _require(spark, [path])
+    order = ["row_no"] if layout.ordered else []
     try:
-        parsed = materialize(parse_records(read_records(spark, path), layout))
+        records = read_records(spark, path).select(*order, "header_text", "record_text")
+        parsed = materialize(parse_records(records, layout))
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
         raise ExtractError(f"{path}: unbalanced quotes") from error
     verdict = judge_files(parsed, layout).first()
     if not verdict.loadable:
-        raise ExtractError(
-            f"{path}: {verdict.status} ({verdict.missing_columns or 0} columns missing, "
-            f"{verdict.bad_records} of {verdict.record_count} records bad)"
-        )
+        raise ExtractError(f"{path}: {explain(verdict)}")
     if verdict.status == "empty":
         log.warning("%s has no records", path)
-    return parsed.where("is_record").select("row_no", *layout.columns)
+    return parsed.where("is_record").select(*order, *layout.columns)
 
 
 def read_delivery(spark: SparkSession, folder: str) -> RetailTables:

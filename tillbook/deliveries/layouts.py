@@ -15,8 +15,11 @@ class Field(NamedTuple):
 
 
 class Layout(NamedTuple):
+    """A file's needed columns. In an `ordered` file, a later record overrides an earlier one."""
+
     file_name: str
     fields: tuple[Field, ...]
+    ordered: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -31,6 +34,7 @@ LAYOUTS = {
             Field("CustomerID", "customer_id", to_whole),
             Field("customer_type", "customer_type", to_text),
         ),
+        ordered=True,
     ),
     "products": Layout(
         "products.csv",
@@ -40,6 +44,7 @@ LAYOUTS = {
             Field("category", "category", to_text),
             Field("price", "price", to_money),
         ),
+        ordered=True,
     ),
     "purchases": Layout(
         "purchases.csv",

@@ -1,8 +1,9 @@
 """From records to typed rows, and from their problems to a verdict on each file."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.deliveries.layouts import Layout
@@ -30,16 +31,26 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     `column_name` and `field_text`. Fields that a short record lacks are null.
     """
     carried = [name for name in records.columns if name != "record_text"]
-    texts = [f"text_{number}" for number in range(len(layout.fields))]
-    values = [f"value_{number}" for number in range(len(layout.fields))]
-    slots = list(zip(layout.fields, texts, values))
-    converted = (
-        records.withColumn("fields", split_fields(F.col("record_text")))
-        .withColumns({text: F.get("fields", header_place(f.header) - 1) for f, text, _ in slots})
-        .withColumns({text: unquote(F.col(text)) for text in texts})
-        .withColumns({text: without_null_marks(F.col(text)) for text in texts})
-        .withColumns({value: field.convert(F.col(text)) for field, text, value in slots})
-    )
+    steps, row = _parser(layout)
+    for step in steps:
+        records = records.withColumns(step)
+    # Passing the row through a generator keeps later filters from being rewritten into copies of
+    # the whole parse, one for each column that they mention.
+    parsed = records.select(*carried, F.inline(F.array(row)))
+    return parsed.select("*", "problem.*").drop("problem")
+
+
+@lru_cache(maxsize=16)
+def _parser(layout: Layout) -> tuple[list[dict[str, Column]], Column]:
+    """The helper columns to add, step by step, and the parsed row that is made of them."""
+    slots = [(field, f"text_{n}", f"value_{n}") for n, field in enumerate(layout.fields)]
+    steps = [
+        {"fields": split_fields(F.col("record_text"))},
+        {text: F.get("fields", header_place(field.header) - 1) for field, text, _ in slots},
+        {text: unquote(F.col(text)) for _, text, _ in slots},
+        {text: without_null_marks(F.col(text)) for _, text, _ in slots},
+        {value: field.convert(F.col(text)) for field, text, value in slots},
+    ]
 
     def problem(reason: str, header: str | None, text: Column) -> Column:
         return F.struct(
@@ -52,16 +63,8 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     for field, text, value in slots:
         mistyped = F.col(text).isNotNull() & F.col(value).isNull()
         first = first.when(mistyped, problem("bad_value", field.header, F.col(text)))
-
-    # Passing the row through a generator keeps later filters from being rewritten into copies of
-    # the whole parse, one for each column that they mention.
-    row = F.struct(
-        *(F.col(value).alias(field.name) for field, _, value in slots),
-        is_record().alias("is_record"),
-        first.alias("problem"),
-    )
-    parsed = converted.select(*carried, F.inline(F.array(row)))
-    return parsed.select("*", "problem.*").drop("problem")
+    values = [F.col(value).alias(field.name) for field, _, value in slots]
+    return steps, F.struct(*values, is_record().alias("is_record"), first.alias("problem"))
 
 
 def judge_files(parsed: DataFrame, layout: Layout, per: Sequence[str] = ()) -> DataFrame:
@@ -81,3 +84,11 @@ def judge_files(parsed: DataFrame, layout: Layout, per: Sequence[str] = ()) -> D
         .otherwise("ok")
     )
     return counted.withColumns({"status": status, "loadable": status.isin("ok", "empty")})
+
+
+def explain(verdict: Row) -> str:
+    """A row of `judge_files` in words."""
+    return (
+        f"{verdict.status} ({verdict.missing_columns or 0} columns missing, "
+        f"{verdict.bad_records} of {verdict.record_count} records bad)"
+    )

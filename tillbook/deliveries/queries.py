@@ -44,22 +44,22 @@ def csv_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_extract_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of every loadable customer file."""
-    return archive.extract(_archive(spark, data_dir), LAYOUTS["customers"])
+    return archive.extract(_archive(spark, data_dir), LAYOUTS["customers"]).rows
 
 
 def csv_extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of every loadable product file."""
-    return archive.extract(_archive(spark, data_dir), LAYOUTS["products"])
+    return archive.extract(_archive(spark, data_dir), LAYOUTS["products"]).rows
 
 
 def purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every loadable purchase file, with their dates parsed."""
-    return archive.extract(_archive(spark, data_dir), LAYOUTS["purchases"])
+    return archive.extract(_archive(spark, data_dir), LAYOUTS["purchases"]).rows
 
 
 def invoice_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four needed columns of every loadable invoice file, record by record."""
-    return archive.extract(_archive(spark, data_dir), LAYOUTS["invoices"])
+    return archive.extract(_archive(spark, data_dir), LAYOUTS["invoices"]).rows
 
 
 def csv_extract_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,3 @@
 -- uses: cleaning/clean_tables
-SELECT product_id, invoice_id, quantity, line_total, price, item, category, products.list_price
+SELECT invoice_id, product_id, quantity, line_total, price, item, category, products.list_price
 FROM invoices LEFT JOIN products USING (product_id)

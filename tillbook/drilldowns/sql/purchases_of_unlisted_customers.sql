@@ -1,3 +1,2 @@
 -- uses: cleaning/clean_tables
-SELECT customer_id, invoice_id, product_id, invoice_date, quantity
-FROM purchases ANTI JOIN raw_customers USING (customer_id)
+SELECT * FROM purchases ANTI JOIN raw_customers USING (customer_id)

@@ -1,3 +1,3 @@
 -- uses: cleaning/clean_tables
-SELECT product_id, invoice_id, invoice_date, customer_id, quantity, line_total, category
+SELECT invoice_id, product_id, invoice_date, customer_id, quantity, line_total, category
 FROM sales JOIN products USING (product_id)

@@ -1,4 +1,4 @@
 -- uses: cleaning/clean_tables
-SELECT customer_id, invoice_id, product_id, invoice_date, quantity, customer_type
+SELECT purchases.*, customer_type
 FROM purchases JOIN customers USING (customer_id)
 WHERE customer_type = 'wholesaler'

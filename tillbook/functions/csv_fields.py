@@ -18,6 +18,7 @@ _QUOTE_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD_AND_COMMA = rf'({_QUOTE_OPENED}"|[^,]*+),'
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTE_OPENED}"|[^,"]*+),)*+{_QUOTE_OPENED}\z'
 _INTEGER = r"^ *+[+-]?\d++ *+\z"
+_PLAIN_WHOLE = r"^[+-]?\d++(?:\.0*+)?\z"
 _NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 
@@ -62,28 +63,31 @@ def to_double(text: Column) -> Column:
     return F.when(is_number(text), text.try_cast("double"))
 
 
+def _to_decimal(text: Column, kind: str) -> Column:
+    # The rough size keeps an absurd exponent from being expanded digit by digit.
+    size = F.abs(text.try_cast("double"))
+    numeral = F.when(~is_number(text), None).when(size < 1e-5, "0").when(size < 1e19, text)
+    return numeral.try_cast(kind)
+
+
 def to_whole(text: Column) -> Column:
     """Any number whose value is a 64-bit integer, such as '1234', '1234.0' or '1.234e3'."""
-    digits = F.regexp_replace(text, r"[eE].*|\D", "")
-    significant = F.length(F.rtrim(digits, F.lit("0")))
-    places = F.length(F.regexp_extract(text, r"\.(\d*)", 1))
-    exponent = F.zeroifnull(F.regexp_extract(text, r"[eE](.*)", 1).try_cast("double"))
-    no_fraction = F.length(digits) - significant + exponent >= places
-    in_reach = F.abs(text.try_cast("double")) < 1e19
-    return (
-        F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-        .when(~is_number(text), None)
-        .when(significant == 0, 0)
-        .when(no_fraction & in_reach, text.try_cast("decimal(20,0)").try_cast("bigint"))
-    )
+
+    def if_exact(numeral: Column) -> Column:
+        rounded = _to_decimal(numeral, "decimal(20,0)").try_cast("bigint")
+        written = F.btrim(F.regexp_replace(numeral, r"[eE].*|\D", ""), F.lit("0"))
+        return F.when(written == F.btrim(rounded.cast("string"), F.lit("-0")), rounded)
+
+    # As a lambda, the rare case stays out of the generated code, which it would bloat beyond what
+    # the JVM compiles.
+    unusual = F.transform(F.array(text), if_exact)[0]
+    plain = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.rlike(_PLAIN_WHOLE), plain).otherwise(unusual)
 
 
 def to_money(text: Column) -> Column:
     """A number rounded to four places, halves away from zero, if it fits decimal(18,4)."""
-    # The rough size keeps an absurd exponent from being expanded digit by digit.
-    size = F.abs(text.try_cast("double"))
-    numeral = F.when(size < 1e-5, "0").when(size < 1e15, text)
-    return F.when(is_number(text), numeral.try_cast("decimal(18,4)"))
+    return _to_decimal(text, "decimal(18,4)")
 
 
 def to_day(text: Column) -> Column:

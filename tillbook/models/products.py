@@ -50,7 +50,7 @@ def classify_categories(products: DataFrame) -> DataFrame:
     best = F.min(F.when(votes > 0, F.struct(F.col("word") == "", doubt, "guess")))
     return (
         lookup(words, leaders, "word")
-        .select("product_id", "category", "uses", F.inline_outer("leaders"))
+        .select("*", F.inline_outer("leaders"))
         .groupBy("product_id", "category")
         .agg(best["guess"].alias("predicted_category"))
     )

@@ -50,5 +50,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other."""
-    degrees = _both_ways(links).groupBy("node").agg(F.count("*").alias("n"), F.min("other").alias("m"))
-    return degrees.where((F.col("n") > 1) & (F.col("m") < F.col("node"))).isEmpty()
+    unsettled = (F.count("*") > 1) & (F.min("other") < F.col("node"))
+    nodes = _both_ways(links).groupBy("node").agg(unsettled.alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()

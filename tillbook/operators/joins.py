@@ -17,13 +17,13 @@ def lookup(
     broadcasts it if its size allows; otherwise both sides are shuffled, and adaptive execution
     splits the partition of a hot key over many tasks.
 
-    Spark splits only joins that read both sides straight from a shuffle, and a dimension that was
-    just aggregated by its key would be joined where it lies. Restating the key as an expression
-    gives the dimension a shuffle of its own.
+    Spark splits a join only if it reads both sides straight from a shuffle and no later step
+    counts on its partitioning. Joining on a throwaway copy of the key guarantees both.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    restated = dimension.withColumns({key: F.greatest(key, key) for key in keys})
-    return facts.join(restated, keys, how)
+    keys = [keys] if isinstance(keys, str) else keys
+    copies = {f"_lookup_{key}": F.greatest(key, key) for key in keys}
+    attributes = dimension.withColumns(copies).drop(*keys)
+    return facts.withColumns(copies).join(attributes, list(copies), how).drop(*copies)
 
 
 def values_as_of(

@@ -131,14 +131,15 @@ def run_history(spark: SparkSession, runs: Iterable[DailyRun]) -> DataFrame:
 
 def publishable_days(records: DataFrame) -> list[date]:
     """The archived days, in order, that the job would publish; all are checked at once."""
-    spark = records.sparkSession
-    loadable = in_parallel(spark, lambda each: archive.loadable_days(records, each), LAYOUTS.values())
-    days = sorted(set.intersection(*map(set, loadable)))
-    raw = RetailTables(*(archive.extract(records, LAYOUTS[name], days) for name in TABLE_NAMES))
+    extracts = in_parallel(
+        records.sparkSession, lambda name: archive.extract(records, LAYOUTS[name]), TABLE_NAMES
+    )
+    days = set.intersection(*(set(extract.days) for extract in extracts))
+    raw = RetailTables(*(extract.rows for extract in extracts))
     facts = raw._replace(
         purchases=winning_bookings(raw.purchases, per=["run_date"]),
         invoices=raw.invoices.where(all_present(LINE_KEY)),
     )
     orphans = id_usage(facts, per=["run_date"]).where(~F.col("listed"))
     spoiled = {row.run_date for row in orphans.select("run_date").distinct().collect()}
-    return [day for day in days if day not in spoiled]
+    return sorted(days - spoiled)

@@ -14,26 +14,24 @@ from tillbook.functions.money import (
 )
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import exact_percentile
-from tillbook.operators.rows import stack_labelled, top_per_group
+from tillbook.operators.rows import top_per_group
 from tillbook.retail import LINE_KEY
 from tillbook.sources.scratch import materialize
 
 
 def price_extremes(lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The `k` lowest and `k` highest invalid prices beside their list prices; null is highest."""
-    invalid = (
-        with_list_price(lines, products)
-        .where(price_flag("list_price") == "invalid")
-        .withColumn("exact_price", quotient_order("line_total", "quantity"))
-    )
-    order = ["exact_price", *LINE_KEY]
-    sides = {
-        "lowest": top_per_group(invalid, [], [F.asc_nulls_last(name) for name in order], k),
-        "highest": top_per_group(invalid, [], [F.desc_nulls_first(name) for name in order], k),
-    }
-    return stack_labelled("side", sides).select(
-        "side", "place", *LINE_KEY, unit_price().alias("price"), "list_price"
-    )
+    invalid = with_list_price(lines, products).where(price_flag("list_price") == "invalid")
+    # Both ends are found in one pass, by giving the high end a mirrored copy of the sort key.
+    high, total = F.col("side") == "highest", F.col("line_total")
+    order = [
+        (F.col("quantity") == 0) != high,
+        quotient_order(F.when(high, -total).otherwise(total), "quantity"),
+        *(F.when(high, F.bitwise_not(name)).otherwise(F.col(name)) for name in LINE_KEY),
+    ]
+    contenders = invalid.withColumn("side", F.explode(F.lit(["lowest", "highest"])))
+    ranked = top_per_group(contenders.withColumn("key", F.struct(*order)), ["side"], ["key"], k)
+    return ranked.select("side", "place", *LINE_KEY, unit_price().alias("price"), "list_price")
 
 
 def price_alerts(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Reading headed CSV as unparsed records, in parallel even within one file.
 
 Spark's CSV reader gives a whole file to one task as soon as fields may hold line breaks. Here the
-file is read as lines, split by split. A line continues a record exactly when an odd number of
-quotes came before it, so counting quotes per split tells every split where it starts. Only the
-splits that do hold a broken record are shuffled to mend it.
+file is read as lines, split by split. Usually every line is a record, and that is all. Otherwise a
+line continues a record exactly when an odd number of quotes came before it, so counting quotes per
+split tells every split where it starts, and only the splits with a broken record are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,53 +14,73 @@ from tillbook.sources.scratch import materialize
 
 _SPLIT = ["path", "offset"]
 
-# `monotonically_increasing_id` numbers the rows of a task in this many low bits.
-_LINE_BITS = 33
-
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """`row_no`, `header_text` and `record_text` of a CSV file or a folder of headed part files.
 
-    `row_no` follows the order of file names and lines. Blank lines and the header line itself have
-    an empty `record_text`, so a file without records still shows its header. A quote that neither
+    `row_no` is a struct that sorts by file name and line. Blank lines and header lines have an
+    empty `record_text`, so a file without records still shows its header. A quote that neither
     opens nor closes a field fails the job, since nothing after it could be trusted.
     """
-    lines = _numbered_lines(spark, path)
-    placed = lines.join(_describe_splits(lines), _SPLIT).withColumns(
-        {
-            "row_no": F.shiftleft("split_no", _LINE_BITS) + F.col("line_no"),
-            "line": F.when(F.col("line_no") == F.col("header_no"), "").otherwise(F.col("line")),
-        }
+    line = F.col("line")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("line_no"),
+        (occurrences(F.col("value"), '"') % 2).alias("toggle"),
+        F.col("value").alias("line"),
     )
-    whole = placed.where(~F.col("broken")).select("row_no", "header_text", "line")
-    records = whole.unionByName(_mend(placed.where("broken")))
-    return records.select("row_no", "header_text", _chomp(F.col("line")).alias("record_text"))
+    lines = lines.withColumn("row_no", F.struct(*_SPLIT, "line_no"))
+    header = lines.where(_is_filled()).select(line, _column_names(line).alias("names")).first()
+    if header and _one_record_per_line(lines, header.line):
+        records = lines.withColumns(
+            {"header_text": F.lit(header.names), "line": _blanked(line == header.line)}
+        )
+    else:
+        # Saved, because a second scan may cut the files elsewhere if the cluster has changed size.
+        records = _assemble(materialize(lines))
+    return records.select("row_no", "header_text", _chomp(line).alias("record_text"))
+
+
+def _is_filled() -> Column:
+    return ~F.col("line").isin("", "\r")
+
+
+def _blanked(is_header: Column) -> Column:
+    return F.when(is_header, "").otherwise(F.col("line"))
 
 
 def _chomp(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
+def _column_names(header: Column) -> Column:
+    names = F.transform(split_fields(_chomp(header)), lambda n: F.translate(unquote(n), ",", " "))
+    return F.array_join(names, ",")
+
+
 def _unbalanced() -> Column:
     return F.raise_error(F.concat(F.lit("unbalanced quotes in "), "path"))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    # Saved, because a second scan may cut the files elsewhere if the cluster has changed size.
-    return materialize(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            (F.monotonically_increasing_id() % (1 << _LINE_BITS)).alias("line_no"),
-            (occurrences(F.col("value"), '"') % 2).alias("toggle"),
-            F.col("value").alias("line"),
-        )
-    )
+def _one_record_per_line(lines: DataFrame, header: str) -> bool:
+    """Whether no quote is left open, and this header begins every file and occurs nowhere else."""
+    is_header = F.col("line") == header
+    opens_file = F.min_by(is_header, F.when(_is_filled(), F.struct("offset", "line_no")))
+    regular = (F.max("toggle") == 0) & (F.count_if(is_header) == 1) & opens_file
+    return lines.groupBy("path").agg(regular.alias("regular")).where("NOT regular").isEmpty()
+
+
+def _assemble(lines: DataFrame) -> DataFrame:
+    placed = lines.join(_describe_splits(lines), _SPLIT)
+    placed = placed.withColumn("line", _blanked(F.col("line_no") == F.col("header_no")))
+    whole = placed.where("NOT broken").select("row_no", "header_text", "line")
+    return whole.unionByName(_mend(placed.where("broken")))
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    """One row per input split: its number, its file's header and the quotes that precede it."""
-    filled_no = F.when(~F.col("line").isin("", "\r"), F.col("line_no"))
+    """One row per input split, with its file's header and the quotes that precede it."""
+    filled_no = F.when(_is_filled(), F.col("line_no"))
     splits = lines.groupBy(*_SPLIT).agg(
         F.sum("toggle").alias("toggles"),
         F.min(filled_no).alias("first_no"),
@@ -68,16 +88,13 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
     )
     file = Window.partitionBy("path")
     so_far = file.orderBy("offset")
-    header_offset = F.when(F.col("first_no").isNotNull(), F.col("offset"))
-    names = split_fields(_chomp(F.min_by("first_line", header_offset).over(file)))
-    plain_names = F.transform(names, lambda name: F.translate(unquote(name), ",", " "))
+    header = F.min_by("first_line", F.when(F.col("first_no").isNotNull(), F.col("offset")))
     before = F.sum("toggles").over(so_far) - F.col("toggles")
     balanced = F.sum("toggles").over(file) % 2 == 0
     return materialize(
         splits.select(
             *_SPLIT,
-            F.row_number().over(Window.orderBy(*_SPLIT)).cast("bigint").alias("split_no"),
-            F.coalesce(F.array_join(plain_names, ","), F.lit("")).alias("header_text"),
+            _column_names(header.over(file)).alias("header_text"),
             F.when(F.count("first_no").over(so_far) == 1, F.col("first_no")).alias("header_no"),
             F.when(balanced, before).otherwise(_unbalanced()).alias("toggles_before"),
             ((F.col("toggles") > 0) | (before % 2 == 1)).alias("broken"),
@@ -87,21 +104,20 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
 
 def _mend(lines: DataFrame) -> DataFrame:
     """Join the lines of each multi-line record, which may reach over several splits."""
-    so_far = Window.partitionBy("split_no").orderBy("line_no")
+    so_far = Window.partitionBy(*_SPLIT).orderBy("line_no")
     before = F.col("toggles_before") + F.sum("toggle").over(so_far) - F.col("toggle")
     inside, toggles = F.col("before") % 2 == 1, F.col("toggle") == 1
-    # Toggles 2k and 2k + 1 enclose one record. Its id is negative to stay clear of row numbers.
-    enclosed = -1 - F.shiftright("before", 1)
-    record_id = (
-        F.when(inside, enclosed)
-        .when(~toggles, F.col("row_no"))
-        .when(opens_quoted_field(F.col("line")), enclosed)
-        .otherwise(_unbalanced())
+    # A file's toggles 2n and 2n + 1 enclose its n-th multi-line record.
+    nth = F.shiftright("before", 1)
+    record = (
+        F.when(inside, nth)
+        .when(toggles & opens_quoted_field(F.col("line")), nth)
+        .when(toggles, _unbalanced())
     )
-    in_order = F.array_sort(F.collect_list(F.struct("row_no", "line")))
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "line_no", "line")))
     return (
         lines.withColumn("before", before)
-        .groupBy("path", "header_text", record_id)
+        .groupBy("path", "header_text", record, F.when(~inside & ~toggles, F.col("line_no")))
         .agg(F.min("row_no").alias("row_no"), F.array_join(in_order["line"], "\n").alias("line"))
         .select("row_no", "header_text", "line")
     )

@@ -39,7 +39,7 @@ def update_daily_units(purchases: Inbox, job_dir: str, grace_days: int = 7) -> D
             .groupBy(*_DATED_LINE, "load_at", "delivery")
             .agg(sum_or_zero("quantity").alias("quantity"))
             .groupBy(*_DATED_LINE)
-            .agg(F.min("load_at").alias("load_at"), F.min_by("quantity", "load_at").alias("quantity"))
+            .agg(*(F.min_by(name, "load_at").alias(name) for name in ("load_at", "quantity")))
         )
         if "lines" in store:
             seen = within_range(store.read("lines"), lines, "invoice_id")

@@ -60,7 +60,8 @@ def _update_facts(store: TableStore, added: RetailTables) -> None:
     )
     touched = stack(batch.select(*LINE_KEY) for batch in (purchases, invoices))
     sides = (matching(store.read(name), touched, LINE_KEY) for name in (PURCHASES, INVOICES))
-    _renew_lines(store, materialize(reconcile(*sides).withColumn("sale_month", month_of("invoice_date"))))
+    lines = reconcile(*sides).withColumn("sale_month", month_of("invoice_date"))
+    _renew_lines(store, materialize(lines))
 
 
 def _renew_lines(store: TableStore, lines: DataFrame) -> None:

@@ -15,21 +15,23 @@ from tillbook.retail import BOOKED_LINE, LINE_KEY
 from tillbook.sources.scratch import materialize
 from tillbook.warehouse.facts import invoice_versions
 
-_BOOKED = ("booked_at", "invoice_date")
-_CHARGED = ("charged_at", "quantity", "line_total")
-
 
 def line_news(purchase_loads: DataFrame, invoice_loads: DataFrame) -> DataFrame:
-    """Everything that the loads say about lines: a date as of `booked_at`, sums as of `charged_at`."""
-    booked = purchase_loads.where(all_present(BOOKED_LINE)).withColumnRenamed("load_at", "booked_at")
+    """All that the loads say about lines: a date as of `booked_at`, sums as of `charged_at`."""
+    booked = purchase_loads.where(all_present(BOOKED_LINE)).select(
+        *LINE_KEY, F.col("load_at").alias("booked_at"), "invoice_date"
+    )
     charged = invoice_versions(invoice_loads).withColumnRenamed("load_at", "charged_at")
-    return stack([booked.select(*LINE_KEY, *_BOOKED), charged.select(*LINE_KEY, *_CHARGED)])
+    return stack([booked, charged])
 
 
 def line_states(news: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per line with the latest news of each side. A state may be passed in as news."""
-    sides = [F.max(F.struct(*side))[name].alias(name) for side in (_BOOKED, _CHARGED) for name in side]
-    return news.groupBy(*per, *LINE_KEY).agg(*sides)
+    latest = news.groupBy(*per, *LINE_KEY).agg(
+        F.max(F.struct("booked_at", "invoice_date")).alias("booked"),
+        F.max(F.struct("charged_at", "quantity", "line_total")).alias("charged"),
+    )
+    return latest.select(*per, *LINE_KEY, "booked.*", "charged.*")
 
 
 def is_sale() -> Column:
