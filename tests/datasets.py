@@ -6,7 +6,9 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from tillbook.functions.dates import wall_clock
 from tillbook.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -71,6 +73,12 @@ def write_tables(folder, **rows_by_table):
     return str(folder)
 
 
+def loads_between(start, stop):
+    """Selects the awkward loads from `LOAD_TIMES[start]` up to, but without, `LOAD_TIMES[stop]`."""
+    first, end = ([*LOAD_TIMES, datetime.max][place] for place in (start, stop))
+    return (F.col("load_at") >= wall_clock(first)) & (F.col("load_at") < wall_clock(end))
+
+
 def numbered(rows):
     """Put a `row_no` with gaps, beyond 32 bits, in front of each row."""
     return [(2**40 + 3 * place, *row) for place, row in enumerate(rows)]

@@ -1,42 +1,44 @@
 """Every query that has a statement in plain SQL returns the same names, types and rows."""
 
-import inspect
-import pkgutil
 import re
-from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 import tillbook
-from tests.compare import assert_matches_sql, sql_of
+from tests.compare import assert_matches_sql, database, rows_of, sql_of
+from tillbook.discovery import find_queries
 
+QUERIES = find_queries()
 STATEMENTS = {
-    (path.parts[-3], path.stem): path.read_text(encoding="utf-8")
+    f"{path.parts[-3]}.{path.stem}": path.read_text(encoding="utf-8")
     for path in Path(tillbook.__file__).parent.glob("*/sql/*.sql")
 }
 
 
-def queries_with_sql():
-    """The functions of (spark, data_dir) that have a statement of their name beside them."""
-    found = {}
-    for info in pkgutil.walk_packages(tillbook.__path__, "tillbook."):
-        for name, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
-            key = (info.name.split(".")[1], name)
-            takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if function.__module__ == info.name and takes_folder and key in STATEMENTS:
-                found[key] = function
-    return found
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
+def test_query_matches_its_sql(spark, name, data_dir):
+    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
 
 
-QUERIES = queries_with_sql()
+@pytest.mark.parametrize(
+    "name, order",
+    [
+        ("analytics.top_decile_products", "category, line_total DESC, product_id"),
+        ("drilldowns.sorted_catalogue", "category, price DESC, product_id"),
+    ],
+)
+def test_sorted_listings_come_in_order(spark, sample_dir, name, order):
+    expected = f"SELECT product_id FROM ({sql_of(QUERIES[name])}) ORDER BY {order}"
+    listing = QUERIES[name](spark, sample_dir).select("product_id")
+    assert rows_of(listing) == database(sample_dir).sql(expected).fetchall()
 
 
-@pytest.mark.parametrize("query", QUERIES.values(), ids=map(".".join, QUERIES))
-def test_query_matches_its_sql(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+def test_only_models_and_estimates_lack_a_statement():
+    packages = {name.partition(".")[0] for name in QUERIES.keys() - STATEMENTS}
+    assert packages == {"estimates", "models"}
 
 
 def test_every_statement_is_in_use():
-    shared = set(re.findall(r"-- uses: (\w+)/(\w+)", "".join(STATEMENTS.values())))
-    assert set(STATEMENTS) == set(QUERIES) | shared
+    shared = re.findall(r"-- uses: (\w+)/(\w+)", "".join(STATEMENTS.values()))
+    assert STATEMENTS.keys() - QUERIES == set(map(".".join, shared))

@@ -1,23 +1,30 @@
 """What the queries return, restated as plain DuckDB SQL.
 
 Each package keeps one statement per query in its `sql` folder. The statements favour clarity over
-speed and share no code with the Spark jobs, which the tests compare with them. A line such as
-`-- uses: cleaning/clean_tables` puts a file of common table expressions in front of a statement.
+speed and share no code with the Spark jobs, which the tests compare with them. Two kinds of comment
+line at the top of a statement bring in other files:
+
+    -- uses: cleaning/clean_tables     a list of common table expressions
+    -- reads: analytics/revenue_cube   another statement's result, under its name
 """
 
 import re
 from importlib.resources import files
 
-_USES = re.compile(r"^-- uses: (\w+)/(\w+)\n", re.MULTILINE)
+_DIRECTIVE = re.compile(r"^-- (uses|reads): (\w+)/(\w+)\n", re.MULTILINE)
 
 
-def _read(package: str, name: str) -> str:
+def _text(package: str, name: str) -> str:
     return (files("tillbook") / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def _expand(kind: str, package: str, name: str) -> str:
+    return _text(package, name) if kind == "uses" else f"{name} AS (\n{statement(package, name)})"
+
+
 def statement(package: str, name: str) -> str:
     """The complete statement for a query; it reads the source tables as views."""
-    text = _read(package, name)
-    shared = ",\n".join(_read(*used).rstrip() for used in _USES.findall(text))
-    body = _USES.sub("", text)
+    text = _text(package, name)
+    shared = ",\n".join(_expand(*found).rstrip() for found in _DIRECTIVE.findall(text))
+    body = _DIRECTIVE.sub("", text)
     return f"WITH\n{shared}\nSELECT * FROM (\n{body})" if shared else body

@@ -16,7 +16,7 @@ from tillbook.operators.rows import stack_labelled
 from tillbook.plans import stages
 from tillbook.quality.references import act_on_orphans, check_references
 from tillbook.retail import TABLE_NAMES, RetailTables
-from tillbook.session import in_parallel
+from tillbook.session import in_parallel, together
 from tillbook.sources.csv_export import export_csv
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import TableStore
@@ -91,9 +91,12 @@ def run_analyst_batch(
     raw = read_delivery(spark, sources) if isinstance(sources, str) else sources
     rolled_up = _saved(spark, roll_up(raw))
     unique = deduplicate(rolled_up)
-    export = export_csv(spark, flag_anomalies(unique).named(), f"{export_dir}/tables")
-    clean = _saved(spark, RetailTables(*map(export.read, TABLE_NAMES)))
-    sales = materialize(match_sales(clean.purchases, clean.invoices))
+    clean = _saved(spark, flag_anomalies(unique))
+    export, sales = together(
+        spark,
+        lambda: export_csv(spark, clean.named(), f"{export_dir}/tables"),
+        lambda: materialize(match_sales(clean.purchases, clean.invoices)),
+    )
 
     reports = TableStore(spark, f"{export_dir}/reports")
     reports.tables.clear()
@@ -104,7 +107,7 @@ def run_analyst_batch(
         "price_extremes": stages.report_prices(unique),
         "references": check_references(clean),
     }
-    result = BatchResult({f"clean_{name}": rows for name, rows in clean.named().items()}, {})
+    result = BatchResult({f"clean_{name}": export.read(name) for name in TABLE_NAMES}, {})
 
     def deliver(name: str) -> None:
         if name in checks:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tillbook.session import literal_rows
 from tillbook.sources.store import TableStore
 
 
@@ -40,4 +41,9 @@ def run_available(
         .start()
         .awaitTermination()
     )
-    return TableStore(spark, job_dir)
+    store = TableStore(spark, job_dir)
+    if not store.version:
+        # No file has come yet. An empty batch creates the tables, so that readers find them.
+        apply(store, literal_rows(spark, [], stream.schema.toNullable().toDDL()))
+        store.commit()
+    return store
