@@ -1,7 +1,6 @@
 """Comparing Spark results with expected rows and with the library's plain SQL."""
 
 import math
-from functools import cache
 
 import duckdb
 
@@ -11,7 +10,6 @@ from tillbook.sources.tables import SCHEMAS
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
-@cache
 def database(data_dir):
     connection = duckdb.connect()
     for name in SCHEMAS:

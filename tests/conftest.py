@@ -10,6 +10,10 @@ from tillbook.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "8g",
+        # The tests run much code for a moment each, so heavy just-in-time compiling never pays.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -1,6 +1,7 @@
 """Every query that has a statement in plain SQL returns the same names, types and rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,9 +17,27 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time, since each alone leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), sql_of(QUERIES[name]), folder)
+
+    pool, running = ThreadPoolExecutor(max_workers=5), {}
+    for item in request.session.items:
+        if getattr(item, "function", None) is test_query_matches_its_sql:
+            name, data = (item.callspec.params[key] for key in ("name", "data"))
+            folder = request.getfixturevalue(f"{data}_dir")
+            running[name, data] = pool.submit(compare, name, folder)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_matches_its_sql(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize(

@@ -7,25 +7,35 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.scratch import materialize
+
 
 def log_size(value: Column | str) -> Column:
     """ln(1 + value), with negative values taken as 0."""
     return F.log1p(F.greatest(value, F.lit(0)).cast("double"))
 
 
-def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """Learn the probability of a boolean label. `examples` is read twice.
+def fit_probability(
+    examples: DataFrame, features: Sequence[Column], label: Column, grid: float = 0.05
+) -> Column:
+    """Learn the probability of a boolean label.
 
-    If only one outcome occurs, or none, the result is the constant smoothed rate.
+    All examples count, but those whose features agree to within `grid` are first merged into one
+    weighted row, so the optimiser's passes grow far slower than the data. If only one outcome
+    occurs, or none, the result is the constant smoothed rate.
     """
-    total, positive = examples.agg(F.count("*"), F.count_if(label)).first()
-    if positive in (0, total):
-        return F.lit((positive + 1) / (total + 2))
     numbers = [feature.cast("double") for feature in features]
-    training = examples.select(
-        array_to_vector(F.array(*numbers)).alias("features"), label.cast("double").alias("label")
+    point = F.array(*(F.rint(number / grid) * grid for number in numbers))
+    cells = materialize(examples.groupBy(point.alias("point"), label.alias("outcome")).count())
+    outcomes = dict(cells.groupBy("outcome").sum("count").collect())
+    if len(outcomes) < 2:
+        return F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
+
+    training = cells.withColumns(
+        {"features": array_to_vector("point"), "label": F.col("outcome").cast("double")}
     )
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
+    learner = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4)
+    model = learner.fit(training)
     weights = model.coefficients.toArray().tolist()
     log_odds = sum((weight * number for weight, number in zip(weights, numbers)), model.intercept)
     return 1 / (1 + F.exp(-log_odds))

@@ -75,7 +75,7 @@ def recommend(
         own * F.log("popularity"),
         own * F.log("all_times"),
     ]
-    chance = fit_probability(materialize(rehearsal), features, F.col("bought_later"))
+    chance = fit_probability(rehearsal, features, F.col("bought_later"), grid=0.25)
     filler = (F.col("chart") == k - 1) & (own == 0)
     scored = present.select(*_PAIR, F.when(filler, 0.0).otherwise(chance).alias("score"))
     chosen = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], k)

@@ -52,22 +52,16 @@ def _tile_pairs(contents: DataFrame, block: int) -> DataFrame:
     """Hash a basket's items into blocks; a tile pairs two blocks, or one block with itself."""
     blocks = F.coalesce(F.ceil(F.col("size") / block), F.lit(1))
     own, other = F.col("own"), F.col("other")
-    tiles = (
+    members = (
         contents.withColumn("own", F.pmod(F.xxhash64("item"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy("basket", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))
-        .agg(
-            F.collect_list(F.when(own <= other, F.col("item"))).alias("left"),
-            F.collect_list(F.when(own > other, F.col("item"))).alias("right"),
-        )
-    )
-    later = F.slice("left", F.col("place") + 2, F.size("left"))
-    partners = F.when(F.col("i") == F.col("j"), later).otherwise(F.col("right"))
-    return (
-        tiles.select("*", F.posexplode("left").alias("place", "item"))
-        .select("item", F.explode(partners).alias("partner"))
-        .select(F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
+        .select("basket", F.least(own, other), F.greatest(own, other), own, "item")
     )
+    tile = ["basket", "i", "j"]
+    left, right = (members.toDF(*tile, f"block_{side}", side) for side in ("a", "b"))
+    across = (F.col("i") == F.col("j")) | (F.col("block_a") != F.col("block_b"))
+    pairs = left.join(right.hint("merge"), tile).where((F.col("a") < F.col("b")) & across)
+    return pairs.select("a", "b")
 
 
 def _add_set_aside(
@@ -77,27 +71,21 @@ def _add_set_aside(
     for side in ("a", "b"):
         proposed = lookup(proposed, aside.toDF(side, f"aside_{side}"), side)
 
-    def to_look_up(one: str, other: str) -> Column:
+    def maybe_kept_by(other: str, baskets: str) -> Column:
         # An item with room left to set baskets aside has no large basket remaining.
-        baskets = F.filter(
-            F.array_except(f"aside_{one}", f"aside_{other}"),
-            lambda _: F.size(f"aside_{other}") == min_count - 1,
-        )
-        return F.transform(
-            baskets, lambda basket: F.struct(basket.alias("basket"), F.col(other).alias("item"))
-        )
-
-    def length(values: Column | str) -> Column:
-        return F.zeroifnull(F.array_size(values))
+        full = F.array_size(other) == min_count - 1
+        return F.coalesce(F.when(full, F.array_except(baskets, other)), F.array())
 
     together = F.col("together")
-    hopeful = proposed.select(
-        "a",
-        "b",
-        (together + length(F.array_intersect("aside_a", "aside_b"))).alias("together"),
-        F.concat(to_look_up("a", "b"), to_look_up("b", "a")).alias("unknown"),
-    ).where(together + length("unknown") >= min_count)
-    probes = hopeful.select("a", "b", together, F.inline_outer("unknown"))
+    in_both = F.zeroifnull(F.array_size(F.array_intersect("aside_a", "aside_b")))
+    unknown = F.concat(maybe_kept_by("aside_a", "aside_b"), maybe_kept_by("aside_b", "aside_a"))
+    keeper = F.when(F.array_contains("aside_a", F.col("basket")), F.col("b")).otherwise(F.col("a"))
+    probes = (
+        proposed.withColumns({"together": together + in_both, "unknown": unknown})
+        .where(together + F.array_size("unknown") >= min_count)
+        .withColumn("basket", F.explode_outer("unknown"))
+        .select("a", "b", together, "basket", keeper.alias("item"))
+    )
     return (
         lookup(probes, remaining.withColumn("found", F.lit(True)), ["basket", "item"])
         .groupBy("a", "b")

@@ -106,8 +106,8 @@ def with_broken_rules(
         listed = dimensions[parent].select(key).distinct().withColumn(rule, F.lit(True))
         judged = lookup(judged, listed, key)
         broken[rule] = F.col(key).isNotNull() & F.col(rule).isNull()
-    names = F.array(*(F.when(condition, rule) for rule, condition in broken.items()))
-    return judged.select(*rows.columns, F.array_compact(names).alias("broken_rules"))
+    names = F.array(*(F.when(condition, rule).otherwise("") for rule, condition in broken.items()))
+    return judged.select(*rows.columns, F.array_remove(names, "").alias("broken_rules"))
 
 
 def violations(clean: RetailTables, *, keys_are_unique: bool = False) -> DataFrame:

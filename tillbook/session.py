@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps streaming state on local disk and in the checkpoint instead of on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

@@ -44,12 +44,20 @@ def merge(
     if name not in store:
         store.replace(name, combined(batch))
         return
-    located = store.read(name).select(*keys, F.col("_metadata.file_path").alias("file"))
-    hits = matching(located, batch, keys).select("file").distinct().collect()
-    touched = [stored_path(hit.file) for hit in hits]
+    touched = _files_to_rewrite(store.read(name), batch, keys)
     store.replace_files(name, combined(stack([store.read(name, touched), batch])), touched)
 
 
+def _files_to_rewrite(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> list[str]:
+    uris = stored.inputFiles()
+    # A table that still fits one file is simply rewritten, instead of gaining a tiny file per run.
+    if len(uris) > 1:
+        located = stored.select(*keys, F.col("_metadata.file_path").alias("uri"))
+        hits = matching(located, batch, keys).select("uri").distinct()
+        uris = [hit.uri for hit in hits.collect()]
+    return list(map(stored_path, uris))
+
+
 def upsert(store: TableStore, name: str, batch: DataFrame, keys: Sequence[str]) -> None:
     """Merge a batch that has one row per key, which replaces the stored one."""
 
