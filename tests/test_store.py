@@ -89,7 +89,9 @@ def test_a_managed_table_is_never_redefined(spark, root):
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
-    assert scratch_dir(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+    folder = scratch_dir(spark, "x")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert folder.startswith(shared)
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():

@@ -70,6 +70,12 @@ def test_a_job_can_start_before_any_file_has_come(feed, job_dir, awkward_dir):
     assert_matches_sql(run(), sql_of(queries.stream_daily_units), awkward_dir)
 
 
+def test_a_job_refuses_to_continue_without_its_checkpoint(spark, feed, job_dir):
+    TableStore(spark, job_dir).commit(batch_id=0)
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        purchases.ingest_purchases(feed("purchase_loads").inbox, job_dir)
+
+
 def test_daily_units_count_every_line_once(feed, job_dir, awkward_dir):
     source = feed("purchase_loads")
     run = partial(purchases.update_daily_units, source.inbox, job_dir)

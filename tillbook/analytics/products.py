@@ -1,10 +1,11 @@
-"""Which products carry the revenue, and which ones come back."""
+"""Which products carry the revenue, which ones come back, and which ones run out."""
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import month_of
 from tillbook.functions.money import money_total, ratio, share_at_most
 from tillbook.operators.joins import lookup, values_as_of
 from tillbook.operators.ordered import exact_percentile, running_totals
@@ -113,3 +114,44 @@ def match_returns(purchases: DataFrame) -> DataFrame:
         "origin_units",
         F.datediff(day, "origin_date").alias("days_held"),
     )
+
+
+def return_rates(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per month and category, the gross sales and the refunds that net revenue hides."""
+    returned, amount = F.col("quantity") < 0, F.col("line_total")
+    return (
+        sales.groupBy(month_of("invoice_date").alias("sale_month"), "product_id")
+        .agg(
+            F.sum(F.when(~returned, amount)).alias("gross_sales"),
+            F.sum(F.when(returned, -amount)).alias("refunds"),
+        )
+        .join(products.select("product_id", "category"), "product_id", "left")
+        .groupBy("sale_month", "category")
+        .agg(*(money_total(name).alias(name) for name in ("gross_sales", "refunds")))
+        .withColumn("return_rate", ratio("refunds", "gross_sales"))
+    )
+
+
+def sales_gaps(purchases: DataFrame, min_missed_days: int = 7) -> DataFrame:
+    """Likely stock-outs: pauses between two sales of a product that are long for that product.
+
+    At the rate at which it otherwise sells, a pause should have had `missed_days` with a sale.
+    """
+    day, product = F.col("invoice_date"), Window.partitionBy("product_id")
+    previous = F.lag(day).over(product.orderBy(day))
+    pauses = (
+        purchases.where(F.col("quantity") > 0)
+        .select("product_id", day)
+        .distinct()
+        .select(
+            "product_id",
+            F.date_add(previous, 1).alias("gap_start"),
+            (F.datediff(day, previous) - 1).alias("gap_days"),
+            F.count("*").over(product).alias("selling_days"),
+            (F.datediff(F.max(day).over(product), F.min(day).over(product)) + 1).alias("life_days"),
+        )
+    )
+    gap = F.col("gap_days")
+    missed = gap * F.col("selling_days") / (F.col("life_days") - gap)
+    long_pauses = pauses.where(missed >= min_missed_days)
+    return long_pauses.select("product_id", "gap_start", gap, missed.alias("missed_days"))

@@ -137,3 +137,13 @@ def pareto_by_category(spark: SparkSession, data_dir: str, **options) -> DataFra
 def returns_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return with the purchase that it most likely undoes."""
     return products.match_returns(clean_purchases(spark, data_dir))
+
+
+def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross sales, refunds and their ratio for each month and category."""
+    return products.return_rates(clean_sales(spark, data_dir), clean_products(spark, data_dir))
+
+
+def product_sales_gaps(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The pauses in a product's sales that are long enough to suggest a stock-out."""
+    return products.sales_gaps(clean_purchases(spark, data_dir), **options)

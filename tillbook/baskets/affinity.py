@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import ratio, share_at_most
+from tillbook.functions.money import ratio
 from tillbook.functions.nulls import all_present
 from tillbook.operators.components import connected_components
 from tillbook.operators.cooccurrence import frequent_pairs
@@ -65,7 +65,7 @@ def affinity_groups(purchases: DataFrame, min_baskets: int = 3, one_in: int = 10
     """
     contents = _contents(purchases)
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("together")
-    strong = share_at_most(either, "together", one_in)
+    strong = F.col("together") * one_in >= either
     links = materialize(_counted_pairs(contents, min_baskets).where(strong).select("a", "b"))
     groups = connected_components(links)
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))

@@ -8,6 +8,7 @@ from tillbook.functions.nulls import all_present, sum_or_zero
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import stack, stack_labelled
 from tillbook.retail import BOOKED_LINE, BOOKING, LINE_KEY
+from tillbook.session import literal_rows
 from tillbook.sources.scratch import materialize
 
 # Why a row can be missing from each clean fact.
@@ -53,27 +54,21 @@ def dropped_invoices(invoices: DataFrame) -> DataFrame:
 
 def control_totals(table_name: str, raw: DataFrame, dropped: DataFrame) -> DataFrame:
     """Rows, units and amount of one fact for each outcome; what was not dropped is 'kept'."""
-    measures = {"raw_rows": F.lit(1), "quantity": F.col("quantity")}
-    if "line_total" in raw.columns:
-        measures["line_total"] = F.col("line_total")
-    outcome = F.col("outcome")
-    signs = {
-        "kept": F.when(outcome.isNull(), 1).otherwise(-1),
-        **{name: F.when(outcome == name, 1) for name in DROP_OUTCOMES[table_name]},
-    }
-
-    sums = (
-        stack([raw, dropped])
-        .groupBy(outcome)
-        .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
-    )
-    balances = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(label).alias("outcome"),
-            *(sum_or_zero(sign * F.col(name)).alias(name) for name in measures),
-        )
-        for label, sign in signs.items()
+    outcomes = [(outcome,) for outcome in ("kept", *DROP_OUTCOMES[table_name])]
+    entries = [
+        literal_rows(raw.sparkSession, outcomes, "outcome string"),
+        raw.withColumns({"outcome": F.lit("kept"), "sign": F.lit(1)}),
+        dropped.withColumns({"outcome": F.lit("kept"), "sign": F.lit(-1)}),
+        dropped.withColumn("sign", F.lit(1)),
     ]
-    totals = sums.agg(F.array(*balances).alias("balances")).select(F.inline("balances"))
-    return totals.withColumn("line_total", measures.get("line_total", F.lit(None)).cast(TOTAL))
+    sign = F.col("sign")
+    amount = money_total(sign * F.col("line_total")) if "line_total" in raw.columns else F.lit(None)
+    return (
+        stack(entries)
+        .groupBy(F.lit(table_name).alias("table_name"), "outcome")
+        .agg(
+            sum_or_zero(sign).alias("raw_rows"),
+            sum_or_zero(sign * F.col("quantity")).alias("quantity"),
+            amount.cast(TOTAL).alias("line_total"),
+        )
+    )

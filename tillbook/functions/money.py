@@ -82,9 +82,8 @@ def list_value(list_price: Column | str) -> Column:
 
 def price_flag(list_price: Column | str) -> Column:
     """'valid' if 0 < unit price <= list price, otherwise 'invalid', also where either is null."""
-    within_list = F.abs("line_total") <= _column(list_price) * F.abs(
-        F.col("quantity").cast(_QUANTITY)
-    )
+    units = F.abs(F.col("quantity").cast(_QUANTITY))
+    within_list = F.abs("line_total") <= _column(list_price) * units
     return F.when(price_is_positive() & within_list, "valid").otherwise("invalid")
 
 

@@ -23,7 +23,7 @@ from tillbook.quality.references import (
     id_usage,
 )
 from tillbook.retail import LINE_KEY, TABLE_NAMES, RetailTables
-from tillbook.session import in_parallel, literal_rows
+from tillbook.session import in_parallel, literal_rows, together
 from tillbook.sources import files
 from tillbook.sources.csv_export import export_csv
 from tillbook.sources.store import TableStore
@@ -67,6 +67,8 @@ def run_daily_etl(
     """
     if stop_after not in (None, *STAGE_NAMES):
         raise ValueError(f"stop_after must be one of {STAGE_NAMES}, not {stop_after!r}")
+    if stage_dir == output_dir:
+        raise ValueError("stage_dir and output_dir must be different folders")
     run = DailyRun(run_date)
     stages = TableStore(spark, stage_dir)
     try:
@@ -103,8 +105,10 @@ def _run_stages(stages: TableStore, folder: str, stop_after: str | None) -> bool
 
 
 def _check(run: DailyRun, clean: RetailTables, on_orphans: OnOrphans) -> None:
-    reports = [row_counts(clean.named()), check_references(clean)]
-    sizes, verdicts = in_parallel(reports[0].sparkSession, lambda each: each.collect(), reports)
+    spark = clean.invoices.sparkSession
+    sizes, verdicts = together(
+        spark, row_counts(clean.named()).collect, check_references(clean).collect
+    )
     for size in sizes:
         setattr(run, size.table_name, size.row_count)
     run.orphans = sum(verdict.orphan_rows for verdict in verdicts)

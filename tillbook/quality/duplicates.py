@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.audit import contested_purchases
@@ -67,10 +67,30 @@ def invoice_conflicts(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _folded(text: str) -> Column:
+    """A text apart from its case and spacing."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
+
+
+def label_variants(rows: DataFrame, column: str) -> DataFrame:
+    """The values of a column that differ only in case or spacing from a more `usual_label`.
+
+    Reports match text exactly, so each variant splits a group in two.
+    """
+    labels = (
+        rows.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("label"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded", _folded("label"))
+    )
+    commonest = F.min_by("label", F.struct(-F.col("row_count"), "label")).alias("usual_label")
+    usual = labels.groupBy("folded").agg(commonest)
+    return lookup(labels, usual, "folded").where("label <> usual_label").drop("folded")
+
+
 def name_clashes(products: DataFrame) -> DataFrame:
     """The products whose name, apart from case and spacing, is also listed under another id."""
-    name = F.trim(F.regexp_replace(F.lower("item"), r"[ \t\r\n]+", " "))
-    named = products.select("product_id", "item", name.alias("name")).where(
+    named = products.select("product_id", "item", _folded("item").alias("name")).where(
         F.col("product_id").isNotNull() & (F.col("name") != "")
     )
     shared = (

@@ -59,3 +59,20 @@ def monitor_loads(loads: DataFrame, grace_days: int = 7, baseline_loads: int = 7
         (rows / usual_rows).alias("volume_ratio"),
         is_rerun.alias("is_rerun"),
     )
+
+
+def arrival_delays(loads: DataFrame) -> DataFrame:
+    """How many lines first came n days after their date, and the share that had come by then.
+
+    This tells how long to wait before closing a period.
+    """
+    first = F.min(F.struct("load_at", "invoice_date"))
+    so_far = F.sum("line_count").over(Window.orderBy("days_late"))
+    return (
+        loads.where(all_present(BOOKED_LINE))
+        .groupBy(*LINE_KEY)
+        .agg(F.datediff(first["load_at"], first["invoice_date"]).alias("days_late"))
+        .groupBy("days_late")
+        .agg(F.count("*").alias("line_count"))
+        .withColumn("share_arrived", so_far / F.sum("line_count").over(Window.partitionBy()))
+    )

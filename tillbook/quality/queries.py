@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.cleaning import tables as cleaning
-from tillbook.cleaning.queries import clean_products, priced_products, rolled_up_invoices
+from tillbook.cleaning.queries import (
+    clean_customers,
+    clean_products,
+    priced_products,
+    rolled_up_invoices,
+)
 from tillbook.functions.money import price_flag
 from tillbook.operators.rows import stack_labelled
 from tillbook.quality import constraints, duplicates, loads, prices, profile, references, suite
-from tillbook.retail import LINE_KEY, PRIMARY_KEYS
+from tillbook.retail import LINE_KEY, PRIMARY_KEYS, RetailTables
 from tillbook.session import literal_rows
 from tillbook.sources.tables import EXTRACT_TABLES, read_extract, read_table
 
@@ -60,6 +65,16 @@ def dq_item_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.name_clashes(clean_products(spark, data_dir))
 
 
+def dq_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer types and categories that misspell a more usual one by case or spacing."""
+    dimensions = {"customer_type": clean_customers, "category": clean_products}
+    findings = {
+        column: duplicates.label_variants(dimension(spark, data_dir), column)
+        for column, dimension in dimensions.items()
+    }
+    return stack_labelled("column_name", findings)
+
+
 def dq_price_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid price, the list price and the verdict for every invoice line."""
     lines = cleaning.with_unit_price(rolled_up_invoices(spark, data_dir))
@@ -79,17 +94,25 @@ def dq_price_outliers(spark: SparkSession, data_dir: str, factor: int = 5) -> Da
     return prices.price_outliers(rolled_up_invoices(spark, data_dir), factor)
 
 
+def _with_clean_fact_keys(spark: SparkSession, data_dir: str) -> RetailTables:
+    raw = read_extract(spark, data_dir)
+    return raw._replace(
+        purchases=cleaning.winning_bookings(raw.purchases),
+        invoices=cleaning.roll_up_invoices(raw.invoices),
+    )
+
+
+def dq_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unlisted customer or product id with the rows that use it, for the source to supply."""
+    usage = references.id_usage(_with_clean_fact_keys(spark, data_dir))
+    return usage.where("NOT listed").drop("listed").toDF("relation", "missing_id", "orphan_rows")
+
+
 def dq_referential(
     spark: SparkSession, data_dir: str, on_orphans: references.OnOrphans = "warn"
 ) -> DataFrame:
     """Whether the clean facts refer only to listed ids; orphans warn or fail as asked."""
-    raw = read_extract(spark, data_dir)
-    report = references.check_references(
-        raw._replace(
-            purchases=cleaning.winning_bookings(raw.purchases),
-            invoices=cleaning.roll_up_invoices(raw.invoices),
-        )
-    )
+    report = references.check_references(_with_clean_fact_keys(spark, data_dir))
     verdicts = report.collect()
     references.act_on_orphans(verdicts, on_orphans)
     return literal_rows(spark, verdicts, report.schema.toDDL())
@@ -110,3 +133,8 @@ def dq_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_load_monitor(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each purchase load's volume, null keys, late rows and resent rows, and whether it reran."""
     return loads.monitor_loads(read_table(spark, data_dir, "purchase_loads"), **options)
+
+
+def dq_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of purchase lines that has arrived within each number of days."""
+    return loads.arrival_delays(read_table(spark, data_dir, "purchase_loads"))

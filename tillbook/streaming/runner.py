@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillbook.session import literal_rows
+from tillbook.sources import files
 from tillbook.sources.store import TableStore
 
 
@@ -19,14 +20,13 @@ def run_available(
     After a crash Spark may hand over its last batch again. The batch number is committed together
     with the tables, so such a repeat is recognised and skipped.
     """
-    spark = stream.sparkSession
+    spark, checkpoint = stream.sparkSession, f"{job_dir}/_checkpoint"
+    if "batch_id" in TableStore(spark, job_dir).notes and not files.exists(spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so seen files cannot be told from new ones")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(spark, job_dir)
-        applied = store.notes.get("batch_id", -1)
-        if batch_id < applied:
-            raise RuntimeError(f"the checkpoint in {job_dir} is older than its tables")
-        if batch_id == applied:
+        if batch_id == store.notes.get("batch_id"):
             # A stateful stream saves its state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
@@ -35,7 +35,7 @@ def run_available(
 
     (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{job_dir}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(on_batch)
         .start()

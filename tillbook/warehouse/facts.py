@@ -44,6 +44,11 @@ def invoice_versions(loads: DataFrame) -> DataFrame:
     return lines.select(*LINE_KEY, "quantity", "line_total", "load_at")
 
 
+def latest_invoices(loads: DataFrame) -> DataFrame:
+    """Per line, the sums of its latest load."""
+    return _newest_invoices(invoice_versions(loads))
+
+
 def merge_purchases(store: TableStore, batch: DataFrame) -> None:
     """Merge a saved batch of `latest_purchases`."""
     merge(store, PURCHASES, batch, LINE_KEY, _newest_purchases)

@@ -1,4 +1,4 @@
-"""Sales as the loads knew them at some moment, and list prices as they stood on some day."""
+"""Sales as the loads knew them at some moment, and dimensions as they stood on some day."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import wall_clock
+from tillbook.functions.dates import month_of, wall_clock
 from tillbook.functions.money import TOTAL, money_total, price_flag, unit_price
 from tillbook.functions.nulls import all_present
 from tillbook.operators.joins import lookup, values_as_of
@@ -63,6 +63,25 @@ def flag_prices_as_of(news: DataFrame, product_loads: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_type_as_of(sales: DataFrame, customer_history: DataFrame) -> DataFrame:
+    """Monthly revenue by the type that the buyer had on the day of the sale, and has today.
+
+    A mart that joins the current dimension credits all of a customer's past to their present type.
+    """
+    moment = ["customer_id", "invoice_date"]
+    takings = materialize(sales.groupBy(*moment).agg(F.sum("line_total").alias("revenue")))
+    versions = customer_history.withColumn("invoice_date", F.to_date("valid_from"))
+    last_type = F.max_by("customer_type", "valid_from")
+    daily = versions.groupBy(*moment).agg(last_type.alias("type_at_sale"))
+    today = versions.groupBy("customer_id").agg(last_type.alias("type_today"))
+    return (
+        takings.join(values_as_of(takings, daily, ["customer_id"], "invoice_date"), moment)
+        .join(today, "customer_id", "left")
+        .groupBy(month_of("invoice_date").alias("sale_month"), "type_at_sale", "type_today")
+        .agg(money_total("revenue").alias("revenue"))
+    )
+
+
 def restatement(
     news: DataFrame,
     period_end: date = date(2016, 2, 1),

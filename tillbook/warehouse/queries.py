@@ -6,6 +6,7 @@ their number.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.cleaning.sales import match_sales
 from tillbook.retail import RetailTables
 from tillbook.sources.catalog import trial_database
 from tillbook.sources.replay import in_runs
@@ -13,7 +14,14 @@ from tillbook.sources.scratch import scratch_dir
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import read_extract, read_loads, read_table
 from tillbook.warehouse import build, facts, point_in_time, product_revenue, raw_layer, star
-from tillbook.warehouse.history import CUSTOMERS, PRODUCTS, Dimension, track_dimension
+from tillbook.warehouse.history import (
+    CUSTOMERS,
+    PRODUCTS,
+    Dimension,
+    sightings,
+    track_dimension,
+    versions,
+)
 
 
 def _fact_loads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -105,6 +113,14 @@ def price_flag_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_in_time.flag_prices_as_of(news, read_table(spark, data_dir, "product_loads"))
 
 
+def revenue_by_type_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by the customer's type on the day of the sale and by their type today."""
+    purchases, invoices = _fact_loads(spark, data_dir)
+    sales = match_sales(facts.latest_purchases(purchases), facts.latest_invoices(invoices))
+    seen = sightings(read_table(spark, data_dir, CUSTOMERS.loads), CUSTOMERS)
+    return point_in_time.revenue_by_type_as_of(sales, versions(seen, CUSTOMERS))
+
+
 def revenue_restatement(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Daily revenue as known at the January 2016 close, against what later loads made of it."""
     news = point_in_time.line_news(*_fact_loads(spark, data_dir))
