@@ -21,6 +21,10 @@ EDGE_LINES = [
     ("4999999999.9999", 10**12),
     ("5000000000", 10**12),
     ("99999999999999.9999", 1),
+    ("3000000000000000000.015", 3),
+    ("-3000000000000000000.0149", 3),
+    ("3000000000000000000", 0),
+    ("4999999999999999.9999", 10**18),
     ("99999999999999.9999", 2**63 - 1),
     ("99999999999999.9999", 2**63 - 2),
     ("0.0001", 2**63 - 1),

@@ -8,13 +8,12 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.deliveries.layouts import LAYOUTS, Layout
 from tillbook.deliveries.parsing import explain, judge_files, parse_records
-from tillbook.operators.rows import keep_last, stack
-from tillbook.session import literal_rows
+from tillbook.operators.rows import stack
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize, scratch_dir
 
@@ -70,29 +69,35 @@ def extract(archive: DataFrame, layout: Layout) -> Extract:
 def product_changes(archive: DataFrame) -> DataFrame:
     """The products added, removed or changed since the loadable product file before."""
     products, days = extract(archive, LAYOUTS["products"])
-    steps = literal_rows(
-        archive.sparkSession, zip(days[1:], days), "run_date date, previous_run date"
-    )
-    listed = products.where(F.col("product_id").isNotNull())
-    entry = F.struct("item", "category", "price").alias("entry")
-    key = ["run_date", "product_id"]
-    lists = keep_last(listed.select(*key, "row_no", entry), key, ["row_no"]).drop("row_no")
-    new = lists.withColumnRenamed("entry", "new").join(steps, "run_date")
-    old = lists.withColumnsRenamed({"entry": "old", "run_date": "previous_run"})
-    kind = (
-        F.when(F.col("old").isNull(), "added")
-        .when(F.col("new").isNull(), "removed")
-        .otherwise("changed")
+    earlier, later = (F.lit(some).cast("array<date>") for some in (days[:-1], days[1:]))
+    day, entry = F.col("run_date"), F.struct("item", "category", "price")
+    day_after = F.map_from_arrays(earlier, later)[day]
+    day_before = F.map_from_arrays(later, earlier)[day]
+    # Every record is the new state of its own day and the old state of the next.
+    states = stack(
+        [
+            products.withColumn("new", entry),
+            products.withColumns({"old": entry, "run_date": day_after}),
+        ]
     )
+
+    def last(side: str) -> Column:
+        return F.max_by(side, F.when(F.col(side).isNotNull(), F.col("row_no"))).alias(side)
+
+    old, new = F.col("old"), F.col("new")
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        new.join(old.join(steps, "previous_run"), [*key, "previous_run"], "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
+        states.where(F.col("product_id").isNotNull() & day.isin(days[1:]))
+        .groupBy(day, "product_id")
+        .agg(last("old"), last("new"))
+        .where(~old.eqNullSafe(new))
         .select(
-            *key,
-            "previous_run",
+            day,
+            "product_id",
+            day_before.alias("previous_run"),
             kind.alias("change_kind"),
-            F.col("old.price").alias("old_price"),
-            F.col("new.price").alias("new_price"),
+            old["price"].alias("old_price"),
+            new["price"].alias("new_price"),
         )
     )
 

@@ -36,9 +36,15 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_month_and_year(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = (2014, 2015)
+    spark: SparkSession, data_dir: str, years: Sequence[int] | None = (2014, 2015)
 ) -> DataFrame:
-    """All revenue cross-tabulated by month and year; empty cells are 0."""
+    """All revenue cross-tabulated by month and year; empty cells are 0.
+
+    With `years=None`, every year with a purchase gets its own column.
+    """
+    if years is None:
+        found = trading_days(spark, data_dir).select("year").distinct()
+        years = sorted(row.year for row in found.collect())
     return revenue.pivot_by_year(clean_sales(spark, data_dir), years)
 
 

@@ -14,8 +14,7 @@ from tillbook.functions.nulls import sum_or_zero
 
 TOTAL = "decimal(38,4)"
 
-# The sum of one line's rows. It leaves Spark room to divide by a quantity to 14 places.
-_LINE_AMOUNT = "decimal(28,4)"
+# Holds any 64-bit count, even the absolute value of the most negative one.
 _QUANTITY = "decimal(19,0)"
 
 
@@ -60,13 +59,14 @@ def unit_price() -> Column:
 
 def unit_price_in_cents() -> Column:
     """What one unit of a line cost, rounded exactly to cents, halves away from zero."""
-    total, quantity = F.col("line_total").cast(_LINE_AMOUNT), F.col("quantity")
-    # Spark rounds a quotient at its 14th place. Only beyond ten billion units can that lift a
-    # price onto a half cent, so only there is the slow, exact remainder taken off first.
-    remainder = F.try_mod(total, quantity * exact("0.001"))
-    ordinary = quantity.between(-(10**10), 10**10)
-    dividend = F.when(ordinary, total).otherwise((total - remainder).cast(_LINE_AMOUNT))
-    return F.round(F.try_divide(dividend, quantity), 2)
+    # Spark's division rounds, and rounding again could cross a half cent. So the price is cut off
+    # after three places instead, with fast integer division wherever the amount allows it.
+    total, quantity = F.col("line_total"), F.nullifzero("quantity")
+    mills = total * 1000
+    cut = F.when(
+        F.abs(total) < 10**15, F.call_function("div", mills.cast("bigint"), quantity)
+    ).otherwise(((mills - mills % quantity) / quantity).cast("decimal(32,0)"))
+    return F.round(cut * exact("0.001"), 2)
 
 
 def price_is_positive() -> Column:
@@ -93,7 +93,7 @@ def quotient_order(amount: Column | str, count: Column | str) -> Column:
     It holds the digits of a long division, enough of them to tell apart any two different
     quotients of a four-place amount and a 64-bit count.
     """
-    amount, count = _column(amount).cast(_LINE_AMOUNT), _column(count)
+    amount, count = _column(amount), _column(count)
     divisor = F.abs(count.cast(_QUANTITY))
     dividend = (F.when(count < 0, -amount).otherwise(amount) * 10**4).cast("decimal(32,0)")
     remainder = dividend % divisor

@@ -17,6 +17,7 @@ class Inbox:
     """Files with the columns of one `source` table, as Parquet or as headed CSV.
 
     A *delivery* is one file, or one folder of part files, that appears in the inbox in one step.
+    Where a job needs loads to come *whole*, all rows of a load must be in the same delivery.
     """
 
     spark: SparkSession
