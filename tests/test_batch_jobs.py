@@ -52,6 +52,9 @@ def test_the_batch_answers_the_six_questions_from_csv_files(spark, tmp_path):
     delivered = TableStore(spark, tmp_path / "out" / "reports")
     for name, answer in ANSWERS.items():
         assert_rows(delivered.read(name), answer)
+    repeats = [(name, 1, 1) for name in ("customers", "products", "purchases")]
+    assert_rows(delivered.read("duplicate_keys"), repeats)
+    assert [delivered.read(name).count() for name in ("null_counts", "price_extremes")] == [3, 6]
     invalid = result.outputs["clean_invoices"].where("price_flag = 'invalid'")
     assert_rows(invalid.select("invoice_id", "product_id"), [(102, 12), (104, 13), (106, 12)])
 

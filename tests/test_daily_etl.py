@@ -53,7 +53,8 @@ def test_every_stage_leaves_its_report(undisturbed):
     stages = undisturbed.store("stages")
     nulls = [("customers", "customer_type", 1), ("products", "price", 1), ("invoices", "price", 1)]
     assert_rows(stages.read("nulls_report"), nulls)
-    assert_rows(stages.read("duplicates_report"), [(name, 1, 1) for name in TABLE_NAMES[:3]])
+    sizes = [(6, 5, 1), (5, 4, 1), (10, 9, 1), (10, 10, 0)]
+    assert_rows(stages.read("duplicates_report"), [(t, *n) for t, n in zip(TABLE_NAMES, sizes)])
     lowest = stages.read("anomaly_report").where("side = 'lowest'")
     assert_rows(lowest.select("place", "invoice_id"), [(1, 104), (2, 102), (3, 106)])
 

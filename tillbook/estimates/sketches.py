@@ -51,7 +51,7 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 
 def month_overlap(purchases: DataFrame) -> DataFrame:
     """For every two active months, the buyers of each and of both, from theta sketches."""
-    months = (
+    months = materialize(
         _visits(purchases)
         .groupBy("month")
         .agg(F.theta_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch"))

@@ -13,7 +13,9 @@ from tillbook.cleaning.tables import deduplicate, flag_anomalies, roll_up
 from tillbook.deliveries.extract import read_delivery
 from tillbook.functions.nulls import sum_or_zero
 from tillbook.operators.rows import stack_labelled
-from tillbook.plans import stages
+from tillbook.plans.stages import log_report, report_prices
+from tillbook.quality.duplicates import duplicate_summary
+from tillbook.quality.profile import null_counts, row_counts
 from tillbook.quality.references import act_on_orphans, check_references
 from tillbook.retail import TABLE_NAMES, RetailTables
 from tillbook.session import in_parallel, together
@@ -89,9 +91,7 @@ def run_analyst_batch(
     an analysis that fails is reported without stopping the others.
     """
     raw = read_delivery(spark, sources) if isinstance(sources, str) else sources
-    rolled_up = _saved(spark, roll_up(raw))
-    unique = deduplicate(rolled_up)
-    clean = _saved(spark, flag_anomalies(unique))
+    clean, checks = _clean_and_check(spark, raw)
     export, sales = together(
         spark,
         lambda: export_csv(spark, clean.named(), f"{export_dir}/tables"),
@@ -100,13 +100,6 @@ def run_analyst_batch(
 
     reports = TableStore(spark, f"{export_dir}/reports")
     reports.tables.clear()
-    checks = {
-        "row_counts": stages.report_sizes(raw),
-        "null_counts": stages.report_nulls(rolled_up),
-        "duplicate_keys": stages.report_duplicates(rolled_up),
-        "price_extremes": stages.report_prices(unique),
-        "references": check_references(clean),
-    }
     result = BatchResult({f"clean_{name}": export.read(name) for name in TABLE_NAMES}, {})
 
     def deliver(name: str) -> None:
@@ -126,16 +119,31 @@ def run_analyst_batch(
     return result
 
 
-def _saved(spark: SparkSession, tables: RetailTables) -> RetailTables:
-    """Save the two facts, which several steps go on to read."""
-    purchases, invoices = in_parallel(spark, materialize, [tables.purchases, tables.invoices])
-    return tables._replace(purchases=purchases, invoices=invoices)
+def _clean_and_check(
+    spark: SparkSession, raw: RetailTables
+) -> tuple[RetailTables, dict[str, DataFrame]]:
+    """The clean tables and the quality reports. Whatever several steps read is saved."""
+    rolled_up = roll_up(raw)
+    rolled_up = rolled_up._replace(purchases=materialize(rolled_up.purchases))
+    unique = deduplicate(rolled_up)
+    clean = flag_anomalies(unique)
+    purchases, invoices = in_parallel(spark, materialize, [clean.purchases, clean.invoices])
+    clean = clean._replace(purchases=purchases, invoices=invoices)
+
+    # Rolled-up invoices are the clean ones without their flag, and cannot repeat a key.
+    others = {name: rows for name, rows in rolled_up.named().items() if name != "invoices"}
+    return clean, {
+        "row_counts": row_counts(raw.named()),
+        "null_counts": null_counts({**others, "invoices": invoices}),
+        "duplicate_keys": duplicate_summary(others),
+        "price_extremes": report_prices(unique, clean),
+        "references": check_references(clean),
+    }
 
 
 def _warn(findings: Mapping[str, DataFrame]) -> None:
     for size in findings["row_counts"].where("is_empty").collect():
         log.warning("%s is empty", size.table_name)
     act_on_orphans(findings["references"].collect(), "warn")
-    if log.isEnabledFor(logging.INFO):
-        for name, report in findings.items():
-            stages.log_report(name, report)
+    for name, report in findings.items():
+        log_report(name, report)

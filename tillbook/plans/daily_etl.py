@@ -13,7 +13,7 @@ from tillbook.deliveries import archive
 from tillbook.deliveries.extract import ExtractError, delivery_paths, read_delivery
 from tillbook.deliveries.layouts import LAYOUTS
 from tillbook.functions.nulls import all_present
-from tillbook.plans.stages import STAGE_NAMES, STAGES, read_stage, save_stage
+from tillbook.plans.stages import STAGE_NAMES, STAGES, read_stage, run_stage
 from tillbook.quality.profile import row_counts
 from tillbook.quality.references import (
     OnOrphans,
@@ -96,7 +96,8 @@ def _run_stages(stages: TableStore, folder: str, stop_after: str | None) -> bool
     finished = stages.notes["finished"] if stages.notes.get("unfinished") == delivery else []
     for stage in STAGES:
         if stage.name not in finished:
-            save_stage(stages, stage, lambda: read_delivery(spark, folder))
+            before = read_stage(stages, finished[-1]) if finished else read_delivery(spark, folder)
+            run_stage(stages, stage, before)
             finished = [*finished, stage.name]
             stages.commit(unfinished=delivery, finished=finished)
         if stage.name == stop_after:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 
 from tillbook.cleaning.tables import deduplicate, flag_anomalies, roll_up
 from tillbook.operators.rows import stack_labelled
-from tillbook.quality.duplicates import duplicate_summary
 from tillbook.quality.prices import price_extremes
-from tillbook.quality.profile import null_counts, row_counts, table_shapes
+from tillbook.quality.profile import null_counts, row_changes, table_shapes
 from tillbook.retail import TABLE_NAMES, RetailTables
 from tillbook.session import in_parallel
 from tillbook.sources.store import TableStore
@@ -19,35 +18,29 @@ log = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """What a stage does to the tables, and the short report that it gives on its input."""
+    """What a stage does to the tables, and its short report on them before and after."""
 
     name: str
     transform: Callable[[RetailTables], RetailTables]
-    report: Callable[[RetailTables], DataFrame]
+    report: Callable[[RetailTables, RetailTables], DataFrame]
 
 
-def report_sizes(raw: RetailTables) -> DataFrame:
-    return row_counts(raw.named())
+def report_rows(before: RetailTables, after: RetailTables) -> DataFrame:
+    return row_changes(before.named(), after.named())
 
 
-def report_nulls(rolled_up: RetailTables) -> DataFrame:
-    return null_counts(rolled_up.named())
+def report_nulls(before: RetailTables, after: RetailTables) -> DataFrame:
+    return null_counts(after.named())
 
 
-def report_duplicates(rolled_up: RetailTables) -> DataFrame:
-    """Rolled-up invoices cannot repeat a key, so they are not searched."""
-    tables = rolled_up.named()
-    return duplicate_summary({name: tables[name] for name in TABLE_NAMES if name != "invoices"})
-
-
-def report_prices(unique: RetailTables) -> DataFrame:
-    return price_extremes(unique.invoices, unique.products)
+def report_prices(before: RetailTables, after: RetailTables) -> DataFrame:
+    return price_extremes(after.invoices.where("price_flag = 'invalid'"), before.products)
 
 
 STAGES = (
-    Stage("main", roll_up, report_sizes),
+    Stage("main", roll_up, report_rows),
     Stage("nulls", lambda tables: tables, report_nulls),
-    Stage("duplicates", deduplicate, report_duplicates),
+    Stage("duplicates", deduplicate, report_rows),
     Stage("anomaly", flag_anomalies, report_prices),
 )
 STAGE_NAMES = tuple(stage.name for stage in STAGES)
@@ -55,8 +48,9 @@ STAGE_NAMES = tuple(stage.name for stage in STAGES)
 
 def log_report(title: str, report: DataFrame) -> None:
     """Log a report whose length is set by the number of tables and columns, not of rows."""
-    for row in report.collect():
-        log.info("%s: %s", title, row.asDict())
+    if log.isEnabledFor(logging.INFO):
+        for row in report.collect():
+            log.info("%s: %s", title, row.asDict())
 
 
 def read_stage(store: TableStore, stage_name: str) -> RetailTables:
@@ -64,42 +58,36 @@ def read_stage(store: TableStore, stage_name: str) -> RetailTables:
 
 
 def save_stage(
-    store: TableStore,
-    stage: Stage,
-    extract: Callable[[], RetailTables],
-    *,
-    copy_unchanged: bool = False,
-    with_report: bool = True,
-) -> None:
-    """Write a stage's four tables and its `<stage>_report`. The caller commits.
-
-    The first stage starts from `extract()`. A table that a later stage leaves as it is shares the
-    files of the stage before, unless `copy_unchanged` asks for a stage that stands alone.
+    store: TableStore, stage: Stage, before: RetailTables, *, copy_unchanged: bool = False
+) -> RetailTables:
+    """Write a stage's four tables and return them as saved. The caller commits.
+
+    `before` is the raw extract for the first stage, and otherwise the saved stage before. A table
+    that is left as it is shares that stage's files, unless `copy_unchanged` asks for its own.
     """
     place = STAGES.index(stage)
-    previous = STAGE_NAMES[place - 1] if place else None
-    before = read_stage(store, previous) if previous else extract()
-    writes = {"report": stage.report(before)} if with_report else {}
+    writes = {}
     for name, old, new in zip(TABLE_NAMES, before, stage.transform(before)):
-        if new is old and previous and not copy_unchanged:
-            store.link(f"{stage.name}_{name}", f"{previous}_{name}")
+        if new is old and place > 0 and not copy_unchanged:
+            store.link(f"{stage.name}_{name}", f"{STAGE_NAMES[place - 1]}_{name}")
         else:
-            writes[name] = new
+            writes[f"{stage.name}_{name}"] = new
+    in_parallel(store.spark, lambda name: store.replace(name, writes[name]), writes)
+    return read_stage(store, stage.name)
 
-    def write(name: str) -> None:
-        saved = store.replace(f"{stage.name}_{name}", writes[name])
-        if name == "report" and log.isEnabledFor(logging.INFO):
-            log_report(stage.name, saved)
 
-    in_parallel(store.spark, write, writes)
+def run_stage(store: TableStore, stage: Stage, before: RetailTables) -> None:
+    """`save_stage`, with its report saved as `<stage>_report` and logged."""
+    report = stage.report(before, save_stage(store, stage, before))
+    log_report(stage.name, store.replace(f"{stage.name}_report", report))
 
 
 def checkpoint_stages(store: TableStore, raw: RetailTables) -> DataFrame:
     """Save all stages in full, replacing earlier ones, and measure every table as read back."""
-    shapes = {}
+    tables, shapes = raw, {}
     for stage in STAGES:
-        save_stage(store, stage, lambda: raw, copy_unchanged=True, with_report=False)
-        saved = read_stage(store, stage.name).named()
-        shapes[stage.name] = table_shapes({name: saved[name].drop("row_no") for name in saved})
+        tables = save_stage(store, stage, tables, copy_unchanged=True)
+        content = {name: rows.drop("row_no") for name, rows in tables.named().items()}
+        shapes[stage.name] = table_shapes(content)
     store.commit()
     return stack_labelled("stage", shapes)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.rows import stack_labelled
+from tillbook.operators.rows import stack, stack_labelled
 
 
 def _nulls_in(column: str) -> Column:
@@ -18,6 +18,19 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled("table_name", counts).withColumn("is_empty", F.col("row_count") == 0)
 
 
+def row_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of each non-empty table before and after a step, and how many the step removed."""
+    sides = {"rows_before": before, "rows_after": after}
+    marks = stack(
+        rows.select(F.lit(name).alias("table_name"), F.lit(side).alias("side"))
+        for side, tables in sides.items()
+        for name, rows in tables.items()
+    )
+    counts = (F.count_if(F.col("side") == side).alias(side) for side in sides)
+    removed = F.col("rows_before") - F.col("rows_after")
+    return marks.groupBy("table_name").agg(*counts).withColumn("removed_rows", removed)
+
+
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The columns that have nulls, with their number. Empty text is a value."""
 
