@@ -3,11 +3,12 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, assert_same, sql_of
 from tests.datasets import loads_between
-from tests.faults import crash_at_commit
+from tests.faults import crash_at_commit, settings
 from tillbook.retail import RetailTables
 from tillbook.sources.catalog import trial_database
 from tillbook.sources.store import TableStore
@@ -16,6 +17,13 @@ from tillbook.warehouse import build, facts, product_revenue, queries, star
 from tillbook.warehouse.history import CUSTOMERS, PRODUCTS, track_dimension
 
 
+@pytest.fixture(autouse=True)
+def tables_of_many_files(spark):
+    """Keep Spark from packing the small tables into one file, which a merge rewrites whole."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def test_the_warehouse_survives_disorder_replay_and_a_crash(spark, awkward_dir, tmp_path):
     loads, database = read_loads(spark, awkward_dir), trial_database()
     outer = RetailTables(*(table.where(~loads_between(2, 5)) for table in loads))

@@ -6,7 +6,8 @@ largest aside: the smallest shared basket is never among them. This is the prefi
 Chaudhuri, Ganti and Kaushik (ICDE 2006). So pairs are proposed only by the baskets that remain,
 and the set-aside baskets are merely looked up to complete the counts of those pairs.
 
-A large basket that does remain is cut into tiles of bounded size that spread over all tasks.
+Items in too few baskets are dropped before pairing, and a large basket that does remain is cut into
+tiles of bounded size that spread over all tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,14 +18,14 @@ from tillbook.operators.rows import stack, top_per_group
 from tillbook.sources.scratch import materialize
 
 
-def frequent_pairs(contents: DataFrame, min_count: int, block: int = 32) -> DataFrame:
+def frequent_pairs(contents: DataFrame, min_count: int, block: int = 128) -> DataFrame:
     """The pairs `a < b` that are `together` in at least `min_count` baskets.
 
     `contents` holds distinct, non-null `basket` and `item` and is read several times. Baskets of
     more than `block` items count as large.
     """
     large = materialize(_sizes(contents).where(F.col("size") > block))
-    in_large = lookup(contents, large, "basket", "inner")
+    in_large = materialize(lookup(contents, large, "basket", "inner"))
     aside = materialize(
         top_per_group(in_large, ["item"], [F.desc("size"), "basket"], min_count - 1)
         .groupBy("item")
@@ -40,7 +41,23 @@ def frequent_pairs(contents: DataFrame, min_count: int, block: int = 32) -> Data
             lookup(remaining, _sizes(remaining), "basket"),
         ]
     )
-    proposed = _tile_pairs(proposers, block).groupBy("a", "b").agg(F.count("*").alias("together"))
+    frequent_items = materialize(
+        contents.groupBy("item")
+        .count()
+        .where(F.col("count") >= min_count)
+        .join(aside, "item", "left")
+        .select("item", F.zeroifnull(F.array_size("aside")).alias("spare"))
+    )
+
+    # Only two items that both set baskets aside can share more than is counted here.
+    spare_a, spare_b = F.col("spare_a"), F.col("spare_b")
+    uncounted = F.when(F.least(spare_a, spare_b) > 0, spare_a + spare_b).otherwise(0)
+    proposed = (
+        _tile_pairs(lookup(proposers, frequent_items, "item", "inner"), block)
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("together"), F.max(uncounted).alias("uncounted"))
+        .where(F.col("together") + F.col("uncounted") >= min_count)
+    )
     return _add_set_aside(proposed, aside, remaining, min_count)
 
 
@@ -55,13 +72,12 @@ def _tile_pairs(contents: DataFrame, block: int) -> DataFrame:
     members = (
         contents.withColumn("own", F.pmod(F.xxhash64("item"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("basket", F.least(own, other), F.greatest(own, other), own, "item")
+        .select("basket", F.least(own, other), F.greatest(own, other), own, "item", "spare")
     )
     tile = ["basket", "i", "j"]
-    left, right = (members.toDF(*tile, f"block_{side}", side) for side in ("a", "b"))
+    left, right = (members.toDF(*tile, f"block_{side}", side, f"spare_{side}") for side in "ab")
     across = (F.col("i") == F.col("j")) | (F.col("block_a") != F.col("block_b"))
-    pairs = left.join(right.hint("merge"), tile).where((F.col("a") < F.col("b")) & across)
-    return pairs.select("a", "b")
+    return left.join(right.hint("merge"), tile).where((F.col("a") < F.col("b")) & across)
 
 
 def _add_set_aside(
