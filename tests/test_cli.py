@@ -1,8 +1,9 @@
 """The commands chain into a working day."""
 
 from tests import shop
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tillbook.cli import main
+from tillbook.plain_sql import statement
 from tillbook.sources.catalog import trial_database
 from tillbook.sources.store import TableStore
 
@@ -35,6 +36,13 @@ def test_a_stream_picks_up_a_plain_csv_file(spark, tmp_path):
     assert_rows(TableStore(spark, tmp_path / "job").read("purchases").select("quantity"), [(4,)])
 
 
+def test_a_merge_starts_from_the_extract_only_once(spark, small_dir, tmp_path):
+    for _ in range(2):
+        assert run("merge", "invoices", data_dir=small_dir, table_dir=tmp_path) == 0
+    merged = TableStore(spark, tmp_path).read("invoices")
+    assert_matches_sql(merged, statement("warehouse", "merged_invoices"), small_dir)
+
+
 def test_queries_can_be_listed_and_stored(spark, small_dir, tmp_path, capsys):
     run("list")
     assert "quality.dq_row_counts: The number of rows" in capsys.readouterr().out

@@ -166,6 +166,7 @@ def test_an_export_replaces_the_last_and_loses_nothing(spark, tmp_path):
     for content in ([(7000, "stale", "stale")], rows):
         store = export_csv(spark, {"products": spark.createDataFrame(content, schema)}, tmp_path)
     assert_rows(store.read("products"), [(n, item or None, kind or None) for n, item, kind in rows])
+    assert store.read("products").count() == len(rows)
 
     seen_by_others = []
     for part in (tmp_path / store.folder_of("products")).glob("*.csv"):

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.cleaning.queries import priced_products
 from tillbook.discovery import find_queries
@@ -18,20 +18,33 @@ from tillbook.retail import TABLE_NAMES, RetailTables
 from tillbook.session import build_session
 from tillbook.sources.csv_export import export_csv
 from tillbook.sources.store import TableStore
-from tillbook.sources.tables import read_extract, read_loads, read_table
+from tillbook.sources.tables import (
+    EXTRACT_TABLES,
+    FACT_LOAD_TABLES,
+    LOAD_TABLES,
+    read_extract,
+    read_loads,
+    read_table,
+)
 from tillbook.streaming import customers, invoices, purchases
 from tillbook.streaming.inbox import Inbox
+from tillbook.warehouse import facts, product_revenue
 from tillbook.warehouse.build import apply_loads
 from tillbook.warehouse.star import build_star
 
 Arguments = argparse.Namespace
 
+FACT_MERGES = {
+    facts.PURCHASES: (facts.start_purchase_fact, facts.apply_purchase_loads),
+    facts.INVOICES: (facts.start_invoice_fact, facts.apply_invoice_loads),
+}
+
 # Name: the job, the sources that it streams, and how to read its static table if it has one.
 STREAM_JOBS = {
     "ingest": (purchases.ingest_purchases, ["purchase_loads"], None),
     "daily-units": (purchases.update_daily_units, ["purchase_loads"], None),
     "price-alerts": (invoices.raise_price_alerts, ["invoice_item_loads"], priced_products),
-    "fact-match": (invoices.match_facts, ["purchase_loads", "invoice_item_loads"], None),
+    "fact-match": (invoices.match_facts, FACT_LOAD_TABLES, None),
     "directory": (customers.update_directory, ["customer_loads"], None),
     "orphan-hold": (customers.hold_orphans, ["purchase_loads", "customer_loads"], None),
     "new-customers": (
@@ -70,6 +83,24 @@ def _warehouse(spark: SparkSession, args: Arguments) -> None:
     apply_loads(spark, read_loads(spark, args.data_dir), args.warehouse_dir, args.database)
 
 
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge a fact's loads into its stored table, which starts from the extract."""
+    start, apply = FACT_MERGES[args.fact]
+    if args.fact not in TableStore(spark, args.table_dir):
+        start(spark, _source(spark, args, EXTRACT_TABLES), args.table_dir)
+    apply(spark, _source(spark, args, LOAD_TABLES), args.table_dir)
+
+
+def _source(spark: SparkSession, args: Arguments, names: Sequence[str]) -> DataFrame:
+    return read_table(spark, args.data_dir, names[TABLE_NAMES.index(args.fact)])
+
+
+def _product_revenue(spark: SparkSession, args: Arguments) -> None:
+    """Bring the stored monthly product revenue up to date with loads of both facts."""
+    loads = (read_table(spark, args.data_dir, name) for name in FACT_LOAD_TABLES)
+    product_revenue.refresh(spark, *loads, args.table_dir)
+
+
 def _star(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the star model from a full extract."""
     build_star(spark, read_extract(spark, args.data_dir), args.mart_dir, args.database)
@@ -133,6 +164,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("warehouse", _warehouse, "--data-dir", "--warehouse-dir", "--database")
     command("star", _star, "--data-dir", "--mart-dir", "--database")
+    command("product-revenue", _product_revenue, "--data-dir", "--table-dir")
+    command("merge", _merge, "--data-dir", "--table-dir").add_argument("fact", choices=FACT_MERGES)
 
     options = command("stream", _stream, "--inbox-dir", "--job-dir")
     options.add_argument("job", choices=STREAM_JOBS)

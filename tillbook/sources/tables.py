@@ -27,7 +27,8 @@ SCHEMAS = {
 }
 
 EXTRACT_TABLES = ("raw_customers", "raw_products", "raw_purchases", "raw_invoice_items")
-LOAD_TABLES = ("customer_loads", "product_loads", "purchase_loads", "invoice_item_loads")
+FACT_LOAD_TABLES = ("purchase_loads", "invoice_item_loads")
+LOAD_TABLES = ("customer_loads", "product_loads", *FACT_LOAD_TABLES)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.cleaning.queries import priced_products
 from tillbook.sources.replay import in_runs
 from tillbook.sources.scratch import scratch_dir
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import FACT_LOAD_TABLES, read_table
 from tillbook.streaming import customers, invoices, purchases
 from tillbook.streaming.inbox import Inbox
 
@@ -55,8 +55,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, runs: int = 2) -> Da
 
 def stream_fact_match(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """The purchase and invoice streams paired, exposing halves that are late or missing."""
-    sources = ["purchase_loads", "invoice_item_loads"]
-    return _backfill(spark, data_dir, invoices.match_facts, sources, runs)
+    return _backfill(spark, data_dir, invoices.match_facts, FACT_LOAD_TABLES, runs)
 
 
 def stream_current_customers(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

@@ -4,6 +4,7 @@ A version starts whenever a key's attributes differ from its previous load. A ke
 from a load is not deleted.
 """
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -86,14 +87,19 @@ def current(history: DataFrame, dimension: Dimension) -> DataFrame:
 def extend_history(store: TableStore, dimension: Dimension, added: DataFrame) -> None:
     """Bring the history and the current table up to date with newly recorded loads.
 
-    A load that comes late can split a version that later loads confirmed, so the raw record is
-    replayed from the earliest added load. For loads that come in order, that is just those.
+    A load that comes late can split a version that later loads confirmed. Only then is the raw
+    record read, to replay it from that load on.
     """
-    since = added.agg(F.min("load_at")).first()[0]
-    if since is None and dimension.history in store:
+    first, last = added.agg(F.min("load_at"), F.max("load_at")).first()
+    if first is None and dimension.history in store:
         return
-    replayed = store.read(dimension.loads).where(F.col("load_at") >= wall_clock(since))
-    batch = materialize(sightings(replayed, dimension))
+    if first is not None:
+        note = f"{dimension.history}_up_to"
+        reached = datetime.fromisoformat(store.notes.get(note, datetime.min.isoformat()))
+        store.notes[note] = max(last, reached).isoformat()
+        if first < reached:
+            added = store.read(dimension.loads).where(F.col("load_at") >= wall_clock(first))
+    batch = materialize(sightings(added, dimension))
     merge(store, dimension.history, batch, [dimension.key], lambda rows: versions(rows, dimension))
     store.replace(dimension.current, current(store.read(dimension.history), dimension))
 

@@ -12,7 +12,7 @@ from tillbook.sources.catalog import trial_database
 from tillbook.sources.replay import in_runs
 from tillbook.sources.scratch import scratch_dir
 from tillbook.sources.store import TableStore
-from tillbook.sources.tables import read_extract, read_loads, read_table
+from tillbook.sources.tables import FACT_LOAD_TABLES, read_extract, read_loads, read_table
 from tillbook.warehouse import build, facts, point_in_time, product_revenue, raw_layer, star
 from tillbook.warehouse.history import (
     CUSTOMERS,
@@ -25,7 +25,7 @@ from tillbook.warehouse.history import (
 
 
 def _fact_loads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("purchase_loads", "invoice_item_loads")]
+    return [read_table(spark, data_dir, name) for name in FACT_LOAD_TABLES]
 
 
 def raw_append_load_at(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
