@@ -35,9 +35,10 @@ def _same(left, right):
     return left == right
 
 
-def assert_rows(frame, expected):
-    """The frame holds the expected rows in any order; doubles may differ in their last digits."""
-    actual, expected = _sorted(rows_of(frame)), _sorted(expected)
+def assert_rows(frame, expected, *, in_order=False):
+    """The frame holds the expected rows; doubles may differ in their last digits."""
+    arrange = list if in_order else _sorted
+    actual, expected = arrange(rows_of(frame)), arrange(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)

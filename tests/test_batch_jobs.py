@@ -51,7 +51,7 @@ def test_the_batch_answers_the_six_questions_from_csv_files(spark, tmp_path):
     result = run_analyst_batch(spark, shop.deliver(tmp_path / "in"), str(tmp_path / "out"))
     delivered = TableStore(spark, tmp_path / "out" / "reports")
     for name, answer in ANSWERS.items():
-        assert_rows(delivered.read(name), answer)
+        assert_rows(delivered.read(name), answer, in_order=True)
     repeats = [(name, 1, 1) for name in ("customers", "products", "purchases")]
     assert_rows(delivered.read("duplicate_keys"), repeats)
     assert [delivered.read(name).count() for name in ("null_counts", "price_extremes")] == [3, 6]

@@ -76,11 +76,25 @@ def test_one_year_of_the_star_is_read_alone(spark, small_dir, final_plan):
     assert "year=2015" in scan and "year=2014" not in scan
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_lookup_splits_a_hot_key_between_two_aggregates(spark, final_plan, how):
+def hot_tables(spark):
+    """Facts in which one key has a third of the rows, and a freshly aggregated dimension."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
     facts = spark.range(150_000, numPartitions=16).select(key, F.xxhash64("id").alias("payload"))
     dimension = spark.range(4000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("label"))
+    return facts, dimension
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_splits_a_hot_key_between_two_aggregates(spark, final_plan, how):
+    facts, dimension = hot_tables(spark)
     with settings(spark, NOTHING_FITS_ONE_TASK):
         plan = final_plan(lookup(facts, dimension, "key", how).groupBy("key").max())
     assert "skew=true" in plan
+
+
+def test_successive_lookups_on_one_hot_key_are_both_split(spark, final_plan):
+    facts, dimension = hot_tables(spark)
+    with settings(spark, NOTHING_FITS_ONE_TASK):
+        twice = lookup(lookup(facts, dimension, "key"), dimension.toDF("key", "other"), "key")
+        plan = final_plan(twice.groupBy().max())
+    assert plan.count("skew=true") == 2

@@ -29,18 +29,22 @@ log = logging.getLogger(__name__)
 Analysis = Callable[[RetailTables, DataFrame], DataFrame]
 
 ANALYSES: dict[str, Analysis] = {
-    "top_customers_by_avg_check": lambda clean, sales: customers.top_by_avg_check(
-        sales, clean.customers
+    "top_customers_by_avg_check": lambda clean, sales: (
+        customers.top_by_avg_check(sales, clean.customers)
     ),
-    "top_buyers_in_month": lambda clean, sales: customers.top_buyers_in_month(
-        clean.purchases, clean.customers
+    "top_buyers_in_month": lambda clean, sales: (
+        customers.top_buyers_in_month(clean.purchases, clean.customers)
     ),
-    "month_share_of_year": lambda clean, sales: revenue.month_share_of_year(sales),
-    "cumulative_new_customers": lambda clean, sales: retention.cumulative_new_customers(
-        clean.purchases, clean.customers
+    "month_share_of_year": lambda clean, sales: (
+        revenue.month_share_of_year(sales).orderBy("year", "month")
     ),
-    "year_over_year_by_month": lambda clean, sales: revenue.year_over_year_by_month(
-        revenue.in_category(sales, clean.products)
+    "cumulative_new_customers": lambda clean, sales: (
+        retention.cumulative_new_customers(clean.purchases, clean.customers).orderBy(
+            "customer_type", "first_purchase_month"
+        )
+    ),
+    "year_over_year_by_month": lambda clean, sales: (
+        revenue.year_over_year_by_month(revenue.in_category(sales, clean.products)).orderBy("month")
     ),
     "top_decile_products": lambda clean, sales: products.top_decile(sales, clean.products),
 }
