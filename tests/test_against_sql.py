@@ -8,12 +8,13 @@ import pytest
 
 import tillbook
 from tests.compare import assert_matches_sql, database, rows_of, sql_of
-from tillbook.discovery import find_queries
+from tillbook.discovery import RETAIL_PACKAGES, find_queries
 
 QUERIES = find_queries()
 STATEMENTS = {
-    f"{path.parts[-3]}.{path.stem}": path.read_text(encoding="utf-8")
-    for path in Path(tillbook.__file__).parent.glob("*/sql/*.sql")
+    f"{package}.{path.stem}": path.read_text(encoding="utf-8")
+    for package in RETAIL_PACKAGES
+    for path in Path(tillbook.__file__).parent.glob(f"{package}/sql/*.sql")
 }
 
 

@@ -7,15 +7,29 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import tillbook
+RETAIL_PACKAGES = (
+    "analytics",
+    "baskets",
+    "cleaning",
+    "deliveries",
+    "drilldowns",
+    "estimates",
+    "models",
+    "plans",
+    "quality",
+    "streaming",
+    "warehouse",
+)
 
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every query as `<package>.<function>`, such as `analytics.revenue_cube`."""
+    """Every retail query as `<package>.<function>`, such as `analytics.revenue_cube`."""
     found = {}
-    for module in pkgutil.walk_packages(tillbook.__path__, "tillbook."):
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            is_query = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if is_query and function.__module__ == module.name and not name.startswith("_"):
-                found[f"{module.name.split('.')[1]}.{name}"] = function
-    return {name: query for name, query in found.items() if not name.startswith("sources.")}
+    for package in RETAIL_PACKAGES:
+        for entry in pkgutil.iter_modules(import_module(f"tillbook.{package}").__path__):
+            module = import_module(f"tillbook.{package}.{entry.name}")
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                is_query = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+                if is_query and function.__module__ == module.__name__ and not name.startswith("_"):
+                    found[f"{package}.{name}"] = function
+    return found

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import stack
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     )
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links, previous = materialize(_small_star(_large_star(links))), links
+        release(previous)
     members = links.select("node", F.col("other").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return stack([members, centres])

@@ -35,6 +35,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of `make_temporary_folder` early. Any other path is left alone."""
+    system, location = _locate(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
     system, location = _locate(spark, folder)

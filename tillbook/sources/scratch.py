@@ -2,11 +2,18 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources import files
 
+_FOLDER_OF_COPY: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPED_COPIES: ContextVar[list[DataFrame]] = ContextVar("scoped_copies")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -15,21 +22,44 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
-    return context.getCheckpointDir()
+    # A local session runs all its tasks on this machine.
+    return tempfile.gettempdir()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder that every executor can reach and that lasts as long as the session."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), label)
+    return files.make_temporary_folder(spark, _shared_folder(spark), f"tillbook-{label}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from the written copy.
 
-    The copy outlives any executor, cuts the lineage, and tells the planner its true size.
+    The copy outlives any executor, cuts the lineage, and tells the planner its true size. It lasts
+    until it is released, its `temporary_copies` block ends, or the session does.
     """
     spark = rows.sparkSession
-    path = f"{scratch_dir(spark, 'saved')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_dir(spark, "saved")
+    rows.write.parquet(f"{folder}/rows")
+    copy = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDER_OF_COPY[copy] = folder
+    _SCOPED_COPIES.get([]).append(copy)
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free what `materialize` returned, after its last reader. Other frames are ignored."""
+    for copy in copies:
+        if folder := _FOLDER_OF_COPY.pop(copy, None):
+            files.remove_temporary_folder(copy.sparkSession, folder)
+
+
+@contextmanager
+def temporary_copies() -> Iterator[None]:
+    """Release, at the end of the block, every copy that was made inside it."""
+    copies: list[DataFrame] = []
+    token = _SCOPED_COPIES.set(copies)
+    try:
+        yield
+    finally:
+        _SCOPED_COPIES.reset(token)
+        release(*copies)
