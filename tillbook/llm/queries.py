@@ -1,12 +1,24 @@
 """Each operator applied to the whole tables of a data folder, with results fit for an audit."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import read_table
+from tillbook.llm.decontamination import find_leaks, questions_and_answers
+from tillbook.llm.embedding_dedup import similar_vector_groups
 from tillbook.llm.minhash_dedup import near_duplicate_groups
+from tillbook.llm.mixing import mix_sources, tempered_weights
+from tillbook.llm.pii import find_personal_data, train_tagger
+from tillbook.llm.pii_examples import labelled_examples
+from tillbook.llm.pii_patterns import PATTERN_KINDS
+from tillbook.llm.quality import fit_quality_model, text_statistics
+from tillbook.llm.secret_ledger import BASE_RULES, scan_history
 from tillbook.llm.substring_dedup import remove_repeated_passages
 from tillbook.llm.suffix_dedup import remove_repeated_bytes
+from tillbook.operators.joins import lookup
+from tillbook.sources.scratch import scratch_dir
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,5 +48,83 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(documents, shingle_words=3, threshold=0.85)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group and number of links, where a cosine of 0.95 makes a link."""
+    return similar_vector_groups(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data; counts and digest cover the standard patterns."""
+    tagger = train_tagger(labelled_examples(spark))
+    found = find_personal_data(read_table(spark, data_dir, "documents"), tagger)
+    base = F.filter("spans", lambda span: span["by_pattern"])
+    return _span_report(found.withColumn("base", base), PATTERN_KINDS)
+
+
+def secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Where each document holds secrets; counts and digest cover the base rules.
+
+    Without a `ledger_dir` the ledger starts empty and lasts for the session.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    found = scan_history(documents, ["doc_id"], ledger_dir or scratch_dir(spark, "ledger"))
+    kinds = [rule.kind for rule in BASE_RULES]
+    base = F.filter("findings", lambda span: span["kind"].isin(kinds)).alias("base")
+    spans = F.col("findings").alias("spans")
+    return _span_report(found.select("location.doc_id", spans, base), kinds)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is `contaminated`, by which test items, and the strongest evidence."""
+    documents = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(documents, questions_and_answers(read_table(spark, data_dir, "benchmark")))
+    figures = ("score", "question_overlap", "answer_overlap")
+    by_document = leaks.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"),
+        *(F.max(name).alias(name) for name in figures),
+    )
+    return lookup(documents.select("doc_id"), by_document, "doc_id").select(
+        "doc_id",
+        F.col("score").isNotNull().alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        *(F.zeroifnull(name).alias(name) for name in figures),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, from a model that never saw the labels of a third of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    statistics = text_statistics(read_table(spark, data_dir, "documents"))
+    model = fit_quality_model(statistics, read_table(spark, data_dir, "labels").where(~held_out))
+    score = model.score_statistics("statistics")
+    scored = statistics.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shuffled training mix in which a source's share follows the square root of its size."""
+    documents = read_table(spark, data_dir, "documents")
+    return mix_sources(documents, tempered_weights(documents))
+
+
 def _covered(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    sizes = F.transform(spans, lambda span: span["end"] - span["start"])
+    return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Counts by kind and a digest of the `base` spans, and all `spans` as kind:start:end."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: str) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
