@@ -1,19 +1,20 @@
 """Comparing Spark results with expected rows and with the library's plain SQL."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
 from tillbook import plain_sql
-from tillbook.sources.tables import SCHEMAS
 
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def database(data_dir):
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        parts = table / "*.parquet" if table.is_dir() else table
+        connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{parts}'")
     return connection
 
 
