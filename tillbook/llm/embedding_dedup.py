@@ -67,8 +67,9 @@ def similar_vector_groups(
 
     distinct = routed.withColumnRenamed("vec_id", "node").join(equal.drop("digest"), "node")
     entries = distinct.drop("digest").select("*", F.posexplode("buckets").alias("table", "bucket"))
-    load = F.greatest(F.lit(1 / block_rows), F.octet_length("vector") / _VECTOR_BYTES_PER_BLOCK)
-    keys = ["table", "bucket"]
+    entries = entries.withColumn("bytes", F.octet_length("vector"))
+    load = F.greatest(F.lit(1 / block_rows), F.col("bytes") / _VECTOR_BYTES_PER_BLOCK)
+    keys = ["table", "bucket", "bytes"]
     found = compare_in_tiles(
         deal_into_blocks(entries, oversized_buckets(entries, keys, load), keys, "node"),
         keys,
