@@ -167,12 +167,14 @@ def _masked(data: bytes, spans: Sequence[Span]) -> str:
 
 def _features(shape: bytes) -> list[bytes]:
     core = shape.lstrip(_OPENERS).rstrip(b".,;:!?\"'>")
+    outline = re.sub(rb"([aA9])\1++", rb"\1", core)
     views = (
         b"",
-        re.sub(rb"([aA9])\1++", rb"\1", shape),
-        re.sub(rb"([aA9])\1++", rb"\1", core),
+        outline,
+        outline[-5:],
         re.sub(rb"a++", b"a", core),
         core.translate(None, b"aA9"),
+        core.translate(None, b"aA9._+-"),
         bytes(sorted(set(core))),
         b"%d" % min(core.count(b"9"), 20),
         shape[:1],
