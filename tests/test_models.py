@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, database, rows_of
 from tests.datasets import numbered, write_tables
 from tillbook.cleaning.queries import clean_customers, clean_sales
+from tillbook.functions.dates import shift_month
 from tillbook.models import customers, products, queries, recommendations
 from tillbook.plain_sql import statement
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import SCHEMAS, read_table
 
 CUTOFF = date(2015, 10, 1)
 SALES = f"({statement('cleaning', 'clean_sales')})"
@@ -140,6 +141,22 @@ def test_recommendations_are_personal_and_beat_the_best_sellers(spark, sample_di
     assert max(Counter(map(frozenset, lists.values())).values()) <= len(lists) / 2
 
 
+def test_a_niche_product_is_offered_to_who_bought_its_companion(spark):
+    """Everyone buys a few of twenty staples. A few buy a lamp, and from then on its bulbs."""
+    lamp, bulb, rng, rows = 100, 101, np.random.default_rng(0), []
+    for customer in range(300):
+        for month in (2, 5, 8):
+            basket = rng.choice(20, 2, replace=False).tolist()
+            if customer < 16:
+                basket += {2: [lamp] + [bulb] * (customer < 8), 5: [], 8: [bulb]}[month]
+            elif (customer, month) == (16, 8):
+                basket.append(lamp)
+            rows += [(customer * 10 + month, date(2015, month, 1), customer, p, 1) for p in basket]
+    offers = recommendations.recommend(spark.createDataFrame(rows, SCHEMAS["raw_purchases"]))
+    offered_to = {row[0] for row in rows_of(offers.where(F.col("product_id") == bulb))}
+    assert 16 in offered_to and offered_to <= set(range(17))
+
+
 def test_categories_are_predicted_for_every_named_product(spark, data_dir):
     result = queries.product_category_classifier(spark, data_dir)
     named = fetch(
@@ -188,6 +205,27 @@ def test_forecast_beats_repeating_the_last_month(spark, sample_dir):
     assert ordinary.forecast_units.sum() < 0.9 * ordinary.naive_units.sum()
 
 
+def test_forecasts_follow_seasons_and_lasting_changes_but_not_freak_months(spark):
+    steady = dict.fromkeys(range(-21, 0), 40)
+    histories = {
+        "seasonal": dict.fromkeys(range(-12, -9), 5000),
+        "rising": {-20: 1, **dict.fromkeys(range(-4, 0), 1000)},
+        "steady": steady,
+        "huge": dict.fromkeys(steady, 10**6),
+        "freak": steady | {-11: 10**9, -1: 10**9},
+        "dropped": dict.fromkeys(range(-21, -7), 300),
+    }
+    rows = [
+        (name, shift_month(CUTOFF, month), units)
+        for name, history in histories.items()
+        for month, units in history.items()
+    ]
+    sales = spark.createDataFrame(rows, "product_id string, invoice_date date, quantity bigint")
+    expected = dict(zip(histories, [5000, 1000, 40, 10**6, 40, 0]))
+    for name, *_, forecast in rows_of(products.forecast_demand(sales)):
+        assert forecast == pytest.approx(expected[name], rel=0.01)
+
+
 @pytest.mark.parametrize(
     "model, columns",
     [

@@ -56,7 +56,8 @@ def classify_customer_types(sales: DataFrame, customers: DataFrame, folds: int =
     behaviour = {
         "lines": F.count("*"),
         "invoices": F.count_distinct("invoice_id"),
-        "units": F.sum(F.least(F.abs(quantity), F.lit(1000))),
+        # Summed as decimals, so that a buyer's fold does not depend on the order of the rows.
+        "log_units": F.sum(F.log1p(F.abs(quantity)).cast("decimal(8,6)")),
         "single_lines": F.count_if(F.abs(quantity) == 1),
         "bulk_lines": F.count_if(F.abs(quantity) >= 6),
         "turnover": F.sum(F.abs("line_total")),
@@ -73,7 +74,7 @@ def classify_customer_types(sales: DataFrame, customers: DataFrame, folds: int =
     features = [
         log_size("invoices"),
         log_size(lines / F.col("invoices")),
-        log_size(F.col("units") / lines),
+        F.col("log_units") / lines,
         log_size(F.col("turnover") / lines),
         F.col("single_lines") / lines,
         F.col("bulk_lines") / lines,

@@ -2,19 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import months_apart, shift_month
 from tillbook.functions.money import list_value, ratio
 from tillbook.functions.nulls import all_present, sum_or_zero
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordered import exact_percentile
+from tillbook.operators.ordered import running_totals
 from tillbook.operators.rows import top_per_group
 from tillbook.sources.scratch import materialize
 
-_HISTORY_MONTHS = 9
-
 
 def classify_categories(products: DataFrame) -> DataFrame:
     """Predict each named product's category from the most telling word of its name.
@@ -57,66 +55,77 @@ def classify_categories(products: DataFrame) -> DataFrame:
 
 
 def forecast_demand(
-    sales: DataFrame, cutoff: date = date(2015, 10, 1), months: int = 3
+    sales: DataFrame, cutoff: date = date(2015, 10, 1), months: int = 3, half_life: float = 3
 ) -> DataFrame:
     """Forecast each product's units for the `months` from `cutoff`, beside what really sold.
 
-    A product's level is its mean of recent months, with freak months cut down. The forecast is that
-    level times the median uplift that products of a like level showed in the same months a year
-    earlier. This carries both the season and the chance that a slow seller sells nothing. Without
-    such history the level itself is the forecast. `naive_units` repeats the last month.
+    A product's *level* is the median of all its months, each weighing half as much as one that is
+    `half_life` months younger. It follows a lasting change and ignores a freak month. The forecast
+    is the level times the uplift that all products showed in the same month a year earlier, plus
+    whatever the product's own season then stood out by. `naive_units` repeats the last month.
     """
     if not 1 <= months <= 12:
         raise ValueError(f"months must lie between 1 and 12, not {months}")
     cutoff = shift_month(cutoff, 0)
-    origin, offset = F.col("origin"), F.col("offset")
+    offset, units, step = F.col("offset"), F.col("units"), F.col("step")
+    history = (
+        sales.where(F.col("quantity") > 0)
+        .groupBy("product_id", months_apart(F.lit(cutoff), "invoice_date").alias("offset"))
+        .agg(F.sum("quantity").alias("units"))
+        .withColumns({"now": _in_lower_half(0, half_life), "then": _in_lower_half(-12, half_life)})
+    )
 
     def units_in(offsets: range) -> Column:
-        return F.array(*(sum_or_zero(F.when(offset == n, F.col("units"))) for n in offsets))
+        return F.array(*(sum_or_zero(F.when(offset == n, units)) for n in offsets))
 
-    series = (
-        sales.where(F.col("quantity") > 0)
-        .groupBy("product_id", F.trunc("invoice_date", "month").alias("month"))
-        .agg(F.sum("quantity").alias("units"))
-        .withColumn("origin", F.explode(F.lit([shift_month(cutoff, -12), cutoff])))
-        .withColumn("offset", months_apart(origin, "month"))
-        .groupBy("product_id", origin)
+    steps = materialize(
+        history.groupBy("product_id")
         .agg(
-            units_in(range(-_HISTORY_MONTHS, 0)).alias("history"),
+            F.zeroifnull(F.max(F.when(F.col("now"), units))).alias("level"),
+            F.zeroifnull(F.max(F.when(F.col("then"), units))).alias("old_level"),
+            units_in(range(-13, 0)).alias("last_year"),
             units_in(range(months)).alias("outcome"),
-            (-F.min(offset)).alias("age"),
-        )
-        .where(F.col("age") > 0)
-    )
-    span = F.least(F.greatest("age", F.lit(3)), F.lit(_HISTORY_MONTHS))
-    ceiling = 5.0 * (F.get("lived", F.shiftright(span, 1)) + 1)
-    capped = F.aggregate("lived", F.lit(0.0), lambda total, units: total + F.least(units, ceiling))
-    steps = materialize(
-        series.withColumn("lived", F.array_sort(F.slice("history", -span, span)))
-        .withColumn("level", capped / span)
-        .select(
-            "product_id",
-            origin,
-            "level",
-            F.least(F.floor(F.log2(F.col("level") + 1)), F.lit(7)).alias("size_class"),
-            F.element_at("history", -1).alias("naive_units"),
-            F.posexplode("outcome").alias("step", "actual_units"),
+            F.min(offset).alias("first"),
         )
+        .where(F.col("first") < 0)
+        .select("*", F.posexplode("outcome").alias("step", "actual_units"))
     )
 
-    peers = ["size_class", "step"]
-    uplift = F.round(ratio("actual_units", "level"), 2)
-    last_year = steps.where(origin < cutoff).withColumn("uplift", uplift)
-    uplifts = exact_percentile(last_year, peers, "uplift", 0.5)
-    return lookup(steps.where(origin == cutoff), uplifts, peers).select(
+    # The median uplift, in which larger products, whose ratios are steadier, weigh more.
+    rises = steps.withColumn("uplift", F.round(ratio(F.get("last_year", step + 1), "old_level"), 2))
+    weight = {"weight": F.sum(F.ceil(F.sqrt("old_level")))}
+    ranked = running_totals(rises, ["step"], "uplift", weight)
+    upper = ranked.where(2 * F.col("weight_running") >= F.col("weight_total"))
+    uplifts = upper.groupBy(step).agg(F.min("uplift").alias("uplift"))
+
+    uplift = F.coalesce("uplift", F.lit(1.0))
+    season = F.element_at(F.array_sort(F.slice("last_year", step + 1, 3)), -2)
+    ordinary = F.greatest("old_level", F.array_sort("last_year")[6])
+    excess = F.greatest(season - ordinary * uplift, F.lit(0.0))
+    # An excess is believed as far as it dwarfs what a few bulk orders could cause.
+    belief = excess**2 / (excess**2 + (4.0 * ordinary + 100) ** 2)
+    return lookup(steps, uplifts, "step").select(
         "product_id",
-        F.add_months(origin, "step").alias("forecast_month"),
+        F.add_months(F.lit(cutoff), step).alias("forecast_month"),
         "actual_units",
-        "naive_units",
-        (F.col("level") * F.coalesce("percentile", F.lit(1.0))).alias("forecast_units"),
+        F.element_at("last_year", -1).alias("naive_units"),
+        (F.col("level") * uplift + belief * excess).alias("forecast_units"),
     )
 
 
+def _in_lower_half(origin: int, half_life: float) -> Column:
+    """Whether a month before `origin` sold no more than its product's weighted median month.
+
+    Months without a sale count as zeros from the first sale on, and for three months at least.
+    """
+    product, decay = Window.partitionBy("product_id"), 0.5 ** (1 / half_life)
+    age = origin - F.col("offset")
+    life = F.greatest(F.max(age).over(product), F.lit(3))
+    weight = F.when(age > 0, (1 - decay) * F.pow(decay, age - 1))
+    at_least_as_large = F.sum(weight).over(product.orderBy(F.desc("units")))
+    return (age > 0) & (2 * at_least_as_large > 1 - F.pow(decay, life))
+
+
 def fit_elasticity(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, the least-squares line of ln(quantity) on ln(paid price / list price).
 

@@ -1,8 +1,10 @@
 """The products that each customer is most likely to buy next.
 
-Scoring every product for every customer cannot scale, and is not needed: people mostly buy what
-they bought before and what everyone buys. So a customer's candidates are all of their own products
-plus the best sellers, ranked by a model that rehearses on the last period before the cutoff.
+Scoring every product for every customer cannot scale, and is not needed. People buy what they
+bought before, what goes with that, and what everyone buys. So a customer's candidates are all their
+own products, all *companions* of those from the whole catalogue, and the best sellers. Any other
+product differs from the best sellers only by being less popular. A model that rehearses on the last
+period before the cutoff ranks the candidates.
 """
 
 from datetime import date
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import shift_month
 from tillbook.functions.nulls import all_present
 from tillbook.models.logistic import fit_probability, log_size
+from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import stack, top_per_group
 from tillbook.session import in_parallel
@@ -21,6 +24,29 @@ from tillbook.sources.scratch import materialize
 _PAIR = ["customer_id", "product_id"]
 
 
+def companions(
+    purchases: DataFrame, min_invoices: int = 3, min_affinity: float = 0.05, min_lift: float = 2.0
+) -> DataFrame:
+    """Each product's `companion`s: those that its invoices hold `min_lift` times as often as all.
+
+    `affinity` is how much likelier the product makes its companion, damped for rare products.
+    """
+    lines = purchases.select("invoice_id", "product_id").dropna().distinct()
+    contents = materialize(lines.toDF("basket", "item"))
+    all_baskets = max(contents.select("basket").distinct().count(), 1)
+    baskets = contents.groupBy("item").count()
+    pairs = frequent_pairs(contents, min_invoices)
+    both_ways = F.array(
+        *(F.struct(F.col(x).alias("product_id"), F.col(y).alias("companion")) for x, y in ("ab", "ba"))
+    )
+    rules = pairs.select(F.inline(both_ways), "together")
+    rules = lookup(rules, baskets.toDF("product_id", "own_baskets"), "product_id")
+    rules = lookup(rules, baskets.toDF("companion", "its_baskets"), "companion")
+    with_it, usual = F.col("together") / (F.col("own_baskets") + 5), F.col("its_baskets") / all_baskets
+    telling = rules.where((with_it >= min_lift * usual) & (with_it - usual >= min_affinity))
+    return telling.select("product_id", "companion", (with_it - usual).alias("affinity"))
+
+
 def _candidates(purchases: DataFrame, origin: date, k: int) -> DataFrame:
     """What was known of each candidate pair at `origin`, and whether it was `bought_later`."""
     past = F.when(F.col("invoice_date") < origin, F.col("invoice_date"))
@@ -36,13 +62,15 @@ def _candidates(purchases: DataFrame, origin: date, k: int) -> DataFrame:
     best = reach.orderBy(F.desc("buyers"), "product_id").limit(k).collect()
     shoppers = known.groupBy("customer_id").agg(F.sum("times").alias("all_times"))
     best_ids = F.lit([row.product_id for row in best]).cast("array<bigint>")
-    offers = shoppers.select("customer_id", F.posexplode(best_ids).alias("chart", "product_id"))
+    popular = shoppers.select("customer_id", F.explode(best_ids), F.lit(0.0))
+    rules = materialize(companions(purchases.where(F.col("invoice_date") < origin)))
+    related = lookup(known, rules, "product_id", "inner").select("customer_id", "companion", "affinity")
     merged = (
-        stack([pairs, offers])
+        stack([pairs, *(offers.toDF(*_PAIR, "affinity") for offers in (popular, related))])
         .groupBy(*_PAIR)
-        .agg(*(F.max(c).alias(c) for c in ("times", "days_since", "bought_later", "chart")))
-        .fillna({"times": 0, "bought_later": False})
-        .where((F.col("times") > 0) | F.col("chart").isNotNull())
+        .agg(*(F.max(c).alias(c) for c in ("times", "days_since", "bought_later", "affinity")))
+        .where((F.col("times") > 0) | F.col("affinity").isNotNull())
+        .fillna({"times": 0, "bought_later": False, "affinity": 0.0})
     )
     described = lookup(lookup(merged, reach, "product_id"), shoppers, "customer_id")
     most_buyers = best[0].buyers if best else 1
@@ -54,8 +82,7 @@ def recommend(
 ) -> DataFrame:
     """`k` products for everyone who bought before `cutoff`, learned from those purchases alone.
 
-    `score` is the chance of a purchase within `months`. The last of the `k` best sellers only fills
-    a list that would be short, with score 0, which leaves room for a product of the customer's own.
+    `score` is the model's chance of a purchase within `months`.
     """
     earlier = purchases.where(
         all_present(_PAIR) & (F.col("quantity") > 0) & (F.col("invoice_date") < cutoff)
@@ -65,7 +92,7 @@ def recommend(
         lambda origin: _candidates(earlier, origin, k),
         [shift_month(cutoff, -months), cutoff],
     )
-    own = (F.col("times") > 0).cast("int")
+    own, related = ((F.col(name) > 0).cast("int") for name in ("times", "affinity"))
     features = [
         own,
         log_size("times"),
@@ -74,9 +101,10 @@ def recommend(
         F.log("all_times"),
         own * F.log("popularity"),
         own * F.log("all_times"),
+        log_size(10 * F.col("affinity")),
+        related * F.log("popularity"),
     ]
     chance = fit_probability(rehearsal, features, F.col("bought_later"), grid=0.25)
-    filler = (F.col("chart") == k - 1) & (own == 0)
-    scored = present.select(*_PAIR, F.when(filler, 0.0).otherwise(chance).alias("score"))
+    scored = present.select(*_PAIR, chance.alias("score"))
     chosen = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], k)
     return chosen.select("customer_id", "place", "product_id", "score")
