@@ -4,6 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from tillbook.sources import files
 from tillbook.sources.store import TableStore
 
 
@@ -25,6 +26,22 @@ def crash_at_commit(when=lambda store: True, *, afterwards=False):
             yield
 
 
+@contextmanager
+def crash_at_export(table):
+    """The enclosed job must die as it moves this table's finished draft into place."""
+    reveal = files.reveal
+
+    def failing(spark, source, target):
+        if "/_drafts/" in source and target.endswith(f"/{table}"):
+            raise RuntimeError("simulated crash")
+        reveal(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "reveal", failing)
+        with pytest.raises(RuntimeError, match="simulated crash"):
+            yield
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}

@@ -1,10 +1,13 @@
 """The commands chain into a working day."""
 
+from datetime import datetime
+
 from tests import shop
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tillbook.cli import main
 from tillbook.plain_sql import statement
 from tillbook.sources.catalog import trial_database
+from tillbook.sources.csv_export import CsvExport
 from tillbook.sources.store import TableStore
 
 
@@ -22,7 +25,7 @@ def test_published_tables_feed_the_sql_job(spark, tmp_path):
     targets = {name: tmp_path / name for name in ("table_dir", "report_dir")}
     options = {"database": trial_database(), "cohort": "2015-02-14", "threshold": 0, "share": 0.1}
     assert run("typed-tables", clean_dir=folders["output_dir"], **targets, **options) == 0
-    reports = TableStore(spark, targets["report_dir"]).read("reports").select("report", "subject")
+    reports = CsvExport(spark, targets["report_dir"]).read("reports").select("report", "subject")
     assert_rows(reports, [("retention", "2015-02"), ("under_spend", "4"), ("under_spend", "5")])
 
 
@@ -51,3 +54,21 @@ def test_queries_can_be_listed_and_stored(spark, small_dir, tmp_path, capsys):
     assert TableStore(spark, tmp_path).read("dq_row_counts").count() == 4
     run("unused", store_dir=tmp_path)
     assert capsys.readouterr().out.startswith(f"{tmp_path}/dq_row_counts/v1-")
+
+
+def test_a_delivery_is_stamped_loaded_once_and_withdrawn(spark, tmp_path):
+    target = {"warehouse_dir": tmp_path / "warehouse", "database": trial_database()}
+    incomplete = shop.deliver(tmp_path / "incomplete", without=["products.csv"])
+    assert run("load-delivery", csv_dir=incomplete, **target) == 1
+    assert not target["warehouse_dir"].exists()
+
+    started, folder = datetime.now(), shop.deliver(tmp_path / "whole")
+    assert run("load-delivery", csv_dir=folder, **target) == 0
+    ((stamp,),) = rows_of(spark.table("raw_purchase_loads").select("load_at").distinct())
+    assert started <= stamp <= datetime.now()
+    assert run("load-delivery", csv_dir=folder, load_at=stamp.isoformat(), **target) == 0
+    fact = f"{target['database']}.fact_lines"
+    assert (spark.table("raw_purchase_loads").count(), spark.table(fact).count()) == (12, 10)
+
+    assert run("withdraw", str(stamp.date()), **target) == 0
+    assert (spark.table("raw_purchase_loads").count(), spark.table(fact).count()) == (12, 0)

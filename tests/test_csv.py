@@ -3,22 +3,25 @@
 import csv
 import gzip
 import io
+import os
 import random
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from tests.faults import settings
-from tillbook.deliveries.extract import ExtractError, read_file
+from tests.faults import crash_at_export, settings
+from tillbook.deliveries import archive
+from tillbook.deliveries.extract import ExtractError, load_file, read_file, read_timed_purchases
 from tillbook.deliveries.inference import read_inferred
 from tillbook.deliveries.layouts import LAYOUTS
 from tillbook.deliveries.queries import csv_extract_customers
 from tillbook.functions import csv_fields
 from tillbook.sources.csv_export import export_csv
-from tillbook.sources.csv_files import read_records
+from tillbook.sources.csv_files import read_records, with_plain_row_numbers
+from tillbook.sources.tables import SCHEMAS
 
 PIECES = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "a", "ї", "🥐", "#", "\t"]
 NOT_NUMBERS = ["", " ", "-", ".", "1e", "1 2", "1,5", "1d", "0x1", "inf", "1\n", "\t1", "١٢"]
@@ -100,6 +103,8 @@ def test_a_plain_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         assert read_records(spark, str(path)).rdd.getNumPartitions() > 10
         assert load_customers(spark, path) == rows
+        loaded = read_file(spark, str(path), LAYOUTS["customers"])
+    assert rows_of(with_plain_row_numbers(loaded).sort("row_no").drop("row_no")) == rows
 
 
 def test_parts_bind_by_their_own_headers(spark, tmp_path):
@@ -169,8 +174,66 @@ def test_an_export_replaces_the_last_and_loses_nothing(spark, tmp_path):
     assert store.read("products").count() == len(rows)
 
     seen_by_others = []
-    for part in (tmp_path / store.folder_of("products")).glob("*.csv"):
+    for part in (tmp_path / "products").rglob("*.csv"):
         header, *records = csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))
         assert header == ["id", "item", "category"]
         seen_by_others += records
     assert sorted(seen_by_others) == sorted(["" if n is None else str(n), *t] for n, *t in rows)
+
+
+def test_a_failed_export_leaves_the_last_one_whole(spark, tmp_path):
+    old, new = spark.range(1), spark.range(5, 6)
+    export = export_csv(spark, {"a": old, "b": old}, tmp_path)
+    with pytest.raises(Exception, match="no space"):
+        export_csv(spark, {"a": new, "b": new.selectExpr("int(raise_error('no space'))")}, tmp_path)
+    with crash_at_export("b"):
+        export_csv(spark, {"a": new, "b": new}, tmp_path)
+    for name in "ab":
+        assert_rows(export.read(name), [(0,)])
+
+
+def test_an_export_never_moves_a_folder_that_it_did_not_write(spark, tmp_path):
+    (tmp_path / "products").mkdir()
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        export_csv(spark, {"products": spark.range(1)}, tmp_path)
+
+
+def test_a_regular_file_is_parsed_once_and_never_copied(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n1,private\n2,private\n")
+    shared, passes = spark.conf.get("spark.checkpoint.dir"), []
+    before = os.listdir(shared)
+
+    def save(rows):
+        passes.append(rows_of(rows.drop("row_no")))
+        return rows
+
+    _, records = load_file(spark, str(tmp_path), LAYOUTS["customers"], save)
+    assert (records, passes) == (2, [[(1, "private"), (2, "private")]])
+    assert os.listdir(shared) == before
+
+
+@pytest.mark.parametrize(
+    "record, loads",
+    [('7,Mug 12" wide,K,2', False), ('7,The "big" mug,K,2', True), ('7,a"b"c,"K\nL",2', False)],
+)
+def test_the_check_and_the_load_agree_on_odd_quotes(spark, record, loads):
+    row = 1, date(2016, 1, 1), "products.csv", "product_id,item,category,price", record
+    records = spark.createDataFrame([row], SCHEMAS["csv_records"])
+    assert_rows(archive.bad_records(records).select("reason"), [] if loads else [("stray_quote",)])
+    path = f"{archive.restore_files(records)}/2016-01-01/products.csv"
+    if loads:
+        assert read_file(spark, path, LAYOUTS["products"]).count() == 1
+    else:
+        with pytest.raises(ExtractError, match="quote"):
+            read_file(spark, path, LAYOUTS["products"])
+
+
+def test_dates_follow_their_declared_format_in_any_time_zone(spark, tmp_path):
+    path = tmp_path / "purchases.csv"
+    # New York's clocks skipped this time.
+    path.write_text("InvoiceID,date,CustomerID,product_id,quantity\n" + "1,3/8/2015 2:30,5,7,2\n" * 2)
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        rows = read_timed_purchases(spark, {str(path): "M/d/yyyy H:mm"}).drop("date_format")
+        assert_rows(rows, [(1, 7, datetime(2015, 3, 8, 2, 30), 5, date(2015, 3, 8), 4)])
+    with pytest.raises(ExtractError, match="bad_value date 3/8/2015 2:30"):
+        read_timed_purchases(spark, {str(path): "dd.MM.yyyy"})

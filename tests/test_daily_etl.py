@@ -1,15 +1,18 @@
 """The daily job publishes all or nothing, wherever it is stopped."""
 
+import os
+import re
 from datetime import date
 
 import pytest
 
 from tests import shop
 from tests.compare import assert_rows, assert_same
-from tests.faults import crash_at_commit
+from tests.faults import crash_at_commit, crash_at_export
 from tillbook.plans.daily_etl import DailyRun, live_run, run_daily_etl
 from tillbook.plans.stages import STAGE_NAMES
 from tillbook.retail import TABLE_NAMES
+from tillbook.sources.csv_export import CsvExport
 from tillbook.sources.store import TableStore
 
 MONDAY, TUESDAY = date(2016, 1, 4), date(2016, 1, 5)
@@ -20,6 +23,7 @@ class Site:
 
     def __init__(self, spark, root):
         self.spark, self.root = spark, root
+        self.output = CsvExport(spark, root / "output")
 
     def deliver(self, day, **changes):
         shop.deliver(self.root / "raw" / str(day), **changes)
@@ -32,9 +36,13 @@ class Site:
     def store(self, name):
         return TableStore(self.spark, self.root / name)
 
+    def published_files(self):
+        parts = (part for name in TABLE_NAMES for part in self.root.glob(f"output/{name}/*"))
+        return {part: part.read_bytes() for part in parts}
+
     def assert_publishes_the_same_as(self, other):
         for name in TABLE_NAMES:
-            assert_same(self.store("output").read(name), other.store("output").read(name))
+            assert_same(self.output.read(name), other.output.read(name))
 
 
 @pytest.fixture(scope="module")
@@ -70,9 +78,9 @@ def test_a_run_continues_after_each_stop_and_crash(site, undisturbed):
         assert site.store("stages").tables.items() >= finished.items()
         finished = site.store("stages").tables
 
-    with crash_at_commit(lambda store: store.root.endswith("output")):
+    with crash_at_export("invoices"):
         site.run(MONDAY)
-    assert site.store("output").tables == {}
+    assert site.published_files() == {}
 
     assert site.run(MONDAY).status == "published"
     assert site.store("stages").tables == finished
@@ -91,7 +99,7 @@ def test_a_restart_on_changed_files_starts_afresh(site):
 
 def test_a_failed_run_leaves_the_last_output_live(spark, site):
     site.run(MONDAY)
-    published = site.store("output").tables
+    published = site.published_files()
 
     run = site.deliver(TUESDAY, without=["products.csv"]).run(TUESDAY)
     assert (run.status, run.customers, run.live_run) == ("failed_extract", None, MONDAY)
@@ -103,7 +111,18 @@ def test_a_failed_run_leaves_the_last_output_live(spark, site):
 
     run = site.deliver(TUESDAY, added={"purchases.csv": "109,2015-01-01,9,10,1\n"}).run(TUESDAY)
     assert (run.status, run.orphans, run.live_run) == ("failed_references", 1, MONDAY)
-    assert site.store("output").tables == published
+    assert site.published_files() == published
 
     assert site.run(TUESDAY, on_orphans="warn").status == "published"
-    assert live_run(spark, site.store("output").root) == TUESDAY
+    assert live_run(spark, site.output.root) == TUESDAY
+
+
+def test_a_run_reads_other_date_formats_and_frees_its_copies(spark, site, undisturbed):
+    site.deliver(MONDAY, added={"products.csv": '13,"two\nlines",,\n13,Spoon,Kitchen,\n'})
+    path = site.root / "raw" / str(MONDAY) / "purchases.csv"
+    path.write_text(re.sub(r"(\d+)-(\d+)-(\d+)", r"\3.\2.\1 23:59", path.read_text()))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    assert site.run(MONDAY, date_format="dd.MM.yyyy HH:mm").status == "published"
+    assert set(os.listdir(shared)) == before
+    site.assert_publishes_the_same_as(undisturbed)

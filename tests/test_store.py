@@ -1,16 +1,18 @@
 """Stored tables change in one step, merges stay local, and nothing is deleted."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.faults import settings
+from tillbook.session import in_parallel
+from tillbook.sources import files, merge
 from tillbook.sources.catalog import register_tables, trial_database
-from tillbook.sources.merge import upsert
-from tillbook.sources.scratch import scratch_dir
+from tillbook.sources.merge import matching, upsert
+from tillbook.sources.scratch import materialize, release, scratch_dir, temporary_copies
 from tillbook.sources.store import TableStore
 
 JANUARY, FEBRUARY = date(2016, 1, 1), date(2016, 2, 1)
@@ -51,18 +53,35 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, root):
     assert store.unused_paths() == [old_folder]
 
 
-def test_a_merge_rewrites_only_the_files_that_it_touches(spark, root):
+def items(spark, start, end, state):
+    return spark.range(start, end, numPartitions=1).withColumn("state", F.lit(state))
+
+
+def test_a_merge_rewrites_only_the_folders_that_it_touches(spark, root, monkeypatch):
+    monkeypatch.setattr(merge, "FOLDER_ROWS", 13)
     store = TableStore(spark, root)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        upsert(store, "items", spark.range(800).selectExpr("id", "'old' AS state"), ["id"])
-    before = set(store.read("items").inputFiles())
-    changes = {3: "new", 799: None, 900: "new"}
-    upsert(store, "items", spark.createDataFrame(changes.items(), "id long, state string"), ["id"])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "30"}):
+        upsert(store, "items", items(spark, 0, 800, "old"), ["id"])
+    before = set(store.tables["items"].paths)
+    assert len(store.read("items").inputFiles()) > 3 * len(before)
+    changes = {-5: "new", 3: "new", 799: None, 900: "new"}
+    batch = spark.createDataFrame(changes.items(), "id long, state string")
+    assert_rows(matching(store, "items", batch, ["id"]), [(3, "old"), (799, "old")])
+    upsert(store, "items", batch, ["id"])
 
     assert_rows(store.read("items"), (dict.fromkeys(range(800), "old") | changes).items())
-    retired = before - set(store.read("items").inputFiles())
+    retired = before - set(store.tables["items"].paths)
     assert (len(before), len(retired)) == (8, 2)
-    assert {Path(path).name for path in store.unused_paths()} == {Path(p).name for p in retired}
+    assert store.unused_paths() == sorted(f"{root}/{path}" for path in retired)
+
+
+def test_many_small_loads_leave_few_files(spark, root, monkeypatch):
+    monkeypatch.setattr(merge, "FOLDER_ROWS", 25)
+    store = TableStore(spark, root)
+    for start in range(0, 100, 10):
+        upsert(store, "items", items(spark, start, start + 10, "new"), ["id"])
+    assert_rows(store.read("items"), [(n, "new") for n in range(100)])
+    assert 1 < len(store.tables["items"].paths) == len(store.read("items").inputFiles()) <= 3
 
 
 def test_partitions_are_replaced_alone_and_open_to_sql(spark, root):
@@ -98,3 +117,17 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_dir(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
+def test_only_a_blocks_own_copies_are_released(spark, tmp_path):
+    outer = materialize(spark.range(1))
+    with temporary_copies():
+        inner = in_parallel(spark, materialize, [outer, outer])
+    assert not any(files.exists(spark, path) for copy in inner for path in copy.inputFiles())
+    assert_rows(outer, [(0,)])
+
+    stored = TableStore(spark, tmp_path).replace("numbers", outer)
+    release(outer, stored)
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert not files.exists(spark, outer.inputFiles()[0])
+    assert_rows(stored, [(0,)])

@@ -98,10 +98,12 @@ def test_alerts_are_raised_once_per_load(spark, feed, job_dir, awkward_dir):
 
 def test_facts_match_whichever_stream_runs_ahead(feed, job_dir, awkward_dir):
     booked, charged = feed("purchase_loads"), feed("invoice_item_loads")
-    for source, span in [(charged, (0, 3)), (booked, (0, 7)), (charged, (3, 7))]:
+    run = partial(invoices.match_facts, booked.inbox, charged.inbox, job_dir)
+    for source, span in [(charged, (0, 3)), (booked, (0, 7))]:
         source.send(loads_between(*span))
-        pairs = invoices.match_facts(booked.inbox, charged.inbox, job_dir)
-    assert_matches_sql(pairs, sql_of(queries.stream_fact_match), awkward_dir)
+        run()
+    charged.send(loads_between(3, 7))
+    assert_matches_sql(after_two_crashes(run), sql_of(queries.stream_fact_match), awkward_dir)
 
 
 def test_the_directory_ignores_order_and_redelivery(feed, job_dir, awkward_dir):

@@ -2,14 +2,16 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, assert_same, sql_of
-from tests.datasets import loads_between
-from tests.faults import crash_at_commit, settings
+from tests.datasets import loads_between, numbered, write_tables
+from tests.faults import crash_at_commit
 from tillbook.retail import RetailTables
+from tillbook.sources import merge
 from tillbook.sources.catalog import trial_database
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import LOAD_TABLES, SCHEMAS, read_extract, read_loads
@@ -18,10 +20,9 @@ from tillbook.warehouse.history import CUSTOMERS, PRODUCTS, track_dimension
 
 
 @pytest.fixture(autouse=True)
-def tables_of_many_files(spark):
-    """Keep Spark from packing the small tables into one file, which a merge rewrites whole."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+def tables_of_many_folders(monkeypatch):
+    """Keep the small tables from fitting one folder, which a merge rewrites whole."""
+    monkeypatch.setattr(merge, "FOLDER_ROWS", 20)
 
 
 def test_the_warehouse_survives_disorder_replay_and_a_crash(spark, awkward_dir, tmp_path):
@@ -40,6 +41,7 @@ def test_the_warehouse_survives_disorder_replay_and_a_crash(spark, awkward_dir,
         (store.read(CUSTOMERS.history).drop("last_seen_at"), queries.customer_snapshot_history),
         (store.read(PRODUCTS.history).drop("last_seen_at"), queries.product_snapshot_history),
         (store.read(PRODUCTS.current), queries.product_dim_current),
+        (spark.table(f"{database}.test_report"), queries.warehouse_test_report),
     ]:
         assert_matches_sql(result, sql_of(query), awkward_dir)
     for name, source in zip(LOAD_TABLES, loads):
@@ -73,6 +75,9 @@ def test_purchase_loads_merge_in_any_order_and_twice(spark, awkward_dir, tmp_pat
         store = facts.apply_purchase_loads(spark, loads.where(loads_between(*span)), tmp_path)
     merged = sql_of(queries.purchases_incremental_merge)
     assert_matches_sql(store.read("purchases"), merged, awkward_dir)
+    written = set(tmp_path.rglob("*"))
+    facts.apply_purchase_loads(spark, loads, tmp_path)
+    assert set(tmp_path.rglob("*")) == written
 
 
 def test_the_invoice_merge_log_ignores_grouping_and_replay(spark, awkward_dir, tmp_path):
@@ -125,3 +130,77 @@ def test_a_rebuild_replaces_the_star(spark, small_dir, awkward_dir, tmp_path):
     for folder in (small_dir, awkward_dir):
         star.build_star(spark, read_extract(spark, folder), tmp_path, database)
     assert_matches_sql(star.joined_star(spark, database), sql_of(queries.star_mart), awkward_dir)
+
+
+def test_withdrawn_loads_leave_no_trace_but_in_the_raw_layer(spark, awkward_dir, tmp_path):
+    loads, database, day = read_loads(spark, awkward_dir), trial_database(), date(2016, 2, 1)
+    built = build.apply_loads(spark, loads, tmp_path / "all", database)
+    with crash_at_commit():
+        build.withdraw_loads(spark, built.root, database, [day])
+    for days in ([day], [day], [date(1999, 1, 1)]):
+        build.withdraw_loads(spark, built.root, database, days)
+    repaired = build.apply_loads(spark, loads, built.root, database)
+    assert repaired.version == built.version + 1
+
+    others = RetailTables(*(table.where(F.to_date("load_at") != day) for table in loads))
+    unaware = build.apply_loads(spark, others, tmp_path / "others", trial_database())
+    for name in unaware.tables:
+        assert_same(repaired.read(name), (built if name in LOAD_TABLES else unaware).read(name))
+
+
+def test_violations_are_counted_load_by_load(spark, tmp_path):
+    first, second, third = (datetime(2016, 1, day) for day in (1, 2, 3))
+    day = date(2016, 1, 1)
+    folder = write_tables(
+        tmp_path,
+        customer_loads=numbered([(first, 1, "Private"), (second, 2, None), (third, 1, "private")]),
+        product_loads=numbered(
+            [(first, 7, "Mug", None, Decimal("0.6999")), (third, 7, None, "Cups", Decimal("0.7"))]
+        ),
+        # Customer 2 is listed late, product 8 never, and invoice 11 is moved to unknown customer 3.
+        purchase_loads=[(10, day, 2, 7, 3, first), (11, day, 1, 8, 1, first), (11, day, 3, 8, 1, third)],
+        invoice_item_loads=[(10, 7, 3, Decimal("2.1"), first), (11, 8, 1, Decimal(1), second)],
+    )
+    expected = {
+        ("customers", "customer_type", "not_null"): [0, 1, 1],
+        ("customers", "customer_type", "accepted_values"): [1, 1, 0],
+        ("products", "item", "not_null"): [0, 0, 1],
+        ("products", "category", "not_null"): [1, 1, 0],
+        ("products", "price", "not_null"): [0, 0, 0],
+        ("customers", "customer_id", "unique"): [0, 0, 0],
+        ("products", "product_id", "unique"): [0, 0, 0],
+        ("fact", "line_key", "unique"): [0, 0, 0],
+        ("purchases", "customer_id", "relationship"): [1, 0, 1],
+        ("purchases", "product_id", "relationship"): [1, 1, 1],
+        ("invoices", "product_id", "relationship"): [0, 1, 1],
+        ("invoices", "price", "custom"): [1, 2, 1],
+        ("fact", "match_status", "custom"): [1, 0, 0],
+    }
+    rows = [
+        (time, *test, count, count == 0)
+        for test, counts in expected.items()
+        for time, count in zip((first, second, third), counts)
+    ]
+    assert_rows(queries.warehouse_test_report(spark, folder, runs=3), rows)
+
+
+def test_a_days_load_neither_reads_old_facts_nor_rewrites_old_months(spark, tmp_path):
+    lines = [(n, date(2016, 1 + n // 100, 1), datetime(2016, 4, 1 + n // 290)) for n in range(300)]
+    folder = write_tables(
+        tmp_path / "data",
+        product_loads=numbered([(datetime(2016, 4, 2), 7, "Mug", "Cups", Decimal(150))]),
+        purchase_loads=[(n, day, 1, 7, 1, time) for n, day, time in lines],
+        invoice_item_loads=[(n, 7, 1, Decimal(n), time) for n, _, time in lines],
+    )
+    loads, database = read_loads(spark, folder), trial_database()
+    earlier = RetailTables(*(table.where("day(load_at) = 1") for table in loads))
+    before = build.apply_loads(spark, earlier, tmp_path / "warehouse", database)
+    # Deliberately corrupted, so that reading the raw record or the oldest lines would fail.
+    for name in ("purchases", "invoices", "purchase_loads", "invoice_item_loads"):
+        for part in Path(before.root, before.tables[name].paths[0]).glob("*.parquet"):
+            part.write_bytes(b"unreadable")
+
+    after = build.apply_loads(spark, loads, before.root, database)
+    (rewritten,) = set(after.tables[star.FACT].paths) - set(before.tables[star.FACT].paths)
+    assert rewritten.endswith("2016-03-01")
+    assert_matches_sql(after.read("test_report"), sql_of(queries.warehouse_test_report), folder)

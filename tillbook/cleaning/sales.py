@@ -8,7 +8,7 @@ in the input tasks. The functions take the facts raw or clean.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.tables import roll_up_purchases
+from tillbook.cleaning.tables import of_winning_booking, roll_up_purchases
 from tillbook.functions.money import TOTAL, unit_price_in_cents
 from tillbook.functions.nulls import all_present
 from tillbook.operators.rows import stack
@@ -22,14 +22,11 @@ def _pair(purchases: DataFrame, invoices: DataFrame, *carried: str) -> DataFrame
         F.zeroifnull("quantity").alias("quantity"),
         F.zeroifnull("line_total").alias("line_total"),
     )
-    winner = F.max(F.struct(*BOOKING, *carried))
     return (
         stack([booked, charged])
         .groupBy(*LINE_KEY)
         .agg(
-            # Taken apart from the winner, so that a report by date alone needs no sorting.
-            F.max("invoice_date").alias("invoice_date"),
-            *(winner[name].alias(name) for name in ("customer_id", *carried)),
+            *map(of_winning_booking, (*BOOKING, *carried)),
             F.sum("quantity").alias("quantity"),
             F.sum("line_total").cast(TOTAL).alias("line_total"),
         )

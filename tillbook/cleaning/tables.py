@@ -6,14 +6,14 @@ each other in one pass.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import TOTAL, price_flag, unit_price
+from tillbook.functions.money import TOTAL, exact, price_flag, unit_price
 from tillbook.functions.nulls import all_present, sum_or_zero
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import keep_last
-from tillbook.retail import BOOKED_LINE, BOOKING, LINE_KEY, RetailTables
+from tillbook.retail import BOOKED_LINE, LINE_KEY, RetailTables
 
 
 def latest_customers(customers: DataFrame) -> DataFrame:
@@ -35,15 +35,33 @@ def roll_up_purchases(purchases: DataFrame, per: Sequence[str] = ()) -> DataFram
     )
 
 
+def of_winning_booking(name: str) -> Column:
+    """As an aggregate, a column of the booking with the latest date, then the greatest customer.
+
+    Date and customer are packed into one decimal. Unlike a struct it has a fixed width, so Spark
+    aggregates in a hash table instead of sorting the fact.
+    """
+    if name == "invoice_date":
+        return F.max(name).alias(name)
+    rank = F.unix_date("invoice_date") * exact(2**64) + F.col("customer_id")
+    return F.max_by(name, rank).alias(name)
+
+
+def _winners(bookings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    keys = [*per, *LINE_KEY]
+    values = (of_winning_booking(name) for name in bookings.columns if name not in keys)
+    return bookings.groupBy(keys).agg(*values)
+
+
 def settle_purchases(purchases: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per line: its winning booking, with the quantity of that booking alone."""
-    return keep_last(roll_up_purchases(purchases, per), [*per, *LINE_KEY], BOOKING)
+    return _winners(roll_up_purchases(purchases, per), per)
 
 
 def winning_bookings(purchases: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """`settle_purchases` without the quantity, which saves one of its two shuffles."""
     complete = purchases.where(all_present(BOOKED_LINE)).select(*per, *BOOKED_LINE)
-    return keep_last(complete, [*per, *LINE_KEY], BOOKING)
+    return _winners(complete, per)
 
 
 def roll_up_invoices(invoices: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -74,12 +92,16 @@ def flag_prices(lines: DataFrame, products: DataFrame) -> DataFrame:
     return priced.withColumn("price_flag", price_flag("list_price")).drop("list_price")
 
 
+def roll_up_table(name: str, rows: DataFrame) -> DataFrame:
+    """`roll_up` for one of the four tables; dimensions stay as they are."""
+    if name == "invoices":
+        return with_unit_price(roll_up_invoices(rows))
+    return roll_up_purchases(rows) if name == "purchases" else rows
+
+
 def roll_up(raw: RetailTables) -> RetailTables:
     """First step: merge the split rows of both facts and derive the unit price."""
-    return raw._replace(
-        purchases=roll_up_purchases(raw.purchases),
-        invoices=with_unit_price(roll_up_invoices(raw.invoices)),
-    )
+    return RetailTables(*(roll_up_table(*table) for table in raw.named().items()))
 
 
 def deduplicate(rolled_up: RetailTables) -> RetailTables:
@@ -87,7 +109,7 @@ def deduplicate(rolled_up: RetailTables) -> RetailTables:
     return rolled_up._replace(
         customers=latest_customers(rolled_up.customers),
         products=latest_products(rolled_up.products),
-        purchases=keep_last(rolled_up.purchases, LINE_KEY, BOOKING),
+        purchases=_winners(rolled_up.purchases),
     )
 
 

@@ -3,18 +3,21 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.cleaning.queries import priced_products
+from tillbook.deliveries.extract import ExtractError
 from tillbook.discovery import find_queries
+from tillbook.functions.csv_fields import ISO_DATE
 from tillbook.plans.analyst_batch import run_analyst_batch
 from tillbook.plans.daily_etl import run_daily_etl
+from tillbook.plans.handover import export_delivery, load_export
 from tillbook.plans.stages import STAGE_NAMES
-from tillbook.plans.typed_tables import load_typed_tables, standard_reports
-from tillbook.retail import TABLE_NAMES, RetailTables
+from tillbook.plans.typed_tables import standard_reports
+from tillbook.retail import TABLE_NAMES
 from tillbook.session import build_session
 from tillbook.sources.csv_export import export_csv
 from tillbook.sources.store import TableStore
@@ -29,9 +32,11 @@ from tillbook.sources.tables import (
 from tillbook.streaming import customers, invoices, purchases
 from tillbook.streaming.inbox import Inbox
 from tillbook.warehouse import facts, product_revenue
-from tillbook.warehouse.build import apply_loads
+from tillbook.warehouse.build import apply_loads, load_delivery, withdraw_loads
 from tillbook.warehouse.star import build_star
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 FACT_MERGES = {
@@ -58,22 +63,26 @@ STREAM_JOBS = {
 def _daily_etl(spark: SparkSession, args: Arguments) -> int:
     """Load, clean, check and publish one day's four CSV files."""
     folders = args.raw_dir, args.stage_dir, args.output_dir
-    run = run_daily_etl(
-        spark, args.run_date, *folders, on_orphans=args.on_orphans, stop_after=args.stop_after
-    )
+    options = {name: vars(args)[name] for name in ("on_orphans", "stop_after", "date_format")}
+    run = run_daily_etl(spark, args.run_date, *folders, **options)
     return 1 if run.problem else 0
 
 
 def _analyst_batch(spark: SparkSession, args: Arguments) -> int:
     """Clean with warnings only, export the four tables and answer the standard questions."""
     sources = args.csv_dir or read_extract(spark, args.data_dir)
-    return 1 if run_analyst_batch(spark, sources, args.export_dir).failures else 0
+    result = run_analyst_batch(spark, sources, args.export_dir, date_format=args.date_format)
+    return 1 if result.failures else 0
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Clean one day's four CSV files and replace the export; orphans only warn."""
+    export_delivery(spark, args.run_date, args.raw_dir, args.export_dir, args.date_format)
 
 
 def _typed_tables(spark: SparkSession, args: Arguments) -> None:
     """Load published clean tables into constrained SQL tables and export their reports."""
-    clean = RetailTables(*map(TableStore(spark, args.clean_dir).read, TABLE_NAMES))
-    load_typed_tables(spark, clean, args.table_dir, args.database)
+    load_export(spark, args.clean_dir, args.table_dir, args.database)
     given = {name: vars(args)[name] for name in ("cohort", "threshold", "share") if name in args}
     export_csv(spark, {"reports": standard_reports(spark, args.database, **given)}, args.report_dir)
 
@@ -83,6 +92,17 @@ def _warehouse(spark: SparkSession, args: Arguments) -> None:
     apply_loads(spark, read_loads(spark, args.data_dir), args.warehouse_dir, args.database)
 
 
+def _load_delivery(spark: SparkSession, args: Arguments) -> None:
+    """Stamp four delivered CSV files with a load time and take them into the warehouse."""
+    target = args.warehouse_dir, args.database
+    load_delivery(spark, args.csv_dir, *target, args.load_at, args.date_format)
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Back the loads of some days out of the warehouse, keeping all others."""
+    withdraw_loads(spark, args.warehouse_dir, args.database, args.days)
+
+
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a fact's loads into its stored table, which starts from the extract."""
     start, apply = FACT_MERGES[args.fact]
@@ -145,12 +165,21 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(option, required=True)
         return options
 
+    def reads_dates(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--date-format", default=ISO_DATE, help="a Spark datetime pattern")
+
     options = command("daily-etl", _daily_etl, "--raw-dir", "--stage-dir", "--output-dir")
     options.add_argument("--run-date", required=True, type=date.fromisoformat)
     options.add_argument("--on-orphans", choices=["fail", "warn"], default="fail")
     options.add_argument("--stop-after", choices=STAGE_NAMES)
+    reads_dates(options)
+
+    options = command("export", _export, "--raw-dir", "--export-dir")
+    options.add_argument("--run-date", required=True, type=date.fromisoformat)
+    reads_dates(options)
 
     options = command("analyst-batch", _analyst_batch, "--export-dir")
+    reads_dates(options)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv-dir", help="a folder with the four CSV files")
     source.add_argument("--data-dir", help="a folder with the four raw Parquet tables")
@@ -162,6 +191,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--threshold", type=Decimal, default=unset)
     options.add_argument("--share", type=Decimal, default=unset)
 
+    options = command("load-delivery", _load_delivery, "--csv-dir", "--warehouse-dir", "--database")
+    options.add_argument("--load-at", type=datetime.fromisoformat, help="by default now")
+    reads_dates(options)
+
+    options = command("withdraw", _withdraw, "--warehouse-dir", "--database")
+    options.add_argument("days", nargs="+", type=date.fromisoformat)
+
     command("warehouse", _warehouse, "--data-dir", "--warehouse-dir", "--database")
     command("star", _star, "--data-dir", "--mart-dir", "--database")
     command("product-revenue", _product_revenue, "--data-dir", "--table-dir")
@@ -192,4 +228,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"tillbook {args.command}")
-    return args.run(spark, args) or 0
+    try:
+        return args.run(spark, args) or 0
+    except ExtractError as error:
+        log.error("%s", error)
+        return 1

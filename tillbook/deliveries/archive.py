@@ -27,6 +27,10 @@ def _parse(archive: DataFrame, layout: Layout) -> DataFrame:
     return parse_records(archive.where(F.col("file_name") == layout.file_name), layout)
 
 
+def archived_days(archive: DataFrame) -> list[date]:
+    return sorted(day for (day,) in archive.select("run_date").distinct().collect())
+
+
 def bad_records(archive: DataFrame) -> DataFrame:
     """Every record that would fail its file, with the reason."""
     return stack(

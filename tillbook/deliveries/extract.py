@@ -1,17 +1,22 @@
 """Loading one day's files: all four with their declared types, or none."""
 
 import logging
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.deliveries.layouts import LAYOUTS, Layout
-from tillbook.deliveries.parsing import explain, judge_files, parse_records
-from tillbook.retail import RetailTables
-from tillbook.session import in_parallel
+from tillbook.cleaning.tables import roll_up_purchases
+from tillbook.deliveries.layouts import LAYOUTS, Layout, layouts_for, timed_purchases
+from tillbook.deliveries.parsing import explain, parse_records, verdict_columns
+from tillbook.functions.csv_fields import ISO_DATE
+from tillbook.operators.rows import stack
+from tillbook.retail import LINE_KEY, RetailTables
+from tillbook.session import in_parallel, measured
 from tillbook.sources import files
-from tillbook.sources.csv_files import read_records
-from tillbook.sources.scratch import materialize
+from tillbook.sources.csv_files import readings
+from tillbook.sources.scratch import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -20,40 +25,77 @@ class ExtractError(ValueError):
     """A file is absent, lacks a needed column or holds a bad record."""
 
 
-def read_file(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The layout's columns from a CSV file or a folder of headed part files.
+def load_file(
+    spark: SparkSession, path: str, layout: Layout, save: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
+    """Parse a CSV file, or a folder of headed parts, straight into `save`, and judge it on the way.
 
-    If the layout is ordered, they follow a `row_no` that sorts in file order.
+    Returns what `save` returned and the number of records. `save` gets the layout's columns, after
+    a `row_no` that sorts in file order if the layout is ordered. It must publish nothing yet: the
+    file may turn out unsound, or need a second reading because its records span lines.
     """
-    _require(spark, [path])
-    order = ["row_no"] if layout.ordered else []
+    require_files(spark, [path])
+    columns = ["row_no"] * layout.ordered + layout.columns
+    problem = F.concat_ws(" ", "reason", "column_name", "field_text")
+    example = F.min(F.when(F.col("reason").isNotNull(), problem)).alias("example")
     try:
-        records = read_records(spark, path).select(*order, "header_text", "record_text")
-        parsed = materialize(parse_records(records, layout))
+        for records, holds in readings(spark, path):
+            parsed = parse_records(records if layout.ordered else records.drop("row_no"), layout)
+            saved, verdict = measured(
+                parsed,
+                [*verdict_columns(layout), example, holds.alias("holds")],
+                lambda rows: save(rows.where("is_record").select(columns)),
+            )
+            if verdict.holds:
+                break
+            release(saved)
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
         raise ExtractError(f"{path}: unbalanced quotes") from error
-    verdict = judge_files(parsed, layout).first()
     if not verdict.loadable:
-        raise ExtractError(f"{path}: {explain(verdict)}")
+        instance = f", such as: {verdict.example}" if verdict.example else ""
+        raise ExtractError(f"{path}: {explain(verdict)}{instance}")
     if verdict.status == "empty":
         log.warning("%s has no records", path)
-    return parsed.where("is_record").select(*order, *layout.columns)
+    return saved, verdict.record_count
+
 
+def read_file(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """The typed rows of `load_file`, for callers that go on to read them several times."""
+    rows, _ = load_file(spark, path, layout, materialize)
+    return rows
 
-def read_delivery(spark: SparkSession, folder: str) -> RetailTables:
+
+def read_delivery(spark: SparkSession, folder: str, date_format: str = ISO_DATE) -> RetailTables:
     """The four files of a folder as typed, uncleaned tables."""
-    paths = delivery_paths(folder)
-    _require(spark, list(paths.values()))
-    tables = in_parallel(spark, lambda name: read_file(spark, paths[name], LAYOUTS[name]), paths)
+    paths, layouts = delivery_paths(folder), layouts_for(date_format)
+    require_files(spark, paths.values())
+    tables = in_parallel(spark, lambda name: read_file(spark, paths[name], layouts[name]), paths)
     return RetailTables(**dict(zip(paths, tables)))
 
 
+def read_timed_purchases(spark: SparkSession, date_formats: Mapping[str, str]) -> DataFrame:
+    """Load purchase files, each path by its date format, and roll them up per moment of sale.
+
+    `invoice_at` is the wall-clock time as written, or midnight where the format has none.
+    """
+
+    def read(path: str) -> DataFrame:
+        rows = read_file(spark, path, timed_purchases(date_formats[path]))
+        return rows.withColumn("date_format", F.lit(date_formats[path]))
+
+    rows = stack(in_parallel(spark, read, date_formats))
+    dated = rows.withColumn("invoice_date", F.col("invoice_at").cast("date"))
+    return roll_up_purchases(dated, per=["invoice_at", "date_format"]).select(
+        *LINE_KEY, "invoice_at", "customer_id", "invoice_date", "date_format", "quantity"
+    )
+
+
 def delivery_paths(folder: str) -> dict[str, str]:
     return {name: f"{folder}/{layout.file_name}" for name, layout in LAYOUTS.items()}
 
 
-def _require(spark: SparkSession, paths: list[str]) -> None:
+def require_files(spark: SparkSession, paths: Iterable[str]) -> None:
     if absent := [path for path in paths if not files.exists(spark, path)]:
         raise ExtractError(f"{', '.join(absent)}: absent")

@@ -1,11 +1,12 @@
 """Which columns each delivered file must have. Any others are ignored."""
 
 from collections.abc import Callable
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
 
-from tillbook.functions.csv_fields import to_day, to_money, to_text, to_whole
+from tillbook.functions.csv_fields import to_day, to_moment, to_money, to_text, to_whole
 
 
 class Field(NamedTuple):
@@ -66,3 +67,20 @@ LAYOUTS = {
         ),
     ),
 }
+
+
+@cache
+def layouts_for(date_format: str) -> dict[str, Layout]:
+    """`LAYOUTS` for a source that writes its dates in the given Spark datetime pattern."""
+    return LAYOUTS | {"purchases": _purchases("invoice_date", to_day, date_format)}
+
+
+@cache
+def timed_purchases(date_format: str) -> Layout:
+    """The purchase file with `invoice_at`, which keeps the time of day, in place of the date."""
+    return _purchases("invoice_at", to_moment, date_format)
+
+
+def _purchases(name: str, convert: Callable, date_format: str) -> Layout:
+    layout, dated = LAYOUTS["purchases"], Field("date", name, partial(convert, date_format=date_format))
+    return layout._replace(fields=tuple(dated if f.header == "date" else f for f in layout.fields))

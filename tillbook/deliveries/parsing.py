@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.deliveries.layouts import Layout
-from tillbook.functions.csv_fields import occurrences, split_fields, unquote, without_null_marks
+from tillbook.functions.csv_fields import (
+    has_stray_quote,
+    occurrences,
+    split_fields,
+    unquote,
+    without_null_marks,
+)
 
 
 def is_record() -> Column:
@@ -59,7 +65,9 @@ def _parser(layout: Layout) -> tuple[list[dict[str, Column]], Column]:
             text.cast("string").alias("field_text"),
         )
 
-    first = F.when(F.size("fields") > header_width(), problem("too_many_fields", None, F.lit(None)))
+    whole_record = None, F.lit(None)
+    first = F.when(has_stray_quote(F.col("record_text")), problem("stray_quote", *whole_record))
+    first = first.when(F.size("fields") > header_width(), problem("too_many_fields", *whole_record))
     for field, text, value in slots:
         mistyped = F.col(text).isNotNull() & F.col(value).isNull()
         first = first.when(mistyped, problem("bad_value", field.header, F.col(text)))
@@ -68,22 +76,31 @@ def _parser(layout: Layout) -> tuple[list[dict[str, Column]], Column]:
 
 
 def judge_files(parsed: DataFrame, layout: Layout, per: Sequence[str] = ()) -> DataFrame:
-    """Counts, a `status` and whether it is `loadable` for each file. An empty file loads."""
+    """The `verdict_columns` of each file."""
+    return parsed.groupBy(*per).agg(*verdict_columns(layout))
+
+
+@lru_cache(maxsize=16)
+def verdict_columns(layout: Layout) -> tuple[Column, ...]:
+    """Counts of a parsed file, its `status` and whether it is `loadable`. An empty file loads."""
     found = sum((header_place(field.header) > 0).cast("int") for field in layout.fields)
-    counted = parsed.groupBy(*per).agg(
-        F.count_if("is_record").alias("record_count"),
-        F.count("reason").alias("bad_records"),
-        F.max(len(layout.fields) - found).alias("missing_columns"),
-        F.max(header_width() - found).alias("extra_columns"),
-    )
+    records, bad = F.count_if("is_record"), F.count("reason")
+    missing = F.max(len(layout.fields) - found)
     status = (
-        F.when(F.col("missing_columns").isNull(), "absent")
-        .when(F.col("missing_columns") > 0, "bad_header")
-        .when(F.col("bad_records") > 0, "bad_records")
-        .when(F.col("record_count") == 0, "empty")
+        F.when(missing.isNull(), "absent")
+        .when(missing > 0, "bad_header")
+        .when(bad > 0, "bad_records")
+        .when(records == 0, "empty")
         .otherwise("ok")
     )
-    return counted.withColumns({"status": status, "loadable": status.isin("ok", "empty")})
+    return (
+        records.alias("record_count"),
+        bad.alias("bad_records"),
+        missing.alias("missing_columns"),
+        F.max(header_width() - found).alias("extra_columns"),
+        status.alias("status"),
+        status.isin("ok", "empty").alias("loadable"),
+    )
 
 
 def explain(verdict: Row) -> str:

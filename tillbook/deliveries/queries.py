@@ -6,9 +6,8 @@ from tillbook.cleaning import tables as cleaning
 from tillbook.cleaning.queries import clean_invoices, clean_products, clean_purchases
 from tillbook.deliveries import archive, inference
 from tillbook.deliveries.layouts import LAYOUTS
-from tillbook.sources.csv_export import export_csv
+from tillbook.sources.csv_export import CsvExport, export_csv
 from tillbook.sources.scratch import scratch_dir
-from tillbook.sources.store import TableStore
 from tillbook.sources.tables import read_table
 
 
@@ -16,7 +15,7 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "csv_records")
 
 
-def _export(name: str, rows: DataFrame, export_dir: str | None = None) -> TableStore:
+def _export(name: str, rows: DataFrame, export_dir: str | None = None) -> CsvExport:
     spark = rows.sparkSession
     return export_csv(spark, {name: rows}, export_dir or scratch_dir(spark, "export"))
 

@@ -7,6 +7,8 @@ every bad value instead of failing on the first.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ISO_DATE = "yyyy-MM-dd"
+
 # Field texts that stand for a missing value, quoted or not.
 NULL_MARKS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
@@ -17,6 +19,7 @@ NULL_MARKS = (
 _QUOTE_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD_AND_COMMA = rf'({_QUOTE_OPENED}"|[^,]*+),'
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTE_OPENED}"|[^,"]*+),)*+{_QUOTE_OPENED}\z'
+_WELL_QUOTED = rf'^(?:(?:{_QUOTE_OPENED}"|[^,"\n]*+),)*+\z'
 _INTEGER = r"^ *+[+-]?\d++ *+\z"
 _PLAIN_WHOLE = r"^[+-]?\d++(?:\.0*+)?\z"
 _NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
@@ -49,6 +52,15 @@ def opens_quoted_field(line: Column) -> Column:
     return line.rlike(_ENDS_INSIDE_QUOTES)
 
 
+def has_stray_quote(record: Column) -> Column:
+    """Whether a reader of the file could not tell from the quotes where this record ends."""
+    return (
+        F.when(~record.contains('"'), False)
+        .when(record.contains("\n"), ~F.concat(record, F.lit(",")).rlike(_WELL_QUOTED))
+        .otherwise(occurrences(record, '"') % 2 == 1)
+    )
+
+
 def is_number(text: Column) -> Column:
     """Whether the text is a decimal numeral, with optional sign, exponent and outer spaces."""
     return text.rlike(_NUMBER)
@@ -90,9 +102,19 @@ def to_money(text: Column) -> Column:
     return _to_decimal(text, "decimal(18,4)")
 
 
-def to_day(text: Column) -> Column:
-    """A real day written as yyyy-MM-dd."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+def to_day(text: Column, date_format: str = ISO_DATE) -> Column:
+    """A real day written in a Spark datetime pattern. A time of day is dropped."""
+    if date_format == ISO_DATE:
+        return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return to_moment(text, date_format).cast("date")
+
+
+def to_moment(text: Column, date_format: str) -> Column:
+    """A wall-clock time written in a Spark datetime pattern, whatever the session's time zone."""
+    # Only the parser for instants returns null on failure, so the text is read as one in UTC.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{date_format} X"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
 def to_text(text: Column) -> Column:

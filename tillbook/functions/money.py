@@ -87,6 +87,15 @@ def price_flag(list_price: Column | str) -> Column:
     return F.when(price_is_positive() & within_list, "valid").otherwise("invalid")
 
 
+def lowest_valid_list_price() -> Column:
+    """The least four-place list price at which a line's flag is 'valid'; null if there is none."""
+    units = F.abs(F.col("quantity").cast(_QUANTITY))
+    amount = (F.abs("line_total") * 10**4).cast("decimal(32,0)")
+    remainder = amount % units
+    rounded_up = ((amount - remainder) / units).cast("decimal(32,0)") + (remainder > 0).cast("int")
+    return F.when(price_is_positive(), (rounded_up * exact("0.0001")).try_cast("decimal(18,4)"))
+
+
 def quotient_order(amount: Column | str, count: Column | str) -> Column:
     """A value that sorts exactly as `amount / count` does; null where `count` is 0.
 

@@ -11,6 +11,7 @@ from tillbook.analytics import customers, products, retention, revenue
 from tillbook.cleaning.sales import match_sales
 from tillbook.cleaning.tables import deduplicate, flag_anomalies, roll_up
 from tillbook.deliveries.extract import read_delivery
+from tillbook.functions.csv_fields import ISO_DATE
 from tillbook.functions.nulls import sum_or_zero
 from tillbook.operators.rows import stack_labelled
 from tillbook.plans.stages import log_report, report_prices
@@ -20,7 +21,7 @@ from tillbook.quality.references import act_on_orphans, check_references
 from tillbook.retail import TABLE_NAMES, RetailTables
 from tillbook.session import in_parallel, together
 from tillbook.sources.csv_export import export_csv
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, temporary_copies
 from tillbook.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -82,11 +83,13 @@ class BatchResult:
         return stack_labelled("output_name", {name: measure(name) for name in self.outputs})
 
 
+@temporary_copies()
 def run_analyst_batch(
     spark: SparkSession,
     sources: RetailTables | str,
     export_dir: str,
     analyses: Mapping[str, Analysis] = ANALYSES,
+    date_format: str = ISO_DATE,
 ) -> BatchResult:
     """Clean four raw tables, or the four CSV files of a folder, and report on them.
 
@@ -94,7 +97,7 @@ def run_analyst_batch(
     those in `<export_dir>/reports`. An unreadable source aborts the batch. Findings only warn, and
     an analysis that fails is reported without stopping the others.
     """
-    raw = read_delivery(spark, sources) if isinstance(sources, str) else sources
+    raw = read_delivery(spark, sources, date_format) if isinstance(sources, str) else sources
     clean, checks = _clean_and_check(spark, raw)
     export, sales = together(
         spark,

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tillbook.cleaning.tables import winning_bookings
 from tillbook.deliveries import archive
-from tillbook.deliveries.extract import ExtractError, delivery_paths, read_delivery
+from tillbook.deliveries.extract import ExtractError, delivery_paths
 from tillbook.deliveries.layouts import LAYOUTS
+from tillbook.functions.csv_fields import ISO_DATE
 from tillbook.functions.nulls import all_present
-from tillbook.plans.stages import STAGE_NAMES, STAGES, read_stage, run_stage
-from tillbook.quality.profile import row_counts
+from tillbook.plans.stages import STAGE_NAMES, load_main_stage, read_stage, run_stage, stage_rows
 from tillbook.quality.references import (
     OnOrphans,
     OrphanError,
@@ -23,9 +23,10 @@ from tillbook.quality.references import (
     id_usage,
 )
 from tillbook.retail import LINE_KEY, TABLE_NAMES, RetailTables
-from tillbook.session import in_parallel, literal_rows, together
+from tillbook.session import in_parallel, literal_rows
 from tillbook.sources import files
-from tillbook.sources.csv_export import export_csv
+from tillbook.sources.csv_export import CsvExport, export_csv
+from tillbook.sources.scratch import temporary_copies
 from tillbook.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,7 @@ class DailyRun:
     problem: str | None = None
 
 
+@temporary_copies()
 def run_daily_etl(
     spark: SparkSession,
     run_date: date,
@@ -58,6 +60,7 @@ def run_daily_etl(
     *,
     on_orphans: OnOrphans = "fail",
     stop_after: str | None = None,
+    date_format: str = ISO_DATE,
 ) -> DailyRun:
     """Take the files in `<raw_dir>/<run_date>` through the stages and publish them as CSV.
 
@@ -72,9 +75,12 @@ def run_daily_etl(
     run = DailyRun(run_date)
     stages = TableStore(spark, stage_dir)
     try:
-        if _run_stages(stages, f"{raw_dir}/{run_date}", stop_after):
+        if _run_stages(stages, f"{raw_dir}/{run_date}", date_format, stop_after):
             clean = read_stage(stages, STAGE_NAMES[-1])
-            _check(run, clean, on_orphans)
+            verdicts = check_references(clean).collect()
+            orphans = sum(verdict.orphan_rows for verdict in verdicts)
+            run = replace(run, orphans=orphans, **stage_rows(stages, STAGE_NAMES[-1]))
+            act_on_orphans(verdicts, on_orphans)
             export_csv(spark, clean.named(), output_dir, run_date=str(run_date))
             run.status = "published"
     except ExtractError as error:
@@ -83,43 +89,37 @@ def run_daily_etl(
         run.status, run.problem = "failed_references", str(error)
 
     if run.status != "stopped":
-        stages.commit(unfinished=None)
+        # Opened anew, to leave out whatever was written of an unsound delivery.
+        TableStore(spark, stage_dir).commit(unfinished=None)
     run.live_run = live_run(spark, output_dir)
     log.log(logging.ERROR if run.problem else logging.INFO, "%s", run)
     return run
 
 
-def _run_stages(stages: TableStore, folder: str, stop_after: str | None) -> bool:
+def _run_stages(stages: TableStore, folder: str, date_format: str, stop_after: str | None) -> bool:
     """Bring the stages up to date with a delivery. False if they stopped early as asked."""
     spark = stages.spark
     delivery = {path: files.fingerprint(spark, path) for path in delivery_paths(folder).values()}
+    delivery["date_format"] = date_format
     finished = stages.notes["finished"] if stages.notes.get("unfinished") == delivery else []
-    for stage in STAGES:
-        if stage.name not in finished:
-            before = read_stage(stages, finished[-1]) if finished else read_delivery(spark, folder)
-            run_stage(stages, stage, before)
-            finished = [*finished, stage.name]
+    for stage in STAGE_NAMES:
+        if stage not in finished:
+            if finished:
+                run_stage(stages, stage)
+            else:
+                load_main_stage(stages, folder, date_format)
+            finished = [*finished, stage]
             stages.commit(unfinished=delivery, finished=finished)
-        if stage.name == stop_after:
+        if stage == stop_after:
             return False
     return True
 
 
-def _check(run: DailyRun, clean: RetailTables, on_orphans: OnOrphans) -> None:
-    spark = clean.invoices.sparkSession
-    sizes, verdicts = together(
-        spark, row_counts(clean.named()).collect, check_references(clean).collect
-    )
-    for size in sizes:
-        setattr(run, size.table_name, size.row_count)
-    run.orphans = sum(verdict.orphan_rows for verdict in verdicts)
-    act_on_orphans(verdicts, on_orphans)
-
-
 def live_run(spark: SparkSession, output_dir: str) -> date | None:
-    """The day whose tables an output folder holds, if any."""
-    published = TableStore(spark, output_dir).notes.get("run_date")
-    return date.fromisoformat(published) if published else None
+    """The day whose tables an output folder holds; None unless all four are of one day."""
+    export = CsvExport(spark, output_dir)
+    days = {name in export and export.label(name)["notes"].get("run_date") for name in TABLE_NAMES}
+    return date.fromisoformat(*days) if len(days) == 1 and all(days) else None
 
 
 def run_history(spark: SparkSession, runs: Iterable[DailyRun]) -> DataFrame:
@@ -134,6 +134,7 @@ def run_history(spark: SparkSession, runs: Iterable[DailyRun]) -> DataFrame:
     return literal_rows(spark, rows, ", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
+@temporary_copies()
 def publishable_days(records: DataFrame) -> list[date]:
     """The archived days, in order, that the job would publish; all are checked at once."""
     extracts = in_parallel(

@@ -4,21 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.tables import clean
-from tillbook.deliveries.archive import restore_files
-from tillbook.plans import daily_etl, typed_tables
+from tillbook.deliveries.archive import archived_days, restore_files
+from tillbook.plans import daily_etl, handover, typed_tables
 from tillbook.plans.analyst_batch import run_analyst_batch
 from tillbook.plans.stages import checkpoint_stages
+from tillbook.retail import CLEAN_SCHEMAS
 from tillbook.session import literal_rows
 from tillbook.sources.catalog import trial_database
+from tillbook.sources.csv_export import CsvExport
 from tillbook.sources.scratch import scratch_dir
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import read_extract, read_table
 
-_PUBLISHED_INVOICES = (
-    "invoice_id bigint, product_id bigint, quantity bigint, line_total decimal(38,4), "
-    "price double, price_flag string"
-)
-
 
 def _etl_folders(records: DataFrame) -> dict[str, str]:
     work_dir = scratch_dir(records.sparkSession, "daily-etl")
@@ -32,9 +29,8 @@ def _etl_folders(records: DataFrame) -> dict[str, str]:
 def daily_etl_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on every archived day in turn, and tell how each run ended."""
     records = read_table(spark, data_dir, "csv_records")
-    days = sorted(row.run_date for row in records.select("run_date").distinct().collect())
     folders = _etl_folders(records)
-    runs = [daily_etl.run_daily_etl(spark, day, **folders) for day in days]
+    runs = [daily_etl.run_daily_etl(spark, day, **folders) for day in archived_days(records)]
     return daily_etl.run_history(spark, runs)
 
 
@@ -43,11 +39,20 @@ def daily_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "csv_records")
     days = daily_etl.publishable_days(records)
     if not days:
-        return literal_rows(spark, [], _PUBLISHED_INVOICES)
+        return literal_rows(spark, [], CLEAN_SCHEMAS["invoices"])
     folders = _etl_folders(records.where(F.col("run_date") == days[-1]))
     for stop_after in ("duplicates", None, None):
-        daily_etl.run_daily_etl(spark, days[-1], **folders, stop_after=stop_after)
-    return TableStore(spark, folders["output_dir"]).read("invoices")
+        run = daily_etl.run_daily_etl(spark, days[-1], **folders, stop_after=stop_after)
+        if run.problem:
+            raise RuntimeError(f"the drill ended as {run.status}: {run.problem}")
+    return CsvExport(spark, folders["output_dir"]).read("invoices")
+
+
+def export_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every archived day to the same paths; what the SQL side finds and loads after each."""
+    records = read_table(spark, data_dir, "csv_records")
+    folders = restore_files(records), scratch_dir(spark, "handover")
+    return handover.hand_over_days(spark, archived_days(records), *folders, trial_database())
 
 
 def stage_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,51 +1,41 @@
-"""Cleaning in four saved stages, each reading the one before it."""
+"""Cleaning in four saved stages, each reading the one before it.
+
+Rows and nulls are counted while a table is written, so a stage's report costs no further scan.
+"""
 
 import logging
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.cleaning.tables import deduplicate, flag_anomalies, roll_up
+from tillbook.cleaning.tables import deduplicate, flag_anomalies, roll_up, roll_up_table
+from tillbook.deliveries.extract import delivery_paths, load_file, require_files
+from tillbook.deliveries.layouts import layouts_for
 from tillbook.operators.rows import stack_labelled
 from tillbook.quality.prices import price_extremes
-from tillbook.quality.profile import null_counts, row_changes, table_shapes
+from tillbook.quality.profile import table_shapes
 from tillbook.retail import TABLE_NAMES, RetailTables
-from tillbook.session import in_parallel
+from tillbook.session import in_parallel, literal_rows, measured
 from tillbook.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-
-class Stage(NamedTuple):
-    """What a stage does to the tables, and its short report on them before and after."""
-
-    name: str
-    transform: Callable[[RetailTables], RetailTables]
-    report: Callable[[RetailTables, RetailTables], DataFrame]
-
-
-def report_rows(before: RetailTables, after: RetailTables) -> DataFrame:
-    return row_changes(before.named(), after.named())
-
-
-def report_nulls(before: RetailTables, after: RetailTables) -> DataFrame:
-    return null_counts(after.named())
+# What each stage does to the tables.
+STAGES = {
+    "main": roll_up,
+    "nulls": lambda tables: tables,
+    "duplicates": deduplicate,
+    "anomaly": flag_anomalies,
+}
+STAGE_NAMES = tuple(STAGES)
+_PREVIOUS = dict(zip(STAGE_NAMES[1:], STAGE_NAMES))
 
 
 def report_prices(before: RetailTables, after: RetailTables) -> DataFrame:
     return price_extremes(after.invoices.where("price_flag = 'invalid'"), before.products)
 
 
-STAGES = (
-    Stage("main", roll_up, report_rows),
-    Stage("nulls", lambda tables: tables, report_nulls),
-    Stage("duplicates", deduplicate, report_rows),
-    Stage("anomaly", flag_anomalies, report_prices),
-)
-STAGE_NAMES = tuple(stage.name for stage in STAGES)
-
-
 def log_report(title: str, report: DataFrame) -> None:
     """Log a report whose length is set by the number of tables and columns, not of rows."""
     if log.isEnabledFor(logging.INFO):
@@ -53,41 +43,95 @@ def log_report(title: str, report: DataFrame) -> None:
             log.info("%s: %s", title, row.asDict())
 
 
-def read_stage(store: TableStore, stage_name: str) -> RetailTables:
-    return RetailTables(*(store.read(f"{stage_name}_{name}") for name in TABLE_NAMES))
+def read_stage(store: TableStore, stage: str) -> RetailTables:
+    return RetailTables(*(store.read(f"{stage}_{name}") for name in TABLE_NAMES))
 
 
-def save_stage(
-    store: TableStore, stage: Stage, before: RetailTables, *, copy_unchanged: bool = False
-) -> RetailTables:
-    """Write a stage's four tables and return them as saved. The caller commits.
+def stage_rows(store: TableStore, stage: str) -> dict[str, int]:
+    """The number of rows of each table of a saved stage."""
+    return {name: store.notes[f"{stage}_{name}"]["rows"] for name in TABLE_NAMES}
 
-    `before` is the raw extract for the first stage, and otherwise the saved stage before. A table
-    that is left as it is shares that stage's files, unless `copy_unchanged` asks for its own.
-    """
-    place = STAGES.index(stage)
-    writes = {}
-    for name, old, new in zip(TABLE_NAMES, before, stage.transform(before)):
-        if new is old and place > 0 and not copy_unchanged:
-            store.link(f"{stage.name}_{name}", f"{STAGE_NAMES[place - 1]}_{name}")
-        else:
-            writes[f"{stage.name}_{name}"] = new
-    in_parallel(store.spark, lambda name: store.replace(name, writes[name]), writes)
-    return read_stage(store, stage.name)
 
+def load_main_stage(store: TableStore, folder: str, date_format: str) -> None:
+    """Parse a delivery straight into the first stage. The caller commits unless this raises."""
+    paths, layouts = delivery_paths(folder), layouts_for(date_format)
+    require_files(store.spark, paths.values())
+
+    def load(name: str) -> int:
+        def save(rows: DataFrame) -> DataFrame:
+            return _save(store, f"main_{name}", roll_up_table(name, rows))
+
+        _, records = load_file(store.spark, paths[name], layouts[name], save)
+        return records
+
+    records = dict(zip(TABLE_NAMES, in_parallel(store.spark, load, TABLE_NAMES)))
+    _save_report(store, "main", _row_report(store, records, "main"))
 
-def run_stage(store: TableStore, stage: Stage, before: RetailTables) -> None:
-    """`save_stage`, with its report saved as `<stage>_report` and logged."""
-    report = stage.report(before, save_stage(store, stage, before))
-    log_report(stage.name, store.replace(f"{stage.name}_report", report))
+
+def run_stage(store: TableStore, stage: str) -> None:
+    """Make a later stage from the one before it, with its `<stage>_report`. The caller commits."""
+    before = read_stage(store, _PREVIOUS[stage])
+    after = _save_stage(store, stage, before, share_unchanged=True)
+    reports = {
+        "nulls": lambda: _null_report(store, stage),
+        "duplicates": lambda: _row_report(store, stage_rows(store, _PREVIOUS[stage]), stage),
+        "anomaly": lambda: report_prices(before, after),
+    }
+    _save_report(store, stage, reports[stage]())
 
 
 def checkpoint_stages(store: TableStore, raw: RetailTables) -> DataFrame:
     """Save all stages in full, replacing earlier ones, and measure every table as read back."""
     tables, shapes = raw, {}
     for stage in STAGES:
-        tables = save_stage(store, stage, tables, copy_unchanged=True)
+        tables = _save_stage(store, stage, tables, share_unchanged=False)
         content = {name: rows.drop("row_no") for name, rows in tables.named().items()}
-        shapes[stage.name] = table_shapes(content)
+        shapes[stage] = table_shapes(content)
     store.commit()
     return stack_labelled("stage", shapes)
+
+
+def _save(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    nulls = [F.count_if(F.isnull(column)).alias(column) for column in rows.columns]
+    measures = [F.count("*").alias("rows"), *nulls]
+    saved, (size, *counts) = measured(rows, measures, lambda rows: store.replace(name, rows))
+    store.notes[name] = {"rows": size, "nulls": dict(zip(rows.columns, counts))}
+    return saved
+
+
+def _save_stage(
+    store: TableStore, stage: str, before: RetailTables, *, share_unchanged: bool
+) -> RetailTables:
+    """Write a stage's tables; those that it leaves alone may share the previous stage's files."""
+    writes = {}
+    for table, old, new in zip(TABLE_NAMES, before, STAGES[stage](before)):
+        name = f"{stage}_{table}"
+        if new is old and share_unchanged:
+            source = f"{_PREVIOUS[stage]}_{table}"
+            store.link(name, source)
+            store.notes[name] = store.notes[source]
+        else:
+            writes[name] = new
+    in_parallel(store.spark, lambda name: _save(store, name, writes[name]), writes)
+    return read_stage(store, stage)
+
+
+def _save_report(store: TableStore, stage: str, report: DataFrame) -> None:
+    log_report(stage, store.replace(f"{stage}_report", report))
+
+
+def _row_report(store: TableStore, before: Mapping[str, int], stage: str) -> DataFrame:
+    after = stage_rows(store, stage)
+    rows = [(name, before[name], after[name], before[name] - after[name]) for name in TABLE_NAMES]
+    schema = "table_name string, rows_before bigint, rows_after bigint, removed_rows bigint"
+    return literal_rows(store.spark, rows, schema)
+
+
+def _null_report(store: TableStore, stage: str) -> DataFrame:
+    rows = [
+        (name, column, count)
+        for name in TABLE_NAMES
+        for column, count in store.notes[f"{stage}_{name}"]["nulls"].items()
+        if count
+    ]
+    return literal_rows(store.spark, rows, "table_name string, column_name string, null_count bigint")

@@ -16,10 +16,11 @@ from tillbook.quality.constraints import DIMENSIONS, FACTS, TYPED_TABLES, TypedT
 from tillbook.retail import LINE_KEY, RetailTables
 from tillbook.session import in_parallel
 from tillbook.sources.catalog import register_tables
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, temporary_copies
 from tillbook.sources.store import TableStore
 
 
+@temporary_copies()
 def load_typed_tables(
     spark: SparkSession,
     clean: RetailTables,

@@ -23,6 +23,20 @@ PRIMARY_KEYS = {
     "invoices": LINE_KEY,
 }
 
+# The clean tables as they are published.
+CLEAN_SCHEMAS = {
+    "customers": "customer_id bigint, customer_type string",
+    "products": "product_id bigint, item string, category string",
+    "purchases": (
+        "invoice_id bigint, product_id bigint, invoice_date date, customer_id bigint, "
+        "quantity bigint"
+    ),
+    "invoices": (
+        "invoice_id bigint, product_id bigint, quantity bigint, line_total decimal(38,4), "
+        "price double, price_flag string"
+    ),
+}
+
 
 class RetailTables(NamedTuple):
     """Two dimensions and two facts. Purchases say who and when, invoices say how much."""

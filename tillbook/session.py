@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -61,6 +62,19 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
     return in_parallel(spark, lambda action: action(), actions)
 
 
+def measured(
+    rows: DataFrame, measures: Sequence[Column], action: Callable[[DataFrame], Result]
+) -> tuple[Result, Row]:
+    """Run an action that reads all the rows, and take named aggregates of them on the way."""
+    observation = Observation()
+    result = action(rows.observe(observation, *measures))
+    try:
+        return result, Row(**observation.get)
+    except Py4JJavaError:
+        # Spark drops a branch of the plan that turns out to be empty, with its measurements.
+        return result, rows.agg(*measures).first()
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a handful of report rows into a DataFrame without starting a Python worker."""
     values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

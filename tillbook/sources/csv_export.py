@@ -1,22 +1,70 @@
-"""Publishing tables as headed CSV for other systems."""
+"""Publishing tables as headed CSV, at paths that never change, for other systems.
 
+`<export>/<table>/` holds the live part files of a table and no others, so any CSV reader will do.
+New tables are written in full under `_drafts` before any of them is moved into place. The ones that
+they replace are kept under `_history`, for the owner's retention policy; nothing is deleted.
+"""
+
+import json
 from collections.abc import Mapping
+from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillbook.session import in_parallel
-from tillbook.sources.store import TableStore
+from tillbook.sources import files
+from tillbook.sources.store import WRITE_OPTIONS, read_options
+
+_LABEL = "_export.json"
+
+
+class CsvExport:
+    """The live tables of an export folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, str(root).rstrip("/")
+
+    def __contains__(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.folder_of(name)}/{_LABEL}")
+
+    def folder_of(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def label(self, name: str) -> dict:
+        """A table's `schema`, the `export` that wrote it and the `notes` that came with it."""
+        return json.loads(files.read_text(self.spark, f"{self.folder_of(name)}/{_LABEL}"))
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A table with the given types, or else with those that it was exported from."""
+        types = StructType.fromDDL(schema or self.label(name)["schema"])
+        return self.spark.read.load(self.folder_of(name), "csv", types, **read_options("csv", types))
 
 
 def export_csv(
     spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str, **notes
-) -> TableStore:
-    """Replace the exported tables in one step, and return the store to read them back from.
+) -> CsvExport:
+    """Replace the exported tables, and return the export to read them back from.
 
     Every table becomes a folder of UTF-8 part files, each with the header. Text survives unchanged,
-    except that empty text comes back as null. If any write fails, the earlier export stays live.
+    except that empty text comes back as null. If a write or a move fails, the earlier export stays
+    live. A folder in the way that is not an earlier export is refused.
     """
-    store = TableStore(spark, export_dir)
-    in_parallel(spark, lambda name: store.replace(name, tables[name], file_format="csv"), tables)
-    store.commit(**notes)
-    return store
+    export = CsvExport(spark, export_dir)
+    for name in tables:
+        if files.exists(spark, export.folder_of(name)) and name not in export:
+            raise FileExistsError(f"{export.folder_of(name)} is not an earlier export")
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+
+    def draft(name: str) -> list[tuple[str, str]]:
+        folder, live = f"{export.root}/_drafts/{stamp}-{name}", export.folder_of(name)
+        tables[name].write.save(folder, "csv", **WRITE_OPTIONS["csv"])
+        schema = tables[name].schema.toNullable().toDDL()
+        label = json.dumps({"schema": schema, "export": stamp, "notes": notes})
+        files.create_text(spark, f"{folder}/{_LABEL}", label)
+        archived = [(live, f"{export.root}/_history/{stamp}/{name}")] if name in export else []
+        return [*archived, (folder, live)]
+
+    files.move_all(spark, [move for moves in in_parallel(spark, draft, tables) for move in moves])
+    return export

@@ -6,21 +6,28 @@ line continues a record exactly when an odd number of quotes came before it, so
 split tells every split where it starts, and only the splits with a broken record are shuffled.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_fields import occurrences, opens_quoted_field, split_fields, unquote
+from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
 _SPLIT = ["path", "offset"]
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """`row_no`, `header_text` and `record_text` of a CSV file or a folder of headed part files.
+def readings(spark: SparkSession, path: str) -> Iterator[tuple[DataFrame, Column]]:
+    """Ways to read a CSV file or a folder of headed parts, each with a test of its assumption.
+
+    The test is an aggregate over the records, so it can ride on the pass that uses them. The first
+    way assumes that every line is a record, under one header; the last assumes nothing.
 
-    `row_no` is a struct that sorts by file name and line. Blank lines and header lines have an
-    empty `record_text`, so a file without records still shows its header. A quote that neither
-    opens nor closes a field fails the job, since nothing after it could be trusted.
+    Records have `row_no`, `header_text` and `record_text`. `row_no` is a struct that sorts by file
+    name and line. Blank lines and header lines have an empty `record_text`, so a file without
+    records still shows its header. A quote that neither opens nor closes a field fails the job,
+    since nothing after it could be trusted.
     """
     line = F.col("line")
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
@@ -31,15 +38,36 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     lines = lines.withColumn("row_no", F.struct(*_SPLIT, "line_no"))
-    header = lines.where(_is_filled()).select(line, _column_names(line).alias("names")).first()
-    if header and _one_record_per_line(lines, header.line):
-        records = lines.withColumns(
-            {"header_text": F.lit(header.names), "line": _blanked(line == header.line)}
+    if header := lines.where(_is_filled()).select(line, _column_names(line).alias("names")).first():
+        records = lines.select(
+            "row_no",
+            F.lit(header.names).alias("header_text"),
+            _chomp(_blanked(line == header.line)).alias("record_text"),
+            "toggle",
+            F.when(line == header.line, F.col("path")).alias("headed"),
         )
-    else:
-        # Saved, because a second scan may cut the files elsewhere if the cluster has changed size.
-        records = _assemble(materialize(lines))
-    return records.select("row_no", "header_text", _chomp(line).alias("record_text"))
+        parts = len(lines.inputFiles())
+        once_per_part = (F.count("headed") == parts) & (F.size(F.collect_set("headed")) == parts)
+        yield records, (F.max("toggle") == 0) & once_per_part
+    # Saved, because a second scan may cut the files elsewhere if the cluster has changed size.
+    records = _assemble(materialize(lines))
+    yield records.select("row_no", "header_text", _chomp(line).alias("record_text")), F.lit(True)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records by the first of the `readings` that holds, at the cost of a pass to find out."""
+    sound = (rows for rows, holds in readings(spark, path) if rows.agg(holds).first()[0])
+    return next(sound).select("row_no", "header_text", "record_text")
+
+
+def with_plain_row_numbers(rows: DataFrame) -> DataFrame:
+    """Turn the `row_no` of saved records into a number that sorts the same way."""
+    splits = rows.select(*(f"row_no.{name}" for name in _SPLIT)).distinct()
+    splits = splits.withColumn("split_no", F.row_number().over(Window.orderBy(*_SPLIT)))
+    placed = rows.withColumns({name: F.col(f"row_no.{name}") for name in _SPLIT})
+    # The lower 33 bits of `line_no` count the lines that one task has read.
+    number = F.col("split_no") * (1 << 33) + F.col("row_no.line_no") % (1 << 33)
+    return lookup(placed, splits, _SPLIT).withColumn("row_no", number).select(rows.columns)
 
 
 def _is_filled() -> Column:
@@ -63,14 +91,6 @@ def _unbalanced() -> Column:
     return F.raise_error(F.concat(F.lit("unbalanced quotes in "), "path"))
 
 
-def _one_record_per_line(lines: DataFrame, header: str) -> bool:
-    """Whether no quote is left open, and this header begins every file and occurs nowhere else."""
-    is_header = F.col("line") == header
-    opens_file = F.min_by(is_header, F.when(_is_filled(), F.struct("offset", "line_no")))
-    regular = (F.max("toggle") == 0) & (F.count_if(is_header) == 1) & opens_file
-    return lines.groupBy("path").agg(regular.alias("regular")).where("NOT regular").isEmpty()
-
-
 def _assemble(lines: DataFrame) -> DataFrame:
     placed = lines.join(_describe_splits(lines), _SPLIT)
     placed = placed.withColumn("line", _blanked(F.col("line_no") == F.col("header_no")))

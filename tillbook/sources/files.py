@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -71,6 +73,15 @@ def reveal(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
+def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Rename each source to its free target in turn; if one fails, undo those before it."""
+    with ExitStack() as undo:
+        for source, target in moves:
+            reveal(spark, source, target)
+            undo.callback(reveal, spark, target, source)
+        undo.pop_all()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -1,17 +1,25 @@
 """Merging a small batch into a large stored table by key.
 
-The table is kept in ranges of its key, and a merge rewrites only the files that hold one of the
-batch's keys. New invoices and corrections of recent ones therefore leave the bulk of a fact alone.
-Keys must not be null. A batch is read several times, so pass one that has been saved.
+The table is kept in folders that each hold a range of its leading key, a whole number. A merge
+rewrites only the folders that the batch falls into, so new invoices and corrections of recent ones
+leave the bulk of a fact alone, and small loads never pile up as small files. A folder that has grown
+too large is split. Keys must not be null. A batch is read several times, so pass a saved one.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.rows import keep_last, stack
-from tillbook.sources.store import TableStore, stored_path
+from tillbook.sources.store import TableStore
+
+# With n folders, each may hold n times this many rows. A trillion rows take about 1,000 folders.
+FOLDER_ROWS = 1_000_000
+
+_RANGE = "keys_from"
+_LOWEST_KEY = -(2**63)
 
 
 def within_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -20,9 +28,10 @@ def within_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.where(F.col(key).between(F.lit(low), F.lit(high)))
 
 
-def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch."""
-    return within_range(stored, batch, keys[0]).join(batch, list(keys), "left_semi")
+def matching(store: TableStore, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a merged table whose key occurs in the batch; other folders are not read."""
+    stored = store.read(name, _touched_folders(_folders(store, name), batch, keys[0]))
+    return stored.join(batch, list(keys), "left_semi")
 
 
 def merge(
@@ -37,25 +46,12 @@ def merge(
     `combine` gets stored and new rows together, already partitioned by key, and returns what each
     key holds from now on. The batch should be pre-aggregated to a few rows per key.
     """
-
-    def combined(rows: DataFrame) -> DataFrame:
-        return combine(rows.repartitionByRange(*keys)).sortWithinPartitions(*keys)
-
-    if name not in store:
-        store.replace(name, combined(batch))
-        return
-    touched = _files_to_rewrite(store.read(name), batch, keys)
-    store.replace_files(name, combined(stack([store.read(name, touched), batch])), touched)
-
-
-def _files_to_rewrite(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> list[str]:
-    uris = stored.inputFiles()
-    # A table that still fits one file is simply rewritten, instead of gaining a tiny file per run.
-    if len(uris) > 1:
-        located = stored.select(*keys, F.col("_metadata.file_path").alias("uri"))
-        hits = matching(located, batch, keys).select("uri").distinct()
-        uris = [hit.uri for hit in hits.collect()]
-    return list(map(stored_path, uris))
+    folders = _folders(store, name)
+    touched = _touched_folders(folders, batch, keys[0])
+    rows = stack([store.read(name, touched), batch]) if name in store else batch
+    starts = _with_splits(sorted({_LOWEST_KEY, *folders}), rows, keys[0])
+    merged = combine(rows.repartitionByRange(*keys)).withColumn(_RANGE, _range_of(keys[0], starts))
+    store.replace_folders(name, merged.sortWithinPartitions(_RANGE, *keys), _RANGE, touched)
 
 
 def upsert(store: TableStore, name: str, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -65,3 +61,45 @@ def upsert(store: TableStore, name: str, batch: DataFrame, keys: Sequence[str])
         return keep_last(rows.fillna({"is_new": False}), keys, ["is_new"]).drop("is_new")
 
     merge(store, name, batch.withColumn("is_new", F.lit(True)), keys, prefer_new)
+
+
+def _folders(store: TableStore, name: str) -> dict[int, str]:
+    """The table's folders by the first key of their range."""
+    paths = store.tables[name].paths if name in store else []
+    return {int(path.rpartition("=")[2]): path for path in paths}
+
+
+def _range_of(key: str, starts: Sequence[int]) -> Column:
+    """The greatest of the sorted starts that is not above the key, by binary search."""
+    if len(starts) == 1:
+        return F.lit(starts[0]).cast("bigint")
+    table = F.lit(",".join(map(str, starts)))
+    table = F.split(table, ",").cast("array<bigint>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(table, place + step) <= F.col(key), place + step).otherwise(place)
+
+    return F.get(table, F.aggregate(steps, F.lit(0), advance))
+
+
+def _touched_folders(folders: dict[int, str], batch: DataFrame, key: str) -> list[str]:
+    if len(folders) <= 1:
+        return list(folders.values())
+    hits = batch.select(_range_of(key, sorted({_LOWEST_KEY, *folders}))).distinct().collect()
+    return [folders[start] for (start,) in hits if start in folders]
+
+
+def _with_splits(starts: list[int], rows: DataFrame, key: str) -> list[int]:
+    """The range starts, with more of them wherever these rows would overfill a folder."""
+    size = rows.count()
+    limit = FOLDER_ROWS * max(len(starts), math.sqrt(size / FOLDER_ROWS))
+    if size <= limit:
+        return starts
+    folder = _range_of(key, starts)
+    overfull = dict(rows.groupBy(folder).count().where(F.col("count") > limit).collect())
+    parts = math.ceil(sum(overfull.values()) / limit)
+    if not parts:
+        return starts
+    cuts = F.percentile_approx(key, [part / parts for part in range(1, parts)])
+    return sorted({*starts, *rows.where(folder.isin(*overfull)).agg(cuts).first()[0]})

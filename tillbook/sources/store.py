@@ -14,7 +14,7 @@ from posixpath import dirname
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillbook.operators.rows import stack
 from tillbook.sources import files
@@ -29,22 +29,22 @@ _CSV = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, "emptyValue": ""}}
-READ_OPTIONS = {
-    "parquet": {},
-    "csv": {**_CSV, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"},
-}
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def stored_path(file_uri: str) -> str:
-    """The path below the root of a file of an unpartitioned table."""
-    return "/".join(file_uri.split("/")[-3:])
+def read_options(file_format: str, schema: StructType) -> dict[str, str]:
+    """How to read what `WRITE_OPTIONS` wrote."""
+    if file_format != "csv":
+        return {}
+    # Only text can hold line breaks; a file without any can be split among tasks.
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    return {**_CSV, "multiLine": str(has_text), "mode": "FAILFAST", "enforceSchema": "false"}
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema and its paths below the root: write folders, partition folders or files."""
+    """A table's schema and its paths below the root: write folders, or folders within them."""
 
     schema: dict
     paths: list[str]
@@ -80,7 +80,7 @@ class TableStore:
         schema = StructType.fromJson(table.schema)
 
         def load(some: Iterable[str], **options: str) -> DataFrame:
-            options.update(READ_OPTIONS[table.file_format])
+            options.update(read_options(table.file_format, schema))
             return self.spark.read.load(list(some), table.file_format, schema, **options)
 
         if not paths:
@@ -111,21 +111,30 @@ class TableStore:
         """Add rows without touching those already there, and return the new ones as written."""
         return self._extend(name, rows, self.tables[name].paths if name in self else [])
 
-    def replace_files(self, name: str, rows: DataFrame, retired: Collection[str]) -> None:
-        """Put `rows` in the place of some files of an unpartitioned table."""
-        stored = set(map(stored_path, self.read(name).inputFiles()))
-        self._extend(name, rows, stored - set(retired))
+    def replace_folders(
+        self, name: str, rows: DataFrame, column: str, retired: Collection[str]
+    ) -> None:
+        """Put `rows` in the place of some folders. `column` only names the new ones."""
+        kept = set(self.tables[name].paths) - set(retired) if name in self else set()
+        paths = sorted([*kept, *self._write(name, rows, "parquet", column).paths])
+        self.tables[name] = StoredTable(rows.drop(column).schema.toNullable().jsonValue(), paths)
 
     def read_partitions(self, name: str, values: Iterable) -> DataFrame:
         """The partitions of a table that have the given dates or numbers."""
         return self.read(name, self._partition_paths(name, values))
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable) -> None:
-        """Put `rows` in the place of the partitions with the given dates or numbers."""
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Iterable, order: Sequence[str] = ()
+    ) -> None:
+        """Put `rows`, in `order` if given, in the place of the partitions with these values."""
         others = set()
         if name in self:
             others = set(self.tables[name].paths) - set(self._partition_paths(name, values))
-        self._extend(name, rows.hint("rebalance", column), others, column)
+        if order:
+            rows = rows.repartitionByRange(column, *order).sortWithinPartitions(column, *order)
+        else:
+            rows = rows.hint("rebalance", column)
+        self._extend(name, rows, others, column)
 
     def link(self, name: str, source: str) -> None:
         """Save a table under a second name. Files never change, so the two can share them."""

@@ -21,6 +21,7 @@ SCHEMAS = {
     "product_loads": f"row_no bigint, load_at timestamp_ntz, {_PRODUCT}",
     "purchase_loads": f"{_PURCHASE}, load_at timestamp_ntz",
     "invoice_item_loads": f"{_INVOICE_ITEM}, load_at timestamp_ntz",
+    "outlet_purchases": _PURCHASE,
     "csv_records": (
         "row_no bigint, run_date date, file_name string, header_text string, record_text string"
     ),

@@ -54,7 +54,7 @@ def count_new_customers(purchases: Inbox, past_purchases: DataFrame, job_dir: st
         )
         before, counts = firsts.limit(0), []
         if "newcomers" in store:
-            before = matching(store.read("newcomers"), firsts, _CUSTOMER)
+            before = matching(store, "newcomers", firsts, _CUSTOMER)
             counts.append(store.read("daily_newcomers"))
         after = _earliest(stack([before, firsts]), "first_date")
         counts.append(before.withColumn("new_customers", F.lit(-1)))

@@ -6,9 +6,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.sources import files
-from tillbook.sources.store import READ_OPTIONS, WRITE_OPTIONS
+from tillbook.sources.store import WRITE_OPTIONS, read_options
 from tillbook.sources.tables import SCHEMAS
 
 
@@ -36,11 +37,9 @@ class Inbox:
         """The arriving rows, each with the name of its `delivery`."""
         files.make_folder(self.spark, self.folder)
         depth = len(re.split("/+", files.qualified(self.spark, self.folder)))
-        schema = SCHEMAS[self.source]
+        schema = StructType.fromDDL(SCHEMAS[self.source])
         options = {
-            **READ_OPTIONS[self.file_format],
-            # Only text can hold line breaks; a file without any can be split among tasks.
-            "multiLine": "string" in schema,
+            **read_options(self.file_format, schema),
             "recursiveFileLookup": True,
             # By default Spark silently skips files stamped a week before the newest one.
             "maxFileAge": "36500d",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.session import literal_rows
 from tillbook.sources import files
+from tillbook.sources.scratch import temporary_copies
 from tillbook.sources.store import TableStore
 
 
@@ -24,6 +25,7 @@ def run_available(
     if "batch_id" in TableStore(spark, job_dir).notes and not files.exists(spark, checkpoint):
         raise FileNotFoundError(f"{checkpoint} is gone, so seen files cannot be told from new ones")
 
+    @temporary_copies()
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(spark, job_dir)
         if batch_id == store.notes.get("batch_id"):

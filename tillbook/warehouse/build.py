@@ -1,101 +1,179 @@
-"""The warehouse job: take new loads through all layers and publish them in one commit."""
+"""The warehouse job: take loads through all layers, or back out of them, in one commit."""
+
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.cleaning.sales import reconcile
-from tillbook.cleaning.tables import flag_prices
-from tillbook.functions.dates import month_of
+from tillbook.deliveries.extract import read_delivery
+from tillbook.functions.csv_fields import ISO_DATE
+from tillbook.functions.dates import month_of, wall_clock
 from tillbook.operators.rows import stack
-from tillbook.quality import suite
-from tillbook.retail import BOOKED_LINE, CUSTOMER_TYPES, LINE_KEY, RetailTables
+from tillbook.retail import LINE_KEY, RetailTables
 from tillbook.session import in_parallel, together
 from tillbook.sources.catalog import register_tables
-from tillbook.sources.merge import matching
-from tillbook.sources.scratch import materialize
+from tillbook.sources.csv_files import with_plain_row_numbers
+from tillbook.sources.load_log import Loads, add_to_log, loaded_at, logged
+from tillbook.sources.merge import matching, within_range
+from tillbook.sources.scratch import materialize, temporary_copies
 from tillbook.sources.store import TableStore
-from tillbook.warehouse import facts, raw_layer, star
+from tillbook.sources.tables import FACT_LOAD_TABLES, LOAD_TABLES
+from tillbook.warehouse import facts, load_tests, raw_layer, star
 from tillbook.warehouse.facts import INVOICES, PURCHASES
-from tillbook.warehouse.history import CUSTOMERS, PRODUCTS, extend_history
-
-TEST_REPORT = "test_report"
+from tillbook.warehouse.history import CUSTOMERS, PRODUCTS, extend_history, rebuild_history
 
 
+@temporary_copies()
 def apply_loads(
     spark: SparkSession, loads: RetailTables, warehouse_dir: str, database: str
 ) -> TableStore:
     """Apply those of the offered loads that the warehouse has not seen, and publish its star.
 
     A run that stops leaves the warehouse as it was, and the next run picks up the same loads.
-    Failed data tests are reported in `test_report`; they remove no rows.
+    Failed data tests are reported, load by load, in `test_report`; they remove no rows. A load that
+    is not later than all reported ones has that report worked out anew from the raw layer.
     """
     store = TableStore(spark, warehouse_dir)
+    notes = dict(store.notes)
     added = raw_layer.record_all(store, loads)
-    if store.version and all(rows.isEmpty() for rows in added):
-        store = TableStore(spark, warehouse_dir)
-    else:
+    if store.notes != notes:
+        _apply(store, *added)
+        store.commit()
+    return _publish(store, database)
+
+
+@temporary_copies()
+def load_delivery(
+    spark: SparkSession,
+    folder: str,
+    warehouse_dir: str,
+    database: str,
+    load_at: datetime | None = None,
+    date_format: str = ISO_DATE,
+) -> TableStore:
+    """Stamp the four CSV files of a folder with `load_at`, by default now, and apply them.
+
+    A faulty delivery raises an ExtractError that says why, and nothing of it is loaded. Repeating
+    a run under the same `load_at` adds nothing; under a later one it is recorded as a rerun.
+    """
+    stamp = wall_clock(load_at or datetime.now())
+    tables = read_delivery(spark, folder, date_format)
+    tables = tables._replace(
+        customers=with_plain_row_numbers(tables.customers),
+        products=with_plain_row_numbers(tables.products),
+    )
+    loads = RetailTables(*(rows.withColumn("load_at", stamp) for rows in tables))
+    return apply_loads(spark, loads, warehouse_dir, database)
+
+
+@temporary_copies()
+def withdraw_loads(
+    spark: SparkSession, warehouse_dir: str, database: str, when: Collection[date | datetime]
+) -> TableStore:
+    """Back out the loads of all sources that came on the given days or at the given times.
+
+    Histories, facts, star and test report end as if those loads had never come. They stay in the
+    raw layer, so no later run applies them again. Withdrawing them twice changes nothing, and a run
+    that stops leaves the warehouse as it was.
+    """
+    store = TableStore(spark, warehouse_dir)
+    if star.FACT not in store:
+        raise FileNotFoundError(f"{warehouse_dir} holds no warehouse")
+    in_force = {time for name in LOAD_TABLES for time in logged(store, name)}
+    in_force.difference_update(logged(store, raw_layer.WITHDRAWN))
+    if times := [time for time in in_force if time in when or time.date() in when]:
+        add_to_log(store, raw_layer.WITHDRAWN, times)
+        dated = raw_layer.loads_in_force(store, "purchase_loads").rows
         together(
             spark,
-            lambda: _update_facts(store, added),
-            lambda: extend_history(store, CUSTOMERS, added.customers),
-            lambda: extend_history(store, PRODUCTS, added.products),
-            lambda: _extend_calendar(store, added.purchases),
+            lambda: _restore_lines(store, times),
+            lambda: rebuild_history(store, CUSTOMERS),
+            lambda: rebuild_history(store, PRODUCTS),
+            lambda: store.replace(star.CALENDAR, star.calendar(dated)),
         )
-        store.replace(TEST_REPORT, _test(store))
+        _report_anew(store)
         store.commit()
+    return _publish(store, database)
+
+
+def _publish(store: TableStore, database: str) -> TableStore:
     raw_layer.create_views(store)
-    register_tables(store, database, [*star.STAR_TABLES, TEST_REPORT])
+    register_tables(store, database, [*star.STAR_TABLES, load_tests.REPORT])
     return store
 
 
-def _update_facts(store: TableStore, added: RetailTables) -> None:
-    """Merge both facts, then renew the lines that they touch in the unified fact."""
-    spark = store.spark
-    batches = [facts.latest_purchases(added.purchases), facts.invoice_versions(added.invoices)]
-    purchases, invoices = in_parallel(spark, materialize, batches)
+def _apply(
+    store: TableStore, customers: Loads, products: Loads, purchases: Loads, invoices: Loads
+) -> None:
+    versions = _saved_versions(purchases.rows, invoices.rows)
+    timelines = [
+        stack([batch, matching(store, name, _keys(versions), LINE_KEY)]) if name in store else batch
+        for name, batch in zip((PURCHASES, INVOICES), versions)
+    ]
+    known_days = [store.read(star.CALENDAR)] if star.CALENDAR in store else []
+    renewed, *_ = together(
+        store.spark,
+        lambda: _merge_lines(store, versions),
+        lambda: extend_history(store, CUSTOMERS, customers),
+        lambda: extend_history(store, PRODUCTS, products),
+        lambda: store.replace(star.CALENDAR, star.calendar(stack([purchases.rows, *known_days]))),
+    )
+    times = sorted({*customers.times, *products.times, *purchases.times, *invoices.times})
+    reported = load_tests.reported_up_to(store)
+    if reported and times and times[0] <= reported:
+        _report_anew(store)
+    else:
+        load_tests.extend_report(store, times, *timelines, renewed)
+
+
+def _report_anew(store: TableStore) -> None:
+    loads = [raw_layer.loads_in_force(store, name) for name in LOAD_TABLES]
+    times = sorted({time for source in loads for time in source.times})
+    versions = _saved_versions(*(source.rows for source in loads[-2:]))
+    load_tests.forget_report(store)
+    load_tests.extend_report(store, times, *versions, store.read(star.FACT))
+
+
+def _saved_versions(purchases: DataFrame, invoices: DataFrame) -> list[DataFrame]:
+    versions = [facts.purchase_versions(purchases), facts.invoice_versions(invoices)]
+    return in_parallel(purchases.sparkSession, materialize, versions)
+
+
+def _keys(frames: Collection[DataFrame]) -> DataFrame:
+    return stack(frame.select(*LINE_KEY) for frame in frames)
+
+
+def _restore_lines(store: TableStore, times: Collection[datetime]) -> None:
+    """Merge once more all that the raw layer knows of the lines in the loads at these times."""
+    recorded = [store.read(name) for name in FACT_LOAD_TABLES]
+    lines = materialize(_keys([rows.where(loaded_at(times)) for rows in recorded]).distinct())
+    theirs = (rows.join(lines, list(LINE_KEY), "left_semi") for rows in recorded)
+    _merge_lines(store, _saved_versions(*theirs))
+
+
+def _merge_lines(store: TableStore, versions: list[DataFrame]) -> DataFrame:
+    """Merge both facts, renew their lines in the unified one, and return those as stored there.
+
+    Only the months that the lines enter or leave are rewritten. Each is sorted by line, so looking
+    for a load's invoices skips the row groups of all others.
+    """
+    withdrawn, touched = logged(store, raw_layer.WITHDRAWN), _keys(versions)
     together(
-        spark,
-        lambda: facts.merge_purchases(store, purchases),
-        lambda: facts.merge_invoices(store, invoices),
+        store.spark,
+        lambda: facts.merge_purchases(store, versions[0], without=withdrawn),
+        lambda: facts.merge_invoices(store, versions[1], without=withdrawn),
     )
-    touched = stack(batch.select(*LINE_KEY) for batch in (purchases, invoices))
-    sides = (matching(store.read(name), touched, LINE_KEY) for name in (PURCHASES, INVOICES))
-    lines = reconcile(*sides).withColumn("sale_month", month_of("invoice_date"))
-    _renew_lines(store, materialize(lines))
+    sides = (matching(store, name, touched, LINE_KEY) for name in (PURCHASES, INVOICES))
+    lines = materialize(reconcile(*sides).withColumn("sale_month", month_of("invoice_date")))
 
+    def touched_in(fact: DataFrame) -> DataFrame:
+        return within_range(fact, touched, "invoice_id").join(touched, list(LINE_KEY), "left_semi")
 
-def _renew_lines(store: TableStore, lines: DataFrame) -> None:
-    """Rewrite only the months that the lines enter or leave."""
-    stored = store.read(star.FACT) if star.FACT in store else lines.limit(0)
-    moves = stack([lines, matching(stored, lines, LINE_KEY)]).select("sale_month").distinct()
-    months = [row.sale_month for row in moves.collect()]
+    moves = stack([lines, touched_in(store.read(star.FACT))]) if star.FACT in store else lines
+    months = [month for (month,) in moves.select("sale_month").distinct().collect()]
     if star.FACT in store:
-        others = store.read_partitions(star.FACT, months).join(lines, list(LINE_KEY), "left_anti")
+        others = store.read_partitions(star.FACT, months).join(touched, list(LINE_KEY), "left_anti")
         lines = stack([lines, others])
-    store.replace_partitions(star.FACT, lines, "sale_month", months)
-
-
-def _extend_calendar(store: TableStore, purchases: DataFrame) -> None:
-    known = [store.read(star.CALENDAR)] if star.CALENDAR in store else []
-    store.replace(star.CALENDAR, star.calendar(stack([purchases, *known])))
-
-
-def _test(store: TableStore) -> DataFrame:
-    customers, products = CUSTOMERS.current, PRODUCTS.current
-    tables = {name: store.read(name) for name in (customers, products, PURCHASES, star.FACT)}
-    tables[INVOICES] = flag_prices(store.read(INVOICES), tables[products])
-    tests = [
-        suite.not_null(customers, "customer_type"),
-        suite.unique(customers, "customer_id"),
-        suite.accepted_values(customers, "customer_type", CUSTOMER_TYPES),
-        *(suite.not_null(products, column) for column in PRODUCTS.attributes),
-        suite.unique(products, "product_id"),
-        suite.custom(products, "price", fails_when=F.col("price") <= 0),
-        *(suite.not_null(PURCHASES, column) for column in BOOKED_LINE),
-        suite.relationship(PURCHASES, "customer_id", customers),
-        suite.relationship(PURCHASES, "product_id", products),
-        suite.relationship(INVOICES, "product_id", products),
-        suite.custom(INVOICES, "price_flag", fails_when=F.col("price_flag") == "invalid"),
-        suite.unique(star.FACT, *LINE_KEY),
-    ]
-    return suite.run_tests(tables, tests)
+    store.replace_partitions(star.FACT, lines, "sale_month", months, order=LINE_KEY)
+    return touched_in(store.read_partitions(star.FACT, months))

@@ -4,7 +4,8 @@ Every stored line remembers the `load_at` that it came from, null for the starti
 the latest wins. Merging is therefore indifferent to the order and repetition of loads.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from tillbook.functions.money import TOTAL, money_total
 from tillbook.operators.rows import keep_last, stack
 from tillbook.retail import BOOKED_LINE, BOOKING, LINE_KEY
 from tillbook.session import together
+from tillbook.sources.load_log import loaded_at, take_unseen
 from tillbook.sources.merge import matching, merge
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, temporary_copies
 from tillbook.sources.store import TableStore
 
 PURCHASES = "purchases"
@@ -38,6 +40,11 @@ def latest_purchases(loads: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return _newest_purchases(bookings.select(*BOOKED_LINE, "quantity", "load_at"))
 
 
+def purchase_versions(loads: DataFrame) -> DataFrame:
+    """The winning booking of each line in each load."""
+    return settle_purchases(loads, ["load_at"]).select(*BOOKED_LINE, "quantity", "load_at")
+
+
 def invoice_versions(loads: DataFrame) -> DataFrame:
     """What each load says about each line."""
     lines = roll_up_invoices(loads, ["load_at"])
@@ -49,21 +56,26 @@ def latest_invoices(loads: DataFrame) -> DataFrame:
     return _newest_invoices(invoice_versions(loads))
 
 
-def merge_purchases(store: TableStore, batch: DataFrame) -> None:
-    """Merge a saved batch of `latest_purchases`."""
-    merge(store, PURCHASES, batch, LINE_KEY, _newest_purchases)
+def merge_purchases(store: TableStore, batch: DataFrame, without: Collection[datetime] = ()) -> None:
+    """Merge a saved batch of bookings. Rows of the loads `without`, stored or not, drop out."""
+    merge(store, PURCHASES, batch, LINE_KEY, lambda rows: _newest_purchases(_except(rows, without)))
+
 
+def merge_invoices(store: TableStore, batch: DataFrame, without: Collection[datetime] = ()) -> None:
+    """Merge a saved batch of `invoice_versions`, as `merge_purchases` does."""
+    merge(store, INVOICES, batch, LINE_KEY, lambda rows: _newest_invoices(_except(rows, without)))
 
-def merge_invoices(store: TableStore, batch: DataFrame) -> None:
-    """Merge a saved batch of `invoice_versions`."""
-    merge(store, INVOICES, batch, LINE_KEY, _newest_invoices)
 
+def _except(rows: DataFrame, times: Collection[datetime]) -> DataFrame:
+    return rows.where(~loaded_at(times).eqNullSafe(True))
 
+
+@temporary_copies()
 def _start(spark: SparkSession, table_dir: str, name: str, lines: DataFrame) -> TableStore:
     store = TableStore(spark, table_dir)
     if name in store:
         raise ValueError(f"{table_dir} already holds {name}")
-    merge(store, name, lines.withColumn("load_at", wall_clock(None)), LINE_KEY)
+    merge(store, name, materialize(lines.withColumn("load_at", wall_clock(None))), LINE_KEY)
     return store
 
 
@@ -74,11 +86,14 @@ def start_purchase_fact(spark: SparkSession, purchases: DataFrame, table_dir: st
     return store
 
 
+@temporary_copies()
 def apply_purchase_loads(spark: SparkSession, loads: DataFrame, table_dir: str) -> TableStore:
-    """One run of the purchase merge."""
+    """One run of the purchase merge. Loads that were applied before are passed over."""
     store = TableStore(spark, table_dir)
-    merge_purchases(store, materialize(latest_purchases(loads)))
-    store.commit()
+    loads, times = take_unseen(store, PURCHASES, loads)
+    if times or PURCHASES not in store:
+        merge_purchases(store, materialize(latest_purchases(loads)))
+        store.commit()
     return store
 
 
@@ -96,12 +111,15 @@ def start_invoice_fact(spark: SparkSession, invoices: DataFrame, table_dir: str)
     return store
 
 
+@temporary_copies()
 def apply_invoice_loads(spark: SparkSession, loads: DataFrame, table_dir: str) -> TableStore:
-    """One run of the invoice merge, which also logs what each load did."""
+    """One run of the invoice merge, which also logs what each new load did."""
     store = TableStore(spark, table_dir)
-    loads = loads.join(store.read(MERGE_LOG), "load_at", "left_anti")
+    loads, times = take_unseen(store, INVOICES, loads)
+    if not times:
+        return store
     batch = materialize(invoice_versions(loads))
-    effects = _effects(matching(store.read(INVOICES), batch, LINE_KEY), batch)
+    effects = _effects(matching(store, INVOICES, batch, LINE_KEY), batch)
     # A load is logged even if none of its rows has a complete key.
     effects = loads.select("load_at").distinct().join(effects, "load_at", "left").fillna(0)
     together(spark, lambda: store.append(MERGE_LOG, effects), lambda: merge_invoices(store, batch))

@@ -4,7 +4,6 @@ A version starts whenever a key's attributes differ from its previous load. A ke
 from a load is not deleted.
 """
 
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import wall_clock
 from tillbook.operators.rows import keep_last
+from tillbook.sources.load_log import Loads, logged
 from tillbook.sources.merge import merge
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, temporary_copies
 from tillbook.sources.store import TableStore
-from tillbook.warehouse.raw_layer import record_loads
+from tillbook.warehouse.raw_layer import loads_in_force, record_loads
 
 
 class Dimension(NamedTuple):
@@ -84,26 +84,30 @@ def current(history: DataFrame, dimension: Dimension) -> DataFrame:
     return open_versions.select(dimension.key, *dimension.attributes, "valid_from", "last_seen_at")
 
 
-def extend_history(store: TableStore, dimension: Dimension, added: DataFrame) -> None:
+def extend_history(store: TableStore, dimension: Dimension, added: Loads) -> None:
     """Bring the history and the current table up to date with newly recorded loads.
 
     A load that comes late can split a version that later loads confirmed. Only then is the raw
     record read, to replay it from that load on.
     """
-    first, last = added.agg(F.min("load_at"), F.max("load_at")).first()
-    if first is None and dimension.history in store:
+    rows, times = added
+    if not times and dimension.history in store:
         return
-    if first is not None:
-        note = f"{dimension.history}_up_to"
-        reached = datetime.fromisoformat(store.notes.get(note, datetime.min.isoformat()))
-        store.notes[note] = max(last, reached).isoformat()
-        if first < reached:
-            added = store.read(dimension.loads).where(F.col("load_at") >= wall_clock(first))
-    batch = materialize(sightings(added, dimension))
+    if times and logged(store, dimension.loads)[-len(times) :] != times:
+        recorded = loads_in_force(store, dimension.loads).rows
+        rows = recorded.where(F.col("load_at") >= wall_clock(times[0]))
+    batch = materialize(sightings(rows, dimension))
     merge(store, dimension.history, batch, [dimension.key], lambda rows: versions(rows, dimension))
     store.replace(dimension.current, current(store.read(dimension.history), dimension))
 
 
+def rebuild_history(store: TableStore, dimension: Dimension) -> None:
+    """Make the history and the current table anew from the recorded loads that are in force."""
+    del store.tables[dimension.history]
+    extend_history(store, dimension, loads_in_force(store, dimension.loads))
+
+
+@temporary_copies()
 def track_dimension(
     spark: SparkSession, dimension: Dimension, loads: DataFrame, table_dir: str
 ) -> TableStore:

@@ -12,8 +12,9 @@ from tillbook.functions.money import money_total
 from tillbook.operators.rows import stack
 from tillbook.retail import LINE_KEY
 from tillbook.session import together
+from tillbook.sources.load_log import take_unseen
 from tillbook.sources.merge import matching, merge
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, temporary_copies
 from tillbook.sources.store import TableStore
 from tillbook.warehouse.point_in_time import is_sale, line_news, line_states
 
@@ -49,13 +50,18 @@ def _update_summary(store: TableStore, before: DataFrame, after: DataFrame) -> N
     store.replace_partitions(SUMMARY, changes, "sale_month", months)
 
 
+@temporary_copies()
 def refresh(
     spark: SparkSession, purchase_loads: DataFrame, invoice_loads: DataFrame, table_dir: str
 ) -> TableStore:
-    """One run: apply some whole loads of both facts to the stored summary."""
+    """One run: apply the whole loads of both facts that the stored summary has not seen."""
     store = TableStore(spark, table_dir)
-    batch = materialize(line_states(line_news(purchase_loads, invoice_loads)))
-    before = matching(store.read(LINES), batch, LINE_KEY) if LINES in store else batch.limit(0)
+    purchases = take_unseen(store, "purchase_loads", purchase_loads)
+    invoices = take_unseen(store, "invoice_item_loads", invoice_loads)
+    if store.version and not (purchases.times or invoices.times):
+        return store
+    batch = materialize(line_states(line_news(purchases.rows, invoices.rows)))
+    before = matching(store, LINES, batch, LINE_KEY) if LINES in store else batch.limit(0)
     together(
         spark,
         lambda: _update_summary(store, before, line_states(stack([before, batch]))),

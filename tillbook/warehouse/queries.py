@@ -4,15 +4,28 @@ An incremental job gets the loads in `runs` portions, oldest first. Its result d
 their number.
 """
 
+import logging
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.cleaning.sales import match_sales
-from tillbook.retail import RetailTables
+from tillbook.deliveries.archive import archived_days, restore_files
+from tillbook.deliveries.extract import ExtractError
+from tillbook.retail import LINE_KEY, RetailTables
+from tillbook.session import literal_rows
 from tillbook.sources.catalog import trial_database
 from tillbook.sources.replay import in_runs
 from tillbook.sources.scratch import scratch_dir
 from tillbook.sources.store import TableStore
-from tillbook.sources.tables import FACT_LOAD_TABLES, read_extract, read_loads, read_table
+from tillbook.sources.tables import (
+    FACT_LOAD_TABLES,
+    LOAD_TABLES,
+    SCHEMAS,
+    read_extract,
+    read_loads,
+    read_table,
+)
 from tillbook.warehouse import build, facts, point_in_time, product_revenue, raw_layer, star
 from tillbook.warehouse.history import (
     CUSTOMERS,
@@ -22,6 +35,9 @@ from tillbook.warehouse.history import (
     track_dimension,
     versions,
 )
+from tillbook.warehouse.load_tests import REPORT
+
+log = logging.getLogger(__name__)
 
 
 def _fact_loads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -134,9 +150,53 @@ def star_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.joined_star(spark, database)
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Build all layers from the loads; the mart by month, category and customer type."""
+def _built(spark: SparkSession, data_dir: str, runs: int) -> tuple[TableStore, str]:
     warehouse_dir, database = scratch_dir(spark, "warehouse"), trial_database()
     for loads in in_runs(read_loads(spark, data_dir), runs):
-        build.apply_loads(spark, RetailTables(*loads), warehouse_dir, database)
+        store = build.apply_loads(spark, RetailTables(*loads), warehouse_dir, database)
+    return store, database
+
+
+def warehouse_build(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Build all layers from the loads; the mart by month, category and customer type."""
+    _, database = _built(spark, data_dir, runs)
     return star.monthly_summary(spark, database)
+
+
+def warehouse_test_report(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Build the warehouse; the violations of each of its data tests after each load."""
+    store, _ = _built(spark, data_dir, runs)
+    return store.read(REPORT)
+
+
+def warehouse_load_rollback(
+    spark: SparkSession, data_dir: str, day: date = date(2016, 2, 1)
+) -> DataFrame:
+    """Build the warehouse and withdraw one day's loads; every line that this changes."""
+    before, database = _built(spark, data_dir, runs=1)
+    after = build.withdraw_loads(spark, before.root, database, [day])
+    return star.changed_lines(star.stored_lines(before), star.stored_lines(after))
+
+
+def delivery_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each sound archived delivery, and rerun the last at 05:00; the lines and their trail."""
+    records = read_table(spark, data_dir, "csv_records")
+    raw_dir, warehouse_dir = restore_files(records), scratch_dir(spark, "warehouse")
+    database, last_loaded = trial_database(), None
+
+    def load(day: date, hour: int) -> TableStore:
+        load_at = datetime.combine(day, time(hour))
+        return build.load_delivery(spark, f"{raw_dir}/{day}", warehouse_dir, database, load_at)
+
+    for day in archived_days(records):
+        try:
+            load(day, hour=0)
+            last_loaded = day
+        except ExtractError as error:
+            log.warning("the delivery of %s was refused: %s", day, error)
+    if last_loaded:
+        store = load(last_loaded, hour=5)
+    else:
+        nothing = RetailTables(*(literal_rows(spark, [], SCHEMAS[name]) for name in LOAD_TABLES))
+        store = build.apply_loads(spark, nothing, warehouse_dir, database)
+    return star.warehouse_lines(spark, database).join(raw_layer.line_trail(store), list(LINE_KEY))

@@ -1,32 +1,39 @@
-"""The raw layer: every load as it came, reruns included."""
+"""The raw layer: every load as it came, reruns and withdrawn loads included."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.rows import stack_labelled
-from tillbook.retail import RetailTables
+from tillbook.operators.rows import stack, stack_labelled
+from tillbook.retail import LINE_KEY, RetailTables
 from tillbook.session import in_parallel
+from tillbook.sources.load_log import Loads, loaded_at, logged, take_unseen
 from tillbook.sources.store import TableStore
-from tillbook.sources.tables import LOAD_TABLES
+from tillbook.sources.tables import FACT_LOAD_TABLES, LOAD_TABLES
 
+WITHDRAWN = "withdrawn"
 
-def record_loads(store: TableStore, name: str, loads: DataFrame) -> DataFrame:
-    """Append the whole loads that a raw table does not hold yet, and return their rows.
 
-    `<name>_log` has one row per recorded load, so the raw table itself is never searched.
-    """
-    log = f"{name}_log"
-    if log in store:
-        loads = loads.join(store.read(log), "load_at", "left_anti")
-    added = store.append(name, loads)
-    store.append(log, added.select("load_at").distinct())
-    return added
+def record_loads(store: TableStore, name: str, loads: DataFrame) -> Loads:
+    """Append the whole loads that a raw table does not hold yet, and return those to apply."""
+    unseen, withdrawn = take_unseen(store, name, loads), logged(store, WITHDRAWN)
+    if name in store and not unseen.times:
+        return Loads(store.read(name, []), [])
+    added = store.append(name, unseen.rows).where(~loaded_at(withdrawn))
+    return Loads(added, sorted(set(unseen.times).difference(withdrawn)))
 
 
-def record_all(store: TableStore, loads: RetailTables) -> RetailTables:
+def record_all(store: TableStore, loads: RetailTables) -> list[Loads]:
     """`record_loads` for the four sources."""
-    sources = zip(LOAD_TABLES, loads)
-    return RetailTables(*in_parallel(store.spark, lambda each: record_loads(store, *each), sources))
+    return in_parallel(store.spark, lambda each: record_loads(store, *each), zip(LOAD_TABLES, loads))
+
+
+def loads_in_force(store: TableStore, name: str) -> Loads:
+    """All recorded loads of a source that were not withdrawn."""
+    withdrawn = logged(store, WITHDRAWN)
+    times = sorted(set(logged(store, name)).difference(withdrawn))
+    return Loads(store.read(name).where(~loaded_at(withdrawn)), times)
 
 
 def create_views(store: TableStore) -> None:
@@ -52,3 +59,13 @@ def load_sizes(store: TableStore) -> DataFrame:
     }
     so_far = F.sum("row_count").over(Window.partitionBy("source_name").orderBy("load_at"))
     return stack_labelled("source_name", sizes).withColumn("rows_so_far", so_far)
+
+
+def line_trail(store: TableStore) -> DataFrame:
+    """Per line, its records in both fact sources and when the first and the last of them came."""
+    records = stack(store.read(name).select(*LINE_KEY, "load_at") for name in FACT_LOAD_TABLES)
+    return records.groupBy(*LINE_KEY).agg(
+        F.count("*").alias("raw_rows"),
+        F.min("load_at").alias("first_load_at"),
+        F.max("load_at").alias("last_load_at"),
+    )

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.cleaning.sales import all_lines
 from tillbook.cleaning.tables import flag_prices, latest_customers, latest_products
-from tillbook.functions.money import money_total
+from tillbook.functions.dates import month_of
+from tillbook.functions.money import TOTAL, money_total
 from tillbook.functions.nulls import sum_or_zero
 from tillbook.operators.joins import lookup
-from tillbook.retail import LINE_KEY, RetailTables
+from tillbook.retail import BOOKED_LINE, BOOKING, LINE_KEY, RetailTables
 from tillbook.session import together
 from tillbook.sources.catalog import register_tables
 from tillbook.sources.store import TableStore
@@ -70,12 +71,45 @@ def joined_star(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+def warehouse_lines(spark: SparkSession, database: str) -> DataFrame:
+    """Every line of the warehouse's star, with its current customer type and category."""
+    return _described(*_star(spark, database)[:3])
+
+
+def stored_lines(store: TableStore) -> DataFrame:
+    """`warehouse_lines` as of one commit; later commits do not change them."""
+    return _described(*map(store.read, STAR_TABLES[:3]))
+
+
+def _described(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    return lookup(lookup(fact, customers, "customer_id"), products, "product_id").select(
+        *BOOKED_LINE,
+        *("customer_type", "category"),
+        *(F.col("invoice_quantity").alias("quantity"), "line_total"),
+    )
+
+
 def monthly_summary(spark: SparkSession, database: str) -> DataFrame:
     """The warehouse's star by month, current category and current customer type."""
-    fact, customers, products, _ = _star(spark, database)
-    described = lookup(lookup(fact, customers, "customer_id"), products, "product_id")
-    return described.groupBy("sale_month", "category", "customer_type").agg(
+    groups = month_of("invoice_date").alias("sale_month"), "category", "customer_type"
+    return warehouse_lines(spark, database).groupBy(*groups).agg(
         F.count("*").alias("fact_rows"),
-        sum_or_zero("invoice_quantity").alias("quantity"),
+        sum_or_zero("quantity").alias("quantity"),
         money_total("line_total").alias("revenue"),
     )
+
+
+def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `stored_lines` that were removed or changed, with their values afterwards."""
+    values = F.struct(*BOOKING, "quantity", "line_total", "customer_type", "category")
+    old, new = F.col("old"), F.col("new")
+    pairs = before.select(*LINE_KEY, values.alias("old")).join(
+        after.select(*LINE_KEY, values.alias("new")), list(LINE_KEY), "left"
+    )
+    gained = F.zeroifnull(new.line_total) - F.zeroifnull(old.line_total)
+    return pairs.where(~old.eqNullSafe(new)).select(
+        *LINE_KEY,
+        F.when(new.isNull(), "removed").otherwise("changed").alias("change_kind"),
+        "new.*",
+        gained.cast(TOTAL).alias("revenue_change"),
+    )
