@@ -131,6 +131,8 @@ def awkward_tables(seed=7):
         "raw_customers": numbered(many(customer, 50)),
         "raw_products": numbered(many(product, 40)),
         "raw_purchases": purchases,
+        # Product 3 is never sold in the outlet after 2014.
+        "outlet_purchases": [r for r in purchases if r[3] != 3 or str(r[1]) < "2015"],
         "raw_invoice_items": many(invoice_item, 900),
         "customer_loads": numbered((time, *row) for time, row in loads(customer, 8)),
         "product_loads": numbered((time, *row) for time, row in loads(product, 8)),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.faults import settings
 from tillbook.analytics import queries as analytics
 from tillbook.cleaning import queries as cleaning
+from tillbook.drilldowns.customers import mid_sized_buyers
 from tillbook.operators.joins import lookup
 from tillbook.quality import queries as quality
 from tillbook.warehouse import queries as warehouse
@@ -43,7 +44,7 @@ def scans_of(table, plan):
         cleaning.clean_invoices,
         cleaning.fact_unified,
         quality.dq_price_extremes,
-        analytics.top_customers_by_avg_check,
+        mid_sized_buyers,
         analytics.top_buyers_every_month,
         analytics.month_share_of_year,
         analytics.cumulative_new_customers,
@@ -70,6 +71,17 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, final_plan)
     assert scan.endswith("struct<row_no:bigint,product_id:bigint,price:decimal(18,4)>")
 
 
+@pytest.mark.parametrize("query", [cleaning.clean_sales, cleaning.clean_purchases])
+def test_the_winning_booking_is_found_without_sorting(spark, small_dir, final_plan, query):
+    assert "Sort" not in final_plan(query(spark, small_dir))
+
+
+def test_only_the_best_buyers_are_looked_up(spark, small_dir, final_plan):
+    plan = final_plan(analytics.top_customers_by_avg_check(spark, small_dir))
+    (scan,) = scans_of("raw_customers", plan)
+    assert "In(customer_id" in scan
+
+
 def test_one_year_of_the_star_is_read_alone(spark, small_dir, final_plan):
     one_year = warehouse.star_mart(spark, small_dir).where("year = 2015")
     (scan,) = scans_of("fact_lines", final_plan(one_year))

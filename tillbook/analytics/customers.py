@@ -13,6 +13,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import running_totals
 from tillbook.operators.rows import top_per_group
 from tillbook.retail import CUSTOMER_TYPES
+from tillbook.session import literal_rows
 from tillbook.sources.scratch import materialize
 
 
@@ -40,15 +41,15 @@ def top_by_avg_check(
     sales: DataFrame, customers: DataFrame, min_units: int = 5, max_units: int = 100, k: int = 10
 ) -> DataFrame:
     """The `k` mid-sized buyers with the most revenue per invoice; ties go to the smaller id."""
-    best_first = [F.desc("exact_check"), "customer_id"]
-    return (
-        buyers_between(sales, min_units, max_units)
-        .join(customers, "customer_id", "left")
-        .withColumn("exact_check", quotient_order("revenue", "invoice_count"))
-        .orderBy(*best_first)
-        .limit(k)
-        .select("customer_id", "avg_check", "customer_type")
+    ranked = buyers_between(sales, min_units, max_units).orderBy(
+        quotient_order("revenue", "invoice_count").desc(), "customer_id"
     )
+    best = ranked.select("customer_id", "avg_check").take(k)
+    rows = [(place, *buyer) for place, buyer in enumerate(best)]
+    top = literal_rows(sales.sparkSession, rows, "place int, customer_id bigint, avg_check double")
+    # The winners' ids reach the scan of the customers as a filter, so those are never shuffled.
+    theirs = customers.where(F.col("customer_id").isin([buyer.customer_id for buyer in best]))
+    return top.join(theirs, "customer_id", "left").orderBy("place").limit(k).drop("place")
 
 
 def purchases_in_month(purchases: DataFrame, month: date) -> DataFrame:

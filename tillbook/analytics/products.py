@@ -132,26 +132,42 @@ def return_rates(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def sales_gaps(purchases: DataFrame, min_missed_days: int = 7) -> DataFrame:
-    """Likely stock-outs: pauses between two sales of a product that are long for that product.
-
-    At the rate at which it otherwise sells, a pause should have had `missed_days` with a sale.
+def sales_gaps(purchases: DataFrame, min_surprise: float = 3, prior_days: int = 30) -> DataFrame:
+    """Likely stock-outs: pauses in a product's sales that chance does not explain.
+
+    Time is measured in lines sold by the whole shop, so closed and quiet days prove little. A
+    product's rate is that of its life outside the pause, as if it had also gone unsold for
+    `prior_days` usual days; this keeps a few sales from implying a high rate. At that rate the
+    pause cost `missed_sales`. A `surprise` of 3 means that about one product in 1,000 would ever
+    pause so long by chance. A pause that lasts until the last trading day `is_open`; the product
+    may also have left the range.
     """
-    day, product = F.col("invoice_date"), Window.partitionBy("product_id")
-    previous = F.lag(day).over(product.orderBy(day))
-    pauses = (
-        purchases.where(F.col("quantity") > 0)
-        .select("product_id", day)
-        .distinct()
-        .select(
-            "product_id",
-            F.date_add(previous, 1).alias("gap_start"),
-            (F.datediff(day, previous) - 1).alias("gap_days"),
-            F.count("*").over(product).alias("selling_days"),
-            (F.datediff(F.max(day).over(product), F.min(day).over(product)) + 1).alias("life_days"),
-        )
+    day, lines = F.col("invoice_date"), F.col("lines")
+    sold = purchases.where(F.col("quantity") > 0).groupBy("product_id", day)
+    sold = materialize(sold.agg(F.count("*").alias("lines")))
+    so_far = F.sum(lines).over(Window.orderBy(day))
+    clock = sold.groupBy(day).agg(F.sum(lines).alias("lines"))
+    last_day, total, usual = clock.agg(F.max(day), F.sum(lines), F.avg(lines)).first()
+    clock = clock.select(day, (so_far - lines).alias("opening"), so_far.alias("closing"))
+
+    product = Window.partitionBy("product_id")
+    pauses = lookup(sold, clock, "invoice_date").withColumns(
+        {
+            "resumed": F.lead(F.struct(day, "opening")).over(product.orderBy(day)),
+            "life": F.max("closing").over(product) - F.min("opening").over(product),
+            "sales": F.sum(lines).over(product),
+            "chances": F.count("*").over(product),
+        }
     )
-    gap = F.col("gap_days")
-    missed = gap * F.col("selling_days") / (F.col("life_days") - gap)
-    long_pauses = pauses.where(missed >= min_missed_days)
-    return long_pauses.select("product_id", "gap_start", gap, missed.alias("missed_days"))
+    is_open, sales = F.col("resumed").isNull(), F.col("sales")
+    gap_end = F.coalesce(F.date_sub("resumed.invoice_date", 1), F.lit(last_day))
+    idle = F.coalesce("resumed.opening", F.lit(total)) - F.col("closing")
+    offered = F.col("life") - F.when(is_open, 0).otherwise(idle) + prior_days * (usual or 0.0)
+    return pauses.select(
+        "product_id",
+        F.date_add(day, 1).alias("gap_start"),
+        F.datediff(gap_end, day).alias("gap_days"),
+        is_open.alias("is_open"),
+        (idle / offered * sales).alias("missed_sales"),
+        (sales * F.log10(1 + idle / offered) - F.log10("chances")).alias("surprise"),
+    ).where(F.col("surprise") >= min_surprise)

@@ -5,7 +5,7 @@ Keyword options, such as `k`, `share` or `base_year`, are passed on to the under
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import customers, products, retention, revenue
+from tillbook.analytics import customers, prices, products, retention, revenue
 from tillbook.cleaning.queries import (
     clean_bookings,
     clean_customers,
@@ -15,6 +15,7 @@ from tillbook.cleaning.queries import (
     priced_products,
 )
 from tillbook.cleaning.sales import match_sales, with_cent_price
+from tillbook.cleaning.tables import settle_purchases
 from tillbook.sources.tables import read_table
 
 
@@ -144,6 +145,14 @@ def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.return_rates(clean_sales(spark, data_dir), clean_products(spark, data_dir))
 
 
-def product_sales_gaps(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The pauses in a product's sales that are long enough to suggest a stock-out."""
-    return products.sales_gaps(clean_purchases(spark, data_dir), **options)
+def product_sales_gaps(
+    spark: SparkSession, data_dir: str, table: str = "outlet_purchases", **options
+) -> DataFrame:
+    """The pauses, past or still going on, that suggest a product ran out of stock in one shop."""
+    return products.sales_gaps(settle_purchases(read_table(spark, data_dir, table)), **options)
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly index of paid prices, and its revenue in constant prices."""
+    sales = clean_sales(spark, data_dir)
+    return prices.category_price_index(sales, priced_products(spark, data_dir))

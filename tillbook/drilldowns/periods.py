@@ -1,7 +1,5 @@
 """Figures by day, month and year, from the extract in a data folder."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from tillbook.analytics import revenue
 from tillbook.cleaning.queries import clean_bookings, clean_purchases, clean_sales
 from tillbook.functions.dates import month_of
 from tillbook.functions.nulls import sum_or_zero
+from tillbook.sources.scratch import materialize
 from tillbook.warehouse.star import calendar
 
 
@@ -35,17 +34,11 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def revenue_by_month_and_year(
-    spark: SparkSession, data_dir: str, years: Sequence[int] | None = (2014, 2015)
-) -> DataFrame:
-    """All revenue cross-tabulated by month and year; empty cells are 0.
-
-    With `years=None`, every year with a purchase gets its own column.
-    """
-    if years is None:
-        found = trading_days(spark, data_dir).select("year").distinct()
-        years = sorted(row.year for row in found.collect())
-    return revenue.pivot_by_year(clean_sales(spark, data_dir), years)
+def revenue_by_month_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All revenue by month, in a column `y<year>` for every year with a sale; empty cells are 0."""
+    months = materialize(revenue.monthly_revenue(clean_sales(spark, data_dir)))
+    labelled = months.withColumn("year", F.concat(F.lit("y"), "year"))
+    return labelled.groupBy("month").pivot("year").sum("line_total").fillna(0)
 
 
 def _months(spark: SparkSession, data_dir: str) -> DataFrame:

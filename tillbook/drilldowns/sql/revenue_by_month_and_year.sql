@@ -1,7 +1,4 @@
 -- uses: cleaning/clean_tables
 -- uses: drilldowns/months
-SELECT month, sum(if(year = 2014, line_total, 0)) AS y2014,
-       sum(if(year = 2015, line_total, 0)) AS y2015,
-       sum(line_total) - y2014 - y2015 AS other_years
-FROM months
-GROUP BY 1
+PIVOT (SELECT month, 'y' || year AS year, line_total FROM months)
+ON year USING coalesce(sum(line_total), 0) GROUP BY month
