@@ -206,8 +206,9 @@ def _scatter_anchors(
 ) -> Iterator[pa.RecordBatch]:
     """A batch's runs in one parcel per bucket.
 
-    An anchor's bucket hears of it once per batch, however frequent it is. Runs that the batch
-    itself shows to be shared need no answer from there, and travel by their document instead.
+    Runs that the batch itself shows to be shared need no answer from their anchor's bucket. They
+    travel by their document instead, and one empty run bears witness to them. So a bucket hears of
+    an anchor from one document per batch, however frequent it is.
     """
     ids = batch["doc_id"].to_numpy()
     parts, periodic = [np.empty(0, _RUN)], [np.empty(0, bool)]
@@ -219,8 +220,9 @@ def _scatter_anchors(
     runs = np.concatenate(parts)
     shared, speakers = _group_by_anchor(runs, within_documents)
     shared |= np.concatenate(periodic)
-    asking = runs.take(speakers)
-    asking["size"][shared[speakers]] = 0
+    witnesses = runs.take(speakers[shared[speakers]])
+    witnesses["size"] = 0
+    asking = np.concatenate([runs[~shared], witnesses])
     for is_shared, some, key in ((False, asking, "anchor"), (True, runs[shared], "doc_id")):
         bucket = (scramble(some[key].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket)
