@@ -103,6 +103,10 @@ def recommend(
         own * F.log("all_times"),
         log_size(10 * F.col("affinity")),
         related * F.log("popularity"),
+        F.col("popularity"),
+        # A favourite: bought again, and more by this customer than by customers at large.
+        F.col("times") > 1,
+        log_size(F.col("times") / F.col("all_times") / F.col("popularity")),
     ]
     chance = fit_probability(rehearsal, features, F.col("bought_later"), grid=0.25)
     scored = present.select(*_PAIR, chance.alias("score"))
