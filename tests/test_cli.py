@@ -1,6 +1,8 @@
 """The commands chain into a working day."""
 
-from datetime import datetime
+from datetime import date, datetime
+
+import pytest
 
 from tests import shop
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -29,14 +31,18 @@ def test_published_tables_feed_the_sql_job(spark, tmp_path):
     assert_rows(reports, [("retention", "2015-02"), ("under_spend", "4"), ("under_spend", "5")])
 
 
-def test_a_stream_picks_up_a_plain_csv_file(spark, tmp_path):
+@pytest.mark.parametrize(
+    "day, options", [("2016-01-03", {}), ("1/3/2016 9:15", {"date_format": "M/d/yyyy H:mm"})]
+)
+def test_a_stream_picks_up_a_plain_csv_file(spark, tmp_path, day, options):
     (tmp_path / "purchase_loads").mkdir()
     (tmp_path / "purchase_loads" / "monday.csv").write_text(
         "invoice_id,invoice_date,customer_id,product_id,quantity,load_at\n"
-        + "1,2016-01-03,5,7,2,2016-01-04T02:00:00\n" * 2
+        + f"1,{day},5,7,2,2016-01-04T02:00:00\n" * 2
     )
-    assert run("stream", "ingest", inbox_dir=tmp_path, job_dir=tmp_path / "job") == 0
-    assert_rows(TableStore(spark, tmp_path / "job").read("purchases").select("quantity"), [(4,)])
+    assert run("stream", "ingest", inbox_dir=tmp_path, job_dir=tmp_path / "job", **options) == 0
+    stored = TableStore(spark, tmp_path / "job").read("purchases")
+    assert_rows(stored.select("invoice_date", "quantity"), [(date(2016, 1, 3), 4)])
 
 
 def test_a_merge_starts_from_the_extract_only_once(spark, small_dir, tmp_path):

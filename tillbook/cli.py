@@ -129,7 +129,8 @@ def _star(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over the files that arrived in <inbox-dir>/<source> since last time."""
     job, sources, read_static = STREAM_JOBS[args.job]
-    inputs = [Inbox(spark, f"{args.inbox_dir}/{name}", name, args.format) for name in sources]
+    formats = args.format, args.date_format
+    inputs = [Inbox(spark, f"{args.inbox_dir}/{name}", name, *formats) for name in sources]
     if read_static:
         if not args.data_dir:
             raise SystemExit(f"{args.job} needs --data-dir")
@@ -207,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("--data-dir", help="the extract, for jobs that compare against it")
     options.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    reads_dates(options)
 
     options = command("query", _query, "--data-dir")
     options.add_argument("name", choices=find_queries(), metavar="name", help="see `list`")

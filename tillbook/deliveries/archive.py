@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.deliveries.layouts import LAYOUTS, Layout
+from tillbook.deliveries.layouts import LAYOUTS, Layout, layouts_for
 from tillbook.deliveries.parsing import explain, judge_files, parse_records
+from tillbook.functions.csv_fields import ISO_DATE
 from tillbook.operators.rows import stack
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize, scratch_dir
@@ -31,19 +32,20 @@ def archived_days(archive: DataFrame) -> list[date]:
     return sorted(day for (day,) in archive.select("run_date").distinct().collect())
 
 
-def bad_records(archive: DataFrame) -> DataFrame:
+def bad_records(archive: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Every record that would fail its file, with the reason."""
     return stack(
         _parse(archive, layout)
         .where(F.col("reason").isNotNull())
         .select("row_no", *_FILE, "reason", "column_name", "field_text")
-        for layout in LAYOUTS.values()
+        for layout in layouts_for(date_format).values()
     )
 
 
-def check_deliveries(archive: DataFrame) -> DataFrame:
+def check_deliveries(archive: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """A verdict on each of the four files of every day, absent ones included."""
-    verdicts = stack(judge_files(_parse(archive, each), each, _FILE) for each in LAYOUTS.values())
+    layouts = layouts_for(date_format).values()
+    verdicts = stack(judge_files(_parse(archive, each), each, _FILE) for each in layouts)
     days = archive.select("run_date").distinct()
     expected = days.withColumn("file_name", F.explode(F.lit(_FILE_NAMES)))
     absent = {"record_count": 0, "bad_records": 0, "status": "absent", "loadable": False}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.csv_fields import ISO_DATE
 from tillbook.sources import files
 from tillbook.sources.store import WRITE_OPTIONS, read_options
 from tillbook.sources.tables import SCHEMAS
@@ -15,7 +16,7 @@ from tillbook.sources.tables import SCHEMAS
 
 @dataclass(frozen=True)
 class Inbox:
-    """Files with the columns of one `source` table, as Parquet or as headed CSV.
+    """Files with the columns of one `source` table, as Parquet or as headed CSV in `date_format`.
 
     A *delivery* is one file, or one folder of part files, that appears in the inbox in one step.
     Where a job needs loads to come *whole*, all rows of a load must be in the same delivery.
@@ -25,11 +26,14 @@ class Inbox:
     folder: str
     source: str
     file_format: str = "parquet"
+    date_format: str = ISO_DATE
 
     def deliver(self, rows: DataFrame) -> None:
         """Write rows under a hidden name first, so that a run sees all of them or none."""
         name = f"delivery-{uuid4().hex}"
         draft = f"{self.folder}/_{name}"
+        if self.file_format == "csv" and "invoice_date" in rows.columns:
+            rows = rows.withColumn("invoice_date", F.date_format("invoice_date", self.date_format))
         rows.write.save(draft, self.file_format, **WRITE_OPTIONS[self.file_format])
         files.reveal(self.spark, draft, f"{self.folder}/{name}")
 
@@ -40,6 +44,7 @@ class Inbox:
         schema = StructType.fromDDL(SCHEMAS[self.source])
         options = {
             **read_options(self.file_format, schema),
+            "dateFormat": self.date_format,
             "recursiveFileLookup": True,
             # By default Spark silently skips files stamped a week before the newest one.
             "maxFileAge": "36500d",
