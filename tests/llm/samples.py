@@ -32,7 +32,7 @@ def with_clashing_columns(frame):
 
 
 def documents(spark, rows):
-    """A table from a dict of texts by id, or from pairs, with extra columns that must not matter."""
+    """A table from a dict of texts by id, or from pairs, with clashing extra columns."""
     rows = list(rows.items() if isinstance(rows, dict) else rows)
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     return with_clashing_columns(frame.coalesce(3))
@@ -40,3 +40,15 @@ def documents(spark, rows):
 
 def texts_of(spark, data_dir):
     return dict(rows_of(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def rows_sent_to_tiles(monkeypatch, module):
+    """A list that gets, for each tiled comparison of a module, how many rows it shuffles."""
+    compare_in_tiles, counts = module.compare_in_tiles, []
+
+    def counting(rows, *arguments):
+        counts.append(rows.select(F.explode("partners")).count())
+        return compare_in_tiles(rows, *arguments)
+
+    monkeypatch.setattr(module, "compare_in_tiles", counting)
+    return counts

@@ -7,8 +7,8 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, sql_of
 from tests.llm.brute_force import smallest_reachable
-from tests.llm.samples import LARGEST_ID, with_clashing_columns
-from tillbook.llm import queries
+from tests.llm.samples import LARGEST_ID, rows_sent_to_tiles, with_clashing_columns
+from tillbook.llm import embedding_dedup, queries
 from tillbook.llm.embedding_dedup import possible_pairs, similar_vector_groups
 
 
@@ -36,14 +36,28 @@ def test_the_bound_keeps_every_true_pair_and_few_others(dimensions):
     assert cosines[a, b].min() > 0.9
 
 
+def assert_equals_brute_force(spark, units, **options):
+    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
+    label = smallest_reachable(range(len(units)), zip(*np.nonzero(linked)))
+    result = similar_vector_groups(table(spark, enumerate(units.tolist())), **options)
+    assert_rows(result, [(n, int(linked[n].sum()), root, n == root) for n, root in label.items()])
+
+
 @pytest.mark.parametrize("miss", [1e-6, 0])
 def test_links_are_counted_once_across_tables_and_tiles(spark, miss):
     units = clustered(360, 16, seed=2)
     units = np.vstack([units, units[:20], units[:5]])
-    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
-    label = smallest_reachable(range(len(units)), zip(*np.nonzero(linked)))
-    result = similar_vector_groups(table(spark, enumerate(units.tolist())), miss=miss, block_rows=50)
-    assert_rows(result, [(n, int(linked[n].sum()), root, n == root) for n, root in label.items()])
+    assert_equals_brute_force(spark, units, miss=miss, block_rows=50)
+
+
+def test_the_core_of_a_crowd_is_not_tiled_against_itself(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    crowd = 1 + rng.standard_normal((600, 16)) * np.where(np.arange(600) < 30, 0.3, 0.05)[:, None]
+    crowd = np.vstack([crowd, crowd[20:40]])
+    tiled = rows_sent_to_tiles(monkeypatch, embedding_dedup)
+    units = crowd / np.linalg.norm(crowd, axis=1, keepdims=True)
+    assert_equals_brute_force(spark, units, miss=0, block_rows=40)
+    assert tiled[0] < 2 * len(crowd)
 
 
 def test_odd_vectors_and_the_exact_threshold(spark):

@@ -7,8 +7,15 @@ import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.llm import brute_force
-from tests.llm.samples import LARGEST_ID, documents, made_up_words, prose, texts_of
-from tillbook.llm import queries
+from tests.llm.samples import (
+    LARGEST_ID,
+    documents,
+    made_up_words,
+    prose,
+    rows_sent_to_tiles,
+    texts_of,
+)
+from tillbook.llm import minhash_dedup, queries
 from tillbook.llm.minhash_dedup import drop_near_duplicates, near_duplicate_groups
 from tillbook.llm.signatures import MinHasher
 
@@ -39,7 +46,8 @@ def test_estimates_are_unbiased_and_keep_pairs_on_the_threshold(bits, common, ow
 def test_odd_texts_and_the_exact_threshold(spark):
     words, long = made_up_words(22, seed=1), made_up_words(60_000, seed=2)
     texts = {
-        **{0: None, 1: None, 2: "", 3: " \n", 4: "One two", 5: "one\tTWO", 6: "one", 7: "É", 8: "é"},
+        **{0: None, 1: None, 2: "", 3: " \n", 4: "One two", 5: "one\tTWO", 6: "one"},
+        **{7: "É", 8: "é"},
         # 17 of 20 shingles are exactly 85%, and 16 of 20 fall short.
         **{9: " ".join(words), 10: " ".join(words[:19]), 11: " ".join(words[4:])},
         **{-3: "la " * 500, 12: "la la la", 13: " ".join(long), LARGEST_ID: edited(long, 99, 0)},
@@ -60,9 +68,18 @@ def test_a_crowd_of_near_copies_loses_no_link_between_blocks(spark):
     assert_rows(result, brute_force.near_duplicate_groups(texts, 5, 0.8))
 
 
+def test_pages_that_share_only_a_template_never_meet_across_blocks(spark, monkeypatch):
+    texts = {n: f"{prose(75, seed=-1)} {prose(25, seed=1000 + n)}" for n in range(200)}
+    tiled = rows_sent_to_tiles(monkeypatch, minhash_dedup)
+    result = near_duplicate_groups(documents(spark, texts), block_rows=10)
+    assert_rows(result, [(n, 96, n, True) for n in texts])
+    assert tiled[1] == 0
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(100, seed=5)
-    rows = [(None, "lost"), (1, text), (1, text), (2, f"{text} more"), (3, None), (4, "a"), (4, "b")]
+    rows = [(None, "lost"), (1, text), (1, text), (2, f"{text} more")]
+    rows += [(3, None), (4, "a"), (4, "b")]
     table = documents(spark, rows)
     kept = drop_near_duplicates(table)
     found = rows_of(kept)

@@ -55,7 +55,8 @@ def test_odd_rows_and_weights(spark):
     staying = [(1, "x" * 100_000, None), (2, None, None), (None, "y" * 100_000, "a"), (3, "", "a")]
     leaving = [(4, "text", "unweighted"), (5, "text", "nan"), (6, "text", "zero"), (7, "", "blank")]
     rows = [*staying, staying[-1], *leaving]
-    table = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    table = with_clashing_columns(table)
     wanted = [(None, 2.0), ("a", 1.0), ("a", 1.0), ("a", None), ("nan", math.nan), ("zero", 0.0)]
     wanted = weights(spark, [*wanted, ("blank", 5.0), ("absent", 5.0)])
     assert_rows(repetition_rates(table, wanted), [(None, 1.00006), ("a", 1.00006)])

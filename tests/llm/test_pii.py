@@ -24,7 +24,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-PIECES = ["a", "@", "@b.c", ".", "_", " ", "-", "+1", "(", "0", "255.", "256", "1.2", "4111", "0" * 7]
+PIECES = [*"a@._ -(0", "@b.c", "+1", "255.", "256", "1.2", "4111", "0" * 7]
 
 
 def is_valid(kind, value):

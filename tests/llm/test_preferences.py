@@ -17,13 +17,14 @@ def rendered(turns):
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
-def rows(conversations):
-    return [(n, at, *turn) for n, turns in enumerate(conversations) for at, turn in enumerate(turns)]
+def rows(chats):
+    return [(n, at, *turn) for n, turns in enumerate(chats) for at, turn in enumerate(turns)]
 
 
 def formatted(spark, chosen, rejected, vocabulary=SINGLE_BYTES, **options):
     schema = "conv_id long, turn long, role string, text string"
-    sides = (with_clashing_columns(spark.createDataFrame(each, schema)) for each in (chosen, rejected))
+    sides = (spark.createDataFrame(each, schema) for each in (chosen, rejected))
+    sides = map(with_clashing_columns, sides)
     return format_preferences(*sides, vocabulary, **options).sort("conv_id", "part").collect()
 
 
@@ -62,7 +63,8 @@ def test_the_common_prefix_is_the_prompt_and_replies_are_unmasked(spark, turns_p
 def test_nulls_repeats_and_ties(spark):
     shared = [(1, 0, None, None), (1, 5, "user", "one"), (1, 5, "user", "other")]
     placeless = [(None, 0, *YES), (1, None, *YES)]
-    (pair,) = formatted(spark, shared + placeless + [(1, 9, *YES)] * 2, [*shared[::-1], (1, 9, *NO)])
+    chosen = shared + placeless + [(1, 9, *YES)] * 2
+    (pair,) = formatted(spark, chosen, [*shared[::-1], (1, 9, *NO)])
     assert pair.prompt in [rendered([("unknown", ""), ("user", each)]) for each in ("one", "other")]
     assert (pair.chosen, pair.rejected) == (rendered([YES]), rendered([NO]))
     assert formatted(spark, [], []) == []

@@ -39,7 +39,8 @@ def test_scores_follow_the_two_gaussian_densities(spark):
     rng = np.random.default_rng(0)
     good = np.arange(300) % 3 > 0
     points = rng.normal(size=(300, len(STATISTICS))) * np.where(good, 1, 1.5)[:, None]
-    table = spark.createDataFrame(enumerate(points.tolist()), "doc_id long, statistics array<double>")
+    schema = "doc_id long, statistics array<double>"
+    table = spark.createDataFrame(enumerate(points.tolist()), schema)
     model = fit_quality_model(table, labels(spark, enumerate(map(int, good))), 0, shrinkage=0.2)
 
     def density(own):
@@ -55,7 +56,7 @@ def test_scores_follow_the_two_gaussian_densities(spark):
 def test_odd_rows_get_scores_and_good_ones_stay_whole(spark, sample_dir, scores):
     corpus = read_table(spark, sample_dir, "documents")
     model = fit_quality_model(text_statistics(corpus), read_table(spark, sample_dir, "labels"))
-    good = [text for (text,) in rows_of(corpus.join(scores, "doc_id").where("predicted = 1").select("text"))]
+    good = [row.text for row in corpus.join(scores, "doc_id").where("predicted = 1").collect()]
     prose = [(None, max(good, key=len)), (1, "\n".join(sorted(set(good))))] * 2
     junk = [(2, "buy " * 100_000), (3, "WIN!!! $$$ " * 40)]
     assert_rows(model.keep_good(documents(spark, prose + junk)), rows_of(documents(spark, prose)))
@@ -67,7 +68,11 @@ def test_odd_rows_get_scores_and_good_ones_stay_whole(spark, sample_dir, scores)
 
 @pytest.mark.parametrize(
     "rows, score",
-    [([], 1 / 2), ([(1, 1), (2, 1), (3, None), (None, 0)], 3 / 4), ([(1, 1), (1, 0), (2, 7)], 1 / 3)],
+    [
+        ([], 1 / 2),
+        ([(1, 1), (2, 1), (3, None), (None, 0)], 3 / 4),
+        ([(1, 1), (1, 0), (2, 7)], 1 / 3),
+    ],
 )
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, rows, score):
     table = documents(spark, [(1, "Some words."), (2, "!!!"), (3, None), (None, "x")])

@@ -83,7 +83,8 @@ def test_a_line_in_every_document_is_split_over_shards(spark, many_tasks_and_buc
 
 def test_paths_end_where_the_graph_branches(spark):
     walks = [(1, 0, b"a b c d e f g"), (2, 10, b"x b c d e f y")]
-    paths = compact_paths(spark.createDataFrame(walks, "doc_id long, start long, content binary"), 3)
+    stretches = spark.createDataFrame(walks, "doc_id long, start long, content binary")
+    paths = compact_paths(stretches, 3)
     expected = [
         (1, 0, 1, b"a b c"),
         (1, 1, 4, b"b c d e f"),
@@ -96,7 +97,8 @@ def test_paths_end_where_the_graph_branches(spark):
 
 
 @pytest.mark.parametrize(
-    "remove", [partial(remove_repeated_passages, window=2), partial(remove_repeated_bytes, length=5)]
+    "remove",
+    [partial(remove_repeated_passages, window=2), partial(remove_repeated_bytes, length=5)],
 )
 def test_missing_and_repeated_ids_and_empty_tables(spark, remove):
     rows = [(None, "one two"), (1, "one two"), (1, "one two"), (2, "this"), (2, "that")]
@@ -112,8 +114,9 @@ def test_the_passage_report_matches_its_sql(spark, small_dir):
 
 
 def test_the_byte_report_matches_brute_force(spark, small_dir):
+    texts = texts_of(spark, small_dir)
     expected = [
         (n, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for n, size, spans, kept in brute_force.without_repeated_bytes(texts_of(spark, small_dir), 100)
+        for n, size, spans, kept in brute_force.without_repeated_bytes(texts, 100)
     ]
     assert_rows(queries.repeated_bytes(spark, small_dir), expected)

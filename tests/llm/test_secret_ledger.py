@@ -13,13 +13,13 @@ from tillbook.llm import queries
 from tillbook.llm.secret_ledger import BASE_RULES, Rule, scan_history
 from tillbook.sources.store import TableStore
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = {
-    "assign": (ASSIGNMENT, 2, 6),
+    "assign": (ASSIGN, 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
-PIECES = ["Token", "API_KEY=", "ſecret=", " ", ":", '"', "AKIA", "EXAMPLE0", "0a" * 6, "🥐", "\n", "x"]
+PIECES = ["Token", "API_KEY=", "ſecret=", "AKIA", "EXAMPLE0", "0a" * 6, *' :"🥐\nx']
 
 
 def plain_report(doc_id, text):

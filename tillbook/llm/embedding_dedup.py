@@ -2,15 +2,18 @@
 
 Each unit vector u is written as s q + e, with q in int8 and |e| known. The product of two
 quantised vectors then differs from their cosine by at most |e| + |e'| + |e| |e'|. A tile multiplies
-all its q at once, and recomputes in double precision only the pairs that this bound cannot rule out.
+all its q at once, and recomputes in double precision only the pairs that this bound leaves open.
 
 Tiling all pairs would be quadratic. So the vectors are first dealt, in several *tables*, into
 buckets of about one tile, by the sides of random hyperplanes (Charikar, STOC 2002). There are as
 many tables as bring a pair at the threshold together with all but a stated, tiny probability.
+
+No hyperplane splits a crowd of near copies. But those within half the threshold's angle of its
+centre, its *core*, are certain to be linked with each other, and meet only the remaining vectors.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from hashlib import blake2b
 
@@ -21,12 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import save_step
-from tillbook.llm.tiles import compare_in_tiles, deal_into_blocks, oversized_buckets
+from tillbook.llm.tiles import (
+    compare_in_tiles,
+    deal_around_largest_group,
+    deal_into_blocks,
+    oversized_buckets,
+)
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
-from tillbook.operators.rows import keep_last
+from tillbook.operators.rows import keep_last, stack
 from tillbook.sources.scratch import release
 
+_BUCKET = ["table", "bucket", "bytes"]
 _VECTOR_BYTES_PER_BLOCK = 8 << 20
 _PRODUCTS_AT_ONCE = 1 << 19
 _COMPONENTS_AT_ONCE = 1 << 18
@@ -42,8 +51,8 @@ def similar_vector_groups(
 
     Two vectors are linked if their cosine, in double precision, reaches `threshold`, and
     `component_id` is the smallest id that links lead to. No pair below the threshold is linked. One
-    exactly on it is missed with a probability of at most `miss`, at every size, and closer pairs far
-    less often; `miss=0` compares all pairs. `block_rows` bounds a task.
+    exactly on it is missed with a probability of at most `miss`, at every size, and closer pairs
+    far less often; `miss=0` compares all pairs. `block_rows` bounds a task.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, are linked with
     nothing, and neither are two of different lengths. Equal vectors are compared once and counted
@@ -66,19 +75,7 @@ def similar_vector_groups(
     equal = save_step(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
     distinct = routed.withColumnRenamed("vec_id", "node").join(equal.drop("digest"), "node")
-    entries = distinct.drop("digest").select("*", F.posexplode("buckets").alias("table", "bucket"))
-    entries = entries.withColumn("bytes", F.octet_length("vector"))
-    load = F.greatest(F.lit(1 / block_rows), F.col("bytes") / _VECTOR_BYTES_PER_BLOCK)
-    keys = ["table", "bucket", "bytes"]
-    found = compare_in_tiles(
-        deal_into_blocks(entries, oversized_buckets(entries, keys, load), keys, "node"),
-        keys,
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        partial(_link_tile, threshold=threshold, dtype=dtype),
-        "node long, links long, root long",
-    )
-    found = save_step(found)
-
+    found = _links(distinct.drop("digest"), threshold, dtype, block_rows)
     components = connected_components(found.select("node", "root").toDF("a", "b").distinct())
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     outcomes = equal.join(degrees, "node", "left").join(components, "node", "left")
@@ -122,6 +119,48 @@ def possible_pairs(
         yield a[possible], b[possible]
 
 
+def _links(vectors: DataFrame, threshold: float, dtype: type, block_rows: int) -> DataFrame:
+    """Saved rows that each give a `node` some of its `links`, and a `root` that it reaches."""
+    load = F.greatest(F.lit(1 / block_rows), F.col("bytes") / _VECTOR_BYTES_PER_BLOCK)
+
+    def entries(rows: DataFrame) -> DataFrame:
+        size = F.octet_length("vector").alias("bytes")
+        return rows.select("*", size, F.posexplode("buckets").alias("table", "bucket"))
+
+    oversized = oversized_buckets(entries(vectors), _BUCKET, load)
+    first_table = deal_into_blocks(entries(vectors).where("table = 0"), oversized, _BUCKET, "node")
+    cores = save_step(_cores(first_table.where("blocks > 1"), threshold, dtype))
+    known = vectors.join(cores.drop("links"), "node", "left")
+    known = known.withColumn("component", F.coalesce("root", "node")).drop("root")
+    dealt = deal_around_largest_group(entries(known), oversized, _BUCKET, "node", load)
+    compare = partial(_link_tile, threshold=threshold, dtype=dtype)
+    compared = compare_in_tiles(dealt, _BUCKET, compare, "node long, links long, root long")
+    return save_step(stack([cores, compared]))
+
+
+def _cores(crowds: DataFrame, threshold: float, dtype: type) -> DataFrame:
+    """The `node`s in the core of a crowded bucket, with their `links` in it and its `root`."""
+    close = math.cos(math.acos(threshold) / 2) + 1e-9
+
+    def mean_direction(rows: pa.Table) -> pa.Table:
+        mean = _units(rows["vector"].to_pylist(), dtype).mean(axis=0).astype(dtype)
+        return rows.select(_BUCKET)[:1].append_column("vector", pa.array([mean.tobytes()]))
+
+    def is_close(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        pairs = zip(vectors.to_pylist(), centres.to_pylist())
+        return pa.array([np.dot(*_units(pair, dtype)) >= close for pair in pairs], pa.bool_())
+
+    schema = "table int, bucket int, bytes int, vector binary"
+    by_block = crowds.groupBy(*_BUCKET, "block").applyInArrow(mean_direction, schema)
+    centres = save_step(by_block.groupBy(*_BUCKET).applyInArrow(mean_direction, schema))
+    around = lookup(crowds, centres.withColumnRenamed("vector", "centre"), _BUCKET, "inner")
+    members = around.where(F.arrow_udf(is_close, "boolean")("vector", "centre"))
+    members = save_step(members.select(*_BUCKET, "node", "copies"))
+    totals = members.groupBy(*_BUCKET).agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
+    links = (F.col("n") - F.col("copies")).alias("links")
+    return lookup(members, totals, _BUCKET).select("node", links, "root")
+
+
 def _layout(blocks: float, threshold: float, miss: float) -> tuple[int, int]:
     """The number of hyperplanes per table, and of tables."""
     planes = min(math.ceil(math.log2(blocks)), 31) if miss and blocks > 1 else 0
@@ -135,6 +174,16 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors.astype(np.float64), -exponents)
 
 
+def _matrix(vectors: Sequence[bytes], dtype: type) -> np.ndarray:
+    return _rescaled(np.frombuffer(b"".join(vectors), dtype).reshape(len(vectors), -1))
+
+
+def _units(vectors: Sequence[bytes], dtype: type) -> np.ndarray:
+    """The vectors at length 1. A rescaled one is at least 0.5 long, unless it is zero."""
+    matrix = _matrix(vectors, dtype)
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 0.5)
+
+
 def _route(batches: Iterable[pa.RecordBatch], planes: int, tables: int) -> Iterator[pa.RecordBatch]:
     """Each vector's bytes, their digest and its bucket in every table; no bytes if unusable."""
     for batch in batches:
@@ -163,18 +212,17 @@ def _link_tile(
     tile: pa.Table, left: np.ndarray, right: np.ndarray, threshold: float, dtype: type
 ) -> pa.Table:
     """For each linked `node`, its `links` in this tile and a `root` that its group here shares."""
-    vectors = np.frombuffer(b"".join(tile["vector"].to_pylist()), dtype).reshape(len(tile), -1)
-    vectors = _rescaled(vectors)
+    vectors = _matrix(tile["vector"].to_pylist(), dtype)
     norms = np.linalg.norm(vectors, axis=1)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     buckets = pc.list_flatten(tile["buckets"]).to_numpy().reshape(len(tile), -1)
-    earlier_tables = buckets[:, : tile["table"][0].as_py()].T.copy()
+    met_before = [tile["component"].to_numpy(), *buckets[:, : tile["table"][0].as_py()].T.copy()]
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     at_once = max(_COMPONENTS_AT_ONCE // vectors.shape[1], 1)
     for lefts, rights in possible_pairs(vectors / norms[:, None], left, right, threshold):
-        # A pair counts in the first table that brings it together.
-        for bucket in earlier_tables:
-            apart = bucket[lefts] != bucket[rights]
+        # A pair counts in its core, or else in the first table that brings it together.
+        for place in met_before:
+            apart = place[lefts] != place[rights]
             lefts, rights = lefts[apart], rights[apart]
         for start in range(0, len(lefts), at_once):
             a, b = lefts[start : start + at_once], rights[start : start + at_once]

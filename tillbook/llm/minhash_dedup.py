@@ -6,7 +6,8 @@
 3. Inside a task, bit counts on the packed signatures discard dissimilar candidates, and the full
    sets confirm the others. Only links that join two groups come out, never all pairs.
 4. A pivot with too many members is dealt into blocks, each compared within itself. The largest
-   group that this reveals is settled, and only the members outside it meet the other blocks.
+   group that this reveals is settled, and so is every member with too many shingles that no other
+   has, such as a page that shares only a template. Only the rest meet the other blocks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,14 +17,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import offsets_of, ranges
+from tillbook.llm.arrays import offsets_of, owners, ranges
 from tillbook.llm.corpus import identified_texts, save_step, text_rank
 from tillbook.llm.signatures import MinHasher
 from tillbook.llm.texts import ASCII_LOWER, Words, chunks, shingle_sets
-from tillbook.llm.tiles import compare_in_tiles, deal_into_blocks, oversized_buckets
+from tillbook.llm.tiles import (
+    compare_in_tiles,
+    deal_around_largest_group,
+    deal_into_blocks,
+    oversized_buckets,
+)
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import keep_last, stack
@@ -54,7 +60,8 @@ def near_duplicate_groups(
     texts = identified_texts(documents).withColumn("rank", text_rank())
     signed = texts.mapInArrow(
         partial(_sign, hasher=hasher, shingle_words=shingle_words),
-        "doc_id long, rank long, n_shingles long, digest binary, keys array<long>, signature binary",
+        "doc_id long, rank long, n_shingles long, digest binary, "
+        "keys array<long>, signature binary",
     )
     signed = save_step(keep_last(signed.repartition("doc_id"), ["doc_id"], ["rank"]))
     sets = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
@@ -63,8 +70,7 @@ def near_duplicate_groups(
     distinct = signed.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     candidates = _pivots_by_document(distinct).join(signed.drop("digest", "keys"), "doc_id")
     candidates = save_step(candidates.join(texts, ["doc_id", "rank"]).drop("rank"))
-    compare = partial(_link_tile, hasher=hasher, shingle_words=shingle_words)
-    components = _components(candidates, compare, block_rows)
+    components = _components(candidates, hasher, shingle_words, block_rows)
 
     nodes = lookup(signed.select("doc_id", "n_shingles", "digest"), sets, "digest")
     component = F.coalesce("component", "node", "doc_id").alias("component_id")
@@ -120,44 +126,59 @@ def _pivots_by_document(signed: DataFrame) -> DataFrame:
     return shared.groupBy("doc_id", "pivot").agg(bands).groupBy("doc_id").agg(pivots)
 
 
-def _components(candidates: DataFrame, compare, block_rows: int) -> DataFrame:
+def _components(
+    candidates: DataFrame, hasher: MinHasher, shingle_words: int, block_rows: int
+) -> DataFrame:
     """The `component` of every `node` that is linked to another."""
-    members = candidates.select("*", F.inline("pivots")).drop("pivots")
     load = F.greatest(F.lit(1 / block_rows), F.col("n_shingles") / _SHINGLES_PER_BLOCK)
+    compare = partial(_link_tile, hasher=hasher, shingle_words=shingle_words)
 
-    def link(rows: DataFrame, partners: Column) -> DataFrame:
-        return compare_in_tiles(rows, ["pivot"], partners, compare, "a long, b long")
+    def members(documents: DataFrame) -> DataFrame:
+        return documents.select("*", F.inline("pivots")).drop("pivots")
 
-    oversized = oversized_buckets(members, ["pivot"], load)
-    dealt = deal_into_blocks(members, oversized, ["pivot"], "doc_id")
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    def link(rows: DataFrame) -> DataFrame:
+        return compare_in_tiles(rows, ["pivot"], compare, "a long, b long")
+
+    oversized = oversized_buckets(members(candidates), ["pivot"], load)
+    dealt = deal_into_blocks(members(candidates), oversized, ["pivot"], "doc_id")
     # The members that all blocks have in common join up the groups found in each.
     is_bridge = F.pmod(F.xxhash64("doc_id", "pivot"), F.col("blocks") * _BRIDGE_RARITY) == 0
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     blocks = F.when(is_bridge, every_block).otherwise(F.array("block"))
-    dealt = dealt.withColumn("block", F.explode(blocks)).withColumn("component", F.col("doc_id"))
-    components = connected_components(link(dealt, F.array("block")))
+    dealt = dealt.withColumn("block", F.explode(blocks))
+    dealt = dealt.withColumns({"component": F.col("doc_id"), "partners": F.array("block")})
+    components = connected_components(link(dealt))
     if oversized.isEmpty():
         return components
 
-    crowd = lookup(members, oversized, "pivot", "left_semi")
-    crowd = lookup(crowd, components.withColumnRenamed("node", "doc_id"), "doc_id")
-    crowd = crowd.withColumn("component", F.coalesce("component", "doc_id"))
-    groups = crowd.groupBy("pivot", "component").agg(F.sum(load).alias("load"))
-    layout = groups.groupBy("pivot").agg(
-        F.max_by("component", F.struct("load", "component")).alias("largest"),
-        F.ceil(F.max("load")).alias("settled_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).alias("open_blocks"),
-    )
-    crowd = lookup(crowd, save_step(layout.where("open_blocks > 0")), "pivot", "inner")
-    is_settled, lot = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
-    settled_block = F.col("open_blocks") + F.pmod(lot, "settled_blocks")
-    crowd = crowd.withColumns(
-        {
-            "block": F.when(is_settled, settled_block).otherwise(F.pmod(lot, "open_blocks")),
-            "blocks": F.col("open_blocks") + F.when(is_settled, 0).otherwise(F.col("settled_blocks")),
-        }
-    )
-    return connected_components(stack([components.toDF("a", "b"), link(crowd, every_block)]))
+    crowded = lookup(members(candidates), oversized, "pivot", "left_semi").select("doc_id")
+    crowd = _without_loners(candidates.join(crowded, "doc_id", "left_semi"), hasher, shingle_words)
+    crowd = crowd.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    crowd = save_step(crowd.withColumn("component", F.coalesce("component", "doc_id")))
+    unsettled = lookup(members(crowd), oversized, "pivot", "left_semi")
+    further = link(deal_around_largest_group(unsettled, oversized, ["pivot"], "doc_id", load))
+    components = connected_components(stack([components.toDF("a", "b"), further]))
+    release(crowd)
+    return components
+
+
+def _without_loners(documents: DataFrame, hasher: MinHasher, shingle_words: int) -> DataFrame:
+    """Leaves out the documents that fall short of the threshold even with all others together."""
+
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in chunks(batch["text"]):
+                shingles, sizes = _shingle(texts, shingle_words)
+                ids = batch["doc_id"][rows].take(owners(sizes))
+                yield pa.record_batch({"doc_id": ids, "shingle": shingles.view(np.int64)})
+
+    shingles = documents.select("doc_id", "text").mapInArrow(explode, "doc_id long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.min("doc_id"), F.count("*"))
+    private = holders.toDF("shingle", "doc_id", "n").where("n = 1").groupBy("doc_id").count()
+    top, bottom = hasher.threshold.as_integer_ratio()
+    shared = F.col("n_shingles") - F.zeroifnull("count")
+    counted = documents.join(private, "doc_id", "left")
+    return counted.where(shared * bottom >= F.col("n_shingles") * top).drop("count")
 
 
 def _link_tile(

@@ -88,7 +88,8 @@ class RunLengthIndex:
             run = run_of_row[row[:count]]
             depth = row[:count] - self.run_starts[run]
             row, position = self.run_targets[run] + depth, position[:count] - 1
-            partner = np.where(depth, partner[:count], self.run_end_samples[self.run_above[run]]) - 1
+            sample = self.run_end_samples[self.run_above[run]]
+            partner = np.where(depth, partner[:count], sample) - 1
             partners[position], restarts[position] = partner, depth == 0
 
         fresh = np.flatnonzero(restarts)

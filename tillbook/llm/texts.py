@@ -94,7 +94,9 @@ def sort_each(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return first
 
 
-def shingle_sets(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(
+    hashes: np.ndarray, counts: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as sorted hashes, laid end to end, and how many each has.
 
     The input is the hashes of all words and the number of words per text. A text with fewer words

@@ -29,10 +29,36 @@ def deal_into_blocks(
     return counted.withColumn("block", F.pmod(F.xxhash64(row_id), "blocks"))
 
 
+def deal_around_largest_group(
+    rows: DataFrame, oversized: DataFrame, keys: Sequence[str], row_id: str, load: Column
+) -> DataFrame:
+    """Add each row's `block` and the `partners` that it must meet, given its known `component`.
+
+    Rows of one component need no comparing. So the largest component of an oversized bucket gets
+    blocks of its own, which meet only those of the other rows. A crowd that is all one component
+    costs nothing, and one with a few outsiders costs a single pass.
+    """
+    crowd = lookup(rows, oversized, keys, "left_semi")
+    groups = crowd.groupBy(*keys, "component").agg(F.sum(load).alias("load"))
+    layout = groups.groupBy(*keys).agg(
+        F.max_by("component", F.struct("load", "component")).alias("largest"),
+        F.ceil(F.max("load")).alias("settled"),
+        F.ceil(F.sum("load") - F.max("load")).alias("open"),
+    )
+    dealt = lookup(rows, save_step(layout), keys).fillna({"settled": 0, "open": 1})
+    is_settled, lot = F.col("component") == F.col("largest"), F.xxhash64(row_id)
+    settled_block = F.col("open") + F.pmod(lot, "settled")
+    partners = F.col("open") + F.when(is_settled, 0).otherwise(F.col("settled"))
+    return dealt.where("open > 0").select(
+        *rows.columns,
+        F.when(is_settled, settled_block).otherwise(F.pmod(lot, "open")).alias("block"),
+        F.sequence(F.lit(0), partners - 1).alias("partners"),
+    )
+
+
 def compare_in_tiles(
     rows: DataFrame,
     keys: Sequence[str],
-    partners: Column,
     compare: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
@@ -48,7 +74,7 @@ def compare_in_tiles(
         sides = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
         return compare(tile, *sides)
 
-    paired = rows.withColumn("partner", F.explode(partners))
+    paired = rows.withColumn("partner", F.explode("partners"))
     sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
-    tiles = paired.withColumns(sides).drop("partner", "blocks").groupBy(*keys, *sides)
+    tiles = paired.withColumns(sides).drop("partner", "partners").groupBy(*keys, *sides)
     return tiles.applyInArrow(apply, schema)
