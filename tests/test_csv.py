@@ -231,7 +231,8 @@ def test_the_check_and_the_load_agree_on_odd_quotes(spark, record, loads):
 def test_dates_follow_their_declared_format_in_any_time_zone(spark, tmp_path):
     path = tmp_path / "purchases.csv"
     # New York's clocks skipped this time.
-    path.write_text("InvoiceID,date,CustomerID,product_id,quantity\n" + "1,3/8/2015 2:30,5,7,2\n" * 2)
+    records = "1,3/8/2015 2:30,5,7,2\n" * 2
+    path.write_text(f"InvoiceID,date,CustomerID,product_id,quantity\n{records}")
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         rows = read_timed_purchases(spark, {str(path): "M/d/yyyy H:mm"}).drop("date_format")
         assert_rows(rows, [(1, 7, datetime(2015, 3, 8, 2, 30), 5, date(2015, 3, 8), 4)])

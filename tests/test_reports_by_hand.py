@@ -103,7 +103,7 @@ def test_report_gives_the_answer_worked_out_by_hand(spark, folder, name):
 def test_every_view_of_the_cube_has_the_whole_revenue(spark, folder):
     cube = revenue_cube(spark, folder)
     assert_rows(cube.groupBy("subtotal_mask").agg(F.sum("revenue")), [(n, 56) for n in range(8)])
-    by_year = cube.where("subtotal_mask IN (3, 7)").select("year", "invoice_count", "customer_count")
+    by_year = cube.where("subtotal_mask % 4 = 3").select("year", "invoice_count", "customer_count")
     assert_rows(by_year, [(2014, 1, 1), (2015, 5, 3), (None, 6, 3)])
 
 

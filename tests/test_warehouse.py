@@ -158,7 +158,11 @@ def test_violations_are_counted_load_by_load(spark, tmp_path):
             [(first, 7, "Mug", None, Decimal("0.6999")), (third, 7, None, "Cups", Decimal("0.7"))]
         ),
         # Customer 2 is listed late, product 8 never, and invoice 11 is moved to unknown customer 3.
-        purchase_loads=[(10, day, 2, 7, 3, first), (11, day, 1, 8, 1, first), (11, day, 3, 8, 1, third)],
+        purchase_loads=[
+            (10, day, 2, 7, 3, first),
+            (11, day, 1, 8, 1, first),
+            (11, day, 3, 8, 1, third),
+        ],
         invoice_item_loads=[(10, 7, 3, Decimal("2.1"), first), (11, 8, 1, Decimal(1), second)],
     )
     expected = {

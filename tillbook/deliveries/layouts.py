@@ -82,5 +82,6 @@ def timed_purchases(date_format: str) -> Layout:
 
 
 def _purchases(name: str, convert: Callable, date_format: str) -> Layout:
-    layout, dated = LAYOUTS["purchases"], Field("date", name, partial(convert, date_format=date_format))
+    layout = LAYOUTS["purchases"]
+    dated = Field("date", name, partial(convert, date_format=date_format))
     return layout._replace(fields=tuple(dated if f.header == "date" else f for f in layout.fields))

@@ -36,13 +36,12 @@ def companions(
     all_baskets = max(contents.select("basket").distinct().count(), 1)
     baskets = contents.groupBy("item").count()
     pairs = frequent_pairs(contents, min_invoices)
-    both_ways = F.array(
-        *(F.struct(F.col(x).alias("product_id"), F.col(y).alias("companion")) for x, y in ("ab", "ba"))
-    )
-    rules = pairs.select(F.inline(both_ways), "together")
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "companion")
+    rules = pairs.select(both_ways, "together")
     rules = lookup(rules, baskets.toDF("product_id", "own_baskets"), "product_id")
     rules = lookup(rules, baskets.toDF("companion", "its_baskets"), "companion")
-    with_it, usual = F.col("together") / (F.col("own_baskets") + 5), F.col("its_baskets") / all_baskets
+    with_it = F.col("together") / (F.col("own_baskets") + 5)
+    usual = F.col("its_baskets") / all_baskets
     telling = rules.where((with_it >= min_lift * usual) & (with_it - usual >= min_affinity))
     return telling.select("product_id", "companion", (with_it - usual).alias("affinity"))
 
@@ -64,7 +63,8 @@ def _candidates(purchases: DataFrame, origin: date, k: int) -> DataFrame:
     best_ids = F.lit([row.product_id for row in best]).cast("array<bigint>")
     popular = shoppers.select("customer_id", F.explode(best_ids), F.lit(0.0))
     rules = materialize(companions(purchases.where(F.col("invoice_date") < origin)))
-    related = lookup(known, rules, "product_id", "inner").select("customer_id", "companion", "affinity")
+    related = lookup(known, rules, "product_id", "inner")
+    related = related.select("customer_id", "companion", "affinity")
     merged = (
         stack([pairs, *(offers.toDF(*_PAIR, "affinity") for offers in (popular, related))])
         .groupBy(*_PAIR)

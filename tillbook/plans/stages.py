@@ -134,4 +134,5 @@ def _null_report(store: TableStore, stage: str) -> DataFrame:
         for column, count in store.notes[f"{stage}_{name}"]["nulls"].items()
         if count
     ]
-    return literal_rows(store.spark, rows, "table_name string, column_name string, null_count bigint")
+    schema = "table_name string, column_name string, null_count bigint"
+    return literal_rows(store.spark, rows, schema)

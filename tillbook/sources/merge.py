@@ -2,8 +2,8 @@
 
 The table is kept in folders that each hold a range of its leading key, a whole number. A merge
 rewrites only the folders that the batch falls into, so new invoices and corrections of recent ones
-leave the bulk of a fact alone, and small loads never pile up as small files. A folder that has grown
-too large is split. Keys must not be null. A batch is read several times, so pass a saved one.
+leave the bulk of a fact alone, and small loads never pile up as small files. An overfull folder is
+split. Keys must not be null. A batch is read several times, so pass one that has been saved.
 """
 
 import math

@@ -56,7 +56,9 @@ def latest_invoices(loads: DataFrame) -> DataFrame:
     return _newest_invoices(invoice_versions(loads))
 
 
-def merge_purchases(store: TableStore, batch: DataFrame, without: Collection[datetime] = ()) -> None:
+def merge_purchases(
+    store: TableStore, batch: DataFrame, without: Collection[datetime] = ()
+) -> None:
     """Merge a saved batch of bookings. Rows of the loads `without`, stored or not, drop out."""
     merge(store, PURCHASES, batch, LINE_KEY, lambda rows: _newest_purchases(_except(rows, without)))
 

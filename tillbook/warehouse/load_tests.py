@@ -1,9 +1,9 @@
 """The data tests of the whole warehouse after each load, without rereading its facts.
 
 Whether a line fails depends on the dimensions, so a new customer or price can repair old lines. The
-warehouse therefore keeps *tallies*: how many lines use each id, and how many need at least each list
-price. A run changes the tallies by the lines that it touches, and lays them against the dimension
-histories. That gives changes in the number of violations, which add up to the report of each load.
+warehouse therefore keeps *tallies*: how many lines use each id, and how many need at least each
+list price. A run changes the tallies by the lines that it touches, and lays them against the
+dimension histories. That gives changes in the number of violations, which add up to the report.
 """
 
 from collections import Counter, defaultdict
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import wall_clock
 from tillbook.functions.money import lowest_valid_list_price
+from tillbook.functions.nulls import all_present
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import stack
 from tillbook.quality.duplicates import repeated_keys
@@ -137,7 +138,7 @@ def _match_changes(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     sides = {"booked": purchases, "charged": invoices}
     arrivals = stack(rows.select(*LINE_KEY, F.col("load_at").alias(s)) for s, rows in sides.items())
     lines = arrivals.groupBy(*LINE_KEY).agg(*(F.min(side).alias(side) for side in sides))
-    complete = F.when(F.col("booked").isNotNull() & F.col("charged").isNotNull(), F.greatest(*sides))
+    complete = F.when(all_present(sides), F.greatest(*sides))
     lines = lines.withColumn("test", F.lit(_MATCH))
     return _during(lines, F.least(*sides), complete, F.lit(1), "test")
 

@@ -1,7 +1,5 @@
 """The raw layer: every load as it came, reruns and withdrawn loads included."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +24,8 @@ def record_loads(store: TableStore, name: str, loads: DataFrame) -> Loads:
 
 def record_all(store: TableStore, loads: RetailTables) -> list[Loads]:
     """`record_loads` for the four sources."""
-    return in_parallel(store.spark, lambda each: record_loads(store, *each), zip(LOAD_TABLES, loads))
+    sources = zip(LOAD_TABLES, loads)
+    return in_parallel(store.spark, lambda each: record_loads(store, *each), sources)
 
 
 def loads_in_force(store: TableStore, name: str) -> Loads:
