@@ -39,7 +39,8 @@ class CsvExport:
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A table with the given types, or else with those that it was exported from."""
         types = StructType.fromDDL(schema or self.label(name)["schema"])
-        return self.spark.read.csv(self.folder_of(name), types, **read_options("csv", types))
+        reader = self.spark.read.options(**read_options("csv", types))
+        return reader.csv(self.folder_of(name), types)
 
 
 def export_csv(
