@@ -31,8 +31,7 @@ categories AS (
 )
 SELECT invoice_id, product_id, invoice_date, customer_id, customer_type, category, quantity,
        line_total, raw_rows, first_load_at, last_load_at
-FROM line_records
-LEFT JOIN booked USING (invoice_id, product_id)
-LEFT JOIN charged USING (invoice_id, product_id)
+FROM booked FULL JOIN charged USING (invoice_id, product_id)
+JOIN line_records USING (invoice_id, product_id)
 LEFT JOIN customer_types USING (customer_id)
 LEFT JOIN categories USING (product_id)
