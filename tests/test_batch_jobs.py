@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -65,10 +66,12 @@ def test_the_batch_only_warns_and_outlives_a_failing_analysis(spark, raw, tmp_pa
         "month_share_of_year": ANALYSES["month_share_of_year"],
     }
     without_customers = raw._replace(customers=raw.customers.limit(0))
-    first, second = (run_analyst_batch(spark, without_customers, tmp_path, analyses) for _ in "12")
+    run = partial(run_analyst_batch, spark, without_customers, tmp_path, analyses)
+    first_totals = rows_of(run().control_totals())
+    second = run()
     assert list(second.failures) == ["broken"]
     assert_rows(second.outputs["month_share_of_year"], ANSWERS["month_share_of_year"])
-    assert_same(first.control_totals(), second.control_totals())
+    assert_rows(second.control_totals(), first_totals)
     assert "customers is empty" in caplog.text
     assert "purchases -> customers: 9 rows refer to 4 unlisted ids" in caplog.text
 
