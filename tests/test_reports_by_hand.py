@@ -52,7 +52,7 @@ ANSWERS = {
         ("Tea", MARCH, 2, 20, FISHER, 100 * FISHER, 20 / FISHER),
         ("Tea", JUNE, 1, 16, 0.5, 50 * FISHER, 32 / FISHER),
     ],
-    "drilldowns.revenue_by_month_and_year": [(3, 17, 16), (4, 0, 7), (6, 0, 16)],
+    "drilldowns.revenue_by_month_and_year": [(3, 17, 16, 0), (4, 0, 7, 0), (6, 0, 16, 0)],
     "quality.dq_missing_keys": [
         ("purchases -> customers", 9, 1),
         ("purchases -> products", 99, 1),

@@ -1,5 +1,7 @@
 """Figures by day, month and year, from the extract in a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +36,18 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def revenue_by_month_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All revenue by month, in a column `y<year>` for every year with a sale; empty cells are 0."""
-    months = materialize(revenue.monthly_revenue(clean_sales(spark, data_dir)))
-    labelled = months.withColumn("year", F.concat(F.lit("y"), "year"))
-    return labelled.groupBy("month").pivot("year").sum("line_total").fillna(0)
+def revenue_by_month_and_year(
+    spark: SparkSession, data_dir: str, years: Sequence[int] | None = None
+) -> DataFrame:
+    """All revenue cross-tabulated by month and year; empty cells are 0.
+
+    Unless `years` are given, every year with a sale gets its own column.
+    """
+    by_day = clean_sales(spark, data_dir).groupBy("invoice_date")
+    days = materialize(by_day.agg(F.sum("line_total").alias("line_total")))
+    if years is None:
+        years = sorted(year for (year,) in days.select(F.year("invoice_date")).distinct().collect())
+    return revenue.pivot_by_year(days, years)
 
 
 def _months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 -- uses: cleaning/clean_tables
 -- uses: drilldowns/months
-PIVOT (SELECT month, 'y' || year AS year, line_total FROM months)
-ON year USING coalesce(sum(line_total), 0) GROUP BY month
+SELECT *, 0::DECIMAL(38, 4) AS other_years
+FROM (PIVOT (SELECT month, 'y' || year AS year, line_total FROM months)
+      ON year USING coalesce(sum(line_total), 0) GROUP BY month)
