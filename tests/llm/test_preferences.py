@@ -1,10 +1,13 @@
 """Formatting preference pairs. The conversations in here are made up for the tests."""
 
 import os
+import random
+import re
 from itertools import compress
 
 import pytest
 
+from tests.faults import settings
 from tests.llm.samples import prose, with_clashing_columns
 from tillbook.llm.preferences import chat_tokenizer, format_preferences, read_vocabulary
 
@@ -60,6 +63,28 @@ def test_the_common_prefix_is_the_prompt_and_replies_are_unmasked(spark, turns_p
                 assert decode(list(compress(ids, mask))) == "".join(replies)
 
 
+def test_random_pairs_that_straddle_parts_and_batches(spark):
+    rng = random.Random(0)
+    chats = [rng.choices([YES, NO, THANKS], k=rng.randint(1, 14)) for _ in range(80)]
+    twins = [[turn if rng.random() < 0.85 else NO for turn in chat[:12]] for chat in chats]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = formatted(spark, rows(chats), rows(twins), turns_per_part=3)
+    for conv_id, (chat, twin) in enumerate(zip(chats, twins)):
+        shared = len(os.path.commonprefix([chat, twin]))
+        expected = {"prompt": chat[:shared], "chosen": chat[shared:], "rejected": twin[shared:]}
+        parts = [row for row in found if row.conv_id == conv_id]
+        assert [row.part for row in parts] == list(range(-(-len(chat) // 3)))
+        for name, turns in expected.items():
+            assert "".join(row[name] for row in parts) == rendered(turns)
+
+
+def test_the_turns_are_shuffled_and_sorted_once(spark, small_dir, capsys):
+    turns = spark.read.parquet(f"{small_dir}/conversations.parquet")
+    format_preferences(turns, turns.where("turn < 2"), SINGLE_BYTES).explain()
+    steps = re.findall(r"\b(Sort|Exchange|\w+Join) ", capsys.readouterr().out)
+    assert steps == ["Sort", "Exchange"]
+
+
 def test_nulls_repeats_and_ties(spark):
     shared = [(1, 0, None, None), (1, 5, "user", "one"), (1, 5, "user", "other")]
     placeless = [(None, 0, *YES), (1, None, *YES)]

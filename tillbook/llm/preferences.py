@@ -7,19 +7,25 @@ wrote. A turn reads `<|im_start|>role`, a line break, its text, `<|im_end|>` and
 
 import base64
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillbook.llm.corpus import whole_text
+from tillbook.llm.arrays import offsets_of
+from tillbook.llm.corpus import save_step, whole_text
+from tillbook.llm.texts import group_starts, whole_groups
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import stack
+from tillbook.sources.scratch import release
 
 # The two markers get the first two ids after those of the vocabulary.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -27,8 +33,9 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # How byte-level BPE vocabularies split text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_KEYS = ("conv_id", "part")
 _SIDES = ("chosen", "rejected")
-_PAIRS_AT_ONCE = 256
+_SECTIONS = ("prompt", *_SIDES)
 _IDS, _MASK = pa.list_(pa.int32()), pa.list_(pa.int8())
 _RESULT = pa.schema(
     {
@@ -91,55 +98,77 @@ def format_preferences(
         )
         for side, frame in zip(_SIDES, (chosen, rejected))
     )
-    keys = ["conv_id", "part"]
+    # One shuffle and one sort serve the alignment, the search for the fork and the rendering.
+    rows = stack([turns, _parts_after_a_fork(turns, turns_per_part)]).repartition(*_KEYS)
+    aligned = rows.groupBy(*_KEYS, "turn").agg(*(F.max_by("message", s).alias(s) for s in _SIDES))
+    # The mark of an earlier fork has no turn, so it sorts first and ends the prompt at once.
+    agree = F.col("turn").isNotNull() & F.col("chosen").eqNullSafe(F.col("rejected"))
+    so_far = Window.partitionBy(*_KEYS).orderBy("turn")
+    marked = aligned.withColumn("in_prompt", F.every(agree).over(so_far))
+    sections = marked.select(
+        *_KEYS,
+        "turn",
+        F.when(F.col("in_prompt"), F.col("chosen")).alias("prompt"),
+        *(F.when(~F.col("in_prompt"), F.col(side)).alias(side) for side in _SIDES),
+    )
+    size = sum(F.zeroifnull(F.octet_length(f"{name}.text") + len(TURN_END)) for name in _SECTIONS)
+    sections = sections.withColumn("size", size).sortWithinPartitions(*_KEYS, "turn")
+    # A vocabulary has a fixed size, whatever the data. Each Python worker unpacks it once.
+    tokenizer = chosen.sparkSession.sparkContext.broadcast(chat_tokenizer(vocabulary))
+    return sections.mapInArrow(partial(_format, tokenizer=tokenizer), from_arrow_schema(_RESULT))
+
+
+def _parts_after_a_fork(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The `conv_id` and `part` wherever the sides already differ in an earlier part.
 
-    # The fork is found from hashes, so that the texts are shuffled only once.
+    Only conversations that go beyond part 0 are compared here, and only by their hashes. The
+    search for them reaches the scan as a filter, so it is nearly free where there are none.
+    """
+    beyond = turns.where(~F.col("turn").between(0, turns_per_part - 1))
+    continued = save_step(beyond.select(*_KEYS).distinct())
+    if continued.isEmpty():
+        return continued
+    long = lookup(turns, continued.select("conv_id").distinct(), "conv_id", "left_semi")
     agree = F.max("chosen").eqNullSafe(F.max("rejected")).alias("agree")
-    compared = turns.groupBy(*keys, "turn").agg(agree)
-    parts = compared.groupBy(*keys).agg(F.min(F.when(~F.col("agree"), F.col("turn"))).alias("fork"))
-    first_forks = parts.groupBy("conv_id").agg(F.min("fork").alias("first_fork"))
-    forks = lookup(parts.select(*keys), first_forks, "conv_id")
-
-    aligned = turns.repartition(*keys).groupBy(*keys, "turn")
-    aligned = aligned.agg(*(F.max_by("message", side).alias(side) for side in _SIDES))
-    listed = F.sort_array(F.collect_list(F.struct("turn", *_SIDES))).alias("turns")
-    pairs = aligned.groupBy(*keys).agg(listed).join(forks, keys)
-    # A vocabulary has a fixed size, whatever the data.
-    shared = chosen.sparkSession.sparkContext.broadcast(vocabulary)
-    return pairs.mapInArrow(partial(_format, vocabulary=shared), from_arrow_schema(_RESULT))
-
-
-def _format(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
-    tokenizer = None
-    for batch in batches:
-        tokenizer = tokenizer or chat_tokenizer(vocabulary.value)
-        for start in range(0, len(batch), _PAIRS_AT_ONCE):
-            pairs = batch.slice(start, _PAIRS_AT_ONCE).to_pylist()
-            rows = [_format_pair(pair, tokenizer) for pair in pairs]
-            yield pa.record_batch(list(zip(*rows)), schema=_RESULT)
-
-
-def _format_pair(pair: dict, tokenizer: tiktoken.Encoding) -> tuple:
-    turns, fork = pair["turns"], pair["first_fork"]
-    shared = sum(fork is None or turn["turn"] < fork for turn in turns)
-    prompt, prompt_ids, _ = _render([turn["chosen"] for turn in turns[:shared]], tokenizer)
-    chosen, rejected = (
-        _render([turn[side] for turn in turns[shared:] if turn[side]], tokenizer) for side in _SIDES
-    )
-    return pair["conv_id"], pair["part"], shared, prompt, prompt_ids, *chosen, *rejected
+    parts = long.groupBy(*_KEYS, "turn").agg(agree).groupBy(*_KEYS)
+    parts = save_step(parts.agg(F.every("agree").alias("agree")))
+    release(continued)
+    forks = parts.where("NOT agree").groupBy("conv_id").agg(F.min("part").alias("fork"))
+    return lookup(parts, forks, "conv_id", "inner").where("part > fork").select(*_KEYS)
+
+
+def _format(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
+    for turns in whole_groups(batches, _KEYS, lambda rows: rows["size"]):
+        starts = group_starts(turns, _KEYS)
+        columns = {key: turns[key].take(starts) for key in _KEYS}
+        for name in _SECTIONS:
+            present = turns[name].is_valid().to_numpy(zero_copy_only=False)
+            bounds = offsets_of(present)[np.append(starts, len(turns))]
+            text, ids, mask = _render(turns[name].drop_null(), bounds, tokenizer.value)
+            columns |= {name: text, f"{name}_ids": ids, f"{name}_mask": mask}
+            columns[f"{name}_turns"] = np.diff(bounds)
+        yield pa.record_batch([columns[name] for name in _RESULT.names], schema=_RESULT)
 
 
 def _render(
-    messages: Sequence[dict], tokenizer: tiktoken.Encoding
-) -> tuple[str, list[int], list[int]]:
+    messages: pa.StructArray, bounds: np.ndarray, tokenizer: tiktoken.Encoding
+) -> tuple[list[str], pa.ListArray, pa.ListArray]:
+    """The text, token ids and mask of the messages between each two neighbouring `bounds`."""
     start, end = map(tokenizer.encode_single_token, (TURN_START, TURN_END))
     line_break = tokenizer.encode_ordinary("\n")
-    texts, ids, mask = [], [], []
-    for message in messages:
-        role, text = message["role"], message["text"]
-        header = [start, *tokenizer.encode_ordinary(role), *line_break]
-        body = [*tokenizer.encode_ordinary(text), end]
-        texts.append(f"{TURN_START}{role}\n{text}{TURN_END}\n")
-        ids += header + body + line_break
-        mask += [0] * len(header) + [int(role == "assistant")] * len(body) + [0] * len(line_break)
-    return "".join(texts), ids, mask
+    roles, texts = (messages.field(name).to_pylist() for name in ("role", "text"))
+    headers = {role: [start, *tokenizer.encode_ordinary(role), *line_break] for role in set(roles)}
+    rendered, ids, mask, ends = [], array("i"), bytearray(), [0]
+    for role, text in zip(roles, texts):
+        header, body = headers[role], [*tokenizer.encode_ordinary(text), end]
+        learned = bytes([role == "assistant"]) * len(body)
+        rendered.append(f"{TURN_START}{role}\n{text}{TURN_END}\n")
+        ids.fromlist(header + body + line_break)
+        mask += bytes(len(header)) + learned + bytes(len(line_break))
+        ends.append(len(ids))
+    offsets = np.array(ends, np.int32)[bounds]
+    return (
+        ["".join(rendered[first:last]) for first, last in pairwise(bounds.tolist())],
+        pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32)),
+        pa.ListArray.from_arrays(offsets, np.frombuffer(mask, np.int8)),
+    )

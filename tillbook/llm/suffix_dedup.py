@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import changes, offsets_of, owners, ranges, true_runs
+from tillbook.llm.arrays import owners, ranges, true_runs
 from tillbook.llm.corpus import save_step
 from tillbook.llm.repeats import BYTES, Windows, remove_windows, shared_stretches
 from tillbook.llm.run_length_index import RunLengthIndex
-from tillbook.llm.texts import CHUNK_BYTES, chunks
+from tillbook.llm.texts import chunks, whole_groups
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import stack
 from tillbook.sources.scratch import release
@@ -105,15 +105,7 @@ def _distinct_pieces(stretches: DataFrame, windows: Windows) -> DataFrame:
 
 def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup pieces that come sorted by anchor into small shards that split no anchor."""
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        pieces = pa.concat_batches([*rest, batch])
-        anchor_starts = np.flatnonzero(changes(pieces["anchor"].to_numpy()))
-        offsets = offsets_of(pc.binary_length(pieces["content"]).to_numpy())
-        cuts = anchor_starts[changes(offsets[anchor_starts] // CHUNK_BYTES)]
-        yield from (pieces[start:end] for start, end in zip(cuts, cuts[1:]))
-        rest = [pieces[start:] for start in cuts[-1:]]
-    yield from rest
+    return whole_groups(batches, ["anchor"], lambda pieces: pc.binary_length(pieces["content"]))
 
 
 def _first_windows(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:

@@ -1,7 +1,8 @@
 """Whole texts as numpy arrays of bytes, words and shingles, a few hundred kilobytes at a time."""
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,30 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[slice,
         yield rows, [text or b"" for text in column[rows].to_pylist()]
 
 
+def group_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Where each group begins, among rows that are sorted by these integer keys."""
+    return np.flatnonzero(np.logical_or.reduce([changes(rows[key].to_numpy()) for key in keys]))
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch],
+    keys: Sequence[str],
+    sizes: Callable[[pa.RecordBatch], pa.Array],
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows that come sorted by `keys` into chunks that split no group.
+
+    `sizes` gives the bytes of each row. A chunk holds about `CHUNK_BYTES` beside its last group.
+    """
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*rest, batch])
+        starts = group_starts(rows, keys)
+        cuts = starts[changes(offsets_of(sizes(rows).to_numpy())[starts] // CHUNK_BYTES)]
+        yield from (rows[start:end] for start, end in pairwise(cuts))
+        rest = [rows[start:] for start in cuts[-1:]]
+    yield from rest
+
+
 def lay_out(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
     """The texts in one buffer, with a space around each, and their starts and sizes."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
