@@ -20,6 +20,8 @@ from tillbook.llm.arrays import equal_runs, scramble, sliding_hashes, sliding_mi
 from tillbook.llm.corpus import identified_texts, save_step, text_rank
 from tillbook.llm.texts import Words, chunks, eight_bytes_at, lay_out
 from tillbook.operators.joins import lookup
+from tillbook.operators.rows import keep_last
+from tillbook.sources.scratch import release
 
 # The anchors of this much text meet in one task.
 _BUCKET_BYTES = 8 << 20
@@ -94,15 +96,45 @@ class Windows:
         return AnchorRuns(*(column[inside] for column in columns))
 
 
-def shared_stretches(documents: DataFrame, windows: Windows, within_documents: bool) -> DataFrame:
+class Corpus(NamedTuple):
+    """The `rows` hold one `text` per `doc_id`, and `size` is their bytes in all.
+
+    A row `is_copy` if a smaller id has the same text. The rows are partitioned by id, so that all
+    joins of a step share one shuffle of them.
+    """
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> "Corpus":
+        """Finds the copies once for all steps, by digests that are taken where the texts lie."""
+        texts = identified_texts(documents)
+        digests = texts.select(
+            "doc_id",
+            text_rank().alias("rank"),
+            F.unhex(F.sha2("text", 256)).alias("digest"),
+            F.octet_length("text").alias("size"),
+        )
+        digests = save_step(keep_last(digests, ["doc_id"], ["rank"]).drop("rank"))
+        groups = digests.groupBy("digest")
+        groups = groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+        copies = lookup(digests, groups, "digest", "inner").where("doc_id > first")
+        copies = save_step(copies.select("doc_id", F.lit(True).alias("is_copy")))
+        size = digests.agg(F.sum("size")).first()[0] or 0
+        release(digests)
+        by_id = texts.repartition("doc_id").groupBy("doc_id")
+        rows = by_id.agg(F.max_by("text", text_rank()).alias("text")).join(copies, "doc_id", "left")
+        return cls(rows.withColumn("is_copy", F.col("is_copy").isNotNull()), size)
+
+
+def shared_stretches(corpus: Corpus, windows: Windows, within_documents: bool) -> DataFrame:
     """Saved stretches (`doc_id`, `start`, `content`) that hold every window which occurs twice.
 
     A repeat inside one document counts only if `within_documents`. Whole copies of an earlier
     document are left out, because `remove_windows` knows them without looking inside.
     """
-    corpus = _corpus(documents)
-    total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = total_bytes // _BUCKET_BYTES + 1
+    buckets = corpus.size // _BUCKET_BYTES + 1
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,24 +147,24 @@ def shared_stretches(documents: DataFrame, windows: Windows, within_documents: b
         for batch in batches:
             yield from _cut_stretches(batch, windows)
 
+    originals = corpus.rows.where("NOT is_copy").drop("is_copy")
     # The order makes a task that is run again form the same batches, and so the same output.
-    originals = corpus.join(_copies(corpus), "doc_id", "left_anti").sortWithinPartitions("doc_id")
-    parcels = originals.mapInArrow(scatter, "bucket long, is_shared boolean, runs binary")
+    in_order = originals.sortWithinPartitions("doc_id")
+    parcels = in_order.mapInArrow(scatter, "bucket long, is_shared boolean, runs binary")
     shared = parcels.groupBy("bucket").applyInArrow(gather, "doc_id long, start int, end int")
-    marked = corpus.join(_edges_by_document(shared), "doc_id")
+    marked = originals.join(_edges_by_document(shared), "doc_id")
     return save_step(marked.mapInArrow(cut, "doc_id long, start long, content binary"))
 
 
-def remove_windows(documents: DataFrame, ranges: DataFrame, unit: Unit, length: int) -> DataFrame:
+def remove_windows(corpus: Corpus, ranges: DataFrame, unit: Unit, length: int) -> DataFrame:
     """Per document its `size`, the maximal `removed` spans and the `kept` rest as bytes.
 
     A window is removed if it starts in an odd number of the `ranges` (`doc_id`, `start`, `end`),
     or if its whole document is a copy of one with a smaller id.
     """
-    corpus = _corpus(documents)
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    def remove(text: bytes, edges: list[int] | None, is_copy: bool | None):
+    def remove(text: bytes, edges: list[int] | None, is_copy: bool):
         symbols = unit.split(text)
         if is_copy:
             edges = [0, len(symbols) - length + 1]
@@ -155,26 +187,12 @@ def remove_windows(documents: DataFrame, ranges: DataFrame, unit: Unit, length:
                     }
                 )
 
-    marked = corpus.join(_edges_by_document(ranges), "doc_id", "left")
-    marked = marked.join(_copies(corpus).withColumn("is_copy", F.lit(True)), "doc_id", "left")
+    marked = corpus.rows.join(_edges_by_document(ranges), "doc_id", "left")
     return marked.mapInArrow(
         apply, "doc_id long, size long, removed array<struct<start:long,end:long>>, kept binary"
     )
 
 
-def _corpus(documents: DataFrame) -> DataFrame:
-    """One text per id, partitioned by id, so that all joins of a step share one shuffle of it."""
-    by_id = identified_texts(documents).repartition("doc_id").groupBy("doc_id")
-    return by_id.agg(F.max_by("text", text_rank()).alias("text"))
-
-
-def _copies(corpus: DataFrame) -> DataFrame:
-    digests = corpus.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    members = lookup(digests, groups.where("n > 1"), "digest", "inner")
-    return members.where("doc_id > first").select("doc_id")
-
-
 def _edges_by_document(ranges: DataFrame) -> DataFrame:
     edges = F.sort_array(F.flatten(F.collect_list(F.array("start", "end"))))
     return ranges.repartition("doc_id").groupBy("doc_id").agg(edges.alias("edges"))

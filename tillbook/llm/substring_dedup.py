@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import owners, ranges, sliding_hashes
 from tillbook.llm.corpus import save_step
-from tillbook.llm.repeats import WORDS, Windows, remove_windows, shared_stretches
+from tillbook.llm.repeats import WORDS, Corpus, Windows, remove_windows, shared_stretches
 from tillbook.llm.texts import Words, chunks
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import release
@@ -41,12 +41,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     if window < 2:
         raise ValueError("a window needs at least two words")
     windows = Windows(WORDS, window, anchor_length=(2 * window + 4) // 5)
-    stretches = shared_stretches(documents, windows, within_documents=False)
+    corpus = Corpus.of(documents)
+    stretches = shared_stretches(corpus, windows, within_documents=False)
     paths = save_step(compact_paths(stretches, window))
     release(stretches)
     sources = paths.groupBy("words").agg(F.min("doc_id").alias("source"), F.count("*").alias("n"))
     repeats = lookup(paths, sources.where("n > 1"), "words", "inner").where("doc_id > source")
-    return remove_windows(documents, repeats, WORDS, window).select(
+    return remove_windows(corpus, repeats, WORDS, window).select(
         "doc_id",
         F.col("size").alias("n_words"),
         "removed",

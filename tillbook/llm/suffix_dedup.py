@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import owners, ranges, true_runs
 from tillbook.llm.corpus import save_step
-from tillbook.llm.repeats import BYTES, Windows, remove_windows, shared_stretches
+from tillbook.llm.repeats import BYTES, Corpus, Windows, remove_windows, shared_stretches
 from tillbook.llm.run_length_index import RunLengthIndex
 from tillbook.llm.texts import chunks, whole_groups
 from tillbook.operators.joins import lookup
@@ -48,7 +48,8 @@ def remove_repeated_bytes(
         raise ValueError("the length must be positive")
     anchor_lengths = sorted({(length + 2) // 3, (5 * length + 5) // 6, length})
     levels = [Windows(BYTES, length, anchor_length) for anchor_length in anchor_lengths]
-    stretches = shared_stretches(documents, levels[0], within_documents=True)
+    corpus = Corpus.of(documents)
+    stretches = shared_stretches(corpus, levels[0], within_documents=True)
 
     pending, sharded, saved = stretches, [], []
     for windows in levels[:-1]:
@@ -73,7 +74,7 @@ def remove_repeated_bytes(
     # A first occurrence lies in two of these ranges and stays; any other suspect lies in one.
     marks = save_step(stack([suspects, firsts]))
     release(stretches, *saved)
-    return remove_windows(documents, marks, BYTES, length).withColumnRenamed("size", "n_bytes")
+    return remove_windows(corpus, marks, BYTES, length).withColumnRenamed("size", "n_bytes")
 
 
 def _distinct_pieces(stretches: DataFrame, windows: Windows) -> DataFrame:
