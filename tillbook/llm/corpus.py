@@ -29,6 +29,12 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return texts.where(F.col("doc_id").isNotNull())
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions with which the session's shuffles start."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def save_step(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and drop the shuffle files that led to it.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import equal_runs, scramble, sliding_hashes, sliding_minima
-from tillbook.llm.corpus import identified_texts, save_step, text_rank
+from tillbook.llm.corpus import identified_texts, save_step, shuffle_width, text_rank
 from tillbook.llm.texts import Words, chunks, eight_bytes_at, lay_out
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import keep_last
@@ -150,7 +150,9 @@ def shared_stretches(corpus: Corpus, windows: Windows, within_documents: bool) -
     originals = corpus.rows.where("NOT is_copy").drop("is_copy")
     # The order makes a task that is run again form the same batches, and so the same output.
     in_order = originals.sortWithinPartitions("doc_id")
-    parcels = in_order.mapInArrow(scatter, "bucket long, is_shared boolean, runs binary")
+    parcels = in_order.mapInArrow(scatter, "bucket int, is_shared boolean, runs binary")
+    # Buckets are of one size. Dealt in turn they fill the tasks evenly, which hashing would not.
+    parcels = parcels.repartitionById(shuffle_width(parcels.sparkSession), "bucket")
     shared = parcels.groupBy("bucket").applyInArrow(gather, "doc_id long, start int, end int")
     marked = originals.join(_edges_by_document(shared), "doc_id")
     return save_step(marked.mapInArrow(cut, "doc_id long, start long, content binary"))
@@ -242,15 +244,16 @@ def _scatter_anchors(
     witnesses["size"] = 0
     asking = np.concatenate([runs[~shared], witnesses])
     for is_shared, some, key in ((False, asking, "anchor"), (True, runs[shared], "doc_id")):
-        bucket = (scramble(some[key].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        bucket = (scramble(some[key].astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket)
-        starts, sizes = equal_runs(bucket[order])
-        parcels = [some.take(order[at : at + size]).tobytes() for at, size in zip(starts, sizes)]
+        starts, _ = equal_runs(bucket[order])
+        offsets = (np.append(starts, len(some)) * _RUN.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(some.take(order).tobytes())]
         yield pa.record_batch(
             {
                 "bucket": bucket[order[starts]],
                 "is_shared": np.full(len(starts), is_shared),
-                "runs": pa.array(parcels, pa.binary()),
+                "runs": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
             }
         )
 
