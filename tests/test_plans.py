@@ -55,6 +55,8 @@ def scans_of(table, plan):
         analytics.pareto_products,
         analytics.pareto_by_category,
         analytics.rolling_active_customers,
+        analytics.revenue_bridge,
+        analytics.second_purchase_curve,
     ],
 )
 def test_facts_are_read_once_and_nothing_is_forced_into_memory(spark, small_dir, final_plan, query):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.datasets import numbered, write_tables
 from tillbook.analytics.queries import product_sales_gaps, revenue_cube
+from tillbook.analytics.retention import second_purchase_curve
 from tillbook.discovery import find_queries
 
 MARCH_2014, MARCH, APRIL, JUNE = date(2014, 3, 1), *(date(2015, month, 1) for month in (3, 4, 6))
@@ -52,6 +53,11 @@ ANSWERS = {
         ("Tea", MARCH, 2, 20, FISHER, 100 * FISHER, 20 / FISHER),
         ("Tea", JUNE, 1, 16, 0.5, 50 * FISHER, 32 / FISHER),
     ],
+    # The teas go from 6 units for 17 to 8 units, worth 25 at the old prices, for 32.
+    "analytics.revenue_bridge": [
+        ("Tea", 17, 17 / 3, 25 - 17 * 8 / 6, 7.0, 0, 32),
+        (None, 0, 0.0, 0.0, 0.0, 7, 7),
+    ],
     "drilldowns.revenue_by_month_and_year": [(3, 17, 16, 0), (4, 0, 7, 0), (6, 0, 16, 0)],
     "quality.dq_missing_keys": [
         ("purchases -> customers", 9, 1),
@@ -124,3 +130,19 @@ def test_only_real_stock_outs_are_reported(spark, tmp_path):
     gaps = product_sales_gaps(spark, write_tables(tmp_path, outlet_purchases=numbered(lines)))
     expected = [(1, start + timedelta(50), 10, False), (2, start + timedelta(100), 265, True)]
     assert_rows(gaps.drop("missed_sales", "surprise"), expected)
+
+
+def test_newcomers_count_only_for_as_long_as_they_were_watched(spark):
+    visits = {1: [0, 0, 2, 10], 2: [0, 6], 3: [0], 4: [7, 7], 5: [8], 6: [3]}
+    rows = [(buyer, JUNE + timedelta(day)) for buyer, days in visits.items() for day in days]
+    purchases = spark.createDataFrame(rows, "customer_id long, invoice_date date")
+    types = [(buyer, "private" if buyer < 6 else "odd") for buyer in visits]
+    customers = spark.createDataFrame(types, "customer_id long, customer_type string")
+    expected = [
+        ("private", 2, 1, 1, 5, 0.2),
+        ("private", 3, 0, 1, 3, 0.2),
+        ("private", 6, 1, 0, 2, 0.6),
+        ("private", 10, 0, 1, 1, 0.6),
+        (None, 7, 0, 1, 1, 0.0),
+    ]
+    assert_rows(second_purchase_curve(purchases, customers), expected)

@@ -1,6 +1,6 @@
 """Telling price movement from real growth."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
@@ -53,3 +53,43 @@ def category_price_index(sales: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("price_index", 100 * F.product("link").over(so_far))
         .withColumn("real_revenue", 100 * ratio("revenue", "price_index"))
     )
+
+
+def revenue_bridge(
+    sales: DataFrame, products: DataFrame, base_year: int = 2014, target_year: int = 2015
+) -> DataFrame:
+    """Per category, four effects that add up to the change from `base_total` to `target_total`.
+
+    Products with a positive number of units, net of returns, in both years are comparable. Their
+    revenue is changed in three steps: to the new number of units (`volume_effect`), to each
+    product's new share of them (`mix_effect`) and to the new prices (`price_effect`). All other
+    products make up the `range_effect`. Unlisted products count under the null category.
+    """
+    year = F.year("invoice_date")
+    figures = []
+    for side, which in (("base", base_year), ("target", target_year)):
+        units = F.sum(F.when(year == which, F.col("quantity").cast("double")))
+        total = money_total(F.when(year == which, F.col("line_total")))
+        figures += units.alias(f"{side}_units"), total.alias(side)
+    sold = sales.where(year.isin(base_year, target_year)).groupBy("product_id").agg(*figures)
+    base, target = F.col("base"), F.col("target")
+    old_units, new_units = F.col("base_units"), F.col("target_units")
+    comparable = F.coalesce((old_units > 0) & (new_units > 0), F.lit(False))
+
+    def of_comparable(value: Column) -> Column:
+        return F.sum(F.when(comparable, value)).cast("double")
+
+    at_new_volume = of_comparable(base) * ratio(of_comparable(new_units), of_comparable(old_units))
+    at_new_mix = of_comparable(base * ratio(new_units, old_units))
+    return (
+        sold.join(products.select("product_id", "category"), "product_id", "left")
+        .groupBy("category")
+        .agg(
+            money_total(base).alias("base_total"),
+            F.zeroifnull(at_new_volume - of_comparable(base)).alias("volume_effect"),
+            F.zeroifnull(at_new_mix - at_new_volume).alias("mix_effect"),
+            F.zeroifnull(of_comparable(target) - at_new_mix).alias("price_effect"),
+            money_total(F.when(~comparable, target - base)).alias("range_effect"),
+            money_total(target).alias("target_total"),
+        )
+    )

@@ -156,3 +156,15 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly index of paid prices, and its revenue in constant prices."""
     sales = clean_sales(spark, data_dir)
     return prices.category_price_index(sales, priced_products(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How much of each category's growth from 2014 to 2015 is volume, mix, price and range."""
+    sales = clean_sales(spark, data_dir)
+    return prices.revenue_bridge(sales, clean_products(spark, data_dir), **options)
+
+
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon first-time buyers come back, allowing for those who have had little time to."""
+    bookings = clean_bookings(spark, data_dir)
+    return retention.second_purchase_curve(bookings, clean_customers(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of, months_apart, shift_month
 from tillbook.functions.money import money_total, ratio, rounded_share
+from tillbook.retail import CUSTOMER_TYPES
 
 
 def first_purchases(purchases: DataFrame) -> DataFrame:
@@ -78,6 +79,45 @@ def new_vs_returning(sales: DataFrame) -> DataFrame:
     )
 
 
+def second_purchase_curve(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """The share of first-time buyers who are back within so many `days`, per customer type.
+
+    Those who have not come back by the last trading day may yet do so. They count as `at_risk` for
+    as long as they were watched and are then `censored` (Kaplan and Meier, JASA 1958), so that
+    recent newcomers do not drag the curve down. Buyers without an accepted type count under null.
+    """
+    # A customer's set of days is no longer than the calendar.
+    days = F.sort_array(F.collect_set("invoice_date"))
+    buyers = purchases.select("customer_id", "invoice_date").distinct().groupBy("customer_id")
+    buyers = buyers.agg(
+        F.min("invoice_date").alias("first_day"),
+        F.get(days, 1).alias("second_day"),
+        F.max("invoice_date").alias("last_day"),
+    )
+    typed = customers.where(F.col("customer_type").isin(*CUSTOMER_TYPES))
+    wait = F.datediff("second_day", "first_day")
+    waiting_since = F.when(wait.isNull(), F.col("first_day"))
+    waits = (
+        buyers.join(typed, "customer_id", "left")
+        .groupBy("customer_type", wait.alias("wait"), waiting_since.alias("since"))
+        .agg(F.count("*").alias("buyers"), F.max("last_day").alias("last_day"))
+    )
+    watched = F.datediff(F.max("last_day").over(Window.partitionBy()), "since")
+    is_back, of_type = F.col("wait").isNotNull(), Window.partitionBy("customer_type")
+    at_risk = F.sum(F.col("returned") + F.col("censored")).over(of_type.orderBy(F.desc("days")))
+    still_away = F.product(1 - ratio("returned", "at_risk")).over(of_type.orderBy("days"))
+    return (
+        waits.withColumn("days", F.coalesce("wait", watched))
+        .groupBy("customer_type", "days")
+        .agg(
+            F.sum(F.when(is_back, F.col("buyers")).otherwise(0)).alias("returned"),
+            F.sum(F.when(is_back, 0).otherwise(F.col("buyers"))).alias("censored"),
+        )
+        .withColumn("at_risk", at_risk)
+        .withColumn("returned_share", 1 - still_away)
+    )
+
+
 def rolling_active_customers(purchases: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """Exact distinct buyers over the trailing `spans` of days and ever, for each trading day.
 
