@@ -10,7 +10,7 @@ from tests import shop
 from tests.compare import assert_rows, assert_same
 from tests.faults import crash_at_commit, crash_at_export
 from tillbook.plans.daily_etl import DailyRun, live_run, run_daily_etl
-from tillbook.plans.stages import STAGE_NAMES
+from tillbook.plans.stages import STAGE_NAMES, stage_report
 from tillbook.retail import TABLE_NAMES
 from tillbook.sources.csv_export import CsvExport
 from tillbook.sources.store import TableStore
@@ -60,10 +60,12 @@ def site(spark, tmp_path):
 def test_every_stage_leaves_its_report(undisturbed):
     stages = undisturbed.store("stages")
     nulls = [("customers", "customer_type", 1), ("products", "price", 1), ("invoices", "price", 1)]
-    assert_rows(stages.read("nulls_report"), nulls)
+    assert_rows(stage_report(stages, "nulls"), nulls)
     sizes = [(6, 5, 1), (5, 4, 1), (10, 9, 1), (10, 10, 0)]
-    assert_rows(stages.read("duplicates_report"), [(t, *n) for t, n in zip(TABLE_NAMES, sizes)])
-    lowest = stages.read("anomaly_report").where("side = 'lowest'")
+    assert_rows(stage_report(stages, "duplicates"), [(t, *n) for t, n in zip(TABLE_NAMES, sizes)])
+    rolled_up = stage_report(stages, "main").where("removed_rows >= 0")
+    assert_rows(rolled_up.select("rows_after"), [n[:1] for n in sizes])
+    lowest = stage_report(stages, "anomaly").where("side = 'lowest'")
     assert_rows(lowest.select("place", "invoice_id"), [(1, 104), (2, 102), (3, 106)])
 
 

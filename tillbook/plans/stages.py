@@ -1,6 +1,7 @@
 """Cleaning in four saved stages, each reading the one before it.
 
-Rows and nulls are counted while a table is written, so a stage's report costs no further scan.
+Rows and nulls are counted while a table is written, and committed with it, so reporting them costs
+neither a scan nor a write.
 """
 
 import logging
@@ -64,20 +65,28 @@ def load_main_stage(store: TableStore, folder: str, date_format: str) -> None:
         _, records = load_file(store.spark, paths[name], layouts[name], save)
         return records
 
-    records = dict(zip(TABLE_NAMES, in_parallel(store.spark, load, TABLE_NAMES)))
-    _save_report(store, "main", _row_report(store, records, "main"))
+    store.notes["records"] = dict(zip(TABLE_NAMES, in_parallel(store.spark, load, TABLE_NAMES)))
+    _log_stage(store, "main")
 
 
 def run_stage(store: TableStore, stage: str) -> None:
-    """Make a later stage from the one before it, with its `<stage>_report`. The caller commits."""
+    """Make a later stage from the one before it, and log its report. The caller commits."""
     before = read_stage(store, _PREVIOUS[stage])
     after = _save_stage(store, stage, before, share_unchanged=True)
+    if stage == "anomaly":
+        store.replace("anomaly_report", report_prices(before, after))
+    _log_stage(store, stage)
+
+
+def stage_report(store: TableStore, stage: str) -> DataFrame:
+    """What a saved stage found: merged rows, nulls, duplicates or the extreme invalid prices."""
     reports = {
+        "main": lambda: _row_report(store, store.notes["records"], stage),
         "nulls": lambda: _null_report(store, stage),
         "duplicates": lambda: _row_report(store, stage_rows(store, _PREVIOUS[stage]), stage),
-        "anomaly": lambda: report_prices(before, after),
+        "anomaly": lambda: store.read("anomaly_report"),
     }
-    _save_report(store, stage, reports[stage]())
+    return reports[stage]()
 
 
 def checkpoint_stages(store: TableStore, raw: RetailTables) -> DataFrame:
@@ -116,8 +125,9 @@ def _save_stage(
     return read_stage(store, stage)
 
 
-def _save_report(store: TableStore, stage: str, report: DataFrame) -> None:
-    log_report(stage, store.replace(f"{stage}_report", report))
+def _log_stage(store: TableStore, stage: str) -> None:
+    if log.isEnabledFor(logging.INFO):
+        log_report(stage, stage_report(store, stage))
 
 
 def _row_report(store: TableStore, before: Mapping[str, int], stage: str) -> DataFrame:
