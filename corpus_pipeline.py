@@ -4,9 +4,13 @@ Every stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage be
 `sf_dir` is the data folder, and returns the columns of the documents.
 
     spark-submit --py-files tillbook.zip corpus_pipeline.py <data folder> <output folder>
+
+With `--work-dir`, every stage's output is kept there, and a run that died continues after its last
+finished stage.
 """
 
-import sys
+import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +22,9 @@ from tillbook.llm.mixing import mix_sources, tempered_weights
 from tillbook.llm.pii import mask_personal_data, train_tagger
 from tillbook.llm.pii_examples import labelled_examples
 from tillbook.llm.quality import fit_quality_model, text_statistics
+from tillbook.llm.stages import funnel, run_stages
 from tillbook.session import build_session
+from tillbook.sources import files
 from tillbook.sources.scratch import release
 
 
@@ -74,6 +80,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    parser.add_argument("--work-dir", help="keep the stages here, to continue after a crash")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    if files.exists(spark, args.output_dir):
+        raise SystemExit(f"{args.output_dir} exists already")
+    if args.work_dir:
+        mix = run_stages(spark, STAGES, args.data_dir, args.work_dir)
+        funnel(spark, args.work_dir).show()
+    else:
+        mix = run(spark, args.data_dir)
+    mix.write.parquet(args.output_dir)
+
+
 if __name__ == "__main__":
-    data_dir, output_dir = sys.argv[1:]
-    run(build_session("corpus-pipeline"), data_dir).write.parquet(output_dir)
+    main()
