@@ -58,6 +58,8 @@ def test_each_stage_takes_out_its_own_cases_and_copes_with_odd_rows(spark, small
     assert_rows(before.where("doc_id = 1004"), [expected])
     assert set(rows_of(docs)) < set(rows_of(before))
     assert_rows(corpus_pipeline.run(spark, folder), rows_of(docs))
+    corpus_pipeline.main([folder, f"{folder}/mix", "--work-dir", f"{folder}/work"])
+    assert_rows(spark.read.parquet(f"{folder}/mix"), rows_of(docs))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:4])
