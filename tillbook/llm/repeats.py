@@ -97,7 +97,7 @@ class Windows:
 
 
 class Corpus(NamedTuple):
-    """The `rows` hold one `text` per `doc_id`, and `size` is their bytes in all.
+    """The `rows` hold one `text` per `doc_id`, and at most `size` bytes in all.
 
     A row `is_copy` if a smaller id has the same text. The rows are partitioned by id, so that all
     joins of a step share one shuffle of them.
@@ -116,13 +116,14 @@ class Corpus(NamedTuple):
             F.unhex(F.sha2("text", 256)).alias("digest"),
             F.octet_length("text").alias("size"),
         )
-        digests = save_step(keep_last(digests, ["doc_id"], ["rank"]).drop("rank"))
+        scanned = save_step(digests)
+        digests = keep_last(scanned, ["doc_id"], ["rank"])
         groups = digests.groupBy("digest")
         groups = groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
         copies = lookup(digests, groups, "digest", "inner").where("doc_id > first")
         copies = save_step(copies.select("doc_id", F.lit(True).alias("is_copy")))
-        size = digests.agg(F.sum("size")).first()[0] or 0
-        release(digests)
+        size = scanned.agg(F.sum("size")).first()[0] or 0
+        release(scanned)
         by_id = texts.repartition("doc_id").groupBy("doc_id")
         rows = by_id.agg(F.max_by("text", text_rank()).alias("text")).join(copies, "doc_id", "left")
         return cls(rows.withColumn("is_copy", F.col("is_copy").isNotNull()), size)
