@@ -85,6 +85,18 @@ def test_rewritten_leaks_go_and_lookalikes_stay(spark):
     assert_rows(kept, rows_of(documents(spark, staying)))
 
 
+def test_broken_utf8_neither_stops_the_search_nor_changes_a_text(spark):
+    def table(key, rows):
+        raw = spark.createDataFrame(rows, f"{key} long, text binary").coalesce(1)
+        return raw.withColumn("text", raw.text.cast("string"))
+
+    # Made up for the test: stray bytes, and texts that were cut inside a character.
+    texts = table("doc_id", [(1, b"\xff\xfe " + QUESTION.encode()), (2, b"caf\xc3")])
+    benchmark = table("item_id", [(1, QUESTION.encode() + b" Caf\xc3")])
+    kept = drop_contaminated(texts, questions_and_answers(benchmark))
+    assert_rows(kept.selectExpr("doc_id", "hex(text)"), [(2, "636166C3")])
+
+
 def test_nothing_leaks_from_or_into_an_empty_table(spark):
     for rows in ([], [(1, None, "too short")]):
         assert_rows(find_leaks(documents(spark, {1: QUESTION}), items(spark, rows)), [])

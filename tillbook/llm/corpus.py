@@ -18,6 +18,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def readable(name: str, default: str = "") -> Column:
+    """A text column that Python can decode: never null, and with U+FFFD for broken UTF-8."""
+    return F.make_valid_utf8(F.coalesce(name, F.lit(default)))
+
+
 def text_rank() -> Column:
     """Of several rows with one `doc_id`, the one that is greatest by this stands for the id."""
     return F.xxhash64(whole_text())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import offsets_of, owners, sliding_hashes
 from tillbook.llm.bm25 import Bm25Index
-from tillbook.llm.corpus import identified_texts, save_step, whole_text
+from tillbook.llm.corpus import identified_texts, readable, save_step
 from tillbook.llm.texts import Words, chunks
 from tillbook.operators.rows import stack
 
@@ -52,13 +52,13 @@ class LeakRule:
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
     """Split items that are one `text`: the last sentence answers those before it, if any."""
+    text = readable("text")
     # Searching the reversed text finds the last sentence break without backtracking.
-    tail = F.regexp_instr(F.reverse(whole_text()), F.lit(r"\S\s++[.?!]"))
-    cut = F.length(whole_text()) - tail
+    tail = F.regexp_instr(F.reverse(text), F.lit(r"\S\s++[.?!]"))
     return benchmark.select(
         "item_id",
-        F.left(whole_text(), cut).alias("question"),
-        F.right(whole_text(), tail).alias("answer"),
+        F.left(text, F.length(text) - tail).alias("question"),
+        F.right(text, tail).alias("answer"),
     )
 
 
@@ -74,15 +74,16 @@ def find_leaks(
     Null text is empty. Items of fewer than five words are too common to mean anything and never
     leak. Documents and items of any length are processed whole. Documents without an id are left
     out. Rows that share an id, on either side, report their greatest figures. Other columns are
-    ignored. If either table has no rows, nothing has leaked.
+    ignored. Broken UTF-8 reads as U+FFFD. If either table has no rows, nothing has leaked.
     """
     spark = documents.sparkSession
+    texts = identified_texts(documents).withColumn("text", readable("text"))
     found = [spark.createDataFrame([], _LEAKS).limit(0)]
     for shard in _shards(items, shard_bytes):
         # Pickled as tasks are, so that the index brings its code along.
         index = spark.sparkContext.broadcast(cloudpickle.dumps(_ItemIndex(shard)))
         search = partial(_search, index=index, rule=rule)
-        found.append(save_step(identified_texts(documents).mapInArrow(search, _LEAKS)))
+        found.append(save_step(texts.mapInArrow(search, _LEAKS)))
         index.unpersist()
     figures = (F.max(name).alias(name) for name in ("score", "question_overlap", "answer_overlap"))
     return stack(found).groupBy("doc_id", "item_id").agg(*figures)
@@ -98,7 +99,7 @@ def drop_contaminated(
 
 
 def _shards(items: DataFrame, shard_bytes: int) -> Iterator[list[Row]]:
-    parts = (F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer"))
+    parts = (readable(name).alias(name) for name in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     size = F.octet_length("question") + F.octet_length("answer") + 8
     count = (items.agg(F.sum(size)).first()[0] or 0) // shard_bytes + 1
