@@ -6,6 +6,7 @@ import re
 from itertools import compress
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.faults import settings
 from tests.llm.samples import prose, with_clashing_columns
@@ -95,6 +96,24 @@ def test_nulls_repeats_and_ties(spark):
     assert formatted(spark, [], []) == []
 
 
+@pytest.mark.parametrize("run", [2, 511, 512, 513, 514, 515, 1026, 1_100_000])
+def test_a_run_of_white_space_of_any_length_leaves_its_last_to_the_next_word(run):
+    encode = chat_tokenizer(SINGLE_BYTES | {b"  ": 256, b" x": 257}).encode_ordinary
+
+    def spaces(count):
+        return [256] * (count // 2) + [32] * (count % 2)
+
+    assert encode(" " * run + "x" + " " * run) == [*spaces(run - 1), 257, *spaces(run)]
+
+
+def test_broken_utf8_becomes_the_replacement_character(spark):
+    # Made up for the test: a text that was cut inside a character.
+    cut = F.lit(b"caf\xc3").cast("string")
+    turns = spark.range(1).toDF("conv_id").withColumns({"turn": F.lit(0), "role": cut, "text": cut})
+    (pair,) = format_preferences(turns, turns, SINGLE_BYTES).collect()
+    assert pair.prompt == rendered([("caf\ufffd", "caf\ufffd")])
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer's vocabulary")
 def test_a_real_vocabulary_decodes_to_the_same_text(spark):
     vocabulary = read_vocabulary()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.arrays import offsets_of
-from tillbook.llm.corpus import save_step, whole_text
+from tillbook.llm.corpus import readable, save_step
 from tillbook.llm.texts import group_starts, whole_groups
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import stack
@@ -30,8 +30,12 @@ from tillbook.sources.scratch import release
 # The two markers get the first two ids after those of the vocabulary.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-# How byte-level BPE vocabularies split text before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies split text before merging. Passing over white space in strides
+# changes no match, but keeps a very long run from overflowing the matcher's stack.
+_SPLIT_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+    r"|(?:\s{512}(?=\s\s))*\s+(?!\S)|\s+"
+)
 
 _KEYS = ("conv_id", "part")
 _SIDES = ("chosen", "rejected")
@@ -84,10 +88,9 @@ def format_preferences(
     Equal sides are all prompt, and a side that ends early, or is absent, has an empty completion.
     A null text is empty and a null role is `unknown`. Rows without a `conv_id` or `turn` have no
     place and are left out. Of several rows for one turn of a side, one is chosen by its hash.
-    Other columns are ignored. No rows give no rows.
+    Broken UTF-8 reads as U+FFFD. Other columns are ignored. No rows give no rows.
     """
-    role = F.coalesce("role", F.lit("unknown"))
-    message = F.struct(role.alias("role"), whole_text().alias("text"))
+    message = F.struct(readable("role", "unknown").alias("role"), readable("text").alias("text"))
     turns = stack(
         frame.dropna(subset=["conv_id", "turn"]).select(
             F.col("conv_id").cast("long"),
