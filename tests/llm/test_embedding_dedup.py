@@ -9,7 +9,7 @@ from tests.compare import assert_matches_sql, assert_rows, sql_of
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.samples import LARGEST_ID, rows_sent_to_tiles, with_clashing_columns
 from tillbook.llm import embedding_dedup, queries
-from tillbook.llm.embedding_dedup import possible_pairs, similar_vector_groups
+from tillbook.llm.embedding_dedup import Quantised, possible_pairs, similar_vector_groups
 
 
 def table(spark, rows, kind="double"):
@@ -30,7 +30,8 @@ def clustered(count, dimensions, seed):
 def test_the_bound_keeps_every_true_pair_and_few_others(dimensions):
     units, rows = clustered(900, dimensions, seed=1), np.arange(900)
     cosines = np.triu(units @ units.T, 1)
-    a, b = map(np.concatenate, zip(*possible_pairs(units, rows, rows, 0.94)))
+    shipped = Quantised.unpacked(Quantised.of(units).packed())
+    a, b = map(np.concatenate, zip(*possible_pairs(shipped, rows, rows, 0.94)))
     true_pairs = set(zip(*np.nonzero(cosines >= 0.94)))
     assert true_pairs and true_pairs <= set(zip(a, b))
     assert cosines[a, b].min() > 0.9
@@ -57,7 +58,16 @@ def test_the_core_of_a_crowd_is_not_tiled_against_itself(spark, monkeypatch):
     tiled = rows_sent_to_tiles(monkeypatch, embedding_dedup)
     units = crowd / np.linalg.norm(crowd, axis=1, keepdims=True)
     assert_equals_brute_force(spark, units, miss=0, block_rows=40)
-    assert tiled[0] < 2 * len(crowd)
+    assert max(tiled) < 2 * len(crowd)
+
+
+def test_only_vectors_with_a_possible_partner_travel_in_full(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((300, 64))
+    vectors[:10] = vectors[10:20] + 0.1 * rng.standard_normal((10, 64))
+    tiled = rows_sent_to_tiles(monkeypatch, embedding_dedup)
+    assert_equals_brute_force(spark, vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    assert tiled == [300, 20]
 
 
 def test_odd_vectors_and_the_exact_threshold(spark):

@@ -8,14 +8,19 @@ Tiling all pairs would be quadratic. So the vectors are first dealt, in several
 buckets of about one tile, by the sides of random hyperplanes (Charikar, STOC 2002). There are as
 many tables as bring a pair at the threshold together with all but a stated, tiny probability.
 
+Only the int8 codes travel to every table. A vector follows in full precision just to the tables in
+which its codes found a possible partner. The tables are worked off in *waves*, each saved before
+the next begins, so the shuffle files on disk do not grow with the number of tables.
+
 No hyperplane splits a crowd of near copies. But those within half the threshold's angle of its
 centre, its *core*, are certain to be linked with each other, and meet only the remaining vectors.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +41,12 @@ from tillbook.operators.rows import keep_last, stack
 from tillbook.sources.scratch import release
 
 _BUCKET = ["table", "bucket", "bytes"]
+_TABLES_PER_WAVE = 8
 _VECTOR_BYTES_PER_BLOCK = 8 << 20
 _PRODUCTS_AT_ONCE = 1 << 19
 _COMPONENTS_AT_ONCE = 1 << 18
 
-# Covers the single-precision scaling of the exact integer products.
+# Covers the single precision of the errors, and of scaling the exact integer products.
 _SLACK = 1e-5
 
 
@@ -68,14 +74,14 @@ def similar_vector_groups(
     planes, tables = _layout(vectors.count() / block_rows, threshold, miss)
     routed = vectors.mapInArrow(
         partial(_route, planes=planes, tables=tables),
-        "vec_id long, digest binary, vector binary, buckets array<int>",
+        "vec_id long, digest binary, bytes int, vector binary, codes binary, buckets array<int>",
     )
     routed = save_step(keep_last(routed.repartition("vec_id"), ["vec_id"], ["digest"]))
-    equal = routed.where(F.col("vector").isNotNull()).groupBy("digest")
+    equal = routed.where("bytes > 0").groupBy("digest")
     equal = save_step(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
     distinct = routed.withColumnRenamed("vec_id", "node").join(equal.drop("digest"), "node")
-    found = _links(distinct.drop("digest"), threshold, dtype, block_rows)
+    found = _links(distinct.drop("digest"), tables, threshold, dtype, block_rows)
     components = connected_components(found.select("node", "root").toDF("a", "b").distinct())
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     outcomes = equal.join(degrees, "node", "left").join(components, "node", "left")
@@ -85,24 +91,41 @@ def similar_vector_groups(
         F.coalesce("component", "node", "vec_id").alias("component_id"),
     )
     groups = save_step(groups)
-    release(routed, equal, found)
+    release(routed, equal)
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def quantise(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit vectors as int8 codes, with each one's scale and the length of what the codes lose."""
-    scales = np.abs(units).max(axis=1) / 127
-    codes = np.rint(units / scales[:, None]).astype(np.int8)
-    return codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1)
+class Quantised(NamedTuple):
+    """Unit vectors as int8 `codes`, with each one's scale and the length of what the codes lose."""
+
+    codes: np.ndarray
+    scales: np.ndarray
+    errors: np.ndarray
+
+    @classmethod
+    def of(cls, units: np.ndarray) -> "Quantised":
+        scales = (np.abs(units).max(axis=1) / 127).astype(np.float32).astype(np.float64)
+        codes = np.rint(units / scales[:, None]).astype(np.int8)
+        return cls(codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
+
+    def packed(self) -> list[bytes]:
+        """Per vector its scale and error, in single precision, and then its codes."""
+        figures = np.column_stack([self.scales, self.errors]).astype("<f4")
+        return [row.tobytes() for row in np.hstack([figures.view(np.int8), self.codes])]
+
+    @classmethod
+    def unpacked(cls, packed: Sequence[bytes]) -> "Quantised":
+        rows = np.frombuffer(b"".join(packed), np.int8).reshape(len(packed), -1)
+        return cls(rows[:, 8:], *rows[:, :8].copy().view("<f4").T.astype(np.float64))
 
 
 def possible_pairs(
-    units: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
+    vectors: Quantised, left: np.ndarray, right: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of a left row and a later right row whose cosine may reach the threshold."""
-    codes, scales, errors = quantise(units)
+    codes, scales, errors = vectors
     # numpy has no fast integer product, but floats hold these sums of int8 products exactly.
-    exact_type = np.float32 if units.shape[1] * 127**2 < 1 << 24 else np.float64
+    exact_type = np.float32 if codes.shape[1] * 127**2 < 1 << 24 else np.float64
     right_codes, right_scales = codes[right].astype(exact_type), scales[right].astype(exact_type)
     floors = (threshold - _SLACK - errors - errors.max() * (1 + errors)) / scales
     strip = max(_PRODUCTS_AT_ONCE // max(len(right), 1), 1)
@@ -119,23 +142,37 @@ def possible_pairs(
         yield a[possible], b[possible]
 
 
-def _links(vectors: DataFrame, threshold: float, dtype: type, block_rows: int) -> DataFrame:
+def _links(
+    vectors: DataFrame, tables: int, threshold: float, dtype: type, block_rows: int
+) -> DataFrame:
     """Saved rows that each give a `node` some of its `links`, and a `root` that it reaches."""
     load = F.greatest(F.lit(1 / block_rows), F.col("bytes") / _VECTOR_BYTES_PER_BLOCK)
 
     def entries(rows: DataFrame) -> DataFrame:
-        size = F.octet_length("vector").alias("bytes")
-        return rows.select("*", size, F.posexplode("buckets").alias("table", "bucket"))
+        return rows.select("*", F.posexplode("buckets").alias("table", "bucket"))
+
+    def tiled(rows: DataFrame, payload: Sequence, compare: Callable, schema: str) -> DataFrame:
+        rows = rows.select(*_BUCKET, "node", "component", *payload)
+        dealt = deal_around_largest_group(rows, oversized, _BUCKET, "node", load)
+        return compare_in_tiles(dealt, _BUCKET, partial(compare, threshold=threshold), schema)
+
+    def wave(first: int) -> DataFrame:
+        rows = entries(known).where(F.col("table").between(first, first + _TABLES_PER_WAVE - 1))
+        flagged = tiled(rows, ["codes"], _screen_tile, "node long, table int")
+        suspects = save_step(flagged.groupBy("node").agg(F.collect_set("table").alias("tables")))
+        rows = entries(known.join(suspects, "node")).where("array_contains(tables, table)")
+        payload = ["vector", "copies", F.slice("buckets", 1, F.col("table")).alias("earlier")]
+        link = partial(_link_tile, dtype=dtype)
+        found = save_step(tiled(rows, payload, link, "node long, links long, root long"))
+        release(suspects)
+        return found
 
     oversized = oversized_buckets(entries(vectors), _BUCKET, load)
     first_table = deal_into_blocks(entries(vectors).where("table = 0"), oversized, _BUCKET, "node")
-    cores = save_step(_cores(first_table.where("blocks > 1"), threshold, dtype))
+    cores = save_step(_cores(first_table.where("blocks > 1").drop("codes"), threshold, dtype))
     known = vectors.join(cores.drop("links"), "node", "left")
     known = known.withColumn("component", F.coalesce("root", "node")).drop("root")
-    dealt = deal_around_largest_group(entries(known), oversized, _BUCKET, "node", load)
-    compare = partial(_link_tile, threshold=threshold, dtype=dtype)
-    compared = compare_in_tiles(dealt, _BUCKET, compare, "node long, links long, root long")
-    return save_step(stack([cores, compared]))
+    return stack([cores, *map(wave, range(0, tables, _TABLES_PER_WAVE))])
 
 
 def _cores(crowds: DataFrame, threshold: float, dtype: type) -> DataFrame:
@@ -185,7 +222,7 @@ def _units(vectors: Sequence[bytes], dtype: type) -> np.ndarray:
 
 
 def _route(batches: Iterable[pa.RecordBatch], planes: int, tables: int) -> Iterator[pa.RecordBatch]:
-    """Each vector's bytes, their digest and its bucket in every table; no bytes if unusable."""
+    """Each vector's bytes, digest, codes and bucket in every table; no bytes if unusable."""
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"]).fill_null(0).to_numpy()
         for length in np.unique(lengths).tolist():
@@ -193,21 +230,37 @@ def _route(batches: Iterable[pa.RecordBatch], planes: int, tables: int) -> Itera
             components = rows["embedding"].flatten().to_numpy(zero_copy_only=False)
             vectors = components.reshape(len(rows), length)
             usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
-            normals = np.random.RandomState(length).standard_normal((length, tables * planes))
-            sides = _rescaled(np.where(usable[:, None], vectors, 0)) @ normals > 0
+            # Unusable vectors keep a stand-in direction, which is never compared.
+            directions = np.ones((len(rows), max(length, 1)))
+            directions[usable, :length] = _rescaled(vectors[usable])
+            units = directions / np.linalg.norm(directions, axis=1, keepdims=True)
+            generator = np.random.RandomState(length)
+            sides = units @ generator.standard_normal((units.shape[1], tables * planes)) > 0
             buckets = sides.reshape(len(rows) * tables, planes) @ (1 << np.arange(planes))
-            data = [each.tobytes() if fit else None for each, fit in zip(vectors, usable)]
+            data = [each.tobytes() if fit else b"" for each, fit in zip(vectors, usable)]
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * tables
             yield pa.record_batch(
                 {
                     "vec_id": rows["vec_id"],
-                    "digest": [blake2b(each or b"", digest_size=16).digest() for each in data],
+                    "digest": [blake2b(each, digest_size=16).digest() for each in data],
+                    "bytes": pa.array(map(len, data), pa.int32()),
                     "vector": pa.array(data, pa.binary()),
+                    "codes": Quantised.of(units).packed(),
                     "buckets": pa.ListArray.from_arrays(offsets, buckets.astype(np.int32)),
                 }
             )
 
 
+def _screen_tile(tile: pa.Table, left: np.ndarray, right: np.ndarray, threshold: float) -> pa.Table:
+    """The `node`s, with their `table`, whose codes leave a link in this tile possible."""
+    vectors, known = Quantised.unpacked(tile["codes"].to_pylist()), tile["component"].to_numpy()
+    possible = np.zeros(len(tile), bool)
+    for a, b in possible_pairs(vectors, left, right, threshold):
+        apart = known[a] != known[b]
+        possible[a[apart]] = possible[b[apart]] = True
+    return tile.select(["node", "table"]).filter(possible)
+
+
 def _link_tile(
     tile: pa.Table, left: np.ndarray, right: np.ndarray, threshold: float, dtype: type
 ) -> pa.Table:
@@ -215,11 +268,12 @@ def _link_tile(
     vectors = _matrix(tile["vector"].to_pylist(), dtype)
     norms = np.linalg.norm(vectors, axis=1)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    buckets = pc.list_flatten(tile["buckets"]).to_numpy().reshape(len(tile), -1)
-    met_before = [tile["component"].to_numpy(), *buckets[:, : tile["table"][0].as_py()].T.copy()]
+    earlier = pc.list_flatten(tile["earlier"]).to_numpy().reshape(len(tile), -1)
+    met_before = [tile["component"].to_numpy(), *earlier.T.copy()]
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     at_once = max(_COMPONENTS_AT_ONCE // vectors.shape[1], 1)
-    for lefts, rights in possible_pairs(vectors / norms[:, None], left, right, threshold):
+    quantised = Quantised.of(vectors / norms[:, None])
+    for lefts, rights in possible_pairs(quantised, left, right, threshold):
         # A pair counts in its core, or else in the first table that brings it together.
         for place in met_before:
             apart = place[lefts] != place[rights]
