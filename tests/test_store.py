@@ -12,7 +12,13 @@ from tillbook.session import in_parallel
 from tillbook.sources import files, merge
 from tillbook.sources.catalog import register_tables, trial_database
 from tillbook.sources.merge import matching, upsert
-from tillbook.sources.scratch import materialize, release, scratch_dir, temporary_copies
+from tillbook.sources.scratch import (
+    keeps_only_its_result,
+    materialize,
+    release,
+    scratch_dir,
+    temporary_copies,
+)
 from tillbook.sources.store import TableStore
 
 JANUARY, FEBRUARY = date(2016, 1, 1), date(2016, 2, 1)
@@ -131,3 +137,18 @@ def test_only_a_blocks_own_copies_are_released(spark, tmp_path):
     files.remove_temporary_folder(spark, str(tmp_path))
     assert not files.exists(spark, outer.inputFiles()[0])
     assert_rows(stored, [(0,)])
+
+
+def test_a_saved_result_outlives_its_steps_but_not_the_callers_block(spark):
+    steps = []
+
+    @keeps_only_its_result
+    def doubled(rows):
+        steps.append(materialize(rows))
+        return materialize(steps[0].selectExpr("id * 2 AS id"))
+
+    with temporary_copies():
+        result = doubled(spark.range(2))
+        assert not files.exists(spark, steps[0].inputFiles()[0])
+        assert_rows(result, [(0,), (2,)])
+    assert not files.exists(spark, result.inputFiles()[0])

@@ -2,9 +2,10 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,3 +64,17 @@ def temporary_copies() -> Iterator[None]:
     finally:
         _SCOPED_COPIES.reset(token)
         release(*copies)
+
+
+def keeps_only_its_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a function that returns a copy of its own making: release all its other copies."""
+
+    @wraps(build)
+    def keeping(*args, **options) -> DataFrame:
+        with temporary_copies():
+            result = build(*args, **options)
+            _SCOPED_COPIES.get().remove(result)
+        _SCOPED_COPIES.get([]).append(result)
+        return result
+
+    return keeping
