@@ -25,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import save_step
@@ -147,9 +147,11 @@ def _links(
 ) -> DataFrame:
     """Saved rows that each give a `node` some of its `links`, and a `root` that it reaches."""
     load = F.greatest(F.lit(1 / block_rows), F.col("bytes") / _VECTOR_BYTES_PER_BLOCK)
+    numbers = list(range(tables))
 
-    def entries(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    def entries(rows: DataFrame, chosen: Column) -> DataFrame:
+        rows = rows.withColumn("table", F.explode(chosen))
+        return rows.withColumn("bucket", F.get("buckets", F.col("table")))
 
     def tiled(rows: DataFrame, payload: Sequence, compare: Callable, schema: str) -> DataFrame:
         rows = rows.select(*_BUCKET, "node", "component", *payload)
@@ -157,22 +159,22 @@ def _links(
         return compare_in_tiles(dealt, _BUCKET, partial(compare, threshold=threshold), schema)
 
     def wave(first: int) -> DataFrame:
-        rows = entries(known).where(F.col("table").between(first, first + _TABLES_PER_WAVE - 1))
+        rows = entries(known, F.lit(numbers[first : first + _TABLES_PER_WAVE]))
         flagged = tiled(rows, ["codes"], _screen_tile, "node long, table int")
         suspects = save_step(flagged.groupBy("node").agg(F.collect_set("table").alias("tables")))
-        rows = entries(known.join(suspects, "node")).where("array_contains(tables, table)")
+        rows = entries(known.join(suspects, "node"), F.col("tables"))
         payload = ["vector", "copies", F.slice("buckets", 1, F.col("table")).alias("earlier")]
         link = partial(_link_tile, dtype=dtype)
         found = save_step(tiled(rows, payload, link, "node long, links long, root long"))
         release(suspects)
         return found
 
-    oversized = oversized_buckets(entries(vectors), _BUCKET, load)
-    first_table = deal_into_blocks(entries(vectors).where("table = 0"), oversized, _BUCKET, "node")
+    oversized = oversized_buckets(entries(vectors, F.lit(numbers)), _BUCKET, load)
+    first_table = deal_into_blocks(entries(vectors, F.lit([0])), oversized, _BUCKET, "node")
     cores = save_step(_cores(first_table.where("blocks > 1").drop("codes"), threshold, dtype))
     known = vectors.join(cores.drop("links"), "node", "left")
     known = known.withColumn("component", F.coalesce("root", "node")).drop("root")
-    return stack([cores, *map(wave, range(0, tables, _TABLES_PER_WAVE))])
+    return stack([cores, *map(wave, numbers[::_TABLES_PER_WAVE])])
 
 
 def _cores(crowds: DataFrame, threshold: float, dtype: type) -> DataFrame:
