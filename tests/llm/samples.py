@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tillbook.llm.corpus import read_table
+from tillbook.sources import files
 
 LARGEST_ID = 2**63 - 1
 
@@ -52,3 +53,7 @@ def rows_sent_to_tiles(monkeypatch, module):
 
     monkeypatch.setattr(module, "compare_in_tiles", counting)
     return counts
+
+
+def saved_copies(spark):
+    return set(files.list_names(spark, spark.conf.get("spark.checkpoint.dir")))

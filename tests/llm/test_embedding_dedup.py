@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, sql_of
 from tests.llm.brute_force import smallest_reachable
-from tests.llm.samples import LARGEST_ID, rows_sent_to_tiles, with_clashing_columns
+from tests.llm.samples import LARGEST_ID, rows_sent_to_tiles, saved_copies, with_clashing_columns
 from tillbook.llm import embedding_dedup, queries
 from tillbook.llm.embedding_dedup import Quantised, possible_pairs, similar_vector_groups
 
@@ -40,7 +40,9 @@ def test_the_bound_keeps_every_true_pair_and_few_others(dimensions):
 def assert_equals_brute_force(spark, units, **options):
     linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
     label = smallest_reachable(range(len(units)), zip(*np.nonzero(linked)))
+    before = saved_copies(spark)
     result = similar_vector_groups(table(spark, enumerate(units.tolist())), **options)
+    assert len(saved_copies(spark) - before) == 1
     assert_rows(result, [(n, int(linked[n].sum()), root, n == root) for n, root in label.items()])
 
 

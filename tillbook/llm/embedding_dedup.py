@@ -38,7 +38,7 @@ from tillbook.llm.tiles import (
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import keep_last, stack
-from tillbook.sources.scratch import release
+from tillbook.sources.scratch import keeps_only_its_result, release
 
 _BUCKET = ["table", "bucket", "bytes"]
 _TABLES_PER_WAVE = 8
@@ -50,6 +50,7 @@ _COMPONENTS_AT_ONCE = 1 << 18
 _SLACK = 1e-5
 
 
+@keeps_only_its_result
 def similar_vector_groups(
     embeddings: DataFrame, threshold: float = 0.95, miss: float = 1e-6, block_rows: int = 8192
 ) -> DataFrame:
@@ -90,9 +91,7 @@ def similar_vector_groups(
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         F.coalesce("component", "node", "vec_id").alias("component_id"),
     )
-    groups = save_step(groups)
-    release(routed, equal)
-    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return save_step(groups.withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
 class Quantised(NamedTuple):

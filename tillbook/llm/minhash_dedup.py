@@ -33,7 +33,7 @@ from tillbook.llm.tiles import (
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import keep_last, stack
-from tillbook.sources.scratch import release
+from tillbook.sources.scratch import keeps_only_its_result, release
 
 _SHINGLES_PER_BLOCK = 500_000
 
@@ -41,6 +41,7 @@ _SHINGLES_PER_BLOCK = 500_000
 _BRIDGE_RARITY = 32
 
 
+@keeps_only_its_result
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = 1024
 ) -> DataFrame:
@@ -74,9 +75,8 @@ def near_duplicate_groups(
 
     nodes = lookup(signed.select("doc_id", "n_shingles", "digest"), sets, "digest")
     component = F.coalesce("component", "node", "doc_id").alias("component_id")
-    groups = save_step(lookup(nodes, components, "node").select("doc_id", "n_shingles", component))
-    release(signed, sets, candidates)
-    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    groups = lookup(nodes, components, "node").select("doc_id", "n_shingles", component)
+    return save_step(groups.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
 def drop_near_duplicates(
