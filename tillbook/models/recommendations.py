@@ -9,7 +9,7 @@ period before the cutoff ranks the candidates.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import shift_month
@@ -17,64 +17,130 @@ from tillbook.functions.nulls import all_present
 from tillbook.models.logistic import fit_probability, log_size
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.joins import lookup
-from tillbook.operators.rows import stack, top_per_group
-from tillbook.session import in_parallel
+from tillbook.operators.rows import top_per_group
+from tillbook.operators.shares import spread, spread_in_order
+from tillbook.session import in_parallel, together
 from tillbook.sources.scratch import materialize
 
 _PAIR = ["customer_id", "product_id"]
 
 
 def companions(
-    purchases: DataFrame, min_invoices: int = 3, min_affinity: float = 0.05, min_lift: float = 2.0
+    purchases: DataFrame,
+    min_invoices: int = 3,
+    min_affinity: float = 0.05,
+    min_lift: float = 2.0,
+    subset: Column | None = None,
 ) -> DataFrame:
     """Each product's `companion`s: those that its invoices hold `min_lift` times as often as all.
 
-    `affinity` is how much likelier the product makes its companion, damped for rare products.
+    `affinity` is how much likelier the product makes its companion, damped for rare products. Given
+    a `subset` of the purchases, the companions within that alone are added, marked `of_subset`.
     """
-    lines = purchases.select("invoice_id", "product_id").dropna().distinct()
-    contents = materialize(lines.toDF("basket", "item"))
-    all_baskets = max(contents.select("basket").distinct().count(), 1)
-    baskets = contents.groupBy("item").count()
-    pairs = frequent_pairs(contents, min_invoices)
+    marks = [] if subset is None else ["marked"]
+    lines = purchases.where(all_present(["invoice_id", "product_id"])).select(
+        F.col("invoice_id").alias("basket"),
+        F.col("product_id").alias("item"),
+        *(subset.alias(mark) for mark in marks),
+    )
+    lines = spread_in_order(lines, "basket", "item")
+
+    def distinct(rows: DataFrame, *keys: str) -> DataFrame:
+        if not marks:
+            return rows.select(*keys).distinct()
+        return rows.groupBy(*keys).agg(F.bool_or("marked").alias("marked"))
+
+    contents = materialize(distinct(lines, "basket", "item"))
+    counts = [F.count("*").alias("together"), *(F.count_if(mark).alias(mark) for mark in marks)]
+    all_baskets = distinct(contents, "basket").agg(*counts).first()
+    baskets = materialize(contents.groupBy("item").agg(F.struct(*counts).alias("baskets")))
+    pairs = frequent_pairs(contents, min_invoices, marks=marks)
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "companion")
-    rules = pairs.select(both_ways, "together")
+    rules = pairs.select(both_ways, "together", *marks)
     rules = lookup(rules, baskets.toDF("product_id", "own_baskets"), "product_id")
     rules = lookup(rules, baskets.toDF("companion", "its_baskets"), "companion")
-    with_it = F.col("together") / (F.col("own_baskets") + 5)
-    usual = F.col("its_baskets") / all_baskets
+
+    def measured(count: str) -> Column:
+        return F.struct(
+            F.lit(count in marks).alias("of_subset"),
+            F.col(count).alias("shared"),
+            (F.col(count) / (F.col("own_baskets")[count] + 5)).alias("with_it"),
+            (F.col("its_baskets")[count] / max(all_baskets[count], 1)).alias("usual"),
+        )
+
+    views = F.inline(F.array(*map(measured, ["together", *marks])))
+    rules = rules.select("product_id", "companion", views).where(F.col("shared") >= min_invoices)
+    with_it, usual = F.col("with_it"), F.col("usual")
     telling = rules.where((with_it >= min_lift * usual) & (with_it - usual >= min_affinity))
-    return telling.select("product_id", "companion", (with_it - usual).alias("affinity"))
+    affinity = (with_it - usual).alias("affinity")
+    return telling.select("product_id", "companion", affinity, *(["of_subset"] if marks else []))
+
 
+def _habits(purchases: DataFrame, rehearsal: date, cutoff: date) -> list[DataFrame]:
+    """Per customer and product, what was known on each of the two days, from one saved pass."""
 
-def _candidates(purchases: DataFrame, origin: date, k: int) -> DataFrame:
-    """What was known of each candidate pair at `origin`, and whether it was `bought_later`."""
-    past = F.when(F.col("invoice_date") < origin, F.col("invoice_date"))
-    pairs = materialize(
-        purchases.groupBy(*_PAIR).agg(
+    def known_at(origin: date) -> Column:
+        past = F.when(F.col("invoice_date") < origin, F.col("invoice_date"))
+        return F.struct(
             F.count(past).alias("times"),
             F.datediff(F.lit(origin), F.max(past)).alias("days_since"),
             F.bool_or(past.isNull()).alias("bought_later"),
         )
-    )
-    known = pairs.where(F.col("times") > 0)
-    reach = materialize(known.groupBy("product_id").agg(F.count("*").alias("buyers")))
+
+    pairs = spread_in_order(purchases.select(*_PAIR, "invoice_date"), "product_id", "customer_id")
+    states = known_at(rehearsal).alias("old"), known_at(cutoff).alias("new")
+    both = pairs.groupBy(*_PAIR).agg(*states)
+    saved = materialize(both.sortWithinPartitions("product_id", "customer_id"))
+    return [saved.select(*_PAIR, f"{state}.*") for state in ("old", "new")]
+
+
+def _candidates(habits: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """What was known of each candidate pair, and whether it was `bought_later`.
+
+    A product's companions travel to its buyers as one list. The candidates, several for every
+    product bought, arise only in the task that holds their customer and are never shuffled.
+    """
+    known = F.col("times") > 0
+    reach = materialize(habits.where(known).groupBy("product_id").agg(F.count("*").alias("buyers")))
     best = reach.orderBy(F.desc("buyers"), "product_id").limit(k).collect()
-    shoppers = known.groupBy("customer_id").agg(F.sum("times").alias("all_times"))
-    best_ids = F.lit([row.product_id for row in best]).cast("array<bigint>")
-    popular = shoppers.select("customer_id", F.explode(best_ids), F.lit(0.0))
-    rules = materialize(companions(purchases.where(F.col("invoice_date") < origin)))
-    related = lookup(known, rules, "product_id", "inner")
-    related = related.select("customer_id", "companion", "affinity")
-    merged = (
-        stack([pairs, *(offers.toDF(*_PAIR, "affinity") for offers in (popular, related))])
+    offer_type = "array<struct<product_id: bigint, buyers: bigint, affinity: double>>"
+    popular = F.array(*(F.struct(*map(F.lit, (*row, 0.0))) for row in best)).cast(offer_type)
+    own = F.array(F.struct("product_id", "buyers", F.lit(None))).cast(offer_type)
+    related = (
+        lookup(rules, reach.toDF("companion", "buyers"), "companion")
+        .groupBy("product_id")
+        .agg(F.collect_list(F.struct("companion", "buyers", "affinity")).alias("related"))
+    )
+    products = materialize(reach.join(related, "product_id", "left"))
+    described = lookup(habits, products, "product_id").withColumn(
+        "related", F.when(known, F.col("related").cast(offer_type))
+    )
+
+    customer = Window.partitionBy("customer_id")
+    is_first = F.col("product_id") == F.col("first_product")
+    lists = (own, F.col("related"), F.when(is_first, popular))
+    offers = F.concat(*(F.coalesce(each, F.array()) for each in lists))
+    state = ("times", "days_since", "bought_later")
+    most_buyers = best[0].buyers if best else 1
+    return (
+        spread(described, "customer_id", weight=4)
+        .withColumns(
+            {
+                "all_times": F.sum("times").over(customer),
+                "first_product": F.min("product_id").over(customer),
+            }
+        )
+        .where(F.col("all_times") > 0)
+        .select("customer_id", "all_times", *state, F.inline(offers))
         .groupBy(*_PAIR)
-        .agg(*(F.max(c).alias(c) for c in ("times", "days_since", "bought_later", "affinity")))
-        .where((F.col("times") > 0) | F.col("affinity").isNotNull())
+        .agg(
+            *(F.max(F.when(F.isnull("affinity"), F.col(name))).alias(name) for name in state),
+            *(F.max(name).alias(name) for name in ("affinity", "buyers", "all_times")),
+        )
+        .where(known | F.col("affinity").isNotNull())
         .fillna({"times": 0, "bought_later": False, "affinity": 0.0})
+        .withColumn("popularity", F.col("buyers") / most_buyers)
     )
-    described = lookup(lookup(merged, reach, "product_id"), shoppers, "customer_id")
-    most_buyers = best[0].buyers if best else 1
-    return described.withColumn("popularity", F.col("buyers") / most_buyers)
 
 
 def recommend(
@@ -87,11 +153,14 @@ def recommend(
     earlier = purchases.where(
         all_present(_PAIR) & (F.col("quantity") > 0) & (F.col("invoice_date") < cutoff)
     )
-    rehearsal, present = in_parallel(
-        purchases.sparkSession,
-        lambda origin: _candidates(earlier, origin, k),
-        [shift_month(cutoff, -months), cutoff],
+    spark, origin = purchases.sparkSession, shift_month(cutoff, -months)
+    habits, rules = together(
+        spark,
+        lambda: _habits(earlier, origin, cutoff),
+        lambda: materialize(companions(earlier, subset=F.col("invoice_date") < origin)),
     )
+    states = zip(habits, [rules.where("of_subset"), rules.where("NOT of_subset")])
+    rehearsal, present = in_parallel(spark, lambda state: _candidates(*state, k), states)
     own, related = ((F.col(name) > 0).cast("int") for name in ("times", "affinity"))
     features = [
         own,

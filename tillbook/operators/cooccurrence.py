@@ -10,31 +10,39 @@ Items in too few baskets are dropped before pairing, and a large basket that doe
 tiles of bounded size that spread over all tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import stack, top_per_group
+from tillbook.operators.shares import spread
 from tillbook.sources.scratch import materialize
 
 
-def frequent_pairs(contents: DataFrame, min_count: int, block: int = 128) -> DataFrame:
+def frequent_pairs(
+    contents: DataFrame, min_count: int, block: int = 128, marks: Sequence[str] = ()
+) -> DataFrame:
     """The pairs `a < b` that are `together` in at least `min_count` baskets.
 
     `contents` holds distinct, non-null `basket` and `item` and is read several times. Baskets of
-    more than `block` items count as large.
+    more than `block` items count as large. `marks` are further, boolean columns. Each comes back as
+    the number of baskets in which both items bear it, so one pairing counts subsets too.
     """
     large = materialize(_sizes(contents).where(F.col("size") > block))
     in_large = materialize(lookup(contents, large, "basket", "inner"))
     aside = materialize(
         top_per_group(in_large, ["item"], [F.desc("size"), "basket"], min_count - 1)
         .groupBy("item")
-        .agg(F.collect_list("basket").alias("aside"))
+        .agg(
+            F.collect_list("basket").alias("aside"),
+            *(F.collect_list(F.when(F.col(mark), F.col("basket"))).alias(mark) for mark in marks),
+        )
     )
     is_aside = F.coalesce(F.array_contains("aside", F.col("basket")), F.lit(False))
-    remaining = materialize(
-        lookup(in_large, aside, "item").where(~is_aside).select("basket", "item")
-    )
+    kept = lookup(in_large, aside.drop(*marks), "item").where(~is_aside)
+    remaining = materialize(kept.select("basket", "item", *marks))
     proposers = stack(
         [
             lookup(contents, large, "basket", "left_anti"),
@@ -53,58 +61,84 @@ def frequent_pairs(contents: DataFrame, min_count: int, block: int = 128) -> Dat
     spare_a, spare_b = F.col("spare_a"), F.col("spare_b")
     uncounted = F.when(F.least(spare_a, spare_b) > 0, spare_a + spare_b).otherwise(0)
     proposed = (
-        _tile_pairs(lookup(proposers, frequent_items, "item", "inner"), block)
+        _tile_pairs(lookup(proposers, frequent_items, "item", "inner"), block, marks)
         .groupBy("a", "b")
-        .agg(F.count("*").alias("together"), F.max(uncounted).alias("uncounted"))
+        .agg(
+            F.count("*").alias("together"),
+            *(F.count_if(F.col(f"{mark}_a") & F.col(f"{mark}_b")).alias(mark) for mark in marks),
+            F.max(uncounted).alias("uncounted"),
+        )
         .where(F.col("together") + F.col("uncounted") >= min_count)
     )
-    return _add_set_aside(proposed, aside, remaining, min_count)
+    return _add_set_aside(proposed, aside, remaining, min_count, marks)
 
 
 def _sizes(contents: DataFrame) -> DataFrame:
     return contents.groupBy("basket").agg(F.count("*").alias("size"))
 
 
-def _tile_pairs(contents: DataFrame, block: int) -> DataFrame:
+def _tile_pairs(contents: DataFrame, block: int, marks: Sequence[str]) -> DataFrame:
     """Hash a basket's items into blocks; a tile pairs two blocks, or one block with itself."""
     blocks = F.coalesce(F.ceil(F.col("size") / block), F.lit(1))
     own, other = F.col("own"), F.col("other")
+    tile = ["basket", "i", "j"]
     members = (
         contents.withColumn("own", F.pmod(F.xxhash64("item"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("basket", F.least(own, other), F.greatest(own, other), own, "item", "spare")
+        .withColumns({"i": F.least(own, other), "j": F.greatest(own, other)})
+        .select(*tile, "item", own, "spare", *marks)
+    )
+    members = spread(members, *tile, weight=4)
+    left, right = (
+        members.toDF(*tile, side, *(f"{name}_{side}" for name in ("block", "spare", *marks)))
+        for side in "ab"
     )
-    tile = ["basket", "i", "j"]
-    left, right = (members.toDF(*tile, f"block_{side}", side, f"spare_{side}") for side in "ab")
     across = (F.col("i") == F.col("j")) | (F.col("block_a") != F.col("block_b"))
     return left.join(right.hint("merge"), tile).where((F.col("a") < F.col("b")) & across)
 
 
 def _add_set_aside(
-    proposed: DataFrame, aside: DataFrame, remaining: DataFrame, min_count: int
+    proposed: DataFrame,
+    aside: DataFrame,
+    remaining: DataFrame,
+    min_count: int,
+    marks: Sequence[str],
 ) -> DataFrame:
     """Count the baskets that both items set aside, and those that one did and the other kept."""
     for side in ("a", "b"):
-        proposed = lookup(proposed, aside.toDF(side, f"aside_{side}"), side)
+        lists = (f"{name}_{side}" for name in ("aside", *marks))
+        proposed = lookup(proposed, aside.toDF(side, *lists), side)
 
     def maybe_kept_by(other: str, baskets: str) -> Column:
         # An item with room left to set baskets aside has no large basket remaining.
         full = F.array_size(other) == min_count - 1
         return F.coalesce(F.when(full, F.array_except(baskets, other)), F.array())
 
+    def in_both(name: str) -> Column:
+        return F.zeroifnull(F.array_size(F.array_intersect(f"{name}_a", f"{name}_b")))
+
+    def marked_aside(mark: str) -> Column:
+        by_a, by_b = (F.array_contains(f"{mark}_{side}", F.col("basket")) for side in "ab")
+        return (by_a | by_b).alias(f"{mark}_aside")
+
+    def marked_total(mark: str) -> Column:
+        found = F.col(f"{mark}_aside") & F.col(f"{mark}_kept")
+        return (F.max(mark) + F.count_if(found)).alias(mark)
+
     together = F.col("together")
-    in_both = F.zeroifnull(F.array_size(F.array_intersect("aside_a", "aside_b")))
     unknown = F.concat(maybe_kept_by("aside_a", "aside_b"), maybe_kept_by("aside_b", "aside_a"))
     keeper = F.when(F.array_contains("aside_a", F.col("basket")), F.col("b")).otherwise(F.col("a"))
     probes = (
-        proposed.withColumns({"together": together + in_both, "unknown": unknown})
+        proposed.withColumns({"together": together + in_both("aside"), "unknown": unknown})
+        .withColumns({mark: F.col(mark) + in_both(mark) for mark in marks})
         .where(together + F.array_size("unknown") >= min_count)
         .withColumn("basket", F.explode_outer("unknown"))
-        .select("a", "b", together, "basket", keeper.alias("item"))
+        .select("a", "b", together, *marks, "basket", keeper.alias("item"), *map(marked_aside, marks))
     )
+    kept = remaining.toDF("basket", "item", *(f"{mark}_kept" for mark in marks))
     return (
-        lookup(probes, remaining.withColumn("found", F.lit(True)), ["basket", "item"])
+        lookup(probes, kept.withColumn("found", F.lit(True)), ["basket", "item"])
         .groupBy("a", "b")
-        .agg((F.max(together) + F.count("found")).alias("together"))
+        .agg((F.max(together) + F.count("found")).alias("together"), *map(marked_total, marks))
         .where(together >= min_count)
     )

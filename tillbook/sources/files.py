@@ -1,8 +1,10 @@
 """Small file operations on any file system that Spark can reach."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import ExitStack
+from urllib.parse import unquote
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +65,14 @@ def fingerprint(spark: SparkSession, path: str) -> list[int]:
     return [content.getLength(), content.getFileCount(), changed_at]
 
 
+def estimated_size(spark: SparkSession, uris: Sequence[str], asked: int = 100) -> float:
+    """The bytes in some files. Of very many, `asked` are looked at and stand for the rest."""
+    chosen = sorted(uris, key=lambda uri: crc32(uri.encode()))[:asked]
+    located = (_locate(spark, unquote(uri)) for uri in chosen)
+    sizes = [system.getFileStatus(location).getLen() for system, location in located]
+    return sum(sizes) * len(uris) / max(len(sizes), 1)
+
+
 def reveal(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its public name, which must still be free."""
     system, location = _locate(spark, path)
