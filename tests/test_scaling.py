@@ -68,3 +68,10 @@ def test_recommending_pairs_baskets_once_and_shuffles_no_candidates(spark):
         final = plan_of(recommendations.recommend(made_up_purchases(spark, 400)))
     assert sum(("a", "b") in shuffle_keys(plan) for plan in plans) == 1
     assert [keys for keys in shuffle_keys(final) if "customer_id" in keys] == [("customer_id",)]
+
+
+def test_the_cube_saves_its_sales_without_regrouping_them(spark, awkward_dir):
+    with recorded_plans() as plans:
+        QUERIES["analytics.revenue_cube"](spark, awkward_dir)
+    (saved,) = plans
+    assert not any("category" in keys for keys in shuffle_keys(saved))

@@ -9,6 +9,7 @@ from tillbook.functions.dates import month_of
 from tillbook.functions.money import list_value, money_total, ratio
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import stack
+from tillbook.operators.shares import spread
 from tillbook.sources.scratch import materialize
 
 # The category that the year-over-year report follows unless told otherwise.
@@ -155,17 +156,22 @@ def revenue_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     """
     categorised = lookup(sales, products.select("product_id", "category"), "product_id")
     sums = [F.sum(name).alias(name) for name in ("revenue", "quantity")]
-    baskets = (
-        categorised.withColumnRenamed("line_total", "revenue")
-        .groupBy("invoice_id", "customer_id", F.year("invoice_date").alias("year"), "category")
-        .agg(*sums)
+    narrow = categorised.select(
+        *("invoice_id", "customer_id", F.year("invoice_date").alias("year"), "category"),
+        *("quantity", F.col("line_total").alias("revenue")),
     )
-    cells = materialize(lookup(baskets, customers, "customer_id"))
-
+    types = customers.select("customer_id", "customer_type")
+    cells = materialize(lookup(narrow, types, "customer_id"))
+
+    # An invoice has one sale per product at most. A customer may have any number, so theirs are
+    # thinned out before they meet.
+    memberships = {
+        "invoice_id": cells.select(*_CUBE_AXES, "invoice_id"),
+        "customer_id": cells.select(*_CUBE_AXES, "customer_id").distinct(),
+    }
     parts = [_into_subtotals(cells.groupBy(*_CUBE_AXES).agg(*sums))]
-    for member in ("invoice_id", "customer_id"):
-        memberships = cells.select(*_CUBE_AXES, member).distinct().repartition(member)
-        parts.append(_into_subtotals(memberships).distinct())
+    for member, rows in memberships.items():
+        parts.append(_into_subtotals(spread(rows, member, weight=2).distinct()).distinct())
     return (
         stack(parts)
         .groupBy("subtotal_mask", *_CUBE_AXES)
