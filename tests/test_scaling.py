@@ -7,12 +7,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, assert_same
+from tests.compare import assert_matches_sql, assert_rows, assert_same, sql_of
 from tests.plans import plan_of, recorded_plans, shuffle_keys
 from tillbook.discovery import find_queries
 from tillbook.models import recommendations
 from tillbook.operators import shares
 from tillbook.operators.cooccurrence import frequent_pairs
+from tillbook.plans import analyst_batch
+from tillbook.retail import LINE_KEY
 
 QUERIES = find_queries()
 
@@ -75,3 +77,15 @@ def test_the_cube_saves_its_sales_without_regrouping_them(spark, awkward_dir):
         QUERIES["analytics.revenue_cube"](spark, awkward_dir)
     (saved,) = plans
     assert not any("category" in keys for keys in shuffle_keys(saved))
+
+
+@pytest.mark.parametrize("bulk_rows, keys", [(10**6, ("invoice_id",)), (1, LINE_KEY)])
+def test_the_batch_shuffles_each_fact_once(spark, awkward_dir, monkeypatch, bulk_rows, keys):
+    monkeypatch.setattr(analyst_batch, "BULK_INVOICE_ROWS", bulk_rows)
+    monkeypatch.setattr(analyst_batch, "share_count", lambda rows: 3)
+    query = QUERIES["plans.clean_analyse_export"]
+    with recorded_plans() as plans:
+        totals = query(spark, awkward_dir)
+    shuffles = [each for plan in plans for each in shuffle_keys(plan)]
+    assert [each for each in shuffles if each[0] == "invoice_id"] == [keys, keys]
+    assert_matches_sql(totals, sql_of(query), awkward_dir)

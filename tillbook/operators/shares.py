@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame
 
 from tillbook.sources import files
+from tillbook.sources.scratch import is_bucketed
 
 # The stored bytes that one task takes on. In Parquet that is nearly a million fact rows.
 SHARE_BYTES = 5_000_000
@@ -33,7 +34,9 @@ def share_count(rows: DataFrame, weight: float = 1) -> int | None:
 
 
 def spread(rows: DataFrame, *keys: str, weight: float = 1) -> DataFrame:
-    """Bring equal keys together in shares of bounded size."""
+    """Bring equal keys together in shares of bounded size. A bucketed copy has them already."""
+    if is_bucketed(rows, keys):
+        return rows
     shares = share_count(rows, weight)
     return rows.repartition(shares, *keys) if shares else rows.repartition(*keys)
 

@@ -12,20 +12,24 @@ from tillbook.cleaning.sales import match_sales
 from tillbook.cleaning.tables import deduplicate, flag_anomalies, roll_up
 from tillbook.deliveries.extract import read_delivery
 from tillbook.functions.csv_fields import ISO_DATE
-from tillbook.functions.nulls import sum_or_zero
-from tillbook.operators.rows import stack_labelled
+from tillbook.functions.nulls import all_present, sum_or_zero
+from tillbook.operators.rows import stack, stack_labelled
+from tillbook.operators.shares import share_count
 from tillbook.plans.stages import log_report, report_prices
 from tillbook.quality.duplicates import duplicate_summary
 from tillbook.quality.profile import null_counts, row_counts
 from tillbook.quality.references import act_on_orphans, check_references
-from tillbook.retail import TABLE_NAMES, RetailTables
+from tillbook.retail import LINE_KEY, TABLE_NAMES, RetailTables
 from tillbook.session import in_parallel, together
 from tillbook.sources.csv_export import export_csv
-from tillbook.sources.scratch import materialize, temporary_copies
+from tillbook.sources.scratch import materialize, materialize_in_buckets, temporary_copies
 from tillbook.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+# An invoice with more rows than this is split among tasks.
+BULK_INVOICE_ROWS = 500_000
+
 # An analysis gets the clean tables and the sales, which are matched once for all of them.
 Analysis = Callable[[RetailTables, DataFrame], DataFrame]
 
@@ -98,11 +102,13 @@ def run_analyst_batch(
     an analysis that fails is reported without stopping the others.
     """
     raw = read_delivery(spark, sources, date_format) if isinstance(sources, str) else sources
-    clean, checks = _clean_and_check(spark, raw)
+    rolled_up = roll_up(_with_facts_in_buckets(spark, raw))
+    unique = deduplicate(rolled_up)
+    clean, checks = _flag_and_check(spark, raw, rolled_up, unique)
     export, sales = together(
         spark,
         lambda: export_csv(spark, clean.named(), f"{export_dir}/tables"),
-        lambda: materialize(match_sales(clean.purchases, clean.invoices)),
+        lambda: materialize(match_sales(unique.purchases, unique.invoices)),
     )
 
     reports = TableStore(spark, f"{export_dir}/reports")
@@ -126,16 +132,33 @@ def run_analyst_batch(
     return result
 
 
-def _clean_and_check(
-    spark: SparkSession, raw: RetailTables
+def _with_facts_in_buckets(spark: SparkSession, raw: RetailTables) -> RetailTables:
+    """Save both facts in the same buckets, so that no step by line has to shuffle them again.
+
+    Invoices stay whole unless one is too large: their rows are much alike and compress well.
+    """
+    facts = [raw.purchases, raw.invoices]
+    ids = stack(fact.select("invoice_id") for fact in facts)
+    bulk = ids.dropna().groupBy("invoice_id").count().where(F.col("count") > BULK_INVOICE_ROWS)
+    keys, buckets = ["invoice_id"] if bulk.isEmpty() else LINE_KEY, share_count(ids) or 1
+
+    def save(fact: DataFrame) -> DataFrame:
+        # The roll-up leaves out rows without a line, which would all fall into a few buckets.
+        return materialize_in_buckets(fact.where(all_present(LINE_KEY)), keys, buckets)
+
+    purchases, invoices = in_parallel(spark, save, facts)
+    return raw._replace(purchases=purchases, invoices=invoices)
+
+
+def _flag_and_check(
+    spark: SparkSession, raw: RetailTables, rolled_up: RetailTables, unique: RetailTables
 ) -> tuple[RetailTables, dict[str, DataFrame]]:
-    """The clean tables and the quality reports. Whatever several steps read is saved."""
-    rolled_up = roll_up(raw)
-    rolled_up = rolled_up._replace(purchases=materialize(rolled_up.purchases))
-    unique = deduplicate(rolled_up)
+    """The clean tables and the quality reports. What takes a shuffle to make is saved."""
+    buyers, catalogue = in_parallel(spark, materialize, [unique.customers, unique.products])
+    unique = unique._replace(customers=buyers, products=catalogue)
     clean = flag_anomalies(unique)
-    purchases, invoices = in_parallel(spark, materialize, [clean.purchases, clean.invoices])
-    clean = clean._replace(purchases=purchases, invoices=invoices)
+    invoices = materialize(clean.invoices)
+    clean = clean._replace(invoices=invoices)
 
     # Rolled-up invoices are the clean ones without their flag, and cannot repeat a key.
     others = {name: rows for name, rows in rolled_up.named().items() if name != "invoices"}

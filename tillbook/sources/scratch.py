@@ -2,10 +2,11 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillbook.sources import files
 
 _FOLDER_OF_COPY: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SCOPED_COPIES: ContextVar[list[DataFrame]] = ContextVar("scoped_copies")
+_BUCKET_KEYS: dict[str, frozenset[str]] = {}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -41,7 +43,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_dir(spark, "saved")
     rows.write.parquet(f"{folder}/rows")
-    copy = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return _tracked(spark.read.schema(rows.schema).parquet(f"{folder}/rows"), folder)
+
+
+def materialize_in_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """`materialize` so that grouping the copy by these keys, or by more, needs no shuffle."""
+    spark = rows.sparkSession
+    folder, name = scratch_dir(spark, "saved"), f"buckets_{uuid4().hex}"
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=files.qualified(spark, f"{folder}/{name}"))
+    # Columns that still carry their table's name would not be recognised as alike in a union.
+    copy = spark.table(name).toDF(*rows.columns)
+    # Only a table can declare buckets. The frame goes on knowing them without the catalog entry.
+    spark.sql(f"DROP TABLE {name}")
+    _BUCKET_KEYS[name] = frozenset(keys)
+    return _tracked(copy, folder)
+
+
+def is_bucketed(rows: DataFrame, keys: Collection[str]) -> bool:
+    """Whether the rows come only from copies that are bucketed by some of these keys."""
+    if not _BUCKET_KEYS or rows.isStreaming:
+        return False
+    layouts = {_BUCKET_KEYS.get(path.split("/")[-2]) for path in rows.inputFiles()}
+    return bool(layouts) and all(layout and layout.issubset(keys) for layout in layouts)
+
+
+def _tracked(copy: DataFrame, folder: str) -> DataFrame:
     _FOLDER_OF_COPY[copy] = folder
     _SCOPED_COPIES.get([]).append(copy)
     return copy
