@@ -1,6 +1,7 @@
 """More data makes more tasks, not larger ones, and rows are shuffled no more than they must be."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,13 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, assert_same, sql_of
-from tests.plans import plan_of, recorded_plans, shuffle_keys
+from tests.plans import assert_lines_are_spread, plan_of, recorded_plans, shuffle_keys
+from tillbook.cleaning.sales import reconcile
 from tillbook.discovery import find_queries
 from tillbook.models import recommendations
 from tillbook.operators import shares
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.plans import analyst_batch
 from tillbook.retail import LINE_KEY
+from tillbook.sources.tables import read_extract, read_loads
+from tillbook.warehouse import facts, star
 
 QUERIES = find_queries()
 
@@ -89,3 +93,17 @@ def test_the_batch_shuffles_each_fact_once(spark, awkward_dir, monkeypatch, bulk
     shuffles = [each for plan in plans for each in shuffle_keys(plan)]
     assert [each for each in shuffles if each[0] == "invoice_id"] == [keys, keys]
     assert_matches_sql(totals, sql_of(query), awkward_dir)
+
+
+def test_the_lines_of_loads_are_spread_before_they_are_rolled_up(spark, awkward_dir):
+    loads = read_loads(spark, awkward_dir)
+    versions = facts.purchase_versions(loads.purchases), facts.invoice_versions(loads.invoices)
+    for lines in (*versions, reconcile(*versions)):
+        assert_lines_are_spread([plan_of(lines)])
+
+
+def test_two_states_of_the_star_are_compared_in_shares(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(shares, "SHARE_BYTES", 500)
+    added = {name: F.lit(1) for name in ("line_total", "customer_type", "category")}
+    lines = read_extract(spark, awkward_dir).purchases.withColumns(added)
+    assert re.search("invoice_id.*REPARTITION_BY_NUM", plan_of(star.changed_lines(lines, lines)))

@@ -1,8 +1,8 @@
 """Bringing the two facts together: who bought a line and when, and what was charged for it.
 
 Rolling up each fact and joining the results would aggregate, sort and merge. Stacking them and
-aggregating once by line does the same in a single shuffle, with the copies of a hot line combined
-in the input tasks. The functions take the facts raw or clean.
+aggregating once by line does the same in a single shuffle, into tasks whose number grows with
+the facts. The functions take the facts raw or clean.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from tillbook.cleaning.tables import of_winning_booking, roll_up_purchases
 from tillbook.functions.money import TOTAL, unit_price_in_cents
 from tillbook.functions.nulls import all_present
 from tillbook.operators.rows import stack
+from tillbook.operators.shares import spread
 from tillbook.retail import BOOKED_LINE, BOOKING, LINE_KEY
 
 
@@ -23,7 +24,7 @@ def _pair(purchases: DataFrame, invoices: DataFrame, *carried: str) -> DataFrame
         F.zeroifnull("line_total").alias("line_total"),
     )
     return (
-        stack([booked, charged])
+        spread(stack([booked, charged]), *LINE_KEY)
         .groupBy(*LINE_KEY)
         .agg(
             *map(of_winning_booking, (*BOOKING, *carried)),

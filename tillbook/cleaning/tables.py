@@ -13,6 +13,7 @@ from tillbook.functions.money import TOTAL, exact, price_flag, unit_price
 from tillbook.functions.nulls import all_present, sum_or_zero
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import keep_last
+from tillbook.operators.shares import spread
 from tillbook.retail import BOOKED_LINE, LINE_KEY, RetailTables
 
 
@@ -29,7 +30,7 @@ def latest_products(products: DataFrame) -> DataFrame:
 def roll_up_purchases(purchases: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Sum the quantity of each booking of a line. Rows that lack part of that key are left out."""
     return (
-        purchases.where(all_present(BOOKED_LINE))
+        spread(purchases.where(all_present(BOOKED_LINE)), *LINE_KEY)
         .groupBy(*per, *BOOKED_LINE)
         .agg(sum_or_zero("quantity").alias("quantity"))
     )
@@ -50,7 +51,7 @@ def of_winning_booking(name: str) -> Column:
 def _winners(bookings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     keys = [*per, *LINE_KEY]
     values = (of_winning_booking(name) for name in bookings.columns if name not in keys)
-    return bookings.groupBy(keys).agg(*values)
+    return spread(bookings, *LINE_KEY).groupBy(keys).agg(*values)
 
 
 def settle_purchases(purchases: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +60,7 @@ def settle_purchases(purchases: DataFrame, per: Sequence[str] = ()) -> DataFrame
 
 
 def winning_bookings(purchases: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """`settle_purchases` without the quantity, which saves one of its two shuffles."""
+    """`settle_purchases` without the quantity, which saves one of its two aggregates."""
     complete = purchases.where(all_present(BOOKED_LINE)).select(*per, *BOOKED_LINE)
     return _winners(complete, per)
 
@@ -67,7 +68,7 @@ def winning_bookings(purchases: DataFrame, per: Sequence[str] = ()) -> DataFrame
 def roll_up_invoices(invoices: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Sum the quantity and amount of each line. Rows that lack part of its key are left out."""
     return (
-        invoices.where(all_present(LINE_KEY))
+        spread(invoices.where(all_present(LINE_KEY)), *LINE_KEY)
         .groupBy(*per, *LINE_KEY)
         .agg(
             sum_or_zero("quantity").alias("quantity"),

@@ -9,6 +9,7 @@ from tillbook.functions.dates import month_of
 from tillbook.functions.money import TOTAL, money_total
 from tillbook.functions.nulls import sum_or_zero
 from tillbook.operators.joins import lookup
+from tillbook.operators.shares import spread
 from tillbook.retail import BOOKED_LINE, BOOKING, LINE_KEY, RetailTables
 from tillbook.session import together
 from tillbook.sources.catalog import register_tables
@@ -103,6 +104,7 @@ def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
     """The `stored_lines` that were removed or changed, with their values afterwards."""
     values = F.struct(*BOOKING, "quantity", "line_total", "customer_type", "category")
     old, new = F.col("old"), F.col("new")
+    before = spread(before, *LINE_KEY)
     pairs = before.select(*LINE_KEY, values.alias("old")).join(
         after.select(*LINE_KEY, values.alias("new")), list(LINE_KEY), "left"
     )
