@@ -107,3 +107,15 @@ def test_two_states_of_the_star_are_compared_in_shares(spark, awkward_dir, monke
     added = {name: F.lit(1) for name in ("line_total", "customer_type", "category")}
     lines = read_extract(spark, awkward_dir).purchases.withColumns(added)
     assert re.search("invoice_id.*REPARTITION_BY_NUM", plan_of(star.changed_lines(lines, lines)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cleaning.fact_unified",
+    ],
+)
+def test_lines_are_spread_before_they_are_aggregated(spark, awkward_dir, name):
+    with recorded_plans() as plans:
+        plans.append(plan_of(QUERIES[name](spark, awkward_dir)))
+    assert_lines_are_spread(plans)
