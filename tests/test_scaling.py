@@ -114,6 +114,7 @@ def test_two_states_of_the_star_are_compared_in_shares(spark, awkward_dir, monke
     [
         "cleaning.fact_unified",
         "cleaning.clean_sales",
+        "drilldowns.lines_with_booking",
     ],
 )
 def test_lines_are_spread_before_they_are_aggregated(spark, awkward_dir, name):
