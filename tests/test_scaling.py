@@ -17,6 +17,8 @@ from tillbook.operators import shares
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.plans import analyst_batch
 from tillbook.retail import LINE_KEY
+from tillbook.sources.scratch import materialize
+from tillbook.sources.store import TableStore
 from tillbook.sources.tables import read_extract, read_loads
 from tillbook.warehouse import facts, star
 
@@ -109,6 +111,15 @@ def test_two_states_of_the_star_are_compared_in_shares(spark, awkward_dir, monke
     assert re.search("invoice_id.*REPARTITION_BY_NUM", plan_of(star.changed_lines(lines, lines)))
 
 
+def test_a_merge_takes_as_many_tasks_as_its_rows_need(spark, awkward_dir, tmp_path, monkeypatch):
+    batch = materialize(facts.invoice_versions(read_loads(spark, awkward_dir).invoices))
+    monkeypatch.setattr(shares, "SHARE_BYTES", 500)
+    with recorded_plans() as plans:
+        facts.merge_invoices(TableStore(spark, tmp_path), batch)
+    (written,) = plans
+    assert re.search("rangepartitioning.*REPARTITION_BY_NUM", written)
+
+
 @pytest.mark.parametrize(
     "name",
     [

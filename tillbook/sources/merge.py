@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.rows import keep_last, stack
+from tillbook.operators.shares import spread_in_order
 from tillbook.sources.store import TableStore
 
 # With n folders, each may hold n times this many rows. A trillion rows take about 1,000 folders.
@@ -50,7 +51,7 @@ def merge(
     touched = _touched_folders(folders, batch, keys[0])
     rows = stack([store.read(name, touched), batch]) if name in store else batch
     starts = _with_splits(sorted({_LOWEST_KEY, *folders}), rows, keys[0])
-    merged = combine(rows.repartitionByRange(*keys)).withColumn(_RANGE, _range_of(keys[0], starts))
+    merged = combine(spread_in_order(rows, *keys)).withColumn(_RANGE, _range_of(keys[0], starts))
     store.replace_folders(name, merged.sortWithinPartitions(_RANGE, *keys), _RANGE, touched)
 
 
