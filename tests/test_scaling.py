@@ -120,6 +120,12 @@ def test_a_merge_takes_as_many_tasks_as_its_rows_need(spark, awkward_dir, tmp_pa
     assert re.search("rangepartitioning.*REPARTITION_BY_NUM", written)
 
 
+def test_the_warehouse_tests_spread_the_lines_that_they_tally(spark, awkward_dir):
+    with recorded_plans() as plans:
+        QUERIES["warehouse.warehouse_test_report"](spark, awkward_dir, runs=1)
+    assert_lines_are_spread(plans)
+
+
 @pytest.mark.parametrize(
     "name",
     [

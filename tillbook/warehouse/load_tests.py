@@ -18,6 +18,7 @@ from tillbook.functions.money import lowest_valid_list_price
 from tillbook.functions.nulls import all_present
 from tillbook.operators.joins import lookup
 from tillbook.operators.rows import stack
+from tillbook.operators.shares import spread
 from tillbook.quality.duplicates import repeated_keys
 from tillbook.retail import CUSTOMER_TYPES, LINE_KEY
 from tillbook.session import literal_rows, together
@@ -79,7 +80,7 @@ def extend_report(
     changes = materialize(_net(changes, "test", "id", "needed", "load_at"))
     tallies = stack([changes, store.read(TALLIES)]) if TALLIES in store else changes
 
-    repeats = {"fact.line_key.unique": repeated_keys(renewed_lines, LINE_KEY)}
+    repeats = {"fact.line_key.unique": repeated_keys(spread(renewed_lines, *LINE_KEY), LINE_KEY)}
     events = [tallies]
     for table, dimension in (("customers", CUSTOMERS), ("products", PRODUCTS)):
         history, key = store.read(dimension.history), dimension.key
@@ -120,6 +121,7 @@ def _tally_changes(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
 
     def uses(versions: DataFrame, table: str) -> DataFrame:
         tests = F.lit([test for test in TESTS if test.startswith(table)])
+        versions = spread(versions, *LINE_KEY, weight=2)
         return versions.withColumn("replaced_at", replaced_at).withColumn("test", F.explode(tests))
 
     priced = invoices.withColumn("needed", lowest_valid_list_price())
@@ -137,6 +139,7 @@ def _match_changes(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     """A line is unmatched from the arrival of its first side until that of its second."""
     sides = {"booked": purchases, "charged": invoices}
     arrivals = stack(rows.select(*LINE_KEY, F.col("load_at").alias(s)) for s, rows in sides.items())
+    arrivals = spread(arrivals, *LINE_KEY)
     lines = arrivals.groupBy(*LINE_KEY).agg(*(F.min(side).alias(side) for side in sides))
     complete = F.when(all_present(sides), F.greatest(*sides))
     lines = lines.withColumn("test", F.lit(_MATCH))
