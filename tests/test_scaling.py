@@ -137,6 +137,7 @@ def test_the_warehouse_tests_spread_the_lines_that_they_tally(spark, awkward_dir
         "cleaning.clean_purchases",
         "drilldowns.monthly_activity",
         "drilldowns.purchases_of_unlisted_customers",
+        "drilldowns.wholesale_purchases",
     ],
 )
 def test_lines_are_spread_before_they_are_aggregated(spark, awkward_dir, name):
