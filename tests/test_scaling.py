@@ -140,6 +140,7 @@ def test_the_warehouse_tests_spread_the_lines_that_they_tally(spark, awkward_dir
         "drilldowns.wholesale_purchases",
         "warehouse.purchases_incremental_merge",
         "deliveries.purchases_under_source_headers",
+        "analytics.returns_matching",
     ],
 )
 def test_lines_are_spread_before_they_are_aggregated(spark, awkward_dir, name):
