@@ -16,7 +16,7 @@ from tillbook.models import recommendations
 from tillbook.operators import shares
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.plans import analyst_batch
-from tillbook.retail import LINE_KEY
+from tillbook.retail import BOOKING, LINE_KEY
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import read_extract, read_loads
@@ -147,3 +147,14 @@ def test_lines_are_spread_before_they_are_aggregated(spark, awkward_dir, name):
     with recorded_plans() as plans:
         plans.append(plan_of(QUERIES[name](spark, awkward_dir)))
     assert_lines_are_spread(plans)
+
+
+def test_the_lines_of_invoices_are_summed_without_sorting_them(spark, awkward_dir):
+    with recorded_plans() as plans:
+        scores = QUERIES["models.invoice_anomaly_scores"](spark, awkward_dir)
+    (described,) = (plan for plan in plans if ("invoice_id",) in shuffle_keys(plan))
+    assert "Sort [invoice_id" not in described
+
+    lines = QUERIES["cleaning.fact_unified"](spark, awkward_dir)
+    latest = F.max(F.struct(*BOOKING))["customer_id"].alias("customer_id")
+    assert_same(scores.select("invoice_id", "customer_id"), lines.groupBy("invoice_id").agg(latest))

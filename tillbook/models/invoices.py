@@ -8,11 +8,11 @@ The model is a few hundred counts, absurd values cannot distort it, and it can s
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.tables import with_list_price
+from tillbook.cleaning.tables import of_winning_booking, with_list_price
 from tillbook.functions.money import list_value, money_total, price_flag, ratio
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import running_totals
-from tillbook.retail import BOOKING, CUSTOMER_TYPES
+from tillbook.retail import CUSTOMER_TYPES
 from tillbook.sources.scratch import materialize
 
 
@@ -35,13 +35,14 @@ def _traits() -> dict[str, Column]:
 
 
 def _describe(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per invoice. All aggregates have a fixed width, so no task has to sort its lines."""
     charged = F.col("line_total").isNotNull()
     listed = F.when(F.col("list_price") > 0, list_value("list_price"))
     invoices = (
         with_list_price(lines.withColumnRenamed("invoice_quantity", "quantity"), products)
         .groupBy("invoice_id")
         .agg(
-            F.max(F.struct(*BOOKING))["customer_id"].alias("customer_id"),
+            of_winning_booking("customer_id"),
             F.count("*").alias("line_count"),
             F.sum(F.coalesce("quantity", "purchase_quantity")).alias("units"),
             money_total("line_total").alias("amount"),
