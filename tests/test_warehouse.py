@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests import shop
 from tests.compare import assert_matches_sql, assert_rows, assert_same, sql_of
 from tests.datasets import loads_between, numbered, write_tables
 from tests.faults import crash_at_commit
+from tests.plans import recorded_plans
 from tillbook.retail import RetailTables
 from tillbook.sources import merge
 from tillbook.sources.catalog import trial_database
@@ -208,3 +210,57 @@ def test_a_days_load_neither_reads_old_facts_nor_rewrites_old_months(spark, tmp_
     (rewritten,) = set(after.tables[star.FACT].paths) - set(before.tables[star.FACT].paths)
     assert rewritten.endswith("2016-03-01")
     assert_matches_sql(after.read("test_report"), sql_of(queries.warehouse_test_report), folder)
+
+
+def test_a_rerun_delivery_is_compared_once_and_rewrites_no_month(spark, tmp_path):
+    # Made-up odd records: missing keys, missing amounts, and one record twice.
+    added = {
+        "purchases.csv": ",2015-01-10,1,12,1\n109,,1,12,1\n" + "110,2015-01-10,9,12,\n" * 2,
+        "invoice_items.csv": "109,,1,1.00\n109,12,,\n",
+    }
+    delivery = shop.deliver(tmp_path / "in", added), tmp_path / "warehouse", trial_database()
+    first = build.load_delivery(spark, *delivery, datetime(2016, 1, 1))
+    with recorded_plans() as plans:
+        second = build.load_delivery(spark, *delivery, datetime(2016, 1, 2))
+    (compared,) = (plan for plan in plans if "windowspecdefinition(invoice_id" in plan)
+    # For each fact: its new versions, its stored lines, and the keys of both facts that pick those.
+    assert compared.count("FileScan") == 8
+    assert second.tables[star.FACT].paths == first.tables[star.FACT].paths
+    assert_same(second.read("test_tallies"), first.read("test_tallies"))
+    for name in ("purchases", "invoices"):
+        assert_rows(second.read(name).select("load_at").distinct(), [(datetime(2016, 1, 2),)])
+
+
+def test_resent_reverted_and_incomplete_lines_end_as_in_one_build(spark, tmp_path):
+    times, day = [datetime(2016, 1, n) for n in (1, 2, 3, 4)], date(2016, 1, 1)
+    folder = write_tables(
+        tmp_path / "data",
+        customer_loads=numbered([(times[0], 1, "private"), (times[1], None, None)]),
+        product_loads=numbered([(times[0], 7, "Mug", "Cups", Decimal(2))]),
+        # Invoice 10 changes and changes back; 13, 14 and 15 change only date, quantity or amount.
+        purchase_loads=[
+            *((10, day, buyer, 7, 1, time) for buyer, time in zip((1, 1, 7, 1), times)),
+            *[(11, day, 1, 1, None, times[3])] * 2,
+            (12, day, None, 7, 1, times[0]),
+            (None, day, 1, 7, 1, times[2]),
+            *((invoice, day, 1, 7, 1, times[0]) for invoice in (13, 14)),
+            (13, date(2015, 12, 1), 1, 7, 1, times[2]),
+            (14, day, 1, 7, 5, times[2]),
+        ],
+        invoice_item_loads=[
+            *((10, 7, units, Decimal(4), time) for units, time in zip((2, 2, 1, 2), times)),
+            (11, 1, None, None, times[1]),
+            (12, 7, 0, Decimal(1), times[0]),
+            *[(12, 7, 1, Decimal(1), times[2])] * 2,
+            (12, None, 1, Decimal(1), times[3]),
+            (15, 7, 1, Decimal(1), times[1]),
+            (15, 7, 1, Decimal(3), times[2]),
+        ],
+    )
+    loads = read_loads(spark, folder)
+    whole = build.apply_loads(spark, loads, tmp_path / "whole", trial_database())
+    for offered in (RetailTables(*(table.where("day(load_at) < 3") for table in loads)), loads):
+        stepwise = build.apply_loads(spark, offered, tmp_path / "stepwise", trial_database())
+    assert_matches_sql(whole.read("test_report"), sql_of(queries.warehouse_test_report), folder)
+    for name in whole.tables:
+        assert_same(stepwise.read(name), whole.read(name))

Compare a delivery with the stored lines only once

Symptom: delivery_warehouse_load read each load's lines again for every later step, and unified, rewrote and tallied lines that had only been resent.
Evidence: The data tests joined the stored facts to the batch twice; in one load of 0.33 million lines that step read 1.6 million rows and was the costliest. Five more steps rescanned the keys of both facts.
Fix: One pass over both facts finds the versions that alter a line, and both the star and the test tallies work from that result. Every record is still kept in the raw layer and merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2555 -> 2056 s, shuffle 5.07 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 4.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7912 -> 6339 s, shuffle 32.84 -> 23.51 GB, spill 1.05 -> 0.87 GB, read 28.80 -> 23.59 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2391 -> 2055 s, shuffle 5.07 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 4.07 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,6 +4,7 @@ from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.cleaning.sales import reconcile
 from tillbook.deliveries.extract import read_delivery
@@ -106,33 +107,56 @@ def _publish(store: TableStore, database: str) -> TableStore:
 def _apply(
     store: TableStore, customers: Loads, products: Loads, purchases: Loads, invoices: Loads
 ) -> None:
+    times = sorted({*customers.times, *products.times, *purchases.times, *invoices.times})
+    reported = load_tests.reported_up_to(store)
+    is_late = reported and times and times[0] <= reported
     versions = _saved_versions(purchases.rows, invoices.rows)
-    timelines = [
-        stack([batch, matching(store, name, _keys(versions), LINE_KEY)]) if name in store else batch
-        for name, batch in zip((PURCHASES, INVOICES), versions)
-    ]
+    if reported and not is_late:
+        news = materialize(_news(store, versions, since=reported))
+        altered = _keys([news])
+    else:
+        news, altered = load_tests.differing_versions(*versions), _keys(versions)
+
+    def renew_lines() -> DataFrame:
+        lines = _merge_lines(store, versions, altered)
+        # A load removes no line, so the merged lines name all that it touched, each just once.
+        touched = _keys([lines])
+        return _touched_in(_replace_lines(store, touched, lines), touched)
+
     known_days = [store.read(star.CALENDAR)] if star.CALENDAR in store else []
     renewed, *_ = together(
         store.spark,
-        lambda: _merge_lines(store, versions),
+        renew_lines,
         lambda: extend_history(store, CUSTOMERS, customers),
         lambda: extend_history(store, PRODUCTS, products),
         lambda: store.replace(star.CALENDAR, star.calendar(stack([purchases.rows, *known_days]))),
     )
-    times = sorted({*customers.times, *products.times, *purchases.times, *invoices.times})
-    reported = load_tests.reported_up_to(store)
-    if reported and times and times[0] <= reported:
+    if is_late:
         _report_anew(store)
     else:
-        load_tests.extend_report(store, times, *timelines, renewed)
+        load_tests.extend_report(store, times, news, renewed)
+
+
+def _news(store: TableStore, versions: list[DataFrame], since: datetime) -> DataFrame:
+    """Of versions that are later than `since` and all stored ones, those that alter their line.
+
+    A line that is merely sent again changes neither the unified fact nor any test.
+    """
+    timelines = (
+        stack([batch, matching(store, name, _keys(versions), LINE_KEY)])
+        for name, batch in zip((PURCHASES, INVOICES), versions)
+    )
+    differing = load_tests.differing_versions(*timelines, load_tests.LINE_VALUES)
+    return differing.where(F.col("load_at") > wall_clock(since))
 
 
 def _report_anew(store: TableStore) -> None:
     loads = [raw_layer.loads_in_force(store, name) for name in LOAD_TABLES]
     times = sorted({time for source in loads for time in source.times})
     versions = _saved_versions(*(source.rows for source in loads[-2:]))
+    news = load_tests.differing_versions(*versions)
     load_tests.forget_report(store)
-    load_tests.extend_report(store, times, *versions, store.read(star.FACT))
+    load_tests.extend_report(store, times, news, store.read(star.FACT))
 
 
 def _saved_versions(purchases: DataFrame, invoices: DataFrame) -> list[DataFrame]:
@@ -149,31 +173,37 @@ def _restore_lines(store: TableStore, times: Collection[datetime]) -> None:
     recorded = [store.read(name) for name in FACT_LOAD_TABLES]
     lines = materialize(_keys([rows.where(loaded_at(times)) for rows in recorded]).distinct())
     theirs = (rows.join(lines, list(LINE_KEY), "left_semi") for rows in recorded)
-    _merge_lines(store, _saved_versions(*theirs))
-
+    versions = _saved_versions(*theirs)
+    touched = _keys(versions)
+    _replace_lines(store, touched, _merge_lines(store, versions, touched))
 
-def _merge_lines(store: TableStore, versions: list[DataFrame]) -> DataFrame:
-    """Merge both facts, renew their lines in the unified one, and return those as stored there.
 
-    Only the months that the lines enter or leave are rewritten. Each is sorted by line, so looking
-    for a load's invoices skips the row groups of all others.
-    """
-    withdrawn, touched = logged(store, raw_layer.WITHDRAWN), _keys(versions)
+def _merge_lines(store: TableStore, versions: list[DataFrame], touched: DataFrame) -> DataFrame:
+    """Merge the versions into both facts; return the touched lines as they now stand, unified."""
+    withdrawn = logged(store, raw_layer.WITHDRAWN)
     together(
         store.spark,
         lambda: facts.merge_purchases(store, versions[0], without=withdrawn),
         lambda: facts.merge_invoices(store, versions[1], without=withdrawn),
     )
     sides = (matching(store, name, touched, LINE_KEY) for name in (PURCHASES, INVOICES))
-    lines = materialize(reconcile(*sides).withColumn("sale_month", month_of("invoice_date")))
+    return materialize(reconcile(*sides).withColumn("sale_month", month_of("invoice_date")))
 
-    def touched_in(fact: DataFrame) -> DataFrame:
-        return within_range(fact, touched, "invoice_id").join(touched, list(LINE_KEY), "left_semi")
 
-    moves = stack([lines, touched_in(store.read(star.FACT))]) if star.FACT in store else lines
-    months = [month for (month,) in moves.select("sale_month").distinct().collect()]
+def _replace_lines(store: TableStore, touched: DataFrame, lines: DataFrame) -> DataFrame:
+    """Put `lines` in the place of the touched ones in the unified fact; return the months written.
+
+    Only the months that the lines enter or leave are rewritten. Each is sorted by line, so looking
+    for a load's invoices skips the row groups of all others.
+    """
+    left = [_touched_in(store.read(star.FACT), touched)] if star.FACT in store else []
+    months = [month for (month,) in stack([lines, *left]).select("sale_month").distinct().collect()]
     if star.FACT in store:
         others = store.read_partitions(star.FACT, months).join(touched, list(LINE_KEY), "left_anti")
         lines = stack([lines, others])
     store.replace_partitions(star.FACT, lines, "sale_month", months, order=LINE_KEY)
-    return touched_in(store.read_partitions(star.FACT, months))
+    return store.read_partitions(star.FACT, months)
+
+
+def _touched_in(fact: DataFrame, touched: DataFrame) -> DataFrame:
+    return within_range(fact, touched, "invoice_id").join(touched, list(LINE_KEY), "left_semi")

@@ -9,6 +9,8 @@ dimension histories. That gives changes in the number of violations, which add u
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,7 +47,11 @@ TESTS = (
     "invoices.price.custom",
     "fact.match_status.custom",
 )
-_PRICE, _MATCH = TESTS[-2:]
+_BUYER, _BOOKED_PRODUCT, _CHARGED_PRODUCT, _PRICE, _MATCH = TESTS[-5:]
+
+# What the tests look at in a line, and all that the unified fact holds of it.
+TESTED_VALUES = ("customer_id", "quantity", "line_total")
+LINE_VALUES = (*TESTED_VALUES, "invoice_date", "purchase_quantity")
 
 
 def reported_up_to(store: TableStore) -> datetime | None:
@@ -60,23 +66,44 @@ def forget_report(store: TableStore) -> None:
         store.tables.pop(name, None)
 
 
+def differing_versions(
+    purchases: DataFrame, invoices: DataFrame, values: Sequence[str] = TESTED_VALUES
+) -> DataFrame:
+    """The versions of both facts that alter one of these values, beside the line's `old_` ones.
+
+    A version is a booking or a charge, and has all the values of its own side and none of the
+    other. It `is_first` if its side had said nothing about the line before.
+    """
+    earlier = (
+        Window.partitionBy(*LINE_KEY).orderBy("load_at").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    differs = reduce(or_, (F.col(name) != F.col(f"old_{name}") for name in values))
+    old = F.when(F.col("is_booking"), F.col("old_customer_id")).otherwise(F.col("old_quantity"))
+    versions = stack([purchases.withColumnRenamed("quantity", "purchase_quantity"), invoices])
+    return (
+        spread(versions.select(*LINE_KEY, "load_at", *values), *LINE_KEY, weight=4)
+        .withColumns({f"old_{n}": F.last(n, ignorenulls=True).over(earlier) for n in values})
+        .withColumn("is_booking", all_present(["customer_id"]))
+        .withColumn("is_first", old.isNull())
+        .where(F.col("is_first") | differs)
+    )
+
+
 def extend_report(
-    store: TableStore,
-    times: Sequence[datetime],
-    purchases: DataFrame,
-    invoices: DataFrame,
-    renewed_lines: DataFrame,
+    store: TableStore, times: Sequence[datetime], versions: DataFrame, renewed_lines: DataFrame
 ) -> None:
     """Add the report of the loads at `times`, which are sorted and later than all reported ones.
 
-    `purchases` and `invoices` hold what each of these loads says about a line, together with the
-    line as it was stored before. The dimensions must be up to date. Keys can repeat only through a
-    fault in what a run writes, so they are tested once per run, on the current dimensions and on
-    the `renewed_lines` as read back from the fact.
+    `versions` are the `differing_versions` that these loads brought. The dimensions must be up to
+    date. Keys can repeat only through a fault in what a run writes, so they are tested once per
+    run, on the current dimensions and on the `renewed_lines` as read back from the fact.
     """
-    changes = stack([_tally_changes(purchases, invoices), _match_changes(purchases, invoices)])
-    if since := reported_up_to(store):
-        changes = changes.where(F.col("load_at") > wall_clock(since))
+    since = reported_up_to(store)
+    changes = (
+        versions.select("load_at", F.inline(F.array(*_tally_changes(), *_match_changes())))
+        .where(F.col("rows").isNotNull())
+        .withColumn("needed", F.when(F.col("test") == _PRICE, lowest_valid_list_price()))
+    )
     changes = materialize(_net(changes, "test", "id", "needed", "load_at"))
     tallies = stack([changes, store.read(TALLIES)]) if TALLIES in store else changes
 
@@ -116,34 +143,33 @@ def _during(frame: DataFrame, start: Column, end: Column, rows: Column, *kept: s
     return frame.select(*kept, F.inline(events))
 
 
-def _tally_changes(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
-    replaced_at = F.lead("load_at").over(Window.partitionBy(*LINE_KEY).orderBy("load_at"))
+def _change(test: Column, key: Column, rows: Column, prefix: str = "") -> Column:
+    """A change of one tally by `rows`, none if that is null, with the new or `old_` charge."""
+    charge = (F.col(f"{prefix}{name}").alias(name) for name in ("quantity", "line_total"))
+    return F.struct(test.alias("test"), key.alias("id"), *charge, rows.alias("rows"))
 
-    def uses(versions: DataFrame, table: str) -> DataFrame:
-        tests = F.lit([test for test in TESTS if test.startswith(table)])
-        versions = spread(versions, *LINE_KEY, weight=2)
-        return versions.withColumn("replaced_at", replaced_at).withColumn("test", F.explode(tests))
 
-    priced = invoices.withColumn("needed", lowest_valid_list_price())
-    about_customer = F.col("test").contains("customer_id")
-    used = stack([uses(purchases, "purchases"), uses(priced, "invoices")]).withColumns(
-        {
-            "id": F.when(about_customer, F.col("customer_id")).otherwise(F.col("product_id")),
-            "needed": F.when(F.col("test") == _PRICE, F.col("needed")),
-        }
+def _tally_changes() -> list[Column]:
+    """A version's customer or charge takes the place of the old one. A line keeps its product."""
+    is_booking, is_first, product = map(F.col, ("is_booking", "is_first", "product_id"))
+    product_test = F.when(is_booking, _BOOKED_PRODUCT).otherwise(_CHARGED_PRODUCT)
+    value_test = F.when(is_booking, _BUYER).otherwise(_PRICE)
+    new_id, old_id = (
+        F.when(is_booking, F.col(name)).otherwise(product)
+        for name in ("customer_id", "old_customer_id")
     )
-    return _during(used, F.col("load_at"), F.col("replaced_at"), F.lit(1), "test", "id", "needed")
+    return [
+        _change(product_test, product, F.when(is_first, 1)),
+        _change(value_test, new_id, F.lit(1)),
+        _change(value_test, old_id, F.when(~is_first, -1), prefix="old_"),
+    ]
 
 
-def _match_changes(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
+def _match_changes() -> list[Column]:
     """A line is unmatched from the arrival of its first side until that of its second."""
-    sides = {"booked": purchases, "charged": invoices}
-    arrivals = stack(rows.select(*LINE_KEY, F.col("load_at").alias(s)) for s, rows in sides.items())
-    arrivals = spread(arrivals, *LINE_KEY)
-    lines = arrivals.groupBy(*LINE_KEY).agg(*(F.min(side).alias(side) for side in sides))
-    complete = F.when(all_present(sides), F.greatest(*sides))
-    lines = lines.withColumn("test", F.lit(_MATCH))
-    return _during(lines, F.least(*sides), complete, F.lit(1), "test")
+    is_alone = F.col("old_customer_id").isNull() & F.col("old_quantity").isNull()
+    rows = F.when(is_alone, 1).when(F.col("is_first"), -1)
+    return [_change(F.lit(_MATCH), F.lit(None), rows)]
 
 
 def _excused(tallies: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
