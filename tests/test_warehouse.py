@@ -11,13 +11,13 @@ from tests import shop
 from tests.compare import assert_matches_sql, assert_rows, assert_same, sql_of
 from tests.datasets import loads_between, numbered, write_tables
 from tests.faults import crash_at_commit
-from tests.plans import recorded_plans
+from tests.plans import plan_of, recorded_plans
 from tillbook.retail import RetailTables
 from tillbook.sources import merge
 from tillbook.sources.catalog import trial_database
 from tillbook.sources.store import TableStore
 from tillbook.sources.tables import LOAD_TABLES, SCHEMAS, read_extract, read_loads
-from tillbook.warehouse import build, facts, product_revenue, queries, star
+from tillbook.warehouse import build, facts, load_tests, product_revenue, queries, star
 from tillbook.warehouse.history import CUSTOMERS, PRODUCTS, track_dimension
 
 
@@ -264,3 +264,43 @@ def test_resent_reverted_and_incomplete_lines_end_as_in_one_build(spark, tmp_pat
     assert_matches_sql(whole.read("test_report"), sql_of(queries.warehouse_test_report), folder)
     for name in whole.tables:
         assert_same(stepwise.read(name), whole.read(name))
+
+
+def test_a_withdrawal_reports_anew_only_from_its_first_load_on(spark, tmp_path, monkeypatch):
+    times, day = [datetime(2016, 1, n) for n in (1, 2, 3, 4)], date(2016, 1, 1)
+    buyers = list(zip(times, (1, None, 2, 1), ("private", None, "private", None)))
+    prices = list(zip(times, (Decimal(1), Decimal(5), None, Decimal(3))))
+
+    def folder_of(name, kept):
+        # Each load changes one line, repeats a row, and brings rows that lack part of their key.
+        loads = [(n, time) for n, time in enumerate(times) if time in kept]
+        return write_tables(
+            tmp_path / name,
+            customer_loads=numbered([row for row in buyers if row[0] in kept]),
+            product_loads=numbered([(t, 7, "Mug", None, each) for t, each in prices if t in kept]),
+            purchase_loads=[(key, day, n, 7, 1, t) for n, t in loads for key in (9, n, n, None)],
+            invoice_item_loads=[
+                (9, key, 1, Decimal(n), t) for n, t in loads for key in (7, n, n, None)
+            ],
+        )
+
+    loads, database = read_loads(spark, folder_of("all", times)), trial_database()
+    root = build.apply_loads(spark, loads, tmp_path / "warehouse", database).root
+    net, scans, tally_times = load_tests._net, [], []
+
+    def watched(events, *keys):
+        if keys == ("load_at", "test"):
+            scans.append(plan_of(events).count("rows:bigint"))
+        elif "load_at" not in keys:
+            tally_times.append({time for (time,) in events.select("load_at").collect()})
+        return net(events, *keys)
+
+    monkeypatch.setattr(load_tests, "_net", watched)
+    # The last load goes, then the first, then all that are left.
+    for step, kept in enumerate([times[:3], times[1:3], []]):
+        store = build.withdraw_loads(spark, root, database, set(times) - set(kept))
+        expected = sql_of(queries.warehouse_test_report), folder_of(f"step{step}", kept)
+        assert_matches_sql(store.read("test_report"), *expected)
+    assert tally_times == [{None}, set(times[1:3]), set()]
+    # The tallies are read once for each dimension.
+    assert scans == [2, 2, 2]

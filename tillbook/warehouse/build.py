Rework only the affected test results on a withdrawal

Symptom: warehouse_load_rollback worked out the data tests of every load again, also of those before the withdrawn day, and reread lines and tallies to do so.
Evidence: The test report was the costliest part. Its 1.6 million tally rows were scanned three times per report, and a first build searched the new fact for the lines to test although all of them were new.
Fix: Keep the report of earlier loads and carry their tallies as one sum, count violations in the pass that looks them up in the dimensions, and test a first build's fact as written. Late loads take the same path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2116 -> 1637 s, shuffle 6.85 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 4.97 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 8722 -> 6683 s, shuffle 53.33 -> 50.41 GB, spill 0.80 -> 0.06 GB, read 33.79 -> 29.83 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 806 -> 1074 MB; with hot keys, at 1 GB of input CPU 1937 -> 1925 s, shuffle 6.56 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 4.89 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -93,7 +93,7 @@ def withdraw_loads(
             lambda: rebuild_history(store, PRODUCTS),
             lambda: store.replace(star.CALENDAR, star.calendar(dated)),
         )
-        _report_anew(store)
+        _report_anew(store, start=min(times))
         store.commit()
     return _publish(store, database)
 
@@ -119,6 +119,9 @@ def _apply(
 
     def renew_lines() -> DataFrame:
         lines = _merge_lines(store, versions, altered)
+        if star.FACT not in store:
+            store.replace_partitions(star.FACT, lines, "sale_month", [], order=LINE_KEY)
+            return store.read(star.FACT)
         # A load removes no line, so the merged lines name all that it touched, each just once.
         touched = _keys([lines])
         return _touched_in(_replace_lines(store, touched, lines), touched)
@@ -132,7 +135,7 @@ def _apply(
         lambda: store.replace(star.CALENDAR, star.calendar(stack([purchases.rows, *known_days]))),
     )
     if is_late:
-        _report_anew(store)
+        _report_anew(store, start=times[0])
     else:
         load_tests.extend_report(store, times, news, renewed)
 
@@ -150,13 +153,15 @@ def _news(store: TableStore, versions: list[DataFrame], since: datetime) -> Data
     return differing.where(F.col("load_at") > wall_clock(since))
 
 
-def _report_anew(store: TableStore) -> None:
+def _report_anew(store: TableStore, start: datetime) -> None:
+    """Replay the raw layer for the tallies, and for the report of the loads from `start` on."""
     loads = [raw_layer.loads_in_force(store, name) for name in LOAD_TABLES]
-    times = sorted({time for source in loads for time in source.times})
+    times = {time for source in loads for time in source.times}
+    unaffected = {time for time in times if time < start}
     versions = _saved_versions(*(source.rows for source in loads[-2:]))
     news = load_tests.differing_versions(*versions)
-    load_tests.forget_report(store)
-    load_tests.extend_report(store, times, news, store.read(star.FACT))
+    load_tests.forget_report(store, after=max(unaffected, default=None))
+    load_tests.extend_report(store, sorted(times - unaffected), news, store.read(star.FACT))
 
 
 def _saved_versions(purchases: DataFrame, invoices: DataFrame) -> list[DataFrame]:
@@ -196,11 +201,10 @@ def _replace_lines(store: TableStore, touched: DataFrame, lines: DataFrame) -> D
     Only the months that the lines enter or leave are rewritten. Each is sorted by line, so looking
     for a load's invoices skips the row groups of all others.
     """
-    left = [_touched_in(store.read(star.FACT), touched)] if star.FACT in store else []
-    months = [month for (month,) in stack([lines, *left]).select("sale_month").distinct().collect()]
-    if star.FACT in store:
-        others = store.read_partitions(star.FACT, months).join(touched, list(LINE_KEY), "left_anti")
-        lines = stack([lines, others])
+    moves = stack([lines, _touched_in(store.read(star.FACT), touched)])
+    months = [month for (month,) in moves.select("sale_month").distinct().collect()]
+    others = store.read_partitions(star.FACT, months).join(touched, list(LINE_KEY), "left_anti")
+    lines = stack([lines, others])
     store.replace_partitions(star.FACT, lines, "sale_month", months, order=LINE_KEY)
     return store.read_partitions(star.FACT, months)
 

@@ -59,11 +59,17 @@ def reported_up_to(store: TableStore) -> datetime | None:
     return datetime.fromisoformat(latest) if latest else None
 
 
-def forget_report(store: TableStore) -> None:
-    """Make the next `extend_report` start from an empty warehouse."""
-    store.notes.pop(f"{REPORT}_up_to", None)
-    for name in (REPORT, TALLIES):
-        store.tables.pop(name, None)
+def forget_report(store: TableStore, after: datetime | None = None) -> None:
+    """Drop the tallies, and the report of the loads after a reported one, by default of all.
+
+    The next `extend_report` then needs the versions of all loads, reported or not.
+    """
+    store.tables.pop(TALLIES, None)
+    if after:
+        store.notes[f"{REPORT}_up_to"] = after.isoformat()
+    else:
+        store.notes.pop(f"{REPORT}_up_to", None)
+        store.tables.pop(REPORT, None)
 
 
 def differing_versions(
@@ -94,11 +100,14 @@ def extend_report(
 ) -> None:
     """Add the report of the loads at `times`, which are sorted and later than all reported ones.
 
-    `versions` are the `differing_versions` that these loads brought. The dimensions must be up to
+    `versions` are the `differing_versions` that the tallies lack. The dimensions must be up to
     date. Keys can repeat only through a fault in what a run writes, so they are tested once per
     run, on the current dimensions and on the `renewed_lines` as read back from the fact.
     """
-    since = reported_up_to(store)
+    load_at = F.col("load_at")
+    if since := reported_up_to(store):
+        # Of the loads that are reported already only the sum matters, as in the stored tallies.
+        versions = versions.withColumn("load_at", F.when(load_at > wall_clock(since), load_at))
     changes = (
         versions.select("load_at", F.inline(F.array(*_tally_changes(), *_match_changes())))
         .where(F.col("rows").isNotNull())
@@ -107,8 +116,9 @@ def extend_report(
     changes = materialize(_net(changes, "test", "id", "needed", "load_at"))
     tallies = stack([changes, store.read(TALLIES)]) if TALLIES in store else changes
 
-    repeats = {"fact.line_key.unique": repeated_keys(spread(renewed_lines, *LINE_KEY), LINE_KEY)}
-    events = [tallies]
+    renewed_lines = spread(renewed_lines, *LINE_KEY, weight=3)
+    repeats = {"fact.line_key.unique": repeated_keys(renewed_lines, LINE_KEY)}
+    events = []
     for table, dimension in (("customers", CUSTOMERS), ("products", PRODUCTS)):
         history, key = store.read(dimension.history), dimension.key
         if since:
@@ -123,7 +133,7 @@ def extend_report(
         _net(stack(events), "load_at", "test").collect,
         lambda: store.replace(TALLIES, _net(tallies, "test", "id", "needed")),
     )
-    earlier = [store.read(REPORT)] if REPORT in store else []
+    earlier = [store.read(REPORT).where(load_at <= wall_clock(since))] if since else []
     store.replace(REPORT, stack([*earlier, _report(store, times, steps)]).coalesce(1))
     if times:
         store.notes[f"{REPORT}_up_to"] = times[-1].isoformat()
@@ -173,16 +183,26 @@ def _match_changes() -> list[Column]:
 
 
 def _excused(tallies: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
-    """Every tallied line counts as a violation, except while a version of its id accepts it."""
-    asking = tallies.where(F.col("test").contains(dimension.key))
-    accepts = F.lit(True)
+    """Every tallied line counts as a violation, except while a version of its id accepts it.
+
+    This gives the events of one dimension's tallies. Unmatched lines have no id and go with the
+    products, where nothing accepts them.
+    """
+    asking, accepts = tallies.where(F.col("test") == _BUYER), F.lit(True)
     if "price" in dimension.attributes:
-        asking = tallies.where(F.col("test").contains(dimension.key) | (F.col("test") == _PRICE))
+        asking = tallies.where(F.col("test") != _BUYER)
         accepts = (F.col("test") != _PRICE) | (F.col("needed") <= F.col("price"))
-    start, end = F.greatest("load_at", "valid_from"), F.col("valid_to")
-    pairs = lookup(asking, history.withColumnRenamed(dimension.key, "id"), "id", "inner")
-    pairs = pairs.where(accepts & (end.isNull() | (start < end)))
-    return _during(pairs, start, end, -F.col("rows"), "test")
+    rows, start, end = F.col("rows"), F.greatest("load_at", "valid_from"), F.col("valid_to")
+    excuses = F.col("valid_from").isNotNull() & accepts & (end.isNull() | (start < end))
+    events = [
+        # A tally meets exactly one open version, or no version at all, and so is counted once.
+        (F.col("load_at"), F.when(end.isNull(), rows)),
+        (start, F.when(excuses, -rows)),
+        (end, F.when(excuses & end.isNotNull(), rows)),
+    ]
+    events = [F.struct(time.alias("load_at"), change.alias("rows")) for time, change in events]
+    pairs = lookup(asking, history.withColumnRenamed(dimension.key, "id"), "id")
+    return pairs.select("test", F.inline(F.array(*events))).where(rows.isNotNull())
 
 
 def _bad_versions(history: DataFrame, table: str, dimension: Dimension) -> DataFrame:
